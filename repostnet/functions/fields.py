@@ -29,3 +29,8 @@ def total(number: Column | str, where: Column | None = None) -> Column:
     if where is not None:
         number = F.when(where, or_zero(number))
     return or_zero(F.sum(number))
+
+
+def log_scale(number: Column | str) -> Column:
+    """ln(1 + x), with null and negative numbers as 0. It tames counts that span many magnitudes."""
+    return F.log1p(F.greatest(number, F.lit(0)))

@@ -66,3 +66,57 @@ def merge_connected(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatc
                 "root": encoded.dictionary.take(by_draw[root[wanted]]),
             }
         )
+
+
+def _renumber(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct ids in ``a`` and ``b``, and both as positions among them."""
+    ids, codes = np.unique(np.concatenate([a, b]), return_inverse=True)
+    return ids, codes[: len(a)], codes[len(a) :]
+
+
+def drop_cycle_closers(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Keep the ties (a, b, weight, src, dst) whose ends no stronger ties at hand connect.
+
+    ``opens_batch`` is true on one row for each batch that was judged on its own.
+    """
+    for ties in bounded_tables(batches, BATCH_BYTES):
+        ties = ties.sort_by([("weight", "descending"), ("a", "ascending"), ("b", "ascending")])
+        ids, src, dst = _renumber(ties["src"].to_numpy(), ties["dst"].to_numpy())
+        rows, kept = np.arange(len(ties)), np.zeros(len(ties), bool)
+        while len(rows):
+            strongest = np.full(len(ids), len(rows))
+            for end in (src, dst):
+                np.minimum.at(strongest, end, np.arange(len(rows)))
+            chosen = strongest[strongest < len(rows)]
+            kept[rows[chosen]] = True
+            root = smallest_connected(src[chosen], dst[chosen], len(ids))
+            apart = root[src] != root[dst]
+            rows, src, dst = rows[apart], root[src[apart]], root[dst[apart]]
+        forest = ties.filter(kept)
+        yield from forest.append_column("opens_batch", [np.arange(len(forest)) == 0]).to_batches()
+
+
+def _smallest_upstream(src: np.ndarray, dst: np.ndarray, n: int) -> np.ndarray:
+    """For each of the numbers 0..n-1, the smallest one from which arcs lead to it."""
+    label = np.arange(n)
+    while (label[src] < label[dst]).any():
+        np.minimum.at(label, dst, label[src])
+        label = label[label]
+    return label
+
+
+def strong_roots(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Turn small, separate graphs, one list of ``arcs`` per row, into rows (vid, component)."""
+    for pieces in bounded_tables(batches, BATCH_BYTES):
+        arcs = pieces["arcs"].combine_chunks().flatten()
+        ids, src, dst = _renumber(*(arcs.field(end).to_numpy() for end in ("src", "dst")))
+        shuffled = np.random.default_rng(0).permutation(len(ids))
+        ids, src, dst = ids[np.argsort(shuffled)], shuffled[src], shuffled[dst]
+        root = np.arange(len(ids))
+        while len(src):
+            up, down = (_smallest_upstream(*way, len(ids)) for way in ((src, dst), (dst, src)))
+            found = up == down
+            root = np.where(found, np.minimum(root, up), root)
+            undecided = ~found[src] & (up[src] == up[dst]) & (down[src] == down[dst])
+            src, dst = src[undecided], dst[undecided]
+        yield pa.record_batch({"vid": ids, "component": ids[root]})

@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from repostnet.scratch import materialize
+
 
 def lookup(
     rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "inner"
@@ -51,3 +53,18 @@ def top_per_group(
     """
     place = F.row_number().over(Window.partitionBy(by).orderBy(*order))
     return rows.withColumn("place", place).where(F.col("place") <= k)
+
+
+def with_rank(rows: DataFrame, by: str, order: Sequence[Column | str]) -> DataFrame:
+    """Number all rows of each group 1, 2, ... as ``rank``. ``order`` must leave no ties.
+
+    A range sort spreads a hot group over many partitions. The only window is over the sizes of
+    those pieces, one row per group and partition.
+    """
+    placed = {"_piece": F.spark_partition_id(), "_row": F.monotonically_increasing_id()}
+    stored = materialize(rows.orderBy(by, *order).withColumns(placed))
+    pieces = stored.groupBy(by, "_piece").agg(F.count("*").alias("n"), F.max("_row").alias("last"))
+    last_rank = F.sum("n").over(Window.partitionBy(by).orderBy("_piece"))
+    offsets = pieces.select(by, "_piece", (last_rank - F.col("last")).alias("_offset"))
+    ranked = stored.join(offsets, [by, "_piece"])
+    return ranked.select(*rows.columns, (F.col("_row") + F.col("_offset")).alias("rank"))

@@ -87,6 +87,17 @@ def recover_relation_ids(
     return read_records(spark, f"{output}/relations", RELATIONS)
 
 
+def fill_relation_ids(
+    spark: SparkSession, vertex_path: str, relation_path: str, output: str
+) -> DataFrame:
+    """Fill only the unknown ids of a relation file, by exact name; write them to ``relations``."""
+    check_paths(spark, [vertex_path, relation_path], output)
+    vertices = take_in(spark, vertex_path, VERTICES, output)
+    relations = take_in(spark, relation_path, RELATIONS, output)
+    write_lines(recovery.fill_missing_ids(vertices, relations), f"{output}/relations")
+    return read_records(spark, f"{output}/relations", RELATIONS)
+
+
 def diff_vertex_files(
     spark: SparkSession, first_path: str, second_path: str, output: str
 ) -> DataFrame:

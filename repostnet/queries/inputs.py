@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from repostnet.graph.dictionary import Graph
 from repostnet.operators.links import to_links
 from repostnet.sources.tables import read_table
 
@@ -19,3 +20,8 @@ def relations(spark: SparkSession, data_dir: str) -> DataFrame:
 def links(spark: SparkSession, data_dir: str, table: str = "relations") -> DataFrame:
     """The records of a relation table that name both ends, with the keys of those names."""
     return to_links(read_table(spark, data_dir, table))
+
+
+def graph(spark: SparkSession, data_dir: str) -> Graph:
+    """The graph of the relation records, on numeric ids."""
+    return Graph.from_links(links(spark, data_dir))

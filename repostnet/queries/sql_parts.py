@@ -106,3 +106,9 @@ DEGREES = """
 degrees AS (
     SELECT name_key, count(neighbour_key) AS degree
     FROM vertices LEFT JOIN neighbours USING (name_key) GROUP BY name_key)"""
+
+# Needs ``links``.
+ARCS = """
+arcs AS (
+    SELECT head_key, tail_key, sum(coalesce(cnt, 0))::BIGINT AS cnt
+    FROM links WHERE head_key <> tail_key GROUP BY ALL)"""

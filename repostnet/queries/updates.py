@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from repostnet.graph import label_updates
 from repostnet.graph.components import component_labels
 from repostnet.plans import maintenance
+from repostnet.plans.deliveries import update_table
 from repostnet.queries import sql_parts as sql
 from repostnet.queries.inputs import links, posts, relations
 from repostnet.scratch import materialize, scratch_path
@@ -13,10 +14,7 @@ from repostnet.sources.tables import read_table
 
 def upsert_vertices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the post feed into the clean vertex table day by day: counts add, latest names win."""
-    table = maintenance.CleanVertices(spark, scratch_path(spark))
-    table.start_from(posts(spark, data_dir))
-    table.apply_by_day(read_table(spark, data_dir, "post_feed"))
-    return table.read()
+    return update_table(spark, "vertices", data_dir, scratch_path(spark))
 
 
 _OUTCOME = """CASE WHEN count(event_id) = 0 THEN 'unchanged'
@@ -32,10 +30,7 @@ WHERE replace(name, ' ', '') <> '' GROUP BY coalesce(id, '')"""
 
 def upsert_relations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the relation feed into the clean relation table day by day, adding counts by digest."""
-    table = maintenance.CleanRelations(spark, scratch_path(spark))
-    table.start_from(relations(spark, data_dir))
-    table.apply_by_day(read_table(spark, data_dir, "relation_feed"))
-    return table.read()
+    return update_table(spark, "relations", data_dir, scratch_path(spark))
 
 
 UPSERT_RELATIONS_SQL = f"""
@@ -51,9 +46,7 @@ GROUP BY coalesce(md5, '')"""
 
 def account_name_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which name each account id bore during which period, maintained day by day."""
-    history = maintenance.NameHistory(spark, scratch_path(spark))
-    history.apply_by_day(read_table(spark, data_dir, "post_feed"))
-    return history.read()
+    return update_table(spark, "names", data_dir, scratch_path(spark))
 
 
 ACCOUNT_NAME_HISTORY_SQL = f"""

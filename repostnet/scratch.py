@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from repostnet.sources import files
 
 _RUN_FOLDER_NAME = f"repostnet-{uuid.uuid4().hex}"
+_run_folders: set[str] = set()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -30,18 +31,17 @@ def shared_folder(spark: SparkSession) -> str:
     return shared.rstrip("/")
 
 
-def _run_folder(spark: SparkSession) -> str:
-    return f"{shared_folder(spark)}/{_RUN_FOLDER_NAME}"
-
-
 def scratch_path(spark: SparkSession, label: str = "table") -> str:
     """Name a new, unused folder in this run's part of the shared checkpoint folder."""
-    return f"{_run_folder(spark)}/{label}-{uuid.uuid4().hex[:12]}"
+    run_folder = f"{shared_folder(spark)}/{_RUN_FOLDER_NAME}"
+    _run_folders.add(run_folder)
+    return f"{run_folder}/{label}-{uuid.uuid4().hex[:12]}"
 
 
 def clear_scratch(spark: SparkSession) -> None:
     """Remove the scratch tables this process wrote. DataFrames that read them stop working."""
-    _remove(spark, _run_folder(spark))
+    while _run_folders:
+        _remove(spark, _run_folders.pop())
 
 
 def _remove(spark: SparkSession, own_path: str) -> None:
@@ -61,10 +61,6 @@ class Snapshot:
     def n_rows(self) -> int:
         return self.figures["n_rows"]
 
-    def discard(self) -> None:
-        """Free the table's storage once a later snapshot has taken its place."""
-        _remove(self.frame.sparkSession, self._path)
-
 
 def write_measured(frame: DataFrame, path: str, **figures: Column) -> dict[str, Any]:
     """Write ``frame`` as Parquet and evaluate the aggregates ``figures`` in the same pass."""
@@ -74,11 +70,16 @@ def write_measured(frame: DataFrame, path: str, **figures: Column) -> dict[str,
     return observation.get
 
 
-def snapshot(frame: DataFrame, **figures: Column) -> Snapshot:
-    """Store ``frame`` as a scratch table, counting its rows and evaluating ``figures``."""
+def snapshot(frame: DataFrame, replaces: Snapshot | None = None, **figures: Column) -> Snapshot:
+    """Store ``frame`` as a scratch table, counting its rows and evaluating ``figures``.
+
+    The snapshot that it ``replaces`` is removed afterwards, so a loop keeps one copy of its state.
+    """
     spark = frame.sparkSession
     path = scratch_path(spark)
     measured = write_measured(frame, path, n_rows=F.count("*"), **figures)
+    if replaces is not None:
+        _remove(spark, replaces._path)
     return Snapshot(spark.read.schema(frame.schema).parquet(path), measured, path)
 
 
