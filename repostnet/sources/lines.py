@@ -54,32 +54,36 @@ def _with_origin(text: DataFrame) -> DataFrame:
     return text.select(F.col("_metadata.file_path").alias("file_name"), line.alias("line"))
 
 
-def judge_lines(lines: DataFrame, layout: Layout) -> DataFrame:
-    """Add a ``status`` and the layout's typed fields, which are null unless the line is valid."""
-    # Filters are not pushed through a generator, so each line is split once, not once per use.
-    split = lines.select("*", F.explode(F.array(F.split("line", ","))).alias("_parts"))
-    texts = {
+def _parse(lines: DataFrame, layout: Layout) -> DataFrame:
+    """Add a ``status`` and the layout's typed fields, as far as the line has them."""
+    fields = {
         field: strip_padding(F.get("_parts", index)) for index, field in enumerate(layout.fields)
     }
-    parsed = split.withColumns(texts).withColumn("cnt", parse_integer(F.col("cnt")))
+    fields["cnt"] = parse_integer(fields["cnt"])
+    record = F.struct(*(value.alias(field) for field, value in fields.items()))
+    # Spark would copy these expressions into every later filter, until the generated method is too
+    # long for the JVM to compile. No filter passes a generator, so here a line is parsed once.
+    parsed = lines.withColumn("_parts", F.split("line", ",")).select("*", F.inline(F.array(record)))
+    misshapen = F.when(strip_padding(F.col("line")) == "", "blank").otherwise("field_count")
     status = (
-        F.when(strip_padding(F.col("line")) == "", "blank")
-        .when(F.size("_parts") != len(layout.fields), "field_count")
+        F.when(F.size("_parts") != len(layout.fields), misshapen)
         .when(F.col("cnt").isNull(), "bad_count")
         .when(reduce(or_, (F.col(name) == "" for name in layout.names)), "empty_name")
         .otherwise(VALID)
     )
+    return parsed.withColumn("status", status)
+
+
+def judge_lines(lines: DataFrame, layout: Layout) -> DataFrame:
+    """Add a ``status`` and the layout's typed fields, which are null unless the line is valid."""
     valid = F.col("status") == VALID
-    return parsed.withColumn("status", status).select(
-        *lines.columns,
-        "status",
-        *(F.when(valid, F.col(field)).alias(field) for field in layout.fields),
-    )
+    fields = (F.when(valid, F.col(field)).alias(field) for field in layout.fields)
+    return _parse(lines, layout).select(*lines.columns, "status", *fields)
 
 
 def valid_records(lines: DataFrame, layout: Layout) -> DataFrame:
     """The typed fields of the valid lines."""
-    return judge_lines(lines, layout).where(F.col("status") == VALID).select(*layout.fields)
+    return _parse(lines, layout).where(F.col("status") == VALID).select(*layout.fields)
 
 
 def rejected_lines(judged: DataFrame) -> DataFrame:
