@@ -71,14 +71,19 @@ def _contract(graph: DataFrame, seed: int) -> DataFrame:
     # Unlike repartitioning, rebalancing cuts a hub's partition into pieces of the usual size.
     arcs = both_ways(edges.distinct(), "a", "b").hint("rebalance", "src")
     kind = graph.schema["src"].dataType.simpleString()
-    roots = arcs.select(
+    drawn = arcs.select(
         "src",
         "dst",
         F.xxhash64("src", F.lit(seed)).alias("src_draw"),
         F.xxhash64("dst", F.lit(seed)).alias("dst_draw"),
         # Reporting each edge from one side only keeps the next graph from outgrowing this one.
         (F.col("src") <= F.col("dst")).alias("reported"),
-    ).mapInArrow(kernels.merge_connected, f"vertex {kind}, root {kind}")
+    )
+    # A task merges batch by batch. Sorting keeps a neighbourhood in one batch, and makes a task that
+    # is repeated after an executor loss cut the same batches, and so choose the same roots.
+    roots = drawn.sortWithinPartitions("src_draw", "dst_draw", "src", "dst").mapInArrow(
+        kernels.merge_connected, f"vertex {kind}, root {kind}"
+    )
 
     # A task reports a vertex once per batch, so even a hub has few rows in this window.
     in_order = Window.partitionBy("vertex").orderBy("root")

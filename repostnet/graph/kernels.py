@@ -106,7 +106,10 @@ def _smallest_upstream(src: np.ndarray, dst: np.ndarray, n: int) -> np.ndarray:
 
 
 def strong_roots(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Turn small, separate graphs, one list of ``arcs`` per row, into rows (vid, component)."""
+    """Turn small, separate graphs, one list of ``arcs`` per row, into rows (vid, component).
+
+    A component is named by its smallest id, whichever other graphs share the batch.
+    """
     for pieces in bounded_tables(batches, BATCH_BYTES):
         arcs = pieces["arcs"].combine_chunks().flatten()
         ids, src, dst = _renumber(*(arcs.field(end).to_numpy() for end in ("src", "dst")))
@@ -119,4 +122,6 @@ def strong_roots(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             root = np.where(found, np.minimum(root, up), root)
             undecided = ~found[src] & (up[src] == up[dst]) & (down[src] == down[dst])
             src, dst = src[undecided], dst[undecided]
-        yield pa.record_batch({"vid": ids, "component": ids[root]})
+        smallest = ids.copy()
+        np.minimum.at(smallest, root, ids)
+        yield pa.record_batch({"vid": ids, "component": smallest[root]})

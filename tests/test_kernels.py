@@ -39,7 +39,7 @@ def test_roots_group_the_connected_vertices(edges):
 def test_strong_roots_group_the_mutually_reachable_vertices(edges):
     piece = pa.record_batch({"arcs": [[{"src": src, "dst": dst} for src, dst, _ in edges]]})
     found = output_rows(kernels.strong_roots([piece]))
-    assert groups(found) == groups(brute_force.strong_components(edges))
+    assert found == [member[:2] for member in brute_force.strong_components(edges)]
 
 
 @many_graphs
