@@ -10,12 +10,11 @@ from pyspark.sql import functions as F
 
 from repostnet.operators import cleaning, diff, recovery
 from repostnet.operators.links import to_links
-from repostnet.scratch import materialize
+from repostnet.plans.job import FileJob, file_job
 from repostnet.sources.files import check_paths
 from repostnet.sources.lines import (
     RELATIONS,
     VERTICES,
-    Layout,
     judge_lines,
     read_lines,
     read_records,
@@ -26,13 +25,6 @@ from repostnet.sources.lines import (
 from repostnet.sources.tables import write_table
 
 
-def take_in(
-    spark: SparkSession, path: str, layout: Layout, output: str, distinct_lines: bool = False
-) -> DataFrame:
-    """The valid records of a job's input. Its other lines go to the job's quarantine."""
-    return read_records(spark, path, layout, f"{output}/quarantine/{layout.kind}", distinct_lines)
-
-
 def load_vertex_lines(lines: DataFrame, output: str) -> DataFrame:
     """Store the valid lines as the typed table ``vertices``; return the verdict on every line."""
     judged = judge_lines(lines, VERTICES)
@@ -49,25 +41,34 @@ def load_vertex_file(spark: SparkSession, vertex_path: str, output: str) -> Data
 
 def load_relation_file(spark: SparkSession, relation_path: str, output: str) -> DataFrame:
     """Load the distinct records of a raw relation file into the typed table ``relations``."""
-    check_paths(spark, [relation_path], output)
-    records = take_in(spark, relation_path, RELATIONS, output)
-    return write_table(cleaning.distinct_records(records), f"{output}/relations")
+    with file_job(spark, [relation_path], output) as job:
+        records = job.records(relation_path, RELATIONS)
+        return write_table(cleaning.distinct_records(records), f"{output}/relations")
 
 
 def clean_vertex_file(spark: SparkSession, vertex_path: str, output: str) -> DataFrame:
     """Merge repeated account ids and write id,name,cnt lines to ``vertices``."""
-    check_paths(spark, [vertex_path], output)
-    records = take_in(spark, vertex_path, VERTICES, output)
-    write_lines(cleaning.clean_vertices(records), f"{output}/vertices")
-    return read_records(spark, f"{output}/vertices", VERTICES)
+    with file_job(spark, [vertex_path], output) as job:
+        records = job.records(vertex_path, VERTICES)
+        write_lines(cleaning.clean_vertices(records), f"{output}/vertices")
+        return read_records(spark, f"{output}/vertices", VERTICES)
 
 
 def clean_relation_file(spark: SparkSession, relation_path: str, output: str) -> DataFrame:
     """Merge repeated digests and write six-field lines to ``relations``."""
-    check_paths(spark, [relation_path], output)
-    records = take_in(spark, relation_path, RELATIONS, output)
-    write_lines(cleaning.clean_relations(records), f"{output}/relations")
-    return read_records(spark, f"{output}/relations", RELATIONS)
+    with file_job(spark, [relation_path], output) as job:
+        records = job.records(relation_path, RELATIONS)
+        write_lines(cleaning.clean_relations(records), f"{output}/relations")
+        return read_records(spark, f"{output}/relations", RELATIONS)
+
+
+def write_recovered(job: FileJob, vertices: DataFrame, relations: DataFrame) -> None:
+    """Write the outputs of ``recover_relation_ids`` for records that are already parsed."""
+    links = to_links(relations)
+    resolved = write_table(recovery.resolve_vertices(vertices, links), f"{job.output}/accounts")
+    unresolved = recovery.unresolved_vertices(resolved).drop("name_key")
+    job.meanwhile(lambda: write_lines(unresolved, f"{job.output}/unresolved"))
+    write_lines(recovery.recover_ids(links, resolved), f"{job.output}/relations")
 
 
 def recover_relation_ids(
@@ -75,37 +76,38 @@ def recover_relation_ids(
 ) -> DataFrame:
     """Repair the ids of every relation from the vertex file, matching by name key.
 
-    Writes the repaired lines to ``relations``, and the accounts that the vertex file lacks to
-    ``unresolved`` as id,name,0.
+    Writes the repaired lines to ``relations``, the accounts that the vertex file lacks to
+    ``unresolved`` as id,name,0, and the id and name chosen for each key to the table ``accounts``.
     """
-    check_paths(spark, [vertex_path, relation_path], output)
-    vertices = take_in(spark, vertex_path, VERTICES, output)
-    links = to_links(take_in(spark, relation_path, RELATIONS, output))
-    resolved = materialize(recovery.resolve_vertices(vertices, links))
-    write_lines(recovery.recover_ids(links, resolved), f"{output}/relations")
-    write_lines(recovery.unresolved_vertices(resolved).drop("name_key"), f"{output}/unresolved")
-    return read_records(spark, f"{output}/relations", RELATIONS)
+    with file_job(spark, [vertex_path, relation_path], output) as job:
+        vertices = job.records(vertex_path, VERTICES)
+        write_recovered(job, vertices, job.records(relation_path, RELATIONS))
+        return read_records(spark, f"{output}/relations", RELATIONS)
 
 
 def fill_relation_ids(
     spark: SparkSession, vertex_path: str, relation_path: str, output: str
 ) -> DataFrame:
     """Fill only the unknown ids of a relation file, by exact name; write them to ``relations``."""
-    check_paths(spark, [vertex_path, relation_path], output)
-    vertices = take_in(spark, vertex_path, VERTICES, output)
-    relations = take_in(spark, relation_path, RELATIONS, output)
-    write_lines(recovery.fill_missing_ids(vertices, relations), f"{output}/relations")
-    return read_records(spark, f"{output}/relations", RELATIONS)
+    with file_job(spark, [vertex_path, relation_path], output) as job:
+        vertices = job.records(vertex_path, VERTICES)
+        relations = job.records(relation_path, RELATIONS)
+        write_lines(recovery.fill_missing_ids(vertices, relations), f"{output}/relations")
+        return read_records(spark, f"{output}/relations", RELATIONS)
 
 
 def diff_vertex_files(
     spark: SparkSession, first_path: str, second_path: str, output: str
 ) -> DataFrame:
-    """Compare two vertex files by exact name and write name,code lines to ``diff``."""
-    check_paths(spark, [first_path, second_path], output)
-    first = read_records(spark, first_path, VERTICES, f"{output}/quarantine/first")
-    second = read_records(spark, second_path, VERTICES, f"{output}/quarantine/second")
-    write_lines(diff.diff_by_name(first, second), f"{output}/diff")
+    """Compare two vertex files by exact name and write name,code lines to ``diff``.
+
+    The code is 0 for a name that only the first file has, -1 for one that only the second has, and
+    k for a shared name that the first has on k > 1 lines.
+    """
+    with file_job(spark, [first_path, second_path], output) as job:
+        first = job.records(first_path, VERTICES, "first")
+        second = job.records(second_path, VERTICES, "second")
+        write_lines(diff.diff_by_name(first, second), f"{output}/diff")
     fields = F.split("line", ",")
     written = read_lines(spark, f"{output}/diff")
     return written.select(fields[0].alias("name"), fields[1].cast("bigint").alias("code"))

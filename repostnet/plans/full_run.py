@@ -5,10 +5,10 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from repostnet.operators.links import ends, keyed, to_links
+from repostnet.functions.names import name_key
 from repostnet.plans import cleaning, components
+from repostnet.plans.job import file_job
 from repostnet.plans.progress import Progress
-from repostnet.sources.files import check_paths
 from repostnet.sources.lines import RELATIONS, VERTICES, read_records
 
 STAGES = ("clean_vertices", "clean_relations", "recover_ids", "report")
@@ -16,37 +16,79 @@ WEIGHTS = ("edges", "posts")
 
 
 @dataclass(frozen=True)
-class RunOutput:
-    """Summaries of what a finished run wrote."""
+class Run:
+    """The stages of a run, and summaries of what they wrote.
+
+    The later stages read cleaned files. Those have no bad or repeated lines to look for.
+    """
 
     spark: SparkSession
-    folder: str
+    vertex_path: str
+    relation_path: str
+    output: str
+    weights: str
+
+    @property
+    def _clean_vertices(self) -> str:
+        return f"{self.output}/clean_vertices/vertices"
+
+    @property
+    def _clean_relations(self) -> str:
+        return f"{self.output}/clean_relations/relations"
+
+    @property
+    def _recovered(self) -> str:
+        return f"{self.output}/recover_ids/relations"
+
+    def clean_vertices(self) -> None:
+        """Merge the raw vertex lines by id."""
+        cleaning.clean_vertex_file(self.spark, self.vertex_path, f"{self.output}/clean_vertices")
+
+    def clean_relations(self) -> None:
+        """Merge the raw relation lines by digest."""
+        folder = f"{self.output}/clean_relations"
+        cleaning.clean_relation_file(self.spark, self.relation_path, folder)
+
+    def recover_ids(self) -> None:
+        """Repair the ids of the clean relations from the clean vertices."""
+        inputs = [self._clean_vertices, self._clean_relations]
+        with file_job(self.spark, inputs, f"{self.output}/recover_ids") as job:
+            vertices = read_records(self.spark, self._clean_vertices, VERTICES)
+            relations = read_records(self.spark, self._clean_relations, RELATIONS)
+            cleaning.write_recovered(job, vertices, relations)
+
+    def report(self) -> None:
+        """Report the connected groups of the repaired relations."""
+        inputs = [self._clean_vertices, self._recovered]
+        with file_job(self.spark, inputs, f"{self.output}/report") as job:
+            vertices = None
+            if self.weights == "posts":
+                vertices = read_records(self.spark, self._clean_vertices, VERTICES)
+            relations = read_records(self.spark, self._recovered, RELATIONS)
+            components.write_component_report(relations, vertices, job.output)
 
     def _members(self) -> DataFrame:
-        return self.spark.read.parquet(f"{self.folder}/report/members")
+        members = self.spark.read.parquet(f"{self.output}/report/members")
+        accounts = self.spark.read.parquet(f"{self.output}/recover_ids/accounts")
+        return members.join(accounts.drop("name"), "name_key")
 
-    def _links(self) -> DataFrame:
-        return to_links(read_records(self.spark, f"{self.folder}/recover_ids/relations", RELATIONS))
+    def accounts(self) -> DataFrame:
+        """Per account: its recovered id, its weight and its component's figures."""
+        columns = ["label_name", "n_members", "total_weight", "name_key", "id", "weight"]
+        return self._members().select(columns)
 
     def components(self) -> DataFrame:
         """Per component: its members, how many of them are unresolved, relations and weight."""
-        unresolved = read_records(self.spark, f"{self.folder}/recover_ids/unresolved", VERTICES)
-        missing = keyed(unresolved).select("name_key", F.lit(True).alias("unresolved"))
-        headed = self._links().groupBy(F.col("head_key").alias("name_key")).count()
-        members = self._members().join(missing, "name_key", "left").join(headed, "name_key", "left")
+        relations = read_records(self.spark, self._recovered, RELATIONS)
+        headed = relations.groupBy(name_key("head_name").alias("name_key")).count()
+        members = self._members().join(headed, "name_key", "left")
         return members.groupBy("label_name").agg(
             F.count("*").alias("n_members"),
-            F.count("unresolved").alias("n_unresolved"),
+            F.count_if(~F.col("listed")).alias("n_unresolved"),
             F.sum("count").alias("n_relations"),
             F.sum("weight").alias("total_weight"),
         )
 
-    def accounts(self) -> DataFrame:
-        """Per account: its recovered id, its weight and its component's figures."""
-        ids = ends(self._links(), "id").select("name_key", "id").distinct()
-        columns = ["label_name", "n_members", "total_weight", "name_key", "id", "weight"]
-        return self._members().join(ids, "name_key").select(columns)
-
 
 def full_run(
     spark: SparkSession,
@@ -56,7 +98,7 @@ def full_run(
     weights: str = "edges",
     stage: str | None = None,
     fresh: bool = False,
-) -> RunOutput:
+) -> Run:
     """Clean both raw files, recover the ids and report the connected groups.
 
     Each stage writes to ``<output>/<stage>`` and reads what earlier stages wrote there. ``weights``
@@ -67,31 +109,17 @@ def full_run(
         raise ValueError(f"weights must be one of {', '.join(WEIGHTS)}, not {weights!r}")
     if stage is not None and stage not in STAGES:
         raise ValueError(f"the stage must be one of {', '.join(STAGES)}, not {stage!r}")
-    check_paths(spark, [vertex_path, relation_path], output)
-
-    folder = {name: f"{output}/{name}" for name in STAGES}
-    vertices = f"{folder['clean_vertices']}/vertices"
-    relations = f"{folder['clean_relations']}/relations"
-    recovered = f"{folder['recover_ids']}/relations"
-    actions = {
-        "clean_vertices": lambda: cleaning.clean_vertex_file(
-            spark, vertex_path, folder["clean_vertices"]
-        ),
-        "clean_relations": lambda: cleaning.clean_relation_file(
-            spark, relation_path, folder["clean_relations"]
-        ),
-        "recover_ids": lambda: cleaning.recover_relation_ids(
-            spark, vertices, relations, folder["recover_ids"]
-        ),
-        "report": lambda: components.report_components(
-            spark, recovered, folder["report"], vertices if weights == "posts" else None
-        ),
-    }
+    run = Run(spark, vertex_path, relation_path, output, weights)
     if stage is not None:
-        actions[stage]()
-    else:
-        progress = Progress(spark, [vertex_path, relation_path], output, weights, fresh)
-        for name in STAGES:
-            progress.stage(name, actions[name])
-        progress.finish()
-    return RunOutput(spark, output)
+        getattr(run, stage)()
+        return run
+
+    inputs = [vertex_path, relation_path]
+    progress = Progress(spark, inputs, output, weights, fresh)
+    with file_job(spark, inputs, output) as job:
+        job.meanwhile(lambda: progress.stage("clean_vertices", run.clean_vertices))
+        progress.stage("clean_relations", run.clean_relations)
+    progress.stage("recover_ids", run.recover_ids)
+    progress.stage("report", run.report)
+    progress.finish()
+    return run

@@ -27,6 +27,7 @@ class Progress:
         settings: str = "",
         fresh: bool = False,
     ):
+        files.check_paths(spark, inputs, output)
         self._spark = spark
         root = f"{output}/_progress"
         signature = _digest([files.describe(spark, path) for path in inputs], settings)

@@ -32,7 +32,7 @@ FROM post_lines_judged"""
 
 def load_relation_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the raw relation files into a typed table that has each record once."""
-    relations = restore_files(spark, data_dir, "relation_lines")
+    relations = restore_files(spark, data_dir, "relation_lines", by_name=True)
     return cleaning.load_relation_file(spark, relations, scratch_path(spark))
 
 

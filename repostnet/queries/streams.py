@@ -19,7 +19,8 @@ def _feed(spark: SparkSession, data_dir: str, feed: str = "relation_feed") -> Da
 
 def stream_clean_vertex_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean the vertex files as they land in a folder, keeping running post counts per id."""
-    landing = stream_lines(spark, restore_files(spark, data_dir, "post_lines"), **BATCH_LIMIT)
+    folder = restore_files(spark, data_dir, "post_lines", by_name=True)
+    landing = stream_lines(spark, folder, **BATCH_LIMIT)
     return CleanVertexFiles(spark, scratch_path(spark)).catch_up(landing)
 
 

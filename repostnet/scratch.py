@@ -7,6 +7,9 @@ it only if it really is small.
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from dataclasses import dataclass
 from typing import Any
 
@@ -17,6 +20,7 @@ from repostnet.sources import files
 
 _RUN_FOLDER_NAME = f"repostnet-{uuid.uuid4().hex}"
 _run_folders: set[str] = set()
+_scope_folder: ContextVar[str] = ContextVar("scope_folder")
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -35,7 +39,23 @@ def scratch_path(spark: SparkSession, label: str = "table") -> str:
     """Name a new, unused folder in this run's part of the shared checkpoint folder."""
     run_folder = f"{shared_folder(spark)}/{_RUN_FOLDER_NAME}"
     _run_folders.add(run_folder)
-    return f"{run_folder}/{label}-{uuid.uuid4().hex[:12]}"
+    return f"{_scope_folder.get(run_folder)}/{label}-{uuid.uuid4().hex[:12]}"
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the scratch tables made inside the block when it ends.
+
+    This is for work that stores its results elsewhere. Without it, a stream would leave the scratch
+    tables of every micro-batch behind.
+    """
+    own_folder = scratch_path(spark, "scope")
+    outer = _scope_folder.set(own_folder)
+    try:
+        yield
+    finally:
+        _scope_folder.reset(outer)
+        _remove(spark, own_folder)
 
 
 def clear_scratch(spark: SparkSession) -> None:

@@ -1,9 +1,11 @@
 """A Spark session with the settings the jobs are tuned for."""
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import SparkSession
 
+from repostnet.sources import files
+
 SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -14,6 +16,8 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
     # Beyond 2,000 partitions Spark averages shuffle block sizes, which would hide a hot account.
     "spark.shuffle.accurateBlockSkewedFactor": "2",
+    # Where every partition of the accounts is measured to be this small, links join unsorted.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # Running totals per account outgrow the heap; RocksDB keeps them on disk.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -21,10 +25,20 @@ SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Unlike the default INT96, this type has Parquet statistics, so time filters skip data.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-    # Recording a Python call site for every column slows down building the iterative plans.
+    # The steps of a loop generate the same code. These let them share one compiled copy of it.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.codegen.useIdInClassName": "false",
+    "spark.sql.artifact.isolation.enabled": "false",
+    # Describing every plan and recording a call site for every column slows down long plans.
+    "spark.sql.ui.explainMode": "simple",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+INPUT_BYTES_PER_PARTITION = 128 << 20
+# Spark keeps track of every pair of map and reduce task, which stops paying beyond this.
+MAX_PARTITIONS = 100_000
+_INITIAL_PARTITIONS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+
 
 def build_session(
     master: str | None = None, overrides: Mapping[str, str] | None = None
@@ -34,3 +48,15 @@ def build_session(
     if master:
         builder = builder.master(master)
     return builder.config(map={**SETTINGS, **(overrides or {})}).getOrCreate()
+
+
+def fit_shuffles(spark: SparkSession, inputs: Iterable[str]) -> None:
+    """Start shuffles with enough partitions for these inputs, unless the user chose a number.
+
+    Adaptive execution merges small partitions, but it does not split those of an aggregation.
+    """
+    n_bytes = sum(size for path in inputs for _, size, _ in files.describe(spark, path))
+    needed = min(n_bytes // INPUT_BYTES_PER_PARTITION, MAX_PARTITIONS)
+    usual = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    if needed > usual and spark.conf.get(_INITIAL_PARTITIONS, None) is None:
+        spark.conf.set(_INITIAL_PARTITIONS, str(needed))

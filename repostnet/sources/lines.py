@@ -97,23 +97,9 @@ def write_quarantine(judged: DataFrame, path: str) -> None:
     rejected_lines(judged).write.mode("overwrite").parquet(path)
 
 
-def read_records(
-    spark: SparkSession,
-    path: str,
-    layout: Layout,
-    quarantine: str | None = None,
-    distinct_lines: bool = False,
-) -> DataFrame:
-    """Read the valid records of a crawl file, and store its other lines at ``quarantine``.
-
-    With ``distinct_lines``, lines that are identical before trimming give one record.
-    """
-    lines = read_lines(spark, path)
-    if quarantine:
-        write_quarantine(judge_lines(lines, layout), quarantine)
-    if distinct_lines:
-        lines = lines.select("line").distinct()
-    return valid_records(lines, layout)
+def read_records(spark: SparkSession, path: str, layout: Layout) -> DataFrame:
+    """The valid records of a crawl file."""
+    return valid_records(read_lines(spark, path), layout)
 
 
 def write_lines(frame: DataFrame, path: str) -> None:

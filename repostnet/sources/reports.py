@@ -7,12 +7,12 @@ No member is left out.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from repostnet.functions.fields import parse_integer, strip_padding
 from repostnet.operators.skew import part_number
-from repostnet.sources.lines import VALID, read_lines, write_lines, write_quarantine
+from repostnet.sources.lines import VALID, write_lines
 
 MEMBERS_PER_LINE = 1000
 
@@ -48,24 +48,27 @@ def write_cluster_lists(members: DataFrame, path: str, per_line: int = MEMBERS_P
     write_lines(lines.drop("part"), path)
 
 
-def read_cluster_lists(spark: SparkSession, path: str, quarantine: str) -> DataFrame:
-    """Read cluster lists as one row (vid, cluster_id) per member; bad lines go to ``quarantine``.
-
-    A cluster is named after its smallest member. Older files also have a line for every other
-    vertex, which only points to a smaller id; those lines are passed over.
-    """
+def judge_cluster_lines(lines: DataFrame) -> DataFrame:
+    """Add a ``status`` and the array ``ids`` to the lines of cluster lists."""
     numbers = F.transform(F.split("line", ","), lambda field: parse_integer(strip_padding(field)))
-    parsed = read_lines(spark, path).select("*", F.explode(F.array(numbers)).alias("ids"))
+    # As with crawl lines, the generator keeps later filters from parsing a line again.
+    parsed = lines.select("*", F.explode(F.array(numbers)).alias("ids"))
     status = (
         F.when(strip_padding(F.col("line")) == "", "blank")
         .when(F.size("ids") < 2, "field_count")
         .when(F.exists("ids", F.isnull), "bad_id")
         .otherwise(VALID)
     )
-    judged = parsed.withColumn("status", status)
-    write_quarantine(judged, quarantine)
+    return parsed.withColumn("status", status)
+
 
-    cluster_id = F.col("ids")[0]
+def cluster_members(judged: DataFrame) -> DataFrame:
+    """One row (vid, cluster_id) per member on the valid lines of cluster lists.
+
+    A cluster is named after its smallest member. Older files also have a line for every other
+    vertex, which only points to a smaller id; those lines are passed over.
+    """
+    cluster_id = F.get("ids", 0)
     lists = judged.where((F.col("status") == VALID) & (cluster_id == F.array_min("ids")))
     members = lists.select(
         cluster_id.alias("cluster_id"), F.explode(F.slice("ids", 2, F.size("ids"))).alias("vid")

@@ -40,10 +40,18 @@ def write_table(frame: DataFrame, path: str) -> DataFrame:
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
-def restore_files(spark: SparkSession, data_dir: str, table: str) -> str:
-    """Unpack a table of archived crawl lines into text files and return their scratch folder."""
+def restore_files(spark: SparkSession, data_dir: str, table: str, by_name: bool = False) -> str:
+    """Unpack a table of archived crawl lines into text files and return their scratch folder.
+
+    With ``by_name`` the lines of each archived file get a folder of their own, for jobs that care
+    where a line came from. That takes a shuffle.
+    """
     folder = scratch_path(spark, table)
     lines = read_table(spark, data_dir, table).select("file_name", "line")
+    if by_name:
+        writer = lines.hint("rebalance", "file_name").write.partitionBy("file_name")
+    else:
+        writer = lines.select("line").write
     # With this ending, a line that itself ends in a carriage return is read back whole.
-    lines.write.partitionBy("file_name").text(folder, lineSep="\r\n")
+    writer.text(folder, lineSep="\r\n")
     return folder

@@ -194,7 +194,7 @@ def test_a_full_run_restarts_from_the_last_finished_stage(
         raise KeyboardInterrupt
 
     with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
-        patch.setattr(cleaning, "recover_relation_ids", stop)
+        patch.setattr(cleaning, "write_recovered", stop)
         full_run(spark, vertex_file, relation_file, str(out))
     with monkeypatch.context() as patch:
         patch.setattr(cleaning, "clean_vertex_file", stop)
@@ -216,7 +216,7 @@ def test_a_stopped_run_is_not_resumed_on_changed_input(
         raise KeyboardInterrupt
 
     with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
-        patch.setattr(cleaning, "recover_relation_ids", stop)
+        patch.setattr(cleaning, "write_recovered", stop)
         full_run(spark, vertex_file, relation_file, str(out))
     text_file(tmp_path / "relations.csv", "m9,0,z,0,y,6")
     accounts = full_run(spark, vertex_file, relation_file, str(out)).accounts()
