@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from repostnet.functions.fields import total
-from repostnet.operators.links import both_ways, directed_links, keyed, pairs, ties
+from repostnet.operators.links import both_ways, keyed, pairs, ties
 from repostnet.operators.skew import lookup, top_per_group
 from repostnet.scratch import materialize
 
@@ -56,8 +56,8 @@ def ego_networks(links: DataFrame, watchlist: DataFrame) -> DataFrame:
         F.col("src").alias("watch_key"), F.explode(F.array("src", "dst")).alias("member")
     )
     circles = materialize(members.distinct())
-    from_inside = lookup(directed_links(links), circles.toDF("watch_key", "head_key"), "head_key")
+    from_inside = lookup(links, circles.toDF("watch_key", "head_key"), "head_key")
     inside = lookup(
         from_inside, circles.toDF("watch_key", "tail_key"), ["watch_key", "tail_key"], "left_semi"
     )
-    return inside.select("watch_key", "head_key", "tail_key", "cnt")
+    return inside.groupBy("watch_key", "head_key", "tail_key").agg(total("cnt").alias("cnt"))

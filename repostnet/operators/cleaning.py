@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from repostnet.functions.fields import total
 from repostnet.functions.names import has_key
 from repostnet.operators.skew import with_totals
+from repostnet.scratch import materialize
 from repostnet.sources.lines import STATUSES
 
 END_FIELDS = ("head_id", "head_name", "tail_id", "tail_name")
@@ -50,7 +51,7 @@ def reconcile(judged: DataFrame) -> DataFrame:
 
 def conflicting_digests(links: DataFrame) -> DataFrame:
     """The account pairs that share a digest. Cleaning by digest would keep only one of them."""
-    uses = (
+    uses = materialize(
         links.fillna({"md5": ""})
         .groupBy("md5", "head_key", "tail_key")
         .agg(F.count("*").alias("n_rows"), total("cnt").alias("cnt"))

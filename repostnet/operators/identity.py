@@ -35,7 +35,8 @@ def ambiguous_names(claims: DataFrame) -> DataFrame:
         F.count_if("in_posts").alias("n_post_rows"),
         F.count_if(~F.col("in_posts")).alias("n_relation_ends"),
     )
-    return with_totals(evidence, "name_key", n_ids=F.count("*")).where(F.col("n_ids") > 1)
+    counted = with_totals(materialize(evidence), "name_key", n_ids=F.count("*"))
+    return counted.where(F.col("n_ids") > 1)
 
 
 def identity_clusters(claims: DataFrame) -> DataFrame:

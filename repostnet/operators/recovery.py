@@ -10,6 +10,7 @@ from repostnet.functions.fields import or_zero, total
 from repostnet.functions.names import UNKNOWN_ID, known_id, or_unknown
 from repostnet.operators.links import SIDES, ends, keyed
 from repostnet.operators.skew import lookup
+from repostnet.scratch import materialize
 from repostnet.sources.lines import RELATIONS
 
 
@@ -93,8 +94,8 @@ def complete_vertex_table(vertices: DataFrame, links: DataFrame) -> DataFrame:
 def audit_recovery(vertices: DataFrame, links: DataFrame) -> DataFrame:
     """Count the link ends that recovery would keep, fill, replace or leave unknown, by source."""
     own = ends(links, "id").withColumn("id", known_id("id"))
-    claims = own.groupBy("side", "name_key", "id").agg(F.count("*").alias("n_ends"))
-    linked = own.groupBy("name_key").agg(F.min("id").alias("linked_id"))
+    claims = materialize(own.groupBy("side", "name_key", "id").agg(F.count("*").alias("n_ends")))
+    linked = claims.groupBy("name_key").agg(F.min("id").alias("linked_id"))
     candidates = linked.join(listed_ids(vertices), "name_key", "left")
 
     recovered = F.coalesce("listed_id", "linked_id")

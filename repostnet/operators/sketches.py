@@ -8,7 +8,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from repostnet.graph.iteration import send, union_all
-from repostnet.graph.neighbours import degrees
 from repostnet.operators.links import ends, ties, without_loops
 from repostnet.scratch import materialize
 
@@ -51,9 +50,12 @@ def weight_quantiles(
 ) -> DataFrame:
     """(metric, pct, estimate) for "degree" and "pair_weight"; ranks are off by 1 / ``accuracy``."""
     tied = ties(links)
-    between_two = tied.where(F.col("key_a") != F.col("key_b"))
-    values = between_two.select(F.lit("pair_weight").alias("metric"), F.col("weight").alias("value"))
-    values = values.union(degrees(tied).select(F.lit("degree"), "degree"))
+    # Both metrics read the same columns of the ties, so Spark computes those once.
+    weight = F.when(F.col("key_a") != F.col("key_b"), F.col("weight")).alias("value")
+    at_each_end = tied.select(F.explode(F.array("key_a", "key_b")).alias("name_key"), weight)
+    degrees = at_each_end.groupBy("name_key").agg(F.count("value").alias("value"))
+    values = tied.select(F.lit("pair_weight").alias("metric"), weight)
+    values = values.union(degrees.select(F.lit("degree"), "value"))
     estimates = F.percentile_approx("value", [percent / 100 for percent in percents], accuracy)
     summary = values.groupBy("metric").agg(estimates.alias("estimate"))
     labelled = summary.withColumn("pct", F.lit(list(percents)))
@@ -82,12 +84,8 @@ def key_overlap(keys: Mapping[str, DataFrame], precision: int = 14) -> DataFrame
 
     Each table is read once into a theta sketch, whose standard error is below 1% by default.
     """
-    sketches = union_all(
-        [
-            table.agg(F.lit(name).alias("name"), F.theta_sketch_agg("name_key", precision).alias("set"))
-            for name, table in keys.items()
-        ]
-    )
+    key_set = F.theta_sketch_agg("name_key", precision).alias("set")
+    sketches = union_all([keys[name].agg(F.lit(name).alias("name"), key_set) for name in keys])
     by_name = F.map_from_entries(F.collect_list(F.struct("name", "set"))).alias("sets")
 
     def compare(name_a: str, name_b: str) -> Column:

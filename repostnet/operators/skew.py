@@ -31,7 +31,7 @@ def with_totals(rows: DataFrame, by: str | Sequence[str], **totals: Column) -> D
     """Add the aggregates of its group to every row.
 
     A window would move a whole group into one task. Here each task aggregates its own rows first,
-    and the totals are joined back.
+    and the totals are joined back. That reads ``rows`` twice, so store them if they are costly.
     """
     grouped = rows.groupBy(by).agg(*(value.alias(name) for name, value in totals.items()))
     return lookup(rows, grouped, by)

@@ -9,26 +9,35 @@ from pyspark.sql import functions as F
 
 from repostnet.functions.fields import total
 from repostnet.functions.times import MINUTE, slot_number
+from repostnet.operators.skew import top_per_group
 
 _EARLIER_ROWS = (Window.unboundedPreceding, -1)
 _ROWS_SO_FAR = (Window.unboundedPreceding, Window.currentRow)
 
 
-def name_versions(sightings: DataFrame) -> DataFrame:
+def name_versions(sightings: DataFrame, earlier: DataFrame) -> DataFrame:
     """Turn (id, seen_at, event_id, name_key) into one row per run of the same key.
 
     Returns (id, version_no, name_key, valid_from, valid_to). Repeated events change nothing.
+    ``earlier`` holds such rows for the versions that began before all of the sightings. An id's
+    history goes on from the last of them, which is returned again because its end may have moved.
     """
+    latest = top_per_group(earlier, "id", [F.desc("version_no")], 1)
+    resumed = latest.select(
+        "id", F.col("valid_from").alias("seen_at"), "name_key", F.col("version_no").alias("step")
+    )
+    events = sightings.withColumn("step", F.lit(1)).unionByName(resumed, allowMissingColumns=True)
+
     in_slice = Window.partitionBy("id", "slice").orderBy("seen_at", "event_id")
     runs = (
-        sightings.withColumn("slice", slot_number("seen_at", MINUTE))
+        events.withColumn("slice", slot_number("seen_at", MINUTE))
         .withColumn("same", F.lag("name_key").over(in_slice).eqNullSafe(F.col("name_key")))
         .where(~F.col("same"))
-        .withColumn("run_no", F.row_number().over(in_slice))
+        .withColumn("run_no", F.sum("step").over(in_slice.rowsBetween(*_ROWS_SO_FAR)))
         .withColumn("run_end", F.lead("seen_at").over(in_slice))
     )
     slices = runs.groupBy("id", "slice").agg(
-        F.count("*").alias("n_runs"),
+        F.max("run_no").alias("n_runs"),
         F.min_by(F.struct("name_key", "seen_at", "run_end"), "run_no").alias("first"),
         F.max_by("name_key", "run_no").alias("last_key"),
     )
@@ -38,6 +47,7 @@ def name_versions(sightings: DataFrame) -> DataFrame:
     # A slice whose first run goes on from the previous slice starts one version fewer.
     goes_on = F.col("goes_on")
     n_started = F.col("n_runs") - goes_on.cast("int")
+    n_so_far = F.sum(n_started).over(forwards.rowsBetween(*_ROWS_SO_FAR))
     first_start = F.when(goes_on, F.col("first.run_end")).otherwise(F.col("first.seen_at"))
     placed = slices.withColumn(
         "goes_on", F.lag("last_key").over(forwards).eqNullSafe(F.col("first.name_key"))
@@ -45,7 +55,7 @@ def name_versions(sightings: DataFrame) -> DataFrame:
         "id",
         "slice",
         "goes_on",
-        (F.sum(n_started).over(forwards.rowsBetween(*_ROWS_SO_FAR)) - F.col("n_runs")).alias("base"),
+        (n_so_far - F.col("n_runs")).alias("base"),
         F.min(first_start).over(backwards.rowsBetween(*_EARLIER_ROWS)).alias("next_start"),
     )
     starts = runs.join(placed, ["id", "slice"]).where(~goes_on | (F.col("run_no") > 1))

@@ -22,10 +22,10 @@ TABLES = {
 
 
 def update_table(spark: SparkSession, table: str, data_dir: str, output: str) -> DataFrame:
-    """Apply the days of a feed that the table stored in ``output`` has not seen yet.
+    """Apply the events of a feed that the table stored in ``output`` has not seen yet.
 
-    The first run starts the table from the export. Each day is applied once, so the feed must hold
-    only days that are complete.
+    The first run starts the table from the export. The feed is applied day by day, and a day that
+    was incomplete is taken up again when it has grown.
     """
     if table not in TABLES:
         raise ValueError(f"the table must be one of {', '.join(TABLES)}, not {table!r}")

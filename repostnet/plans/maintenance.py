@@ -18,7 +18,8 @@ from repostnet.operators.cleaning import END_FIELDS, clean_relations, clean_vert
 from repostnet.operators.links import SIDES, keyed, to_links
 from repostnet.operators.skew import lookup, with_totals
 from repostnet.operators.timelines import name_versions
-from repostnet.sources.feeds import EventLog, daily_deliveries
+from repostnet.scratch import scratch_scope
+from repostnet.sources.feeds import EventLog, daily_deliveries, day_start
 from repostnet.sources.tables import RELATION_SCHEMA, SCHEMAS, VERTEX_SCHEMA
 from repostnet.sources.versioned import VersionedTable
 
@@ -32,17 +33,18 @@ class MaintainedTable(ABC):
 
     @abstractmethod
     def _update(self, rows: DataFrame, delivery: str) -> None:
-        """Publish one new version of the table."""
+        """Publish what the delivery changes as one new version of the table."""
 
     def apply(self, rows: DataFrame, delivery: str) -> None:
         """Apply a delivery, unless one of this name has been applied."""
         if delivery not in self.table.deliveries():
-            self._update(rows, delivery)
+            with scratch_scope(self.table.spark):
+                self._update(rows, delivery)
 
     def apply_by_day(self, feed: DataFrame) -> None:
-        """Apply a feed of whole days as one delivery per UTC day of ``logged_at``."""
-        for day, events in daily_deliveries(feed):
-            self.apply(events, day)
+        """Apply a feed as one delivery per UTC day of ``logged_at``."""
+        for delivery, events in daily_deliveries(feed):
+            self.apply(events, delivery)
 
     def read(self) -> DataFrame:
         """The last complete version."""
@@ -140,7 +142,8 @@ class NameHistory(MaintainedTable):
     """Which name each account id bore during which period, from the post feed.
 
     A late event can split a stored version, and only the events inside that version tell where it
-    resumes. So the sightings are kept, and a delivery rebuilds the history of the ids it mentions.
+    resumes. So the sightings are kept by day. A delivery replays those of the ids it mentions, from
+    the day of its earliest event on; the days before that are not read.
     """
 
     def __init__(self, spark: SparkSession, path: str):
@@ -154,16 +157,25 @@ class NameHistory(MaintainedTable):
             spark,
             f"{path}/sightings",
             "id STRING, seen_at TIMESTAMP, event_id BIGINT, name_key STRING",
+            day="seen_day",
         )
 
     def _update(self, rows: DataFrame, delivery: str) -> None:
         usable = keyed(rows).where(F.col("seen_at").isNotNull() & known_id("id").isNotNull())
-        day = utc_day("logged_at").alias("log_day")
-        self._sightings.write(usable.select("id", "seen_at", "event_id", "name_key", day), delivery)
-        mentioned = usable.select("id").distinct()
-        sightings = lookup(self._sightings.read(), mentioned, "id", "left_semi")
+        seen_day = utc_day("seen_at").alias("seen_day")
+        dated = usable.select("id", "seen_at", "event_id", "name_key", seen_day)
+        (first_day,) = dated.agg(F.min("seen_day")).first()
+        if first_day is None:
+            return
+        self._sightings.write(dated, delivery)
+
+        mentioned = dated.select("id").distinct()
+        recent = self._sightings.read(day for day in self._sightings.days() if day >= first_day)
+        delivered = recent.where(F.col("batch").isin(delivery, *self.table.deliveries()))
+        sightings = lookup(delivered, mentioned, "id", "left_semi")
+        earlier = self.table.rows_for(mentioned).where(F.col("valid_from") < day_start(first_day))
         # More events never mean fewer versions, so no stored row is left over.
-        self.table.merge(name_versions(sightings), delivery)
+        self.table.merge(name_versions(sightings, earlier), delivery)
 
 
 class ComponentLabels(MaintainedTable):

@@ -23,17 +23,27 @@ def stream_feed(spark: SparkSession, path: str, feed: str, **limit: str) -> Data
     return spark.readStream.schema(SCHEMAS[feed]).options(**(limit or BATCH_LIMIT)).parquet(path)
 
 
+def day_start(day: str) -> datetime:
+    """The first instant of a UTC day that is written as YYYY-MM-DD."""
+    return datetime.fromisoformat(day).replace(tzinfo=UTC)
+
+
 def distinct_days(days: DataFrame) -> list[str]:
     """The values of a single column of days, in order. The calendar bounds their number."""
     return sorted(day for (day,) in days.distinct().collect())
 
 
 def daily_deliveries(feed: DataFrame) -> Iterator[tuple[str, DataFrame]]:
-    """Cut a feed into (day, events) by the UTC day of ``logged_at``, oldest first."""
-    for day in distinct_days(feed.select(utc_day("logged_at"))):
-        start = datetime.fromisoformat(day).replace(tzinfo=UTC)
-        logged_at = F.col("logged_at")
-        yield day, feed.where((logged_at >= start) & (logged_at < start + timedelta(days=1)))
+    """Cut a feed into (name, events) by the UTC day of ``logged_at``, oldest first.
+
+    The name is the day and its number of rows. A day that has grown since it was last delivered is
+    therefore a new delivery, and its later events are not lost.
+    """
+    days = feed.groupBy(utc_day("logged_at")).count()
+    for day, n_rows in sorted(days.collect()):
+        start, logged_at = day_start(day), F.col("logged_at")
+        events = feed.where((logged_at >= start) & (logged_at < start + timedelta(days=1)))
+        yield f"{day}_{n_rows}", events
 
 
 class EventLog:
@@ -58,17 +68,21 @@ class EventLog:
         self.identity = list(identity)
         self._stored_schema = f"{schema}, {day} STRING, batch STRING"
 
+    def days(self) -> set[str]:
+        """The days that have rows."""
+        prefix = f"{self.day}="
+        names = files.list_names(self.spark, self.path)
+        return {name.removeprefix(prefix) for name in names if name.startswith(prefix)}
+
     def read(self, days: Iterable[str] | None = None) -> DataFrame:
         """The rows of the given days, or of all days."""
-        stored = files.list_names(self.spark, self.path)
-        if days is None:
-            wanted = [name for name in stored if name.startswith(f"{self.day}=")]
-        else:
-            wanted = sorted({f"{self.day}={day}" for day in days}.intersection(stored))
+        wanted = self.days() if days is None else self.days().intersection(days)
         reader = self.spark.read.schema(self._stored_schema)
-        if wanted:
-            reader = reader.option("basePath", self.path)
-        return reader.parquet(*(f"{self.path}/{name}" for name in wanted))
+        if not wanted:
+            # The limit tells the optimiser that there are no rows, so it drops joins with them.
+            return reader.parquet().limit(0)
+        folders = (f"{self.path}/{self.day}={day}" for day in sorted(wanted))
+        return reader.option("basePath", self.path).parquet(*folders)
 
     def write(self, rows: DataFrame, batch: str) -> None:
         """Append ``rows``. Writing the same batch again replaces what it wrote before."""
@@ -86,6 +100,6 @@ class EventLog:
         others = self.read(days).where(F.col("batch") != batch)
         if settled is not None:
             others = others.where(F.col("batch").isin(*settled))
-        fresh = events.dropDuplicates(self.identity).join(others, self.identity, "left_anti")
+        fresh = events.distinct().join(others, self.identity, "left_anti")
         self.write(fresh, batch)
         return self.read(days).where(F.col("batch") == batch).drop("batch")

@@ -5,6 +5,8 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from repostnet.scratch import scratch_scope
+
 
 class StreamJob(ABC):
     """A stream that keeps tables under ``output`` current.
@@ -35,7 +37,11 @@ class StreamJob(ABC):
     def writers(self, *streams: DataFrame) -> dict[str, DataStreamWriter]:
         """The job's streaming queries by name, not yet started."""
         writer = self.prepare(*streams).writeStream.outputMode(self.output_mode)
-        return {"main": writer.foreachBatch(lambda rows, number: self.apply(rows, str(number)))}
+        return {"main": writer.foreachBatch(self._apply_batch)}
+
+    def _apply_batch(self, rows: DataFrame, number: int) -> None:
+        with scratch_scope(self.spark):
+            self.apply(rows, str(number))
 
     def start(self, *streams: DataFrame, **trigger) -> list[StreamingQuery]:
         """Start or resume the job, with a trigger such as ``processingTime="5 minutes"``."""
