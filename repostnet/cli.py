@@ -4,17 +4,23 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import SparkSession
 
 from repostnet.graph.components import MAX_PASSES, NotConverged
-from repostnet.plans import cleaning, components, deliveries
+from repostnet.learning import recommend, segments, spam
+from repostnet.plans import cleaning, components, deliveries, extracts
 from repostnet.plans.full_run import STAGES, WEIGHTS, full_run
 from repostnet.queries.catalog import QUERIES, run_query
+from repostnet.queries.inputs import feed_links, links, posts, relations, reviews
 from repostnet.scratch import clear_scratch
-from repostnet.session import build_session
+from repostnet.session import build_session, fit_shuffles
+from repostnet.sources.files import check_paths
 from repostnet.streaming.runner import STREAMS, run_stream
 
+AddJob = Callable[..., argparse.ArgumentParser]
+
 
 def _setting(text: str) -> tuple[str, str]:
     name, separator, value = text.partition("=")
@@ -23,27 +29,21 @@ def _setting(text: str) -> tuple[str, str]:
     return name, value
 
 
-def build_parser() -> argparse.ArgumentParser:
-    """One subcommand per job. Its arguments are named like the parameters of its function."""
-    parser = argparse.ArgumentParser(
-        prog="repostnet", description="Clean, repair and analyse crawls of a repost network."
-    )
-    parser.add_argument("--master", help="the Spark master; by default that of spark-submit")
-    parser.add_argument(
-        "--conf", type=_setting, action="append", default=[], help="a Spark setting, NAME=VALUE"
-    )
-    commands = parser.add_subparsers(title="jobs", metavar="JOB", required=True)
-
-    def job(name: str, function: Callable, *inputs: str, **choices) -> argparse.ArgumentParser:
-        description = inspect.getdoc(function).replace("``", "")
-        command = commands.add_parser(name, help=description.split("\n")[0], description=description)
-        for argument, values in choices.items():
-            command.add_argument(argument, choices=values, metavar=argument, help=", ".join(values))
-        for path in (*inputs, "output"):
-            command.add_argument(path)
-        command.set_defaults(job=function)
-        return command
+def _add_job(
+    commands, name: str, function: Callable, /, *inputs: str, **choices
+) -> argparse.ArgumentParser:
+    """Add a subcommand whose arguments are named like the parameters of ``function``."""
+    description = inspect.getdoc(function).replace("``", "")
+    command = commands.add_parser(name, help=description.split("\n")[0], description=description)
+    for argument, values in choices.items():
+        command.add_argument(argument, choices=values, metavar=argument, help=", ".join(values))
+    for path in (*inputs, "output"):
+        command.add_argument(path)
+    command.set_defaults(job=function)
+    return command
 
+
+def _add_file_jobs(job: AddJob) -> None:
     job("load-vertices", cleaning.load_vertex_file, "vertex_path")
     job("load-relations", cleaning.load_relation_file, "relation_path")
     job("clean-vertices", cleaning.clean_vertex_file, "vertex_path")
@@ -69,12 +69,55 @@ def build_parser() -> argparse.ArgumentParser:
     chain.add_argument("--stage", choices=STAGES, help="run only this stage")
     chain.add_argument("--fresh", action="store_true", help="do not resume a stopped run")
 
+
+def _add_warehouse_jobs(job: AddJob) -> None:
+    def table_job(name: str, function: Callable, *readers: Callable) -> argparse.ArgumentParser:
+        def run(spark: SparkSession, data_dir: str, output: str, **options) -> None:
+            check_paths(spark, [data_dir], output)
+            function(*(read(spark, data_dir) for read in readers), output=output, **options)
+
+        run.__doc__ = function.__doc__
+        return job(name, run, "data_dir")
+
+    table_job("dictionary", extracts.build_dictionary, relations)
+    table_job("complete-vertices", extracts.complete_vertex_table, posts, relations)
+    table_job("extract-largest", extracts.extract_largest_component, posts, relations)
+
+    sample = table_job("sample", extracts.sample_components, relations)
+    sample.add_argument("--fraction", type=float, default=0.1)
+    sample.add_argument("--seed", type=int, default=0)
+
+    table_job("train-spam", spam.classify_spam, links, posts, reviews)
+    scoring = table_job("score-spam", spam.score_accounts, links, posts)
+    scoring.add_argument("--model-path", required=True, help="a model that train-spam wrote")
+
+    segment = table_job("segment", segments.segment_accounts, links, posts)
+    segment.add_argument("--n-segments", type=int, default=8)
+
+    suggest = table_job("recommend", recommend.recommend_tails, links, feed_links)
+    suggest.add_argument("-k", type=int, default=10, help="suggestions per account")
+
     job("update", deliveries.update_table, "data_dir", table=deliveries.TABLES)
+    job("remove-spam", deliveries.remove_spam, "data_dir")
     job("query", run_query, "data_dir", name=sorted(QUERIES))
 
     stream = job("stream", run_stream, "landing_path", name=sorted(STREAMS))
     stream.add_argument("--posts", help="the vertex table, or for match-ids the post feed")
     stream.add_argument("--every", help='keep running at this interval, such as "5 minutes"')
+
+
+def build_parser() -> argparse.ArgumentParser:
+    """One subcommand per job."""
+    parser = argparse.ArgumentParser(
+        prog="repostnet", description="Clean, repair and analyse crawls of a repost network."
+    )
+    parser.add_argument("--master", help="the Spark master; by default that of spark-submit")
+    parser.add_argument(
+        "--conf", type=_setting, action="append", default=[], help="a Spark setting, NAME=VALUE"
+    )
+    job = partial(_add_job, parser.add_subparsers(title="jobs", metavar="JOB", required=True))
+    _add_file_jobs(job)
+    _add_warehouse_jobs(job)
     return parser
 
 
@@ -83,11 +126,13 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     parser = build_parser()
     arguments = vars(parser.parse_args(argv))
     job, master, settings = (arguments.pop(name) for name in ("job", "master", "conf"))
+    inputs = [path for name, path in arguments.items() if path and name.endswith(("_path", "_dir"))]
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("repostnet").setLevel(logging.INFO)
 
     session = spark or build_session(master, dict(settings))
     try:
+        fit_shuffles(session, inputs)
         job(session, **arguments)
     except (ValueError, NotConverged) as problem:
         parser.exit(1, f"{parser.prog}: error: {problem}\n")

@@ -79,8 +79,8 @@ def _contract(graph: DataFrame, seed: int) -> DataFrame:
         # Reporting each edge from one side only keeps the next graph from outgrowing this one.
         (F.col("src") <= F.col("dst")).alias("reported"),
     )
-    # A task merges batch by batch. Sorting keeps a neighbourhood in one batch, and makes a task that
-    # is repeated after an executor loss cut the same batches, and so choose the same roots.
+    # A task merges batch by batch. Sorting keeps a neighbourhood in one batch. It also makes a task
+    # that is repeated after an executor loss cut the same batches, and so choose the same roots.
     roots = drawn.sortWithinPartitions("src_draw", "dst_draw", "src", "dst").mapInArrow(
         kernels.merge_connected, f"vertex {kind}, root {kind}"
     )

@@ -75,8 +75,14 @@ def score(features: DataFrame, model_path: str) -> DataFrame:
     return scored.select(*features.columns, vector_to_array("probability")[1].alias("spam_score"))
 
 
+def score_accounts(links: DataFrame, posts: DataFrame, output: str, model_path: str) -> DataFrame:
+    """Score the accounts of a later crawl with a saved model, and write the table ``scores``."""
+    scored = score(account_features(links, posts), model_path)
+    return write_table(scored.select("name_key", "spam_score"), f"{output}/scores")
+
+
 def classify_spam(links: DataFrame, posts: DataFrame, reviews: DataFrame, output: str) -> DataFrame:
-    """Score every linked account: (name_key, verdict, held_out, spam_score).
+    """Learn which accounts are spam and score them all: (name_key, verdict, held_out, spam_score).
 
     Writes the ``model``, the ``scores`` it gives and its ``quality`` on the held-out accounts,
     whose verdicts serve nothing else. Without examples of both verdicts there is nothing to learn,

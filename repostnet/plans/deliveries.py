@@ -1,6 +1,7 @@
-"""The daily job that brings a stored table up to date with a warehouse's feeds."""
+"""The daily jobs that bring stored tables up to date with a warehouse's feeds and verdicts."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from repostnet.plans.maintenance import (
     EXPORT,
@@ -8,6 +9,7 @@ from repostnet.plans.maintenance import (
     CleanVertices,
     ComponentLabels,
     NameHistory,
+    StoredGraph,
 )
 from repostnet.sources.files import check_paths
 from repostnet.sources.tables import read_table, table_path
@@ -43,3 +45,21 @@ def update_table(spark: SparkSession, table: str, data_dir: str, output: str) ->
         stored = NameHistory(spark, output)
     stored.apply_by_day(read_table(spark, data_dir, TABLES[table]))
     return stored.read()
+
+
+def remove_spam(spark: SparkSession, data_dir: str, output: str) -> DataFrame:
+    """Delete the accounts judged to be spam from the graph stored in ``output``.
+
+    The first run stores the export's relations and their labels. Returns each remaining account
+    with its label before and after this run, and the size of its component.
+    """
+    check_paths(spark, [table_path(data_dir, "account_reviews")], output)
+    graph = StoredGraph(spark, output)
+    graph.start_from(read_table(spark, data_dir, "relations"))
+    previous = graph.labels.read().toDF("name_key", "previous_label")
+
+    spam = read_table(spark, data_dir, "account_reviews").where("is_spam")
+    # The delivery is named after its verdicts, so only a run with other verdicts does any work.
+    (digest,) = spam.agg(F.hex(F.bit_xor(F.xxhash64("review_id", "name")))).first()
+    graph.remove(spam, f"spam_{digest}")
+    return previous.join(graph.labels.with_sizes(), "name_key")

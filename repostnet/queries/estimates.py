@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from repostnet.graph.similarity import similar_accounts
 from repostnet.operators import sketches
 from repostnet.operators.links import keyed
-from repostnet.queries.inputs import graph, links
+from repostnet.queries.inputs import feed_links, graph, links
 from repostnet.sources.tables import read_table
 
 _NAME_COLUMNS = {
@@ -19,7 +19,7 @@ _NAME_COLUMNS = {
 
 def approx_audience_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
     """About how many different accounts reposted each account, in the export or on the feed."""
-    stored, later = links(spark, data_dir), links(spark, data_dir, "relation_feed")
+    stored, later = links(spark, data_dir), feed_links(spark, data_dir)
     return sketches.audience_sizes(stored.unionByName(later.select(stored.columns)))
 
 

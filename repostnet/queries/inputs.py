@@ -17,9 +17,19 @@ def relations(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "relations")
 
 
-def links(spark: SparkSession, data_dir: str, table: str = "relations") -> DataFrame:
-    """The records of a relation table that name both ends, with the keys of those names."""
-    return to_links(read_table(spark, data_dir, table))
+def reviews(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The moderators' verdicts on accounts."""
+    return read_table(spark, data_dir, "account_reviews")
+
+
+def links(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The relation records that name both ends, with the keys of those names."""
+    return to_links(relations(spark, data_dir))
+
+
+def feed_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The events of the relation feed that name both ends, with the keys of those names."""
+    return to_links(read_table(spark, data_dir, "relation_feed"))
 
 
 def graph(spark: SparkSession, data_dir: str) -> Graph:

@@ -3,21 +3,19 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from repostnet.learning import embeddings, recommend, segments, spam
-from repostnet.queries.inputs import graph, links, posts
+from repostnet.queries.inputs import feed_links, graph, links, posts, reviews
 from repostnet.scratch import scratch_path
-from repostnet.sources.tables import read_table
 
 
 def classify_spam_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn from the moderators' verdicts which accounts are spam, and score every account."""
-    reviews = read_table(spark, data_dir, "account_reviews")
-    inputs = links(spark, data_dir), posts(spark, data_dir), reviews
+    inputs = links(spark, data_dir), posts(spark, data_dir), reviews(spark, data_dir)
     return spam.classify_spam(*inputs, scratch_path(spark))
 
 
 def recommend_tails(spark: SparkSession, data_dir: str) -> DataFrame:
     """Suggest ten new accounts to each account that reposts. The feed serves only to judge them."""
-    past, later = links(spark, data_dir), links(spark, data_dir, "relation_feed")
+    past, later = links(spark, data_dir), feed_links(spark, data_dir)
     return recommend.recommend_tails(past, later, scratch_path(spark), k=10)
 
 

@@ -5,9 +5,9 @@ from pyspark.sql import DataFrame, SparkSession
 from repostnet.graph import label_updates
 from repostnet.graph.components import component_labels
 from repostnet.plans import maintenance
-from repostnet.plans.deliveries import update_table
+from repostnet.plans.deliveries import remove_spam, update_table
 from repostnet.queries import sql_parts as sql
-from repostnet.queries.inputs import links, posts, relations
+from repostnet.queries.inputs import feed_links, links, relations
 from repostnet.scratch import materialize, scratch_path
 from repostnet.sources.tables import read_table
 
@@ -83,7 +83,7 @@ FROM updated LEFT JOIN labels USING (name_key)"""
 def component_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the relation feed changed the groups: which are new, grew, merged or stayed the same."""
     labels = materialize(component_labels(links(spark, data_dir)).drop("n_members"))
-    return label_updates.component_changes(labels, links(spark, data_dir, "relation_feed"))
+    return label_updates.component_changes(labels, feed_links(spark, data_dir))
 
 
 COMPONENT_CHANGES_SQL = f"""
@@ -101,11 +101,7 @@ FROM (SELECT label_name, count(*) AS n_members, count(*) - count(previous_label)
 
 def remove_accounts_and_relabel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Delete the accounts judged to be spam from the stored graph, and repair its labels."""
-    graph = maintenance.StoredGraph(spark, scratch_path(spark))
-    graph.start_from(relations(spark, data_dir))
-    previous = graph.labels.read().toDF("name_key", "previous_label")
-    graph.remove(read_table(spark, data_dir, "account_reviews").where("is_spam"), "spam")
-    return previous.join(graph.labels.with_sizes(), "name_key")
+    return remove_spam(spark, data_dir, scratch_path(spark))
 
 
 _WITHOUT_SPAM = """

@@ -33,7 +33,9 @@ class RecoverIds(StreamJob):
             " tail_key STRING, tail_id STRING, tail_found BOOLEAN, cnt BIGINT",
         )
         self.unresolved = EventLog(
-            spark, f"{output}/unresolved", "event_id BIGINT, side STRING, name_key STRING, id STRING"
+            spark,
+            f"{output}/unresolved",
+            "event_id BIGINT, side STRING, name_key STRING, id STRING",
         )
 
     def prepare(self, feed: DataFrame) -> DataFrame:

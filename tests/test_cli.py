@@ -22,6 +22,7 @@ COMMANDS = [
     "cluster-report v r c out --legacy-ids",
     "full-run v r out --weights posts --stage report",
     "update vertices data out",
+    "remove-spam data out",
     "query dense_core data out",
     "stream recover-ids landing out --posts p",
 ]
@@ -65,6 +66,30 @@ def test_a_query_runs(spark, awkward, tmp_path):
     assert ("a~", 3133, 2) in rows(spark.read.parquet(str(tmp_path / "out/result")))
 
 
+@pytest.mark.parametrize(
+    ("command", "tables"),
+    [
+        ("dictionary", ["dictionary", "summary"]),
+        ("complete-vertices", ["vertices"]),
+        ("extract-largest", ["members", "posts", "relations"]),
+        ("sample --fraction 0.5 --seed 3", ["members", "relations"]),
+        ("segment --n-segments 3", ["accounts", "segments"]),
+        ("recommend -k 2", ["quality", "suggestions"]),
+    ],
+)
+def test_a_warehouse_job_keeps_all_its_outputs(spark, awkward, tmp_path, command, tables):
+    main([*command.split(), awkward, str(tmp_path)], spark)
+    assert sorted(marker.parent.name for marker in tmp_path.glob("*/_SUCCESS")) == tables
+
+
+def test_a_saved_spam_model_scores_as_it_did_in_training(spark, awkward, tmp_path):
+    trained, scored = tmp_path / "trained", tmp_path / "scored"
+    main(["train-spam", awkward, str(trained)], spark)
+    main(["score-spam", awkward, str(scored), "--model-path", f"{trained}/model"], spark)
+    expected = spark.read.parquet(f"{trained}/scores").select("name_key", "spam_score")
+    assert rows(spark.read.parquet(f"{scored}/scores")) == rows(expected)
+
+
 def test_a_stream_runs_once_over_its_input(spark, awkward, tmp_path):
     feed, posts = table_path(awkward, "relation_feed"), table_path(awkward, "posts")
     for _ in range(2):

@@ -104,7 +104,8 @@ def test_name_overlap(spark, warehouse):
 def test_name_overlap_among_far_more_keys_than_the_sketch_holds(spark):
     spans = {"a": (0, 400_000), "b": (300_000, 500_000), "c": (7, 9)}
     as_key = F.col("id").cast("string").alias("name_key")
-    found = sketches.key_overlap({t: spark.range(*span).select(as_key) for t, span in spans.items()})
+    tables = {table: spark.range(*span).select(as_key) for table, span in spans.items()}
+    found = sketches.key_overlap(tables)
     assert_overlaps(rows(found), {table: set(range(*span)) for table, span in spans.items()})
 
 

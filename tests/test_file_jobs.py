@@ -60,7 +60,8 @@ def test_a_folder_with_mixed_line_endings_is_read_whole(spark, tmp_path, out):
 
 
 def test_a_clean_relation_takes_all_end_fields_from_one_line(spark, tmp_path, out):
-    source = text_file(tmp_path / "raw.csv", "m1,0,z,7,b,1", "m1,5,c,6,a,4", "m2,0,,2,b,1", "M1,,a,,b,2")
+    lines = "m1,0,z,7,b,1", "m1,5,c,6,a,4", "m2,0,,2,b,1", "M1,,a,,b,2"
+    source = text_file(tmp_path / "raw.csv", *lines)
     cleaning.clean_relation_file(spark, source, str(out))
     assert sorted(written_lines(out / "relations")) == ["M1,,a,,b,2", "m1,0,z,7,b,5"]
     again = cleaning.clean_relation_file(spark, str(out / "relations"), str(tmp_path / "again"))
@@ -147,11 +148,12 @@ def test_a_huge_group_spans_lines_and_loses_nobody(spark, tmp_path, vertex_file,
     assert rows(read_back.groupBy("label_name", "n_members").count()) == [("fan0", n, n)]
 
 
-def test_cluster_lists_go_from_one_job_to_the_next(spark, tmp_path, vertex_file, relation_file, out):
+def test_cluster_lists_go_from_job_to_job(spark, tmp_path, vertex_file, relation_file, out):
     lists = tmp_path / "lists"
     dictionary = components.build_cluster_lists(spark, relation_file, str(lists))
     key_of = {str(vid): key for vid, key in rows(dictionary.select("vid", "name_key"))}
-    stored = [[key_of[vid] for vid in line.split(",")] for line in written_lines(lists / "clusters")]
+    lines = written_lines(lists / "clusters")
+    stored = [[key_of[vid] for vid in line.split(",")] for line in lines]
     assert sorted(stored) == [["a", "a", "b", "c"], ["e", "e", "f"]]
 
     text_file(lists / "clusters/damaged.txt", "7", "7,x", "")
@@ -161,7 +163,7 @@ def test_cluster_lists_go_from_one_job_to_the_next(spark, tmp_path, vertex_file,
     assert quarantined(spark, out / "quarantine/clusters") == reasons
 
 
-def test_lists_of_32_bit_ids_can_still_be_reported(spark, tmp_path, vertex_file, relation_file, out):
+def test_lists_of_32_bit_ids_can_be_reported(spark, tmp_path, vertex_file, relation_file, out):
     lists = text_file(tmp_path / "old.csv", "97,99,97,98", "98,97", "99,97", "0,0,101", "101,0")
     components.report_cluster_lists(
         spark, vertex_file, relation_file, lists, str(out), legacy_ids=True

@@ -109,7 +109,8 @@ def test_hourly_weights(rough_run, awkward):
     assert_matches_sql(job.result(), streams.STREAM_HOURLY_VERTEX_WEIGHT_SQL, awkward)
     set_aside = f"""
         WITH {sql.FEED_GRAPH}
-        SELECT event_id FROM links WHERE seen_at IS NULL OR logged_at > seen_at + INTERVAL 24 HOUR"""
+        SELECT event_id FROM links
+        WHERE seen_at IS NULL OR logged_at > seen_at + INTERVAL 24 HOUR"""
     assert_matches_sql(job.set_aside.read().select("event_id"), set_aside, awkward)
 
 
