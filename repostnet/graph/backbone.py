@@ -6,9 +6,8 @@ from pyspark.sql import functions as F
 from repostnet.graph import kernels
 from repostnet.graph.components import connected_components
 from repostnet.graph.dictionary import Graph
-from repostnet.graph.iteration import union_all
+from repostnet.graph.iteration import move_ends, union_all
 from repostnet.operators.links import both_ways
-from repostnet.operators.skew import lookup
 from repostnet.scratch import materialize, snapshot
 
 
@@ -20,7 +19,7 @@ def strongest_tie_forest(graph: Graph) -> DataFrame:
     Between passes, tasks drop the ties that close a cycle among the stronger ones they hold.
     """
     # A tie between the vertices a and b currently joins the fragments src and dst.
-    ties = graph.pairs().withColumns({"a": F.col("src"), "b": F.col("dst")})
+    ties = graph.pairs.withColumns({"a": F.col("src"), "b": F.col("dst")})
     strength = F.struct(F.bitwise_not("weight"), "a", "b", "weight", "dst")
     forest, remaining = [], None
     while True:
@@ -28,10 +27,7 @@ def strongest_tie_forest(graph: Graph) -> DataFrame:
         chosen = materialize(strongest.select("src", "tie.dst", "tie.a", "tie.b", "tie.weight"))
         forest.append(chosen.select("a", "b", "weight").distinct())
 
-        fragments = connected_components(chosen, "src", "dst")
-        for end in ("src", "dst"):
-            moved = lookup(ties, fragments.toDF(end, "fragment"), end)
-            ties = moved.drop(end).withColumnRenamed("fragment", end)
+        ties = move_ends(ties, connected_components(chosen, "src", "dst"))
         between = ties.where(F.col("src") != F.col("dst")).select("a", "b", "weight", "src", "dst")
         thinned = between.hint("rebalance", "src").mapInArrow(
             kernels.drop_cycle_closers, f"{between.schema.toDDL()}, opens_batch BOOLEAN"

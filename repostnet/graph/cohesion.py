@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from repostnet.functions.fields import or_zero, total
+from repostnet.functions.fields import or_zero
 from repostnet.graph.dictionary import Graph
-from repostnet.graph.iteration import STEPS_PER_QUERY, among, send
+from repostnet.graph.iteration import STEPS_PER_CHECK, Router, among, is_loop
 from repostnet.operators.links import both_ways
 from repostnet.operators.skew import lookup
 from repostnet.scratch import materialize, snapshot
@@ -22,21 +22,29 @@ def dense_core(graph: Graph, k: int = 5) -> DataFrame:
     """
     if k < 1:
         raise ValueError(f"k must be at least 1, not {k}")
-    all_arcs = materialize(graph.neighbours())
-    degrees = _arcs_into(all_arcs, "degree").where(F.col("degree") >= k)
-    arcs, members = all_arcs, degrees
-    core = inside = None
+    arcs, n_covered = graph.neighbours().union(graph.self_loops()), graph.n_vertices
+    everyone = _arcs_into(graph.neighbours(), "degree").withColumn("core_degree", F.col("degree"))
+    members, core = _peel(graph.router, arcs, everyone, k), None
     while True:
-        for _ in range(STEPS_PER_QUERY):
-            supported = _arcs_into(send(arcs, members.select("vid")), "core_degree")
-            members = supported.where(F.col("core_degree") >= k)
-        core = snapshot(members, replaces=core, n_counted=total("core_degree"))
-        inside = snapshot(among(arcs, core.frame), replaces=inside)
-        arcs, members = inside.frame, core.frame
-        # The last step peeled no neighbour of a member if all the arcs it counted are still there.
-        if inside.n_rows == core.figures["n_counted"]:
-            named = members.join(degrees, "vid").join(graph.vertices, "vid")
-            return named.select("name_key", "degree", "core_degree")
+        core = snapshot(members, replaces=core, n_leaving=F.count_if(F.col("core_degree") < k))
+        members = core.frame
+        if not core.figures["n_leaving"]:
+            return members.join(graph.vertices, "vid").select("name_key", "degree", "core_degree")
+        if 2 * core.n_rows < n_covered:
+            arcs, n_covered = materialize(among(arcs, members)), core.n_rows
+        for _ in range(STEPS_PER_CHECK):
+            members = _peel(graph.router, arcs, members, k)
+
+
+def _peel(router: Router, arcs: DataFrame, members: DataFrame, k: int) -> DataFrame:
+    """Members below ``k`` leave and tell their neighbours; the others only keep their own state."""
+    own, stays = is_loop(), F.col("core_degree") >= k
+    notices = router.send(arcs, members).where(own == stays)
+    updated = notices.groupBy(F.col("dst").alias("vid")).agg(
+        F.max(F.when(own, F.col("degree"))).alias("degree"),
+        F.sum(F.when(own, F.col("core_degree")).otherwise(-1)).alias("core_degree"),
+    )
+    return updated.dropna(subset="degree")
 
 
 def triangle_counts(graph: Graph) -> DataFrame:
@@ -47,7 +55,7 @@ def triangle_counts(graph: Graph) -> DataFrame:
     of its two lower corners (Suri and Vassilvitskii, "Counting Triangles and the Curse of the Last
     Reducer", 2011).
     """
-    pairs = graph.pairs().drop("weight")
+    pairs = graph.pairs.drop("weight")
     degrees = materialize(_arcs_into(both_ways(pairs), "degree"))
     for end in ("src", "dst"):
         pairs = lookup(pairs, degrees.toDF(end, f"{end}_degree"), end)

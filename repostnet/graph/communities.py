@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from repostnet.functions.fields import total
 from repostnet.graph.dictionary import Graph
-from repostnet.graph.iteration import iterate, send
+from repostnet.graph.iteration import Router, is_loop, iterate, move_ends
 from repostnet.operators.links import both_ways
 from repostnet.operators.skew import lookup, with_totals
 from repostnet.scratch import materialize, snapshot
@@ -21,18 +21,19 @@ def propagate_labels(graph: Graph, iterations: int = 5, damp_hubs: bool = False)
     celebrity's label from flooding the graph.
     """
     arcs = graph.neighbours().union(graph.self_loops())
-    if damp_hubs:
-        arcs = with_totals(arcs, "src", votes=F.ceil(1000 / F.log1p(F.count("*"))))
-    else:
-        arcs = arcs.withColumn("votes", F.lit(1))
-    arcs = materialize(arcs)
+    say = F.ceil(1000 / F.log1p(F.sum("n_voters"))) if damp_hubs else F.lit(1)
+    winner = F.max_by("label", F.struct("votes", -F.col("label")))
 
     def vote(labels: DataFrame, _: int) -> DataFrame:
-        tally = send(arcs, labels).groupBy("dst", "label").agg(F.sum("votes").alias("votes"))
-        winner = F.max_by("label", F.struct("votes", -F.col("label")))
-        return tally.groupBy(F.col("dst").alias("vid")).agg(winner.alias("label"))
+        ballots = graph.router.gather(graph.router.send(arcs, labels))
+        tally = ballots.groupBy("dst", "label").agg(
+            F.sum("say").alias("votes"), F.count("*").alias("n_voters")
+        )
+        return tally.groupBy("dst").agg(winner, say).toDF("vid", "label", "say")
 
-    return iterate(graph.self_loops().toDF("vid", "label"), vote, iterations)
+    voters = arcs.withColumn("n_voters", F.lit(1)).groupBy("src")
+    alone = voters.agg(F.col("src"), say).toDF("vid", "label", "say")
+    return iterate(alone, vote, iterations).drop("say")
 
 
 def label_propagation(graph: Graph, iterations: int = 5) -> DataFrame:
@@ -54,62 +55,67 @@ class _Level:
 
     arcs: DataFrame
     vertices: DataFrame
+    router: Router
     volume: float
     modularity: float
 
     @classmethod
     def of(cls, arcs: DataFrame) -> "_Level":
+        """Store the arcs, and measure the modularity of leaving every vertex alone."""
         arcs = materialize(arcs)
         vertices = snapshot(
             arcs.groupBy(F.col("src").alias("vid")).agg(
                 F.sum("strength").alias("volume"),
-                total("strength", where=F.col("src") == F.col("dst")).alias("inside"),
+                total("strength", where=is_loop()).alias("inside"),
+                F.count("*").alias("degree"),
             ),
             volume=total("volume"),
             inside=total("inside"),
             squares=total(F.pow("volume", 2)),
+            **Router.figures("degree"),
         )
         volume = vertices.figures["volume"] or 1.0
         by_chance = vertices.figures["squares"] / volume
         modularity = (vertices.figures["inside"] - by_chance) / volume
-        return cls(arcs, vertices.frame.drop("inside"), volume, modularity)
+        volumes = vertices.frame.select("vid", "volume")
+        return cls(arcs, volumes, Router.for_vertices(vertices), volume, modularity)
 
-    def move(self, state: DataFrame, seed: int) -> DataFrame:
-        """Let each vertex of (vid, volume, community) join the community that gains most by it."""
-        own = F.col("src") == F.col("dst")
-        sized = with_totals(state, "community", community_volume=F.sum("volume"))
+    def move(self, state: DataFrame, _: int) -> DataFrame:
+        """Let each vertex of (vid, volume, community, sweep) join the community that gains most."""
+        share = F.sum("volume") / self.volume
+        sized = with_totals(state, "community", share=share).select("vid", "community", "share")
         options = (
-            send(self.arcs, sized)
-            .groupBy(F.col("dst").alias("vid"), F.col("community").alias("option"))
-            .agg(
-                total("strength", where=~own).alias("pull"),
-                F.max("community_volume").alias("option_volume"),
-            )
+            self.router.gather(self.router.send(self.arcs, sized))
+            .groupBy("dst", "community")
+            .agg(total("strength", where=~is_loop()), F.max("share"))
+            .toDF("src", "option", "pull", "share")
         )
         stays = F.col("option") == F.col("community")
-        others = F.col("option_volume") - F.when(stays, F.col("volume")).otherwise(0)
-        gain = F.col("pull") - others * (F.col("volume") / self.volume)
+        others = F.col("share") - F.when(stays, F.col("own_share")).otherwise(0)
+        gain = F.col("pull") - others * F.col("volume")
         # Moves all go one way in a random order of the communities, so no two vertices just swap.
-        allowed = F.xxhash64("option", F.lit(seed)) <= F.xxhash64("community", F.lit(seed))
+        allowed = F.xxhash64("option", "sweep") <= F.xxhash64("community", "sweep")
+        movers = state.withColumn("own_share", F.col("volume") / self.volume)
         return (
-            lookup(options, state, "vid")
+            self.router.send(options, movers)
             .where(allowed)
-            .groupBy("vid", "volume")
-            .agg(F.max_by("option", F.struct(gain, stays, "option")).alias("community"))
+            .groupBy(F.col("src").alias("vid"))
+            .agg(
+                F.max("volume").alias("volume"),
+                F.max_by("option", F.struct(gain, stays, "option")).alias("community"),
+                (F.max("sweep") + 1).alias("sweep"),
+            )
         )
 
     def find_communities(self, sweeps: int) -> DataFrame:
         """(vid, community) after so many sweeps of moves, starting with every vertex alone."""
-        alone = self.vertices.withColumn("community", F.col("vid"))
-        return iterate(alone, self.move, sweeps, steps_per_query=1).drop("volume")
+        alone = self.vertices.withColumns({"community": F.col("vid"), "sweep": F.lit(1)})
+        return iterate(alone, self.move, sweeps, steps_per_query=1).select("vid", "community")
 
     def merged(self, communities: DataFrame) -> "_Level":
         """The next level, in which each community is one vertex."""
-        arcs = self.arcs
-        for end in ("src", "dst"):
-            moved = lookup(arcs, communities.toDF(end, "community"), end)
-            arcs = moved.drop(end).withColumnRenamed("community", end)
-        return _Level.of(arcs.groupBy("src", "dst").agg(F.sum("strength").alias("strength")))
+        by_pair = move_ends(self.arcs, communities).groupBy("src", "dst")
+        return _Level.of(by_pair.agg(F.sum("strength").alias("strength")))
 
 
 def tie_strength(weight: Column | str) -> Column:
@@ -129,12 +135,13 @@ def modularity_communities(graph: Graph, sweeps: int = 4, min_gain: float = 0.00
     smallest key, and ``total_weight`` sums the members' ``weight``, that of their ties. Levels are
     added until one raises the ``modularity`` by less than ``min_gain``.
     """
-    ties = both_ways(graph.pairs())
+    ties = both_ways(graph.pairs)
     loops = graph.self_loops().withColumn("strength", F.lit(0))
     level = _Level.of(loops.union(ties.withColumn("weight", tie_strength("weight"))))
     weights = ties.groupBy(F.col("src").alias("vid")).agg(F.sum("weight").alias("weight"))
     accounts = graph.vertices.join(weights, "vid", "left").fillna({"weight": 0})
     accounts = accounts.withColumn("path", F.array().cast("array<bigint>"))
+    step_up = {"vid": F.col("community"), "path": F.array_append("path", F.col("community"))}
 
     scores = []
     while True:
@@ -143,7 +150,6 @@ def modularity_communities(graph: Graph, sweeps: int = 4, min_gain: float = 0.00
         gain = level.modularity - below.modularity
         if gain > 0 or not scores:
             scores.append(level.modularity)
-            step_up = {"vid": F.col("community"), "path": F.array_append("path", F.col("community"))}
             accounts = lookup(accounts, communities, "vid").withColumns(step_up).drop("community")
         if gain <= min_gain:
             return _report_levels(materialize(accounts), scores)

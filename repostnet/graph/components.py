@@ -1,25 +1,28 @@
-"""Connected components by repeated local contraction.
-
-One pass shuffles the edges so that a task sees whole neighbourhoods, and each task merges
-whatever its edges connect into one *root*. A vertex that got different roots in different tasks
-*bridges* them, and the bridges are the next, smaller graph. The passes end exactly when no bridge
-is left.
-
-Roots are drawn by a hash that changes with every pass. That removes a constant share of the
-vertices each time, however they are named, so the number of passes is logarithmic even for long
-sorted chains (Łącki, Mirrokni and Włodarczyk, "Connected Components at Scale via Local
-Contractions", 2018). The result is right for any division of the edges among tasks, so Spark is
-free to split a hub's neighbourhood, and no task has to hold a whole component.
+"""Connected components by repeated local contraction, with one shuffle per pass.
+
+Before anything is shuffled, each task reduces the edges it reads to *stars*: every vertex points to
+one *root* among those that the edges at hand connect it to. Repeated edges vanish here, and a hub
+is left with one row per batch, so no key is hot afterwards.
+
+A pass then shuffles the stars by vertex. A vertex that had different roots in different tasks
+brings them together, and the task merges them into one. The roots that met another form the stars
+of the next pass, which never has more rows than this one. The passes end exactly when no two roots
+meet any more, and every vertex follows its chain of roots to the last one.
+
+Roots are drawn by a hash that changes with every pass. So they thin out at the same rate however
+the vertices are named, and even a long sorted chain takes a logarithmic number of passes (after
+Łącki, Mirrokni and Włodarczyk, "Connected Components at Scale via Local Contractions", 2018). The
+result is right for any division of the edges among tasks; none has to hold a whole component.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from repostnet.graph import kernels
-from repostnet.operators.links import both_ways
 from repostnet.operators.skew import lookup, with_totals
-from repostnet.scratch import materialize, scratch_path, write_measured
+from repostnet.scratch import materialize, scratch_path
 from repostnet.sources import files
+from repostnet.sources.sinks import write_measured
 
 MAX_PASSES = 100
 
@@ -46,64 +49,56 @@ def connected_components(
     """
     spark = edges.sparkSession
     folder = progress_dir or scratch_path(spark, "components")
-    is_bridge = F.col("root") != F.col("parent")
-    graph = edges.select(F.col(a).alias("src"), F.col(b).alias("dst"))
-    parents = []
+    figures = {"n_going_on": F.count_if("goes_on"), "n_batches": F.count_if("opens_batch")}
+    stars = _first_stars(edges.select(F.col(a).alias("src"), F.col(b).alias("dst")))
+    levels = []
     for number in range(max_passes):
         path = f"{folder}/pass-{number}"
         if progress_dir and files.exists(spark, f"{path}/_SUCCESS"):
-            level = spark.read.parquet(path)
-            n_bridges = level.where(is_bridge).count()
+            merged = spark.read.parquet(path)
+            counts = merged.agg(*(value.alias(name) for name, value in figures.items())).first()
         else:
-            level = _contract(graph, seed=number)
-            n_bridges = write_measured(level, path, bridges=F.count_if(is_bridge))["bridges"]
-            level = spark.read.schema(level.schema).parquet(path)
-        parents.append(level.where(~is_bridge).select("vertex", "parent"))
-        if not n_bridges:
-            return _follow_parents(parents).toDF(vertex, "component")
-        graph = level.where(is_bridge).select("root", "parent").toDF("src", "dst")
+            merged, counts = write_measured(_contract(stars, seed=number), path, figures)
+        levels.append(merged.where("is_home").select("vertex", "root"))
+        # Roots can only be left to meet if they were merged in different batches.
+        if not counts["n_going_on"] or counts["n_batches"] == 1:
+            return _follow_roots(levels).toDF(vertex, "component")
+        stars = merged.where("goes_on").select("vertex", "root").toDF("src", "dst")
     raise NotConverged(f"components were still merging after {max_passes} passes")
 
 
-def _contract(graph: DataFrame, seed: int) -> DataFrame:
-    """One row (vertex, root, parent) per root of a vertex; its parent is the first of them."""
-    edges = graph.select(F.least("src", "dst").alias("a"), F.greatest("src", "dst").alias("b"))
-    # Unlike repartitioning, rebalancing cuts a hub's partition into pieces of the usual size.
-    arcs = both_ways(edges.distinct(), "a", "b").hint("rebalance", "src")
-    kind = graph.schema["src"].dataType.simpleString()
-    drawn = arcs.select(
-        "src",
-        "dst",
-        F.xxhash64("src", F.lit(seed)).alias("src_draw"),
-        F.xxhash64("dst", F.lit(seed)).alias("dst_draw"),
-        # Reporting each edge from one side only keeps the next graph from outgrowing this one.
-        (F.col("src") <= F.col("dst")).alias("reported"),
-    )
-    # A task merges batch by batch. Sorting keeps a neighbourhood in one batch. It also makes a task
-    # that is repeated after an executor loss cut the same batches, and so choose the same roots.
-    roots = drawn.sortWithinPartitions("src_draw", "dst_draw", "src", "dst").mapInArrow(
-        kernels.merge_connected, f"vertex {kind}, root {kind}"
-    )
+def _in_fixed_order(edges: DataFrame, place: Column, seed: int) -> DataFrame:
+    """Sort each partition by ``place``, and add the ``draw`` of each edge's ``dst``.
 
-    # A task reports a vertex once per batch, so even a hub has few rows in this window.
-    in_order = Window.partitionBy("vertex").orderBy("root")
-    ranked = roots.select(
-        "vertex",
-        "root",
-        F.first("root").over(in_order).alias("parent"),
-        F.lag("root").over(in_order).eqNullSafe(F.col("root")).alias("repeated"),
-    )
-    return ranked.where(~F.col("repeated")).drop("repeated")
+    A task that is repeated after an executor loss may get its rows in another order. Sorted, they
+    fall into the same batches and give the same roots as before.
+    """
+    ordered = edges.withColumn("place", place).sortWithinPartitions("place")
+    return ordered.withColumn("draw", F.xxhash64("dst", F.lit(seed)))
+
+
+def _first_stars(edges: DataFrame) -> DataFrame:
+    """Edges (src, dst) from each vertex to its root, found without a shuffle."""
+    ordered = _in_fixed_order(edges, F.xxhash64("src", "dst"), seed=-1)
+    return ordered.drop("place").mapInArrow(kernels.edges_to_stars, edges.schema)
+
+
+def _contract(stars: DataFrame, seed: int) -> DataFrame:
+    """One pass: bring the edges of each vertex together and merge the roots that they lead to."""
+    kind = stars.schema["src"].dataType.simpleString()
+    schema = f"vertex {kind}, root {kind}, is_home BOOLEAN, goes_on BOOLEAN, opens_batch BOOLEAN"
+    ordered = _in_fixed_order(stars.repartition("src"), F.xxhash64("src"), seed)
+    return ordered.mapInArrow(kernels.merge_stars, schema)
 
 
-def _follow_parents(parents: list[DataFrame]) -> DataFrame:
-    """Map the first pass's vertices to their last ancestors, joining the small tables first."""
-    resolved = parents[-1]
-    for level in reversed(parents[:-1]):
-        resolved = lookup(level, resolved.toDF("parent", "ancestor"), "parent", "left").select(
-            "vertex", F.coalesce("ancestor", "parent").alias("parent")
+def _follow_roots(levels: list[DataFrame]) -> DataFrame:
+    """Map the first pass's vertices to their last roots, joining the small tables first."""
+    resolved = levels[-1]
+    for level in reversed(levels[:-1]):
+        resolved = lookup(level, resolved.toDF("root", "last_root"), "root", "left").select(
+            "vertex", F.coalesce("last_root", "root").alias("root")
         )
-    return materialize(resolved) if len(parents) > 2 else resolved
+    return materialize(resolved) if len(levels) > 2 else resolved
 
 
 def label_members(members: DataFrame, **totals: Column) -> DataFrame:

@@ -1,65 +1,72 @@
 """Collision-free numeric ids for name keys, and the graph in terms of those ids."""
 
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from repostnet.operators.links import both_ways, directed_links, ends, vertex_keys, without_loops
+from repostnet.functions.names import name_key
+from repostnet.graph.iteration import Router
+from repostnet.operators.links import both_ways, directed_links, ends, ties
 from repostnet.operators.skew import lookup
-from repostnet.scratch import Snapshot, materialize, snapshot
+from repostnet.scratch import materialize, snapshot
 
 
-def number_keys(accounts: DataFrame) -> Snapshot:
-    """Add a ``vid`` to a table with one row per ``name_key``.
+def with_vids(accounts: DataFrame) -> DataFrame:
+    """Add a ``vid`` to a table with one row per ``name_key``. Store the result before using it.
 
     The ids are unique, not negative and in the order of the keys, so "smallest key" can be decided
-    on numbers. They are not dense and depend on the partitioning, which is why they are stored.
+    on numbers. They are not dense, and they may differ from one evaluation to the next.
     """
-    return snapshot(accounts.orderBy("name_key").withColumn("vid", F.monotonically_increasing_id()))
+    return accounts.orderBy("name_key").withColumn("vid", F.monotonically_increasing_id())
 
 
 def vertex_dictionary(links: DataFrame) -> DataFrame:
-    """(name_key, vid, name, n_spellings) for every linked key."""
-    spellings = ends(links, "name").select("name_key", "name").distinct()
-    accounts = spellings.groupBy("name_key").agg(
-        F.min("name").alias("name"), F.count("*").alias("n_spellings")
+    """(name_key, vid, name, n_spellings, n_ends) for every linked key, to be stored before use."""
+    spellings = ends(links, "name").groupBy("name").count().withColumn("name_key", name_key("name"))
+    # One range shuffle serves both the grouping by key and the order of the ids.
+    by_key = spellings.repartitionByRange("name_key").groupBy("name_key")
+    accounts = by_key.agg(
+        F.min("name").alias("name"),
+        F.count("*").alias("n_spellings"),
+        F.sum("count").alias("n_ends"),
     )
-    return number_keys(accounts).frame.select("name_key", "vid", "name", "n_spellings")
+    return with_vids(accounts).select("name_key", "vid", "name", "n_spellings", "n_ends")
 
 
 @dataclass(frozen=True)
 class Graph:
     """A repost graph on numeric ids, which iterative algorithms shuffle and compare cheaply.
 
-    ``vertices`` is (name_key, vid). ``edges`` is (src, dst, weight): one row per directed link
-    between two different vertices, with its summed count.
+    ``vertices`` is the stored table (name_key, vid). The edge tables are stored on first use.
     """
 
+    links: DataFrame
     vertices: DataFrame
-    edges: DataFrame
     n_vertices: int
+    router: Router
 
     @classmethod
     def from_links(cls, links: DataFrame) -> "Graph":
-        """Number the keys of the links and store both tables."""
-        vertices = number_keys(vertex_keys(links))
-        edges = directed_links(without_loops(links))
-        edges = lookup(edges, vertices.frame.toDF("head_key", "src"), "head_key")
-        edges = lookup(edges, vertices.frame.toDF("tail_key", "dst"), "tail_key")
-        edges = materialize(edges.select("src", "dst", F.col("cnt").alias("weight")))
-        return cls(vertices.frame, edges, vertices.n_rows)
+        """Number the keys of the links."""
+        dictionary = vertex_dictionary(links).select("name_key", "vid", "n_ends")
+        stored = snapshot(dictionary, **Router.figures("n_ends"))
+        return cls(links, stored.frame.drop("n_ends"), stored.n_rows, Router.for_vertices(stored))
 
+    @cached_property
+    def edges(self) -> DataFrame:
+        """(src, dst, weight): each directed link between two vertices, with its summed count."""
+        return self._numbered(directed_links(self.links).select("head_key", "tail_key", "cnt"))
+
+    @cached_property
     def pairs(self) -> DataFrame:
         """(src, dst, weight) with ``src < dst``: both directions of a link taken together."""
-        by_pair = self.edges.groupBy(
-            F.least("src", "dst").alias("src"), F.greatest("src", "dst").alias("dst")
-        )
-        return by_pair.agg(F.sum("weight").alias("weight"))
+        return self._numbered(ties(self.links).select("key_a", "key_b", "weight"))
 
     def neighbours(self) -> DataFrame:
         """(src, dst) for each vertex and each of its distinct neighbours."""
-        return both_ways(self.pairs().drop("weight"))
+        return both_ways(self.pairs.drop("weight"))
 
     def self_loops(self) -> DataFrame:
         """(src, dst) from each vertex to itself, for passing on a vertex's own state."""
@@ -70,3 +77,9 @@ class Graph:
         for key, vid in key_columns.items():
             rows = lookup(rows, self.vertices.toDF(key, vid), vid).drop(vid)
         return rows
+
+    def _numbered(self, weighted: DataFrame) -> DataFrame:
+        edges = weighted.toDF("src_key", "dst_key", "weight")
+        for end in ("src", "dst"):
+            edges = lookup(edges, self.vertices.toDF(f"{end}_key", end), f"{end}_key")
+        return materialize(edges.where(F.col("src") != F.col("dst")).select("src", "dst", "weight"))

@@ -3,46 +3,70 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from repostnet.graph import kernels
 from repostnet.graph.dictionary import Graph
-from repostnet.graph.iteration import STEPS_PER_QUERY, send, union_all
+from repostnet.graph.iteration import STEPS_PER_CHECK, Router, is_loop, move_ends, union_all
+from repostnet.graph.pieces import SMALL_PIECE_ARCS, Pieces
 from repostnet.operators.links import keyed
 from repostnet.operators.skew import lookup
 from repostnet.scratch import snapshot
 
 
-def hops_from(graph: Graph, accounts: DataFrame) -> DataFrame:
+def hops_from(
+    graph: Graph, accounts: DataFrame, small_piece_arcs: int = SMALL_PIECE_ARCS
+) -> DataFrame:
     """(name_key, hops, nearest_key): how far each vertex is from the accounts named in ``name``.
 
     Links count in both directions, and ties go to the smallest key. Both figures are null where
-    none of the accounts can be reached. This is a breadth-first search that drops the arcs into
-    vertices it has reached, so the last stretches along thin chains read little.
+    none of the accounts can be reached. This is a breadth-first search. After each few steps the
+    unreached rest is split into pieces; tasks finish the small ones and the search goes on in the
+    large ones, so there is no limit on the distance.
     """
     sources = graph.vertices.join(keyed(accounts).select("name_key"), "name_key", "left_semi")
-    frontier = sources.select("vid", F.lit(0).alias("hops"), F.col("vid").alias("nearest"))
-    arcs = snapshot(graph.neighbours().union(graph.self_loops()))
+    reached = sources.select("vid", F.lit(0).alias("hops"), F.col("vid").alias("nearest"))
+    arcs = graph.neighbours().union(graph.self_loops())
     found, depth = [], 0
     while True:
-        for _ in range(STEPS_PER_QUERY):
-            frontier = _advance(arcs.frame, frontier, depth)
+        for _ in range(STEPS_PER_CHECK):
+            reached = _advance(graph.router, arcs, reached, depth)
             depth += 1
-        on_edge = F.col("hops") == depth
-        reached = snapshot(frontier, n_on_edge=F.count_if(on_edge))
-        found.append(reached.frame)
-        if not reached.figures["n_on_edge"]:
+        stored = snapshot(reached, n_on_edge=F.count_if(F.col("hops") == depth))
+        found.append(stored.frame)
+        if not stored.figures["n_on_edge"]:
             break
-        done = reached.frame.select(F.col("vid").alias("dst"))
-        arcs = snapshot(lookup(arcs.frame, done, "dst", "left_anti"), replaces=arcs)
-        frontier = reached.frame.where(on_edge)
+
+        # All that one source has reached becomes one boundary vertex, the complement of its id.
+        ahead = move_ends(arcs, stored.frame.select("vid", F.bitwise_not("nearest")))
+        pieces = Pieces.of(ahead.where(F.col("dst") >= 0), small_piece_arcs)
+        found.append(_search_small(pieces, depth))
+        if pieces.large is None:
+            break
+        depth += 1
+        reached, arcs = _enter(pieces.large, depth), pieces.large.where(F.col("src") >= 0)
 
     distances = lookup(union_all(found), sources.toDF("nearest_key", "nearest"), "nearest")
     return graph.vertices.join(distances, "vid", "left").select("name_key", "hops", "nearest_key")
 
 
-def _advance(arcs: DataFrame, reached: DataFrame, depth: int) -> DataFrame:
+def _advance(router: Router, arcs: DataFrame, reached: DataFrame, depth: int) -> DataFrame:
     """Add the vertices one hop beyond ``depth``. The self-loops carry the earlier ones along."""
-    own = F.col("src") == F.col("dst")
-    offers = send(arcs, reached).where(own | (F.col("hops") == depth))
+    own = is_loop()
+    offers = router.send(arcs, reached).where(own | (F.col("hops") == depth))
     return offers.groupBy(F.col("dst").alias("vid")).agg(
-        F.min(F.when(own, F.col("hops")).otherwise(depth + 1)).alias("hops"),
+        F.min(F.col("hops") + (~own).cast("int")).alias("hops"),
         F.coalesce(F.min(F.when(own, F.col("nearest"))), F.min("nearest")).alias("nearest"),
     )
+
+
+def _search_small(pieces: Pieces, depth: int) -> DataFrame:
+    """(vid, hops, nearest) for all that a boundary at ``depth`` reaches in the small pieces."""
+    schema = "vid BIGINT, hops INT, boundary BIGINT"
+    return pieces.finish_small(kernels.hops_from_boundary, schema).select(
+        "vid", (F.col("hops") + depth).alias("hops"), F.bitwise_not("boundary").alias("nearest")
+    )
+
+
+def _enter(arcs: DataFrame, depth: int) -> DataFrame:
+    """(vid, hops, nearest) for the vertices next to the boundary, which lie at ``depth``."""
+    entries = arcs.where(F.col("src") < 0).groupBy(F.col("dst").alias("vid"))
+    return entries.agg(F.lit(depth).alias("hops"), F.min(F.bitwise_not("src")).alias("nearest"))

@@ -1,44 +1,59 @@
-"""PageRank over the repost links."""
+"""PageRank over the repost links.
+
+In each step an account passes part of its score along its links, and whatever is not passed on is
+spread evenly over everyone. Done literally, every step would wait for a global sum. But the score
+is linear in those even shares. So Spark only follows one unit from every account along the links,
+several steps to a query, and the result is a weighted sum of where the units were after each step.
+"""
+
+from itertools import batched
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from repostnet.functions.fields import total
 from repostnet.graph.dictionary import Graph
-from repostnet.graph.iteration import iterate, send
-from repostnet.operators.skew import lookup
-from repostnet.scratch import materialize
-
-# An extra vertex that holds the score to be spread evenly. Real ids are never negative.
-_POOL = -1
+from repostnet.graph.iteration import STEPS_PER_QUERY, union_all
+from repostnet.operators.skew import with_totals
+from repostnet.scratch import materialize, snapshot
 
 
 def influence_rank(graph: Graph, iterations: int = 20, damping: float = 0.85) -> DataFrame:
     """(name_key, score) after exactly ``iterations`` steps from equal scores, which add up to 1.
 
     Each account passes ``damping`` of its score in equal parts to those it reposts. The rest, and
-    all of the score of accounts that repost nobody, is spread over everyone. That share travels
-    through a pool vertex as ordinary edges do, so no step has to wait for a global sum.
+    all of the score of accounts that repost nobody, is spread over everyone.
     """
-    n_tails = graph.edges.groupBy(F.col("src").alias("vid")).agg(F.count("*").alias("n_tails"))
-    along_links = send(graph.edges, n_tails).select(
-        "src", "dst", (damping / F.col("n_tails")).alias("share")
-    )
-    pool = F.lit(_POOL).cast("bigint")
-    from_pool = graph.vertices.select(pool, "vid", F.lit(1 / max(graph.n_vertices, 1)))
-    flows = lookup(along_links.union(from_pool), n_tails.toDF("dst", "n_tails"), "dst", "left")
-
-    # What flows to a dead end is credited to the pool at once, to be spread in the next step.
-    direct = F.struct("dst", "share")
-    pooled = F.struct(pool.alias("dst"), (damping * F.col("share")).alias("share"))
-    targets = F.when(F.col("n_tails").isNull(), F.array(direct, pooled)).otherwise(F.array(direct))
-    transitions = materialize(flows.select("src", F.inline(targets)))
-
-    def collect(received: DataFrame) -> DataFrame:
-        restart = F.when(F.col("vid") == _POOL, 1 - damping).otherwise(0.0)
-        inflow = F.sum(F.col("share") * F.col("score")).alias("score")
-        summed = received.groupBy(F.col("dst").alias("vid")).agg(inflow)
-        return summed.withColumn("score", F.col("score") + restart)
-
-    start = collect(transitions.where(F.col("src") == _POOL).withColumn("score", F.lit(1.0)))
-    scores = iterate(start, lambda state, _: collect(send(transitions, state)), iterations)
-    return graph.vertices.join(scores, "vid").select("name_key", "score")
+    flows, totals = _follow_units(graph, iterations, damping)
+    # What was spread evenly ``age`` steps before the end has followed the links ``age`` times.
+    share_by_age = F.lit(_even_shares(totals)[::-1])
+    score = F.sum(F.col("mass") * F.get(share_by_age, "age")).alias("score")
+    return graph.vertices.join(flows.groupBy("vid").agg(score), "vid").select("name_key", "score")
+
+
+def _follow_units(graph: Graph, steps: int, damping: float) -> tuple[DataFrame, list[float]]:
+    """(vid, mass, age): what arrives after 0..``steps`` steps; and the total mass of each age."""
+    arcs = materialize(with_totals(graph.edges.drop("weight"), "src", part=damping / F.count("*")))
+    arriving = F.sum(F.col("part") * F.col("mass")).alias("mass")
+    state = graph.vertices.select("vid", F.lit(1.0).alias("mass"))
+    flows, totals = [state.withColumn("age", F.lit(0))], [max(graph.n_vertices, 1)]
+    for ages in batched(range(1, steps + 1), STEPS_PER_QUERY):
+        states = []
+        for age in ages:
+            state = graph.router.send(arcs, state).groupBy(F.col("dst").alias("vid")).agg(arriving)
+            states.append(state.withColumn("age", F.lit(age)))
+        masses = {f"mass_{age}": total("mass", where=F.col("age") == age) for age in ages}
+        stored = snapshot(union_all(states), **masses)
+        flows.append(stored.frame)
+        totals += [stored.figures[name] for name in masses]
+        state = stored.frame.where(F.col("age") == ages[-1]).drop("age")
+    return union_all(flows), totals
+
+
+def _even_shares(totals: list[float]) -> list[float]:
+    """What every account gets alike in each step: just enough for the scores to add up to 1."""
+    shares = []
+    for _ in totals:
+        still_flowing = sum(share * mass for share, mass in zip(reversed(shares), totals[1:]))
+        shares.append((1 - still_flowing) / totals[0])
+    return shares

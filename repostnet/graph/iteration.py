@@ -2,24 +2,75 @@
 
 Each step reads the previous state exactly once, so several steps fit into one Spark query without
 the plan branching. Within a query Spark shuffles the edge table once and reuses it in every step.
+A vertex keeps its own state by sending it to itself along a self-loop.
 """
 
 from collections.abc import Callable
+from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
+from repostnet.functions.fields import or_zero, total
 from repostnet.operators.skew import lookup
-from repostnet.scratch import snapshot
+from repostnet.scratch import Snapshot, snapshot
+from repostnet.session import shuffle_partitions
 
-STEPS_PER_QUERY = 7
+STEPS_PER_QUERY = 5
+# A loop that ends by itself looks this often whether it has.
+STEPS_PER_CHECK = 4
+# A vertex with fewer arcs than this cannot hold up a task, whatever its share of the graph.
+MIN_HUB_DEGREE = 100_000
+# A task may hold the state of this many vertices in a hash table, which cannot spill.
+MAX_HASHED_VERTICES = 500_000
+
+
+def is_loop() -> Column:
+    """Whether an arc (src, dst) leads from a vertex to itself."""
+    return F.col("src") == F.col("dst")
 
 
 def send(arcs: DataFrame, state: DataFrame) -> DataFrame:
-    """Attach to each arc (src, dst) the state of its source. ``state`` has a row per ``vid``."""
+    """Attach to each arc the state of its ``src``. ``state`` has a row per ``vid``."""
     return lookup(arcs, state.withColumnRenamed("vid", "src"), "src")
 
 
+@dataclass(frozen=True)
+class Router:
+    """Moves state along the arcs in the cheapest way that a graph's measured degrees allow.
+
+    In an *even* graph all arcs of a vertex can lie in one task. Arcs and state then stay
+    partitioned by vertex, and a step is a single shuffle. Otherwise a step takes extra shuffles,
+    which let Spark spread the arcs of a hub over many tasks.
+    """
+
+    is_even: bool
+
+    @staticmethod
+    def figures(degree: str) -> dict[str, Column]:
+        """What ``for_vertices`` needs measured, given a column that bounds a vertex's degree."""
+        return {"n_arcs": total(degree), "max_degree": or_zero(F.max(degree))}
+
+    @classmethod
+    def for_vertices(cls, vertices: Snapshot) -> "Router":
+        """A graph is even if no vertex would double a task's load and the state fits in memory."""
+        n_tasks = shuffle_partitions(vertices.frame.sparkSession)
+        usual_load = vertices.figures["n_arcs"] / n_tasks
+        has_hub = vertices.figures["max_degree"] > max(usual_load, MIN_HUB_DEGREE)
+        return cls(not has_hub and vertices.n_rows / n_tasks <= MAX_HASHED_VERTICES)
+
+    def send(self, arcs: DataFrame, state: DataFrame) -> DataFrame:
+        """Attach to each arc the state of its ``src``. ``state`` has a row per ``vid``."""
+        if not self.is_even:
+            return send(arcs, state)
+        return arcs.join(state.withColumnRenamed("vid", "src").hint("shuffle_hash"), "src")
+
+    def gather(self, messages: DataFrame) -> DataFrame:
+        """Prepare messages for several groupings in a row that all include ``dst``."""
+        return messages.repartition("dst") if self.is_even else messages
+
+
 def among(arcs: DataFrame, vertices: DataFrame) -> DataFrame:
     """The arcs with both ends in the ``vid`` column of ``vertices``."""
     for end in ("src", "dst"):
@@ -27,6 +78,14 @@ def among(arcs: DataFrame, vertices: DataFrame) -> DataFrame:
     return arcs
 
 
+def move_ends(arcs: DataFrame, moves: DataFrame) -> DataFrame:
+    """Replace both ends of the arcs as the pairs (old, new) in ``moves`` say. Other ends stay."""
+    for end in ("src", "dst"):
+        moved = lookup(arcs, moves.toDF(end, "_new"), end, "left")
+        arcs = moved.withColumn(end, F.coalesce("_new", end)).select(arcs.columns)
+    return arcs
+
+
 def union_all(frames: list[DataFrame]) -> DataFrame:
     """All rows of frames with the same columns."""
     return reduce(DataFrame.unionByName, frames)

@@ -7,25 +7,43 @@ import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
 
-BATCH_BYTES = 128 << 20
+BATCH_BYTES = 64 << 20
+_HIGHEST = np.iinfo(np.int64).max
 
 # Send this module along with its tasks, so that executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
-def bounded_tables(batches: Iterable[pa.RecordBatch], max_bytes: int) -> Iterator[pa.Table]:
-    """Regroup a partition's record batches into tables of about ``max_bytes`` at most."""
+def bounded_tables(
+    batches: Iterable[pa.RecordBatch], max_bytes: int, sorted_by: str | None = None
+) -> Iterator[pa.Table]:
+    """Regroup a partition's record batches into tables of about ``max_bytes`` at most.
+
+    Rows that are equal in the column ``sorted_by`` stay in the same table.
+    """
     held, size = [], 0
     for batch in batches:
+        if size >= max_bytes:
+            cut = 0
+            if sorted_by:
+                last = held[-1][sorted_by][-1].as_py()
+                cut = np.searchsorted(batch[sorted_by].to_numpy(), last, side="right")
+            if cut < len(batch):
+                yield pa.Table.from_batches([*held, batch[:cut]])
+                held, size, batch = [], 0, batch[cut:]
         held.append(batch)
         size += batch.nbytes
-        if size >= max_bytes:
-            yield pa.Table.from_batches(held)
-            held, size = [], 0
     if held:
         yield pa.Table.from_batches(held)
 
 
+def _renumber(arcs: pa.Table) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    """The distinct vertices of the arcs, and ``src`` and ``dst`` as positions among them."""
+    encoded = pa.concat_arrays(arcs["src"].chunks + arcs["dst"].chunks).dictionary_encode()
+    src, dst = np.split(encoded.indices.to_numpy().astype(np.int64), 2)
+    return encoded.dictionary, src, dst
+
+
 def smallest_connected(a: np.ndarray, b: np.ndarray, n: int) -> np.ndarray:
     """For each of the numbers 0..n-1, the smallest one that the edges (a, b) connect it to."""
     parent = np.arange(n)
@@ -39,41 +57,49 @@ def smallest_connected(a: np.ndarray, b: np.ndarray, n: int) -> np.ndarray:
     return parent
 
 
-def merge_connected(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Turn arcs (src, dst, src_draw, dst_draw, reported) into rows (vertex, root).
+def _draw_roots(src: np.ndarray, dst: np.ndarray, draws: np.ndarray, n: int) -> np.ndarray:
+    """For each vertex, the ``dst`` with the lowest draw among those that it is connected to."""
+    group = smallest_connected(src, dst, n)
+    lowest = np.full(n, _HIGHEST)
+    np.minimum.at(lowest, group[dst], draws)
+    winners = dst[draws == lowest[group[dst]]]
+    root = np.empty(n, np.int64)
+    root[group[winners]] = winners
+    return root[group]
+
+
+def edges_to_stars(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Turn edges (src, dst, draw) into one edge (src, dst) from each vertex to its root."""
+    for edges in bounded_tables(batches, BATCH_BYTES):
+        vertices, src, dst = _renumber(edges)
+        root = _draw_roots(src, dst, edges["draw"].to_numpy(), len(vertices))
+        yield pa.record_batch({"src": vertices, "dst": vertices.take(root)})
 
-    The root is the vertex with the lowest draw among those that the arcs at hand connect. All
-    arcs help to connect, but only the ends of ``reported`` arcs get a row.
+
+def merge_stars(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Merge the stars (src, dst, draw, place) that share a ``src``, into rows (vertex, root).
+
+    ``is_home`` marks a vertex whose own edges were all in this batch, ``goes_on`` a former root
+    that has met another, and ``opens_batch`` one row of each batch.
     """
-    for arcs in bounded_tables(batches, BATCH_BYTES):
-        encoded = pa.concat_arrays(arcs["src"].chunks + arcs["dst"].chunks).dictionary_encode()
-        codes, n = encoded.indices.to_numpy(), len(encoded.dictionary)
-        draws = np.empty(n, np.int64)
-        draws[codes] = np.concatenate([arcs["src_draw"].to_numpy(), arcs["dst_draw"].to_numpy()])
-        by_draw = np.argsort(draws)
-        place = np.empty(n, np.int64)
-        place[by_draw] = np.arange(n)
-
-        src, dst = np.split(place[codes], 2)
-        root = smallest_connected(src, dst, n)
-
-        reported = arcs["reported"].to_numpy()
-        wanted = np.zeros(n, bool)
-        wanted[src[reported]] = wanted[dst[reported]] = True
+    for stars in bounded_tables(batches, BATCH_BYTES, sorted_by="place"):
+        vertices, src, dst = _renumber(stars)
+        n = len(vertices)
+        root = _draw_roots(src, dst, stars["draw"].to_numpy(), n)
+        is_home, was_root = (np.bincount(end, minlength=n) > 0 for end in (src, dst))
+        goes_on = was_root & (np.bincount(root[was_root], minlength=n)[root] > 1)
+        kept = np.flatnonzero(is_home | goes_on)
         yield pa.record_batch(
             {
-                "vertex": encoded.dictionary.take(by_draw[wanted]),
-                "root": encoded.dictionary.take(by_draw[root[wanted]]),
+                "vertex": vertices.take(kept),
+                "root": vertices.take(root[kept]),
+                "is_home": is_home[kept],
+                "goes_on": goes_on[kept],
+                "opens_batch": kept == kept[0],
             }
         )
 
 
-def _renumber(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The distinct ids in ``a`` and ``b``, and both as positions among them."""
-    ids, codes = np.unique(np.concatenate([a, b]), return_inverse=True)
-    return ids, codes[: len(a)], codes[len(a) :]
-
-
 def drop_cycle_closers(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Keep the ties (a, b, weight, src, dst) whose ends no stronger ties at hand connect.
 
@@ -81,7 +107,7 @@ def drop_cycle_closers(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordB
     """
     for ties in bounded_tables(batches, BATCH_BYTES):
         ties = ties.sort_by([("weight", "descending"), ("a", "ascending"), ("b", "ascending")])
-        ids, src, dst = _renumber(ties["src"].to_numpy(), ties["dst"].to_numpy())
+        ids, src, dst = _renumber(ties)
         rows, kept = np.arange(len(ties)), np.zeros(len(ties), bool)
         while len(rows):
             strongest = np.full(len(ids), len(rows))
@@ -106,15 +132,15 @@ def _smallest_upstream(src: np.ndarray, dst: np.ndarray, n: int) -> np.ndarray:
 
 
 def strong_roots(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Turn small, separate graphs, one list of ``arcs`` per row, into rows (vid, component).
+    """Turn the arcs (src, dst, piece) of whole pieces into rows (vid, component).
 
-    A component is named by its smallest id, whichever other graphs share the batch.
+    A strong component is named by its smallest id, whichever other pieces share the batch.
     """
-    for pieces in bounded_tables(batches, BATCH_BYTES):
-        arcs = pieces["arcs"].combine_chunks().flatten()
-        ids, src, dst = _renumber(*(arcs.field(end).to_numpy() for end in ("src", "dst")))
-        shuffled = np.random.default_rng(0).permutation(len(ids))
-        ids, src, dst = ids[np.argsort(shuffled)], shuffled[src], shuffled[dst]
+    for arcs in bounded_tables(batches, BATCH_BYTES, sorted_by="piece"):
+        vertices, src, dst = _renumber(arcs)
+        # In a random order a chain falls apart in a few steps; in its own, one vertex at a time.
+        shuffled = np.random.default_rng(0).permutation(len(vertices))
+        ids, src, dst = vertices.to_numpy()[np.argsort(shuffled)], shuffled[src], shuffled[dst]
         root = np.arange(len(ids))
         while len(src):
             up, down = (_smallest_upstream(*way, len(ids)) for way in ((src, dst), (dst, src)))
@@ -125,3 +151,30 @@ def strong_roots(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         smallest = ids.copy()
         np.minimum.at(smallest, root, ids)
         yield pa.record_batch({"vid": ids, "component": smallest[root]})
+
+
+def hops_from_boundary(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Search the arcs (src, dst, piece) of whole pieces breadth first, from the negative ids.
+
+    Yields (vid, hops, boundary) for the vertices reached. Of equally near starts the highest wins.
+    """
+    for arcs in bounded_tables(batches, BATCH_BYTES, sorted_by="piece"):
+        vertices, src, dst = _renumber(arcs)
+        ids = vertices.to_numpy()
+        targets, degree = dst[np.argsort(src)], np.bincount(src, minlength=len(ids))
+        end_of_targets = np.cumsum(degree)
+
+        frontier = np.flatnonzero(ids < 0)
+        hops = np.where(ids < 0, 0, -1).astype(np.int32)
+        boundary = np.where(ids < 0, ids, -_HIGHEST)
+        while len(frontier):
+            n_out = degree[frontier]
+            senders = np.repeat(frontier, n_out)
+            shift = np.repeat(end_of_targets[frontier] - np.cumsum(n_out), n_out)
+            receivers = targets[np.arange(len(senders)) + shift]
+            is_new = hops[receivers] < 0
+            senders, receivers = senders[is_new], receivers[is_new]
+            hops[receivers] = hops[senders] + 1
+            np.maximum.at(boundary, receivers, boundary[senders])
+            frontier = np.unique(receivers)
+        yield pa.record_batch({"vid": ids, "hops": hops, "boundary": boundary}).filter(hops > 0)

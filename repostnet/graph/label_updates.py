@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from repostnet.functions.fields import or_zero, total
 from repostnet.graph.components import component_labels
-from repostnet.operators.links import SIDES, vertex_keys
+from repostnet.operators.links import vertex_keys
 from repostnet.operators.skew import lookup
 from repostnet.scratch import materialize
 
@@ -13,32 +13,17 @@ from repostnet.scratch import materialize
 def labels_after_adding(labels: DataFrame, links: DataFrame) -> DataFrame:
     """The rows (name_key, label_name) that new ``links`` add to the ``labels`` or change in them.
 
-    Each stored component acts as a single vertex named by its label. The search therefore grows
-    with the new links alone, and the old links are not needed.
+    An account on the new links is tied to its stored label, which stands for its whole component.
+    The search therefore grows with the new links alone, and the old links are not needed.
     """
     labels = labels.select("name_key", "label_name")
-    touched = materialize(
-        vertex_keys(links)
-        .join(labels, "name_key", "left")
-        .select(
-            "name_key",
-            F.coalesce("label_name", "name_key").alias("group"),
-            F.col("label_name").isNull().alias("is_new"),
-        )
-    )
-    between_groups = links.select("head_key", "tail_key")
-    for side in SIDES:
-        groups = touched.select(F.col("name_key").alias(f"{side}_key"), F.col("group").alias(side))
-        between_groups = lookup(between_groups, groups, f"{side}_key")
-    merged = materialize(
-        component_labels(between_groups, *SIDES).select(
-            F.col("name_key").alias("group"), "label_name"
-        )
-    )
-    moved = merged.where(F.col("group") != F.col("label_name"))
-    relabelled = lookup(labels.toDF("name_key", "group"), moved, "group")
-    added = lookup(touched.where("is_new").drop("is_new"), merged, "group")
-    return relabelled.unionByName(added).select("name_key", "label_name")
+    to_labels = labels.join(vertex_keys(links), "name_key", "left_semi")
+    edges = links.select("head_key", "tail_key").union(to_labels)
+    merged = materialize(component_labels(edges).select("name_key", "label_name"))
+
+    moved = merged.where(F.col("name_key") != F.col("label_name")).toDF("old_label", "label_name")
+    relabelled = lookup(labels.toDF("name_key", "old_label"), moved, "old_label")
+    return relabelled.drop("old_label").unionByName(merged.join(labels, "name_key", "left_anti"))
 
 
 def labels_after_removing(labels: DataFrame, links: DataFrame, removed: DataFrame) -> DataFrame:

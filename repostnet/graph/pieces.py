@@ -1,0 +1,52 @@
+"""Finishing a search on what is left of the graph once its bulk has been dealt with.
+
+A few steps cover the well-connected part of a repost graph. The rest is chains, trees and rings,
+which would take one Spark stage for each vertex along them. But without the bulk they no longer
+touch each other, so tasks can finish them independently.
+"""
+
+from collections.abc import Callable
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from repostnet.graph.components import connected_components
+from repostnet.operators.skew import lookup, with_totals
+from repostnet.scratch import materialize, snapshot
+
+SMALL_PIECE_ARCS = 100_000
+
+
+@dataclass(frozen=True)
+class Pieces:
+    """Arcs (src, dst, piece) in ``small`` pieces, and arcs (src, dst) in ``large`` ones, if any.
+
+    Negative ids are the *boundary*: they stand for the part that has been dealt with. A boundary
+    vertex may be in many pieces and does not connect them.
+    """
+
+    small: DataFrame
+    large: DataFrame | None
+
+    @classmethod
+    def of(cls, arcs: DataFrame, small_piece_arcs: int) -> "Pieces":
+        """Split arcs, none of which lies within the boundary, into connected pieces."""
+        inner, outer = F.greatest("src", "dst"), F.least("src", "dst")
+        anchored = materialize(arcs.select("src", "dst")).withColumns(
+            {"inner": inner, "other": F.when(outer < 0, inner).otherwise(outer)}
+        )
+        members = connected_components(anchored, "inner", "other").toDF("inner", "piece")
+        placed = lookup(anchored, members, "inner").select("src", "dst", "piece")
+        sized = snapshot(
+            with_totals(placed, "piece", is_large=F.count("*") > small_piece_arcs),
+            n_large=F.count_if("is_large"),
+        )
+        small = sized.frame.where(~F.col("is_large")).select("src", "dst", "piece")
+        large = sized.frame.where("is_large").select("src", "dst")
+        return cls(small, large if sized.figures["n_large"] else None)
+
+    def finish_small(self, kernel: Callable, schema: str) -> DataFrame:
+        """Spread the small pieces over tasks, each piece whole, and run ``kernel`` on them."""
+        spread = self.small.repartition("piece").sortWithinPartitions("piece")
+        return spread.mapInArrow(kernel, schema)

@@ -1,120 +1,118 @@
-"""Strongly connected components."""
+"""Strongly connected components.
 
-from pyspark.sql import DataFrame
+The method follows Slota, Rajamanickam and Madduri, "BFS and Coloring-based Parallel Algorithms for
+Strongly Connected Components and Related Problems", 2014:
+
+1. A search forwards and backwards from the best-connected account finds most of the giant
+   component. That *core* is contracted into one vertex.
+2. The rest falls apart into pieces that touch only at the core. Tasks finish the small ones.
+3. Large pieces are broken up by colouring, and what remains of them goes back to step 2.
+"""
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from repostnet.graph import kernels
-from repostnet.graph.components import connected_components, label_members
+from repostnet.graph.components import label_members
 from repostnet.graph.dictionary import Graph
-from repostnet.graph.iteration import STEPS_PER_QUERY, among, send, union_all
+from repostnet.graph.iteration import STEPS_PER_CHECK, Router, is_loop, move_ends, union_all
+from repostnet.graph.pieces import SMALL_PIECE_ARCS, Pieces
 from repostnet.operators.skew import lookup, with_totals
-from repostnet.scratch import Snapshot, materialize, snapshot
+from repostnet.scratch import materialize, snapshot
 
-SMALL_PIECE_ARCS = 1000
-_PIVOT = -(2**63)
+# A component is named by its smallest id, so all that later joins the core gets this name too.
+_CORE = -1
+# The search for the core ends once a step adds no more than this share to what it has reached.
+_THIN_FRONTIER = 0.05
+_WAYS = ("upstream", "downstream")
 
 
 def strong_components(graph: Graph, small_piece_arcs: int = SMALL_PIECE_ARCS) -> DataFrame:
-    """(name_key, label_name, n_members): the circles in which every account reaches every other.
-
-    Each pass splits the remaining arcs into pieces that are not connected at all. Pieces of up to
-    ``small_piece_arcs`` arcs, mostly chains and rings, are finished inside tasks. In larger ones
-    every vertex has a colour and learns the lowest colour upstream and downstream of it. Where the
-    two agree, it is in the component of that colour's owner. An arc whose ends learned different
-    colours is on no cycle and is dropped, which breaks up the piece for the next pass (after
-    Slota, Rajamanickam and Madduri, "BFS and Coloring-based Parallel Algorithms for Strongly
-    Connected Components and Related Problems", 2014).
-    """
+    """(name_key, label_name, n_members): the circles in which every account reaches every other."""
     arcs = graph.edges.select("src", "dst")
-    found = []
+    core = _core(graph, arcs).select("vid", F.lit(_CORE).cast("bigint").alias("component"))
+    found = [core]
+    arcs = move_ends(arcs, core).where(~is_loop())
     while True:
-        pieces = _pieces(arcs, small_piece_arcs)
-        small = send(arcs, pieces.frame.where(~F.col("is_large")).select("vid", "piece"))
-        lists = small.groupBy("piece").agg(F.collect_list(F.struct("src", "dst")).alias("arcs"))
-        found.append(lists.mapInArrow(kernels.strong_roots, "vid BIGINT, component BIGINT"))
-        if not pieces.figures["n_large"]:
+        pieces = Pieces.of(arcs, small_piece_arcs)
+        found.append(pieces.finish_small(kernels.strong_roots, "vid BIGINT, component BIGINT"))
+        if pieces.large is None:
             break
+        circles, arcs = _break_up(pieces.large)
+        found.append(circles)
 
-        large = pieces.frame.where("is_large")
-        arcs = send(arcs, large.select("vid"))
-        coloured = _learn_colours(arcs, large)
-        decided = F.col("upstream") == F.col("downstream")
-        circles = with_totals(coloured.where(decided), ["piece", "upstream"], component=F.min("vid"))
-        found.append(circles.select("vid", "component"))
-
-        colours = coloured.where(~decided).select("vid", F.struct("upstream", "downstream"))
-        for end in ("src", "dst"):
-            arcs = lookup(arcs, colours.toDF(end, f"{end}_colours"), end)
-        alike = arcs.where(F.col("src_colours") == F.col("dst_colours"))
-        arcs = materialize(alike.select("src", "dst"))
-
-    members = graph.vertices.join(union_all(found), "vid", "left").select(
+    components = union_all(found).where(F.col("vid") != _CORE)
+    members = graph.vertices.join(components, "vid", "left").select(
         "name_key", F.coalesce("component", "vid").alias("component")
     )
     return label_members(materialize(members))
 
 
-def _pieces(arcs: DataFrame, small_piece_arcs: int) -> Snapshot:
-    """(vid, piece, is_large, colour) for the ends of the arcs.
-
-    The best-connected vertex of a piece gets the lowest colour, so that a giant component is found
-    in the first pass. The other colours are hashes, which differ for different 64-bit ids.
-    """
+def _core(graph: Graph, arcs: DataFrame) -> DataFrame:
+    """Vertices that reach the best-connected one and are reached by it; not necessarily all."""
     sides = arcs.select(F.posexplode(F.array("src", "dst")).alias("is_tail", "vid"))
-    degrees = sides.groupBy("vid").agg(
-        F.sum(1 - F.col("is_tail")).alias("n_out"), F.sum("is_tail").alias("n_in")
-    )
-    members = connected_components(arcs, "src", "dst", vertex="vid").join(degrees, "vid")
-    pivot = F.max_by("vid", F.struct(F.col("n_out").cast("double") * F.col("n_in"), "vid"))
-    sized = with_totals(members, "component", n_arcs=F.sum("n_out"), pivot=pivot)
-    colour = F.when(F.col("vid") == F.col("pivot"), _PIVOT).otherwise(F.xxhash64("vid"))
-    pieces = sized.select(
-        "vid",
-        F.col("component").alias("piece"),
-        (F.col("n_arcs") > small_piece_arcs).alias("is_large"),
-        colour.alias("colour"),
-    )
-    return snapshot(pieces, n_large=F.count_if("is_large"))
+    n_paths = F.sum("is_tail").cast("double") * F.sum(1 - F.col("is_tail"))
+    ranked = sides.groupBy("vid").agg(n_paths.alias("n_paths")).orderBy(F.desc("n_paths"), "vid")
+    pivot = ranked.limit(1).select("vid", F.col("vid").alias("colour"))
+    return _spread(graph.router, arcs, graph.vertices, pivot, _THIN_FRONTIER).dropna()
 
 
-def _learn_colours(arcs: DataFrame, vertices: DataFrame) -> DataFrame:
-    """(vid, piece, upstream, downstream): the lowest colour that reaches it, and that it reaches.
+def _break_up(arcs: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Some whole components as (vid, component), and the other arcs that may be on a cycle.
 
-    Both directions run together: the reversed graph is a second copy, on complemented ids.
+    Every vertex has a colour of its own and learns the lowest one upstream and downstream of it.
+    Where the two agree, it is in the component of that colour's owner. An arc whose ends learned
+    different colours is on no cycle.
     """
-    mirrored = vertices.select(F.bitwise_not("vid"), "colour")
-    colours = vertices.select("vid", "colour").union(mirrored)
-    reversed_arcs = arcs.select(F.bitwise_not("dst"), F.bitwise_not("src"))
-    both = arcs.select("src", "dst").union(reversed_arcs).union(colours.select("vid", "vid"))
-    is_mirror = F.col("vid") < 0
-    learned = (
-        _spread_lowest(both, colours)
-        .groupBy(F.greatest("vid", F.bitwise_not("vid")).alias("original"))
-        .agg(
-            F.min(F.when(~is_mirror, F.col("colour"))).alias("upstream"),
-            F.min(F.when(is_mirror, F.col("colour"))).alias("downstream"),
-        )
-        .withColumnRenamed("original", "vid")
+    vertices = materialize(arcs.select(F.explode(F.array("src", "dst")).alias("vid")).distinct())
+    # The hash of a 64-bit number is unique. The core is likely to be a hub among these arcs.
+    colours = vertices.withColumn("colour", F.xxhash64("vid"))
+    learned = _spread(Router(is_even=False), arcs, vertices, colours, tolerance=0)
+
+    decided = F.col("upstream") == F.col("downstream")
+    circles = with_totals(learned.where(decided), "upstream", component=F.min("vid"))
+    undecided = learned.where(~decided).select("vid", F.struct(*_WAYS))
+    for end in ("src", "dst"):
+        arcs = lookup(arcs, undecided.toDF(end, f"{end}_colours"), end)
+    alike = arcs.where(F.col("src_colours") == F.col("dst_colours"))
+    return circles.select("vid", "component"), alike
+
+
+def _spread(
+    router: Router, arcs: DataFrame, vertices: DataFrame, colours: DataFrame, tolerance: float
+) -> DataFrame:
+    """(vid, upstream, downstream): the lowest of ``colours`` that reaches it, and that it reaches.
+
+    The spreading ends when a step changes no more than the share ``tolerance`` of each column.
+    """
+    routes = (
+        arcs.select("src", "dst", F.lit(True), F.lit(False))
+        .union(arcs.select("dst", "src", F.lit(False), F.lit(True)))
+        .union(vertices.select("vid", "vid", F.lit(True), F.lit(True)))
+        .toDF("src", "dst", *(f"carries_{way}" for way in _WAYS))
     )
-    return materialize(vertices.select("vid", "piece").join(learned, "vid"))
-
-
-def _spread_lowest(arcs_with_loops: DataFrame, colours: DataFrame) -> DataFrame:
-    """Pass the lowest colour along the arcs until nothing changes."""
-    arcs = snapshot(arcs_with_loops)
-    own_colour = F.when(F.col("src") == F.col("dst"), F.col("colour"))
-    # A vertex that has passed on the pivot's colour has nothing left to learn or to tell.
-    finished = F.col("previous") == _PIVOT
-    results = []
+    state = colours.select(
+        "vid",
+        *(F.col("colour").alias(way) for way in _WAYS),
+        *(F.lit(True).alias(f"new_{way}") for way in _WAYS),
+    )
+    up_news, down_news = (F.col(f"carries_{way}") & F.col(f"new_{way}") for way in _WAYS)
+    updates = [column for way in _WAYS for column in _lowest_colour(way)]
+    figures = {way: F.count(way) for way in _WAYS}
+    figures |= {f"new_{way}": F.count_if(f"new_{way}") for way in _WAYS}
+    stored = None
     while True:
-        for _ in range(STEPS_PER_QUERY):
-            received = send(arcs.frame, colours).groupBy(F.col("dst").alias("vid"))
-            colours = received.agg(
-                F.min("colour").alias("colour"), F.min(own_colour).alias("previous")
-            )
-        state = snapshot(colours, n_changed=F.count_if(F.col("colour") != F.col("previous")))
-        if not state.figures["n_changed"]:
-            return union_all([*results, state.frame])
-        results.append(state.frame.where(finished))
-        colours = state.frame.where(~finished)
-        arcs = snapshot(among(arcs.frame, colours), replaces=arcs)
+        for _ in range(STEPS_PER_CHECK):
+            offers = router.send(routes, state).where(is_loop() | up_news | down_news)
+            state = offers.groupBy(F.col("dst").alias("vid")).agg(*updates)
+        stored = snapshot(state, replaces=stored, **figures)
+        state, counts = stored.frame, stored.figures
+        if all(counts[f"new_{way}"] <= tolerance * counts[way] for way in _WAYS):
+            return state.select("vid", *_WAYS)
+
+
+def _lowest_colour(way: str) -> tuple[Column, Column]:
+    """Aggregates: the lowest colour offered in one direction, and whether the vertex lacked it."""
+    lowest = F.min(F.when(F.col(f"carries_{way}"), F.col(way)))
+    before = F.min(F.when(is_loop(), F.col(way)))
+    return lowest.alias(way), (~lowest.eqNullSafe(before)).alias(f"new_{way}")

@@ -6,9 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from repostnet.graph.dictionary import Graph
-from repostnet.graph.iteration import iterate, send
-from repostnet.operators.skew import with_totals
-from repostnet.scratch import materialize
+from repostnet.graph.iteration import iterate
 
 # Each signal takes one bit of a 64-bit hash of the key.
 N_SIGNALS = 48
@@ -24,24 +22,7 @@ def vertex_embeddings(graph: Graph, dimensions: int = 24, hops: int = 4) -> Data
     """
     if not 0 < dimensions <= N_SIGNALS:
         raise ValueError(f"dimensions must lie between 1 and {N_SIGNALS}, not {dimensions}")
-    signals = [f"signal_{bit}" for bit in range(N_SIGNALS)]
-    counted = with_totals(graph.neighbours().union(graph.self_loops()), "src", n=F.count("*"))
-    arcs = materialize(counted.select("src", "dst", (1 / F.sqrt("n")).alias("say")))
-
-    def average(state: DataFrame, _: int) -> DataFrame:
-        received = send(arcs, state).groupBy(F.col("dst").alias("vid"))
-        summed = received.agg(*(F.expr(f"sum(say * scale * {s}) AS {s}") for s in signals))
-        squares = " + ".join(f"{s} * {s}" for s in signals)
-        return summed.withColumn("scale", F.expr(f"try_divide(1, sqrt({squares}))"))
-
-    noise = graph.vertices.select("vid", F.xxhash64("name_key").alias("bits")).selectExpr(
-        "vid",
-        f"1 / sqrt({N_SIGNALS}) AS scale",
-        *(f"2D * bit_get(bits, {bit}) - 1 AS {s}" for bit, s in enumerate(signals)),
-    )
-    unit = F.transform(F.array(*signals), lambda signal: signal * F.col("scale"))
-    smoothed = iterate(noise, average, hops).select("vid", unit.alias("signals"))
-
+    smoothed = _smoothed_signals(graph, hops)
     if graph.n_vertices > 1:
         vectors = smoothed.withColumn("signals", array_to_vector("signals"))
         model = PCA(k=dimensions, inputCol="signals", outputCol="reduced").fit(vectors)
@@ -51,3 +32,26 @@ def vertex_embeddings(graph: Graph, dimensions: int = 24, hops: int = 4) -> Data
     normalised = Normalizer(inputCol="reduced", outputCol="embedding").transform(reduced)
     embedding = vector_to_array("embedding", "float32").alias("embedding")
     return graph.vertices.join(normalised, "vid").select("name_key", embedding)
+
+
+def _smoothed_signals(graph: Graph, hops: int) -> DataFrame:
+    """(vid, signals): an array of length 1 that has been averaged over neighbours so many times."""
+    signals = [f"signal_{bit}" for bit in range(N_SIGNALS)]
+    arcs = graph.neighbours().union(graph.self_loops())
+    say = (1 / F.sqrt(F.count("*"))).alias("say")
+    sums = [F.expr(f"sum(say * scale * {signal}) AS {signal}") for signal in signals]
+    scale = F.expr(f"try_divide(1, sqrt({' + '.join(f'{s} * {s}' for s in signals)}))")
+
+    def average(state: DataFrame, _: int) -> DataFrame:
+        received = graph.router.send(arcs, state).groupBy(F.col("dst").alias("vid"))
+        return received.agg(say, *sums).withColumn("scale", scale)
+
+    voices = graph.vertices.join(arcs.groupBy(F.col("src").alias("vid")).agg(say), "vid")
+    noise = voices.withColumn("bits", F.xxhash64("name_key")).selectExpr(
+        "vid",
+        "say",
+        *(f"2D * bit_get(bits, {bit}) - 1 AS {signal}" for bit, signal in enumerate(signals)),
+        f"1 / sqrt({N_SIGNALS}) AS scale",
+    )
+    unit = F.array(*(F.expr(f"scale * {signal}") for signal in signals))
+    return iterate(noise, average, hops).select("vid", unit.alias("signals"))

@@ -10,12 +10,13 @@ import logging
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from repostnet.concurrency import together
 from repostnet.graph.communities import propagate_labels
 from repostnet.graph.dictionary import Graph
 from repostnet.graph.iteration import send
 from repostnet.operators.skew import lookup, top_per_group, with_rank, with_totals
 from repostnet.scratch import materialize
-from repostnet.sources.tables import write_table
+from repostnet.sources.sinks import write_table
 
 log = logging.getLogger(__name__)
 
@@ -32,9 +33,13 @@ def suggestions(graph: Graph, k: int = 10, smoothing: float = 100.0) -> DataFram
     exact although not all pairs are scored. Tails are ranked once in a chart per community and
     once in a chart for everyone, and a head that must skip n tails reads n + k entries of each.
     """
-    labels = propagate_labels(graph, damp_hubs=True)
-    charts = _charts(graph.edges, labels, smoothing)
-    n_own = graph.edges.groupBy("src").agg(F.count("*").alias("n_own"))
+    labels, edges = together(
+        graph.links.sparkSession,
+        lambda: propagate_labels(graph, damp_hubs=True),
+        lambda: graph.edges,
+    )
+    charts = _charts(edges, labels, smoothing)
+    n_own = edges.groupBy("src").agg(F.count("*").alias("n_own"))
     heads = with_totals(send(n_own, labels), "label", n_links=F.sum("n_own"))
 
     last_page = F.floor((F.col("n_own") + k) / _PAGE_SIZE)
@@ -51,7 +56,7 @@ def suggestions(graph: Graph, k: int = 10, smoothing: float = 100.0) -> DataFram
         F.max(F.col("support") / (F.col("n_links") + smoothing)).alias("model"),
         F.max(F.when(F.col("label") == _EVERYONE, F.col("support") / smoothing)).alias("baseline"),
     )
-    new = scored.join(graph.edges, ["src", "dst"], "left_anti")
+    new = scored.join(edges, ["src", "dst"], "left_anti")
     by_method = new.unpivot(["src", "dst"], ["model", "baseline"], "method", "score").dropna()
     best = top_per_group(by_method, ["method", "src"], [F.desc("score"), "dst"], k)
     named = graph.with_keys(best, head_key="src", tail_key="dst")
@@ -87,7 +92,12 @@ def recommend_tails(
     Writes the ``suggestions``, and their ``quality`` on ``later_links`` beside the baseline's.
     """
     both = materialize(suggestions(Graph.from_links(links), k))
-    for result in write_table(count_hits(both, later_links), f"{output}/quality").collect():
-        log.info("%s: %d suggestions, %d hits", *result)
     chosen = both.where(F.col("method") == "model").drop("method")
-    return write_table(chosen, f"{output}/suggestions")
+    suggested, quality = together(
+        links.sparkSession,
+        lambda: write_table(chosen, f"{output}/suggestions"),
+        lambda: write_table(count_hits(both, later_links), f"{output}/quality"),
+    )
+    for per_method in quality.collect():
+        log.info("%s: %d suggestions, %d hits", *per_method)
+    return suggested

@@ -9,7 +9,7 @@ from repostnet.functions.fields import log_scale
 from repostnet.graph.neighbours import vertex_degrees
 from repostnet.operators.weights import with_post_weight
 from repostnet.scratch import snapshot
-from repostnet.sources.tables import write_table
+from repostnet.sources.sinks import write_table
 
 MEASURES = ("out_degree", "in_degree", "post_weight")
 

@@ -15,7 +15,7 @@ from repostnet.functions.names import known_id
 from repostnet.graph.neighbours import degrees
 from repostnet.operators.links import ends, keyed, ties
 from repostnet.scratch import snapshot
-from repostnet.sources.tables import write_table
+from repostnet.sources.sinks import write_table
 
 log = logging.getLogger(__name__)
 
@@ -25,7 +25,7 @@ def account_features(links: DataFrame, posts: DataFrame) -> DataFrame:
     tied = degrees(ties(links))
     as_head = F.col("side") == "head"
     behaviour = (
-        ends(links, "id", keep=["cnt"])
+        ends(links, "side", "name_key", "id", keep=["cnt"])
         .groupBy("name_key")
         .agg(
             log_scale(F.count_if(as_head)).alias("head_rows"),

@@ -17,6 +17,11 @@ def named_vertices(vertices: DataFrame) -> DataFrame:
     return vertices.where(has_key("name")).fillna({"id": ""})
 
 
+def named_relations(relations: DataFrame) -> DataFrame:
+    """The relation records that name both ends. A null digest becomes the empty digest."""
+    return relations.where(has_key("head_name") & has_key("tail_name")).fillna({"md5": ""})
+
+
 def clean_vertices(vertices: DataFrame) -> DataFrame:
     """One (id, name, cnt) per id: counts summed, the smallest name kept, nameless rows dropped."""
     merged = named_vertices(vertices).groupBy("id")
@@ -28,10 +33,8 @@ def clean_relations(relations: DataFrame) -> DataFrame:
 
     The four end fields come from one and the same row, the smallest, so reruns agree.
     """
-    named = relations.where(has_key("head_name") & has_key("tail_name")).fillna({"md5": ""})
-    merged = named.groupBy("md5").agg(
-        F.min(F.struct(*END_FIELDS)).alias("ends"), total("cnt").alias("cnt")
-    )
+    by_digest = named_relations(relations).groupBy("md5")
+    merged = by_digest.agg(F.min(F.struct(*END_FIELDS)).alias("ends"), total("cnt").alias("cnt"))
     return merged.select("md5", "ends.*", "cnt")
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from repostnet.functions.fields import total
 from repostnet.functions.names import known_id
 from repostnet.graph.components import connected_components
-from repostnet.operators.links import ends, keyed, vertex_keys, with_end_keys
+from repostnet.operators.links import ends, keyed, vertex_keys
 from repostnet.operators.recovery import listed_ids
 from repostnet.operators.skew import lookup, with_totals
 from repostnet.scratch import materialize
@@ -24,7 +24,7 @@ def isolated_vertices(vertices: DataFrame, links: DataFrame) -> DataFrame:
 def id_claims(vertices: DataFrame, relations: DataFrame) -> DataFrame:
     """One row (name_key, id, in_posts) per vertex record or relation end with a key and an id."""
     posted = keyed(vertices).select("name_key", "id", F.lit(True).alias("in_posts"))
-    linked = ends(with_end_keys(relations), "id").where(F.col("name_key") != "")
+    linked = keyed(ends(relations, "id", "name"))
     claims = posted.unionByName(linked.select("name_key", "id", F.lit(False).alias("in_posts")))
     return claims.where(known_id("id").isNotNull())
 

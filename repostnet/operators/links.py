@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from repostnet.functions.fields import total
@@ -32,21 +32,23 @@ def without_loops(links: DataFrame) -> DataFrame:
 
 
 def ends(links: DataFrame, *fields: str, keep: Sequence[str] = ()) -> DataFrame:
-    """Two rows per link: (side, name_key), that side's ``fields`` and the columns in ``keep``."""
-    per_side = (
-        F.struct(
-            F.lit(side).alias("side"),
-            F.col(f"{side}_key").alias("name_key"),
-            *(F.col(f"{side}_{field}").alias(field) for field in fields),
-        )
-        for side in SIDES
-    )
+    """Two rows per link, each with the ``fields`` of one end and the link's columns in ``keep``.
+
+    A field is "side", "name_key", or the common suffix of two columns, such as "id" or "name".
+    """
+
+    def value(side: str, field: str) -> Column:
+        if field == "side":
+            return F.lit(side)
+        return F.col(f"{side}_key" if field == "name_key" else f"{side}_{field}")
+
+    per_side = (F.struct(*(value(side, field).alias(field) for field in fields)) for side in SIDES)
     return links.select(F.inline(F.array(*per_side)), *keep)
 
 
 def vertex_keys(links: DataFrame) -> DataFrame:
     """The distinct ``name_key`` values at either end of the links."""
-    return ends(links).select("name_key").distinct()
+    return ends(links, "name_key").distinct()
 
 
 def directed_links(links: DataFrame) -> DataFrame:

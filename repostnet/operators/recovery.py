@@ -3,10 +3,10 @@
 Where several ids qualify, the smallest as text wins, so results do not depend on row order.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from repostnet.functions.fields import or_zero, total
+from repostnet.functions.fields import total
 from repostnet.functions.names import UNKNOWN_ID, known_id, or_unknown
 from repostnet.operators.links import SIDES, ends, keyed
 from repostnet.operators.skew import lookup
@@ -19,24 +19,50 @@ def listed_ids(vertices: DataFrame) -> DataFrame:
     return keyed(vertices).groupBy("name_key").agg(F.min(known_id("id")).alias("listed_id"))
 
 
-def _linked_accounts(links: DataFrame) -> DataFrame:
-    grouped = ends(links, "id", "name").groupBy("name_key")
-    return grouped.agg(F.min(known_id("id")).alias("linked_id"), F.min("name").alias("name"))
+def _accounts(vertices: DataFrame, links: DataFrame) -> DataFrame:
+    """One row per key of either input, with what the vertex table and the links say about it."""
+    records = vertices.select("id", "name", "cnt", F.lit(True).alias("listed"))
+    mentions = ends(links, "id", "name").withColumn("listed", F.lit(False))
+    # Repeats are merged first, so that only distinct claims are lower-cased and sorted.
+    claims = (
+        records.unionByName(mentions, allowMissingColumns=True)
+        .groupBy("listed", "id", "name")
+        .agg(F.count("*").alias("n_rows"), F.sum("cnt").alias("cnt"))
+    )
+    listed = F.col("listed")
+
+    def smallest(value: Column, where: Column) -> Column:
+        return F.min(F.when(where, value))
+
+    return (
+        keyed(claims)
+        .groupBy("name_key")
+        .agg(
+            smallest(known_id("id"), listed).alias("listed_id"),
+            smallest(known_id("id"), ~listed).alias("linked_id"),
+            smallest(F.col("name"), listed).alias("listed_name"),
+            smallest(F.col("name"), ~listed).alias("linked_name"),
+            total("cnt").alias("cnt"),
+            total("n_rows", where=~listed).alias("n_ends"),
+        )
+        .withColumn("id", or_unknown("listed_id", "linked_id"))
+    )
 
 
 def resolve_vertices(vertices: DataFrame, links: DataFrame) -> DataFrame:
-    """One row (name_key, id, name, listed) per linked key.
+    """One row (name_key, id, name, listed, n_ends) per linked key.
 
     The vertex table is the authority on the id; the links are asked only if it has none. ``name``
-    is one spelling from the links, and ``listed`` tells whether the vertex table has the key.
+    is one spelling from the links, ``listed`` tells whether the vertex table has the key, and
+    ``n_ends`` how often the links mention it.
     """
-    listed = listed_ids(vertices).withColumn("listed", F.lit(True))
-    joined = _linked_accounts(links).join(listed, "name_key", "left")
-    return joined.select(
+    linked = _accounts(vertices, links).dropna(subset="linked_name")
+    return linked.select(
         "name_key",
-        or_unknown("listed_id", "linked_id").alias("id"),
-        "name",
-        F.col("listed").isNotNull().alias("listed"),
+        "id",
+        F.col("linked_name").alias("name"),
+        F.col("listed_name").isNotNull().alias("listed"),
+        "n_ends",
     )
 
 
@@ -75,25 +101,19 @@ def fill_missing_ids(vertices: DataFrame, relations: DataFrame) -> DataFrame:
 
 def complete_vertex_table(vertices: DataFrame, links: DataFrame) -> DataFrame:
     """One row per key of either input, so that every end of a link can be looked up."""
-    by_key = keyed(vertices).groupBy("name_key")
-    listed = by_key.agg(
-        F.min(known_id("id")).alias("listed_id"),
-        F.min("name").alias("listed_name"),
-        total("cnt").alias("cnt"),
-    )
-    return listed.join(_linked_accounts(links), "name_key", "full").select(
+    return _accounts(vertices, links).select(
         "name_key",
-        or_unknown("listed_id", "linked_id").alias("id"),
-        F.coalesce("listed_name", "name").alias("name"),
-        or_zero("cnt").alias("cnt"),
+        "id",
+        F.coalesce("listed_name", "linked_name").alias("name"),
+        "cnt",
         F.col("listed_name").isNotNull().alias("in_posts"),
-        F.col("name").isNotNull().alias("on_relations"),
+        F.col("linked_name").isNotNull().alias("on_relations"),
     )
 
 
 def audit_recovery(vertices: DataFrame, links: DataFrame) -> DataFrame:
     """Count the link ends that recovery would keep, fill, replace or leave unknown, by source."""
-    own = ends(links, "id").withColumn("id", known_id("id"))
+    own = ends(links, "side", "name_key", "id").withColumn("id", known_id("id"))
     claims = materialize(own.groupBy("side", "name_key", "id").agg(F.count("*").alias("n_ends")))
     linked = claims.groupBy("name_key").agg(F.min("id").alias("linked_id"))
     candidates = linked.join(listed_ids(vertices), "name_key", "left")

@@ -42,7 +42,7 @@ def reach(links: DataFrame, hops: int = 3, precision: int = 9) -> DataFrame:
     balls = arcs.groupBy(receiver).agg(F.hll_sketch_agg("src", precision).alias("ball"))
     for _ in range(hops - 1):
         balls = send(arcs, balls).groupBy(receiver).agg(F.hll_union_agg("ball").alias("ball"))
-    return balls.select(F.col("vid").alias("name_key"), _at_least_one("ball").alias("reach"))
+    return materialize(balls.select("vid", _at_least_one("ball")).toDF("name_key", "reach"))
 
 
 def weight_quantiles(
@@ -74,7 +74,8 @@ def hot_vertices(links: DataFrame, min_share: float = 0.001) -> DataFrame:
         F.lit(math.ceil(2 / min_share)),
         F.lit(math.ceil(16 / min_share)),
     )
-    summary = ends(links).agg(sketch.alias("frequent"), F.count("*").alias("total_ends"))
+    keys = ends(links, "name_key")
+    summary = keys.agg(sketch.alias("frequent"), F.count("*").alias("total_ends"))
     counted = summary.select(F.inline("frequent").alias("name_key", "est_ends"), "total_ends")
     return counted.where(F.col("est_ends") >= 0.75 * min_share * F.col("total_ends"))
 

@@ -9,20 +9,18 @@ from pyspark.sql import functions as F
 
 from repostnet.functions.fields import total
 from repostnet.functions.times import MINUTE, slot_number
-from repostnet.operators.skew import top_per_group
 
 _EARLIER_ROWS = (Window.unboundedPreceding, -1)
 _ROWS_SO_FAR = (Window.unboundedPreceding, Window.currentRow)
 
 
-def name_versions(sightings: DataFrame, earlier: DataFrame) -> DataFrame:
+def name_versions(sightings: DataFrame, latest: DataFrame) -> DataFrame:
     """Turn (id, seen_at, event_id, name_key) into one row per run of the same key.
 
     Returns (id, version_no, name_key, valid_from, valid_to). Repeated events change nothing.
-    ``earlier`` holds such rows for the versions that began before all of the sightings. An id's
-    history goes on from the last of them, which is returned again because its end may have moved.
+    ``latest`` holds such a row for the last version of an id that began before all of the
+    sightings. Its history goes on from there, and that row is returned again with its new end.
     """
-    latest = top_per_group(earlier, "id", [F.desc("version_no")], 1)
     resumed = latest.select(
         "id", F.col("valid_from").alias("seen_at"), "name_key", F.col("version_no").alias("step")
     )

@@ -8,6 +8,7 @@ returns its main result, read back from what it wrote.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from repostnet.concurrency import together
 from repostnet.operators import cleaning, diff, recovery
 from repostnet.operators.links import to_links
 from repostnet.plans.job import FileJob, file_job
@@ -19,17 +20,19 @@ from repostnet.sources.lines import (
     read_lines,
     read_records,
     valid_records,
-    write_lines,
     write_quarantine,
 )
-from repostnet.sources.tables import write_table
+from repostnet.sources.sinks import write_lines, write_table
 
 
 def load_vertex_lines(lines: DataFrame, output: str) -> DataFrame:
     """Store the valid lines as the typed table ``vertices``; return the verdict on every line."""
     judged = judge_lines(lines, VERTICES)
-    write_quarantine(judged, f"{output}/quarantine/{VERTICES.kind}")
-    write_table(valid_records(lines, VERTICES), f"{output}/vertices")
+    together(
+        lines.sparkSession,
+        lambda: write_quarantine(judged, f"{output}/quarantine/{VERTICES.kind}"),
+        lambda: write_table(valid_records(lines, VERTICES), f"{output}/vertices"),
+    )
     return judged
 
 

@@ -5,12 +5,13 @@ import logging
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from repostnet.concurrency import together
 from repostnet.functions.names import has_key
 from repostnet.graph import component_views, dictionary
 from repostnet.operators import recovery
 from repostnet.operators.links import keyed, to_links
 from repostnet.operators.skew import lookup
-from repostnet.sources.tables import write_table
+from repostnet.sources.sinks import write_table
 
 log = logging.getLogger(__name__)
 
@@ -24,9 +25,14 @@ def build_dictionary(relations: DataFrame, output: str) -> DataFrame:
     counts = relations.agg(
         F.count("*").alias("n_rows"), (F.count("*") - F.count_if(named)).alias("n_ignored")
     )
-    summary = write_table(counts, f"{output}/summary").first()
+    entries = dictionary.vertex_dictionary(to_links(relations)).drop("n_ends")
+    stored, summary = together(
+        relations.sparkSession,
+        lambda: write_table(entries, f"{output}/dictionary"),
+        lambda: write_table(counts, f"{output}/summary").first(),
+    )
     log.info("ignored %d of %d relations for a blank name", summary.n_ignored, summary.n_rows)
-    return write_table(dictionary.vertex_dictionary(to_links(relations)), f"{output}/dictionary")
+    return stored
 
 
 def fill_missing_ids(posts: DataFrame, relations: DataFrame, output: str) -> DataFrame:
@@ -55,8 +61,11 @@ def extract_largest_component(posts: DataFrame, relations: DataFrame, output: st
     largest = component_views.largest_component(to_links(relations))
     members = write_table(largest, f"{output}/members")
     own_posts = lookup(keyed(posts), members.select("name_key"), "name_key", "left_semi")
-    write_table(own_posts.select(posts.columns), f"{output}/posts")
-    extracted = write_table(_relations_of(members, relations), f"{output}/relations")
+    extracted, _ = together(
+        relations.sparkSession,
+        lambda: write_table(_relations_of(members, relations), f"{output}/relations"),
+        lambda: write_table(own_posts.select(posts.columns), f"{output}/posts"),
+    )
     label = members.select("label_name").limit(1).scalar()
     return extracted.select(label.alias("label_name"), "*")
 

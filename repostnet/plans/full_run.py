@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from repostnet.functions.names import name_key
+from repostnet.concurrency import together
 from repostnet.plans import cleaning, components
 from repostnet.plans.job import file_job
 from repostnet.plans.progress import Progress
@@ -79,13 +79,11 @@ class Run:
 
     def components(self) -> DataFrame:
         """Per component: its members, how many of them are unresolved, relations and weight."""
-        relations = read_records(self.spark, self._recovered, RELATIONS)
-        headed = relations.groupBy(name_key("head_name").alias("name_key")).count()
-        members = self._members().join(headed, "name_key", "left")
-        return members.groupBy("label_name").agg(
+        by_component = self._members().groupBy("label_name")
+        return by_component.agg(
             F.count("*").alias("n_members"),
             F.count_if(~F.col("listed")).alias("n_unresolved"),
-            F.sum("count").alias("n_relations"),
+            F.expr("sum(n_ends) DIV 2").alias("n_relations"),
             F.sum("weight").alias("total_weight"),
         )
 
@@ -114,11 +112,12 @@ def full_run(
         getattr(run, stage)()
         return run
 
-    inputs = [vertex_path, relation_path]
-    progress = Progress(spark, inputs, output, weights, fresh)
-    with file_job(spark, inputs, output) as job:
-        job.meanwhile(lambda: progress.stage("clean_vertices", run.clean_vertices))
-        progress.stage("clean_relations", run.clean_relations)
+    progress = Progress(spark, [vertex_path, relation_path], output, weights, fresh)
+    together(
+        spark,
+        lambda: progress.stage("clean_vertices", run.clean_vertices),
+        lambda: progress.stage("clean_relations", run.clean_relations),
+    )
     progress.stage("recover_ids", run.recover_ids)
     progress.stage("report", run.report)
     progress.finish()

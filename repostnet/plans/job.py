@@ -1,30 +1,27 @@
 """What all jobs on raw crawl files have in common."""
 
-from collections.abc import Callable, Iterator
-from concurrent.futures import Future, ThreadPoolExecutor
+from collections.abc import Iterator
 from contextlib import contextmanager
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from repostnet.concurrency import Starter, side_work
 from repostnet.scratch import scratch_scope
 from repostnet.sources.files import check_paths
 from repostnet.sources.lines import Layout, judge_lines, read_lines, valid_records, write_quarantine
 
 
-@dataclass
+@dataclass(frozen=True)
 class FileJob:
-    """A running job that owns the folder ``output``. ``file_job`` makes one."""
+    """A running job that owns the folder ``output``. ``file_job`` makes one.
+
+    ``meanwhile`` starts a write that the job's next step need not wait for.
+    """
 
     spark: SparkSession
     output: str
-    threads: ThreadPoolExecutor
-    side_work: list[Future] = field(default_factory=list)
-
-    def meanwhile(self, action: Callable[[], object]) -> None:
-        """Start a write that the job need not wait for, to fill the gaps between its stages."""
-        self.side_work.append(self.threads.submit(inheritable_thread_target(self.spark)(action)))
+    meanwhile: Starter
 
     def records(
         self, path: str, layout: Layout, name: str | None = None, distinct_lines: bool = False
@@ -34,17 +31,16 @@ class FileJob:
         With ``distinct_lines``, lines that are identical before trimming give one record.
         """
         lines = read_lines(self.spark, path)
+        counted = lines.select("line").distinct() if distinct_lines else lines
+        records = valid_records(counted, layout)
         quarantine = f"{self.output}/quarantine/{name or layout.kind}"
         self.meanwhile(lambda: write_quarantine(judge_lines(lines, layout), quarantine))
-        return valid_records(lines.select("line").distinct() if distinct_lines else lines, layout)
+        return records
 
 
 @contextmanager
 def file_job(spark: SparkSession, inputs: list[str], output: str) -> Iterator[FileJob]:
     """Check the paths and run a job. Leaving waits for its side work and removes its scratch."""
     check_paths(spark, inputs, output)
-    with scratch_scope(spark), ThreadPoolExecutor() as threads:
-        job = FileJob(spark, output, threads)
-        yield job
-        for work in job.side_work:
-            work.result()
+    with scratch_scope(spark), side_work(spark) as meanwhile:
+        yield FileJob(spark, output, meanwhile)

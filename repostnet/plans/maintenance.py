@@ -5,21 +5,23 @@ complete version readable. To recover, simply make the same calls again.
 """
 
 from abc import ABC, abstractmethod
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from repostnet.functions.fields import or_zero, total
+from repostnet.concurrency import side_work
+from repostnet.functions.fields import total
 from repostnet.functions.names import known_id
 from repostnet.functions.times import utc_day
 from repostnet.graph.components import component_labels
 from repostnet.graph.label_updates import labels_after_adding, labels_after_removing
-from repostnet.operators.cleaning import END_FIELDS, clean_relations, clean_vertices, named_vertices
+from repostnet.operators import cleaning
 from repostnet.operators.links import SIDES, keyed, to_links
 from repostnet.operators.skew import lookup, with_totals
 from repostnet.operators.timelines import name_versions
 from repostnet.scratch import scratch_scope
-from repostnet.sources.feeds import EventLog, daily_deliveries, day_start
+from repostnet.sources.feeds import EventLog, daily_deliveries, day_start, distinct_days
 from repostnet.sources.tables import RELATION_SCHEMA, SCHEMAS, VERTEX_SCHEMA
 from repostnet.sources.versioned import VersionedTable
 
@@ -32,19 +34,19 @@ class MaintainedTable(ABC):
     table: VersionedTable
 
     @abstractmethod
-    def _update(self, rows: DataFrame, delivery: str) -> None:
-        """Publish what the delivery changes as one new version of the table."""
+    def _update(self, rows: DataFrame, deliveries: Sequence[str]) -> None:
+        """Publish one version per delivery, in order. ``batch`` names each row's delivery."""
 
     def apply(self, rows: DataFrame, delivery: str) -> None:
         """Apply a delivery, unless one of this name has been applied."""
         if delivery not in self.table.deliveries():
-            with scratch_scope(self.table.spark):
-                self._update(rows, delivery)
+            self._update(rows.withColumn("batch", F.lit(delivery)), [delivery])
 
     def apply_by_day(self, feed: DataFrame) -> None:
         """Apply a feed as one delivery per UTC day of ``logged_at``."""
-        for delivery, events in daily_deliveries(feed):
-            self.apply(events, delivery)
+        rows, deliveries = daily_deliveries(feed, applied=self.table.deliveries())
+        if deliveries:
+            self._update(rows, deliveries)
 
     def read(self) -> DataFrame:
         """The last complete version."""
@@ -52,42 +54,54 @@ class MaintainedTable(ABC):
 
 
 class _CountingTable(MaintainedTable):
-    """A table that adds up counts, and so must see each event once, whichever delivery has it."""
+    """A table that adds up counts, and so must see each event once, whichever delivery has it.
+
+    ``outcome`` compares a row with the export that the table started from.
+    """
 
     def __init__(self, spark: SparkSession, path: str, schema: str, key: str, feed: str):
         self.table = VersionedTable(spark, f"{path}/table", schema, [key])
         self._log = EventLog(spark, f"{path}/events", SCHEMAS[feed])
 
+    @abstractmethod
+    def _as_records(self, events: DataFrame) -> DataFrame:
+        """The usable events, with the table's columns other than ``outcome``."""
+
+    @abstractmethod
+    def _kept_fields(self) -> Column:
+        """Aggregate: a struct of the fields that a key keeps, given its stored row and events."""
+
     def _start(self, rows: DataFrame) -> None:
         if not self.table.deliveries():
             self.table.replace(rows.withColumn("outcome", F.lit("unchanged")), EXPORT)
 
-    def _new_events(self, events: DataFrame, delivery: str) -> DataFrame:
-        dated = events.withColumn("log_day", utc_day("logged_at"))
-        return self._log.append_new(dated, delivery, settled=self.table.deliveries())
-
-    def _beside_stored(self, delivered: DataFrame) -> DataFrame:
-        """Pair each delivered row, ``new``, with its stored one, ``old``, and add their counts."""
-        key = self.table.key
-        stored = self.table.rows_for(delivered.select(key))
-        paired = delivered.select(*key, F.struct("*").alias("new")).join(
-            stored.select(*key, F.struct("*").alias("old")), key, "left"
-        )
-        return paired.withColumns(
-            {
-                "cnt": F.col("new.cnt") + or_zero("old.cnt"),
-                "outcome": F.when(F.col("old.outcome") != "inserted", "updated").otherwise(
-                    "inserted"
-                ),
-            }
+    def _update(self, rows: DataFrame, deliveries: Sequence[str]) -> None:
+        records = self._as_records(self._new_events(rows))
+        outcome = F.when(F.bool_or(F.col("outcome") != "inserted"), "updated").otherwise("inserted")
+        merged = (
+            self._kept_fields().alias("kept"),
+            total("cnt").alias("cnt"),
+            outcome.alias("outcome"),
         )
+        for delivery in deliveries:
+            delivered = records.where(F.col("batch") == delivery)
+            stored = self.table.rows_for(delivered.select(self.table.key))
+            by_key = stored.unionByName(delivered, allowMissingColumns=True).groupBy(self.table.key)
+            self.table.merge(by_key.agg(*merged).select("*", "kept.*"), delivery)
+
+    def _new_events(self, rows: DataFrame) -> DataFrame:
+        """Log the events, and return once each those that no applied delivery has brought."""
+        dated = rows.withColumn("log_day", utc_day("logged_at"))
+        days = distinct_days(dated.select("log_day"))
+        counted = self._log.read(days).where(F.col("batch").isin(*self.table.deliveries()))
+        self._log.write(dated.distinct())
+        return self._log.read(days).join(counted, "event_id", "left_anti")
 
 
 class CleanVertices(_CountingTable):
     """One row per account id, with its total post count and its latest name.
 
-    ``outcome`` compares a row with the export the table started from. The time of the name is
-    stored too, so that a late event cannot overwrite a newer name.
+    The time of the name is stored too, so that a late event cannot overwrite a newer name.
     """
 
     _NAMED_BY = "STRUCT<seen_at: TIMESTAMP, event_id: BIGINT>"
@@ -98,44 +112,36 @@ class CleanVertices(_CountingTable):
 
     def start_from(self, posts: DataFrame) -> None:
         """Store the cleaned export as the first version, unless there is one."""
-        self._start(clean_vertices(posts).withColumn("named_by", F.lit(None).cast(self._NAMED_BY)))
+        by_no_event = F.lit(None).cast(self._NAMED_BY)
+        self._start(cleaning.clean_vertices(posts).withColumn("named_by", by_no_event))
 
-    def _update(self, rows: DataFrame, delivery: str) -> None:
+    def _as_records(self, events: DataFrame) -> DataFrame:
         moment = F.struct("seen_at", "event_id")
-        by_id = named_vertices(self._new_events(rows, delivery)).groupBy("id")
-        delivered = by_id.agg(
-            F.max_by("name", moment).alias("name"),
-            F.max(moment).alias("named_by"),
-            total("cnt").alias("cnt"),
-        )
-        is_late = F.col("new.named_by") < F.col("old.named_by")
-        latest = {
-            field: F.when(is_late, F.col(f"old.{field}")).otherwise(F.col(f"new.{field}"))
-            for field in ("name", "named_by")
-        }
-        self.table.merge(self._beside_stored(delivered).withColumns(latest), delivery)
+        return cleaning.named_vertices(events).withColumn("named_by", moment)
+
+    def _kept_fields(self) -> Column:
+        return F.max(F.struct("named_by", "name"))
 
     def read(self) -> DataFrame:
         return super().read().drop("named_by")
 
 
 class CleanRelations(_CountingTable):
-    """One row per digest, with its total count and the ends it was first stored with.
-
-    ``outcome`` compares a row with the export the table started from.
-    """
+    """One row per digest, with its total count and the ends it was first stored with."""
 
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path, f"{RELATION_SCHEMA}, outcome STRING", "md5", "relation_feed")
 
     def start_from(self, relations: DataFrame) -> None:
         """Store the cleaned export as the first version, unless there is one."""
-        self._start(clean_relations(relations))
+        self._start(cleaning.clean_relations(relations))
+
+    def _as_records(self, events: DataFrame) -> DataFrame:
+        return cleaning.named_relations(events)
 
-    def _update(self, rows: DataFrame, delivery: str) -> None:
-        paired = self._beside_stored(clean_relations(self._new_events(rows, delivery)))
-        first = {field: F.nvl2("old", f"old.{field}", f"new.{field}") for field in END_FIELDS}
-        self.table.merge(paired.withColumns(first), delivery)
+    def _kept_fields(self) -> Column:
+        is_event = F.col("outcome").isNull().alias("is_event")
+        return F.min(F.struct(is_event, *cleaning.END_FIELDS))
 
 
 class NameHistory(MaintainedTable):
@@ -160,22 +166,27 @@ class NameHistory(MaintainedTable):
             day="seen_day",
         )
 
-    def _update(self, rows: DataFrame, delivery: str) -> None:
+    def _update(self, rows: DataFrame, deliveries: Sequence[str]) -> None:
         usable = keyed(rows).where(F.col("seen_at").isNotNull() & known_id("id").isNotNull())
         seen_day = utc_day("seen_at").alias("seen_day")
-        dated = usable.select("id", "seen_at", "event_id", "name_key", seen_day)
-        (first_day,) = dated.agg(F.min("seen_day")).first()
-        if first_day is None:
-            return
-        self._sightings.write(dated, delivery)
-
-        mentioned = dated.select("id").distinct()
+        dated = usable.select("id", "seen_at", "event_id", "name_key", seen_day, "batch")
+        first_days = dict(dated.groupBy("batch").agg(F.min("seen_day")).collect())
+        self._sightings.write(dated.hint("rebalance", "seen_day", "batch"))
+        for delivery in deliveries:
+            if delivery in first_days:
+                self._replay(delivery, first_days[delivery])
+
+    def _replay(self, delivery: str, first_day: str) -> None:
         recent = self._sightings.read(day for day in self._sightings.days() if day >= first_day)
+        mentioned = recent.where(F.col("batch") == delivery).select("id").distinct()
         delivered = recent.where(F.col("batch").isin(delivery, *self.table.deliveries()))
         sightings = lookup(delivered, mentioned, "id", "left_semi")
-        earlier = self.table.rows_for(mentioned).where(F.col("valid_from") < day_start(first_day))
+
+        start = F.lit(day_start(first_day))
+        in_force = (F.col("valid_from") < start) & (F.coalesce("valid_to", start) >= start)
+        latest = self.table.rows_for(mentioned).where(in_force)
         # More events never mean fewer versions, so no stored row is left over.
-        self.table.merge(name_versions(sightings, earlier), delivery)
+        self.table.merge(name_versions(sightings, latest), delivery)
 
 
 class ComponentLabels(MaintainedTable):
@@ -184,12 +195,14 @@ class ComponentLabels(MaintainedTable):
     def __init__(self, spark: SparkSession, path: str):
         self.table = VersionedTable(spark, path, "name_key STRING, label_name STRING", ["name_key"])
 
-    def _update(self, rows: DataFrame, delivery: str) -> None:
-        links = to_links(rows)
-        if self.table.deliveries():
-            self.table.merge(labels_after_adding(self.read(), links), delivery)
-        else:
-            self.table.replace(component_labels(links), delivery)
+    def _update(self, rows: DataFrame, deliveries: Sequence[str]) -> None:
+        for delivery in deliveries:
+            links = to_links(rows.where(F.col("batch") == delivery))
+            with scratch_scope(self.table.spark):
+                if self.table.deliveries():
+                    self.table.merge(labels_after_adding(self.read(), links), delivery)
+                else:
+                    self.table.replace(component_labels(links), delivery)
 
     def with_sizes(self) -> DataFrame:
         """The labels with ``n_members``, which is counted here because every merge changes it."""
@@ -206,9 +219,10 @@ class StoredGraph:
 
     def start_from(self, relations: DataFrame) -> None:
         """Store the relations that name both ends, and their labels, unless that was done."""
-        if not self.relations.deliveries():
-            self.relations.replace(to_links(relations), EXPORT)
-        self.labels.apply(self.relations.read(), EXPORT)
+        with side_work(relations.sparkSession) as meanwhile:
+            if not self.relations.deliveries():
+                meanwhile(lambda: self.relations.replace(to_links(relations), EXPORT))
+            self.labels.apply(relations, EXPORT)
 
     def remove(self, accounts: DataFrame, delivery: str) -> None:
         """Delete the accounts whose ``name`` is listed, and relabel the components that split."""

@@ -15,7 +15,7 @@ from repostnet.queries import (
     updates,
 )
 from repostnet.sources.files import check_paths
-from repostnet.sources.tables import write_table
+from repostnet.sources.sinks import write_table
 
 QUERIES = {
     name: function

@@ -1,20 +1,30 @@
 """The file jobs, run on the raw crawl files that the warehouse archives line by line."""
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from repostnet.concurrency import together
 from repostnet.operators.cleaning import reconcile
 from repostnet.operators.diff import changes_by_id
 from repostnet.plans import cleaning, components
 from repostnet.plans.full_run import full_run
 from repostnet.queries import sql_parts as sql
-from repostnet.scratch import scratch_path
+from repostnet.scratch import scratch_path, scratch_scope
 from repostnet.sources.lines import RELATIONS, VERTICES, judge_lines, valid_records
 from repostnet.sources.tables import read_table, restore_files
 
+_BOTH = ("post_lines", "relation_lines")
+
 
-def _vertex_and_relation_files(spark: SparkSession, data_dir: str) -> list[str]:
-    return [restore_files(spark, data_dir, table) for table in ("post_lines", "relation_lines")]
+def _on_files(job: Callable, spark: SparkSession, data_dir: str, *tables: str, **options):
+    """Unpack ``tables`` into text files, run a file job on them and remove those files again."""
+    output = scratch_path(spark, "output")
+    with scratch_scope(spark):
+        inputs = together(spark, *(partial(restore_files, spark, data_dir, t) for t in tables))
+        return job(spark, *inputs, output, **options)
 
 
 def load_vertex_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,8 +79,7 @@ GROUP BY ALL"""
 
 def clean_vertex_file(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean the raw vertex files: one line per account id, with its post counts summed."""
-    vertices = restore_files(spark, data_dir, "post_lines")
-    return cleaning.clean_vertex_file(spark, vertices, scratch_path(spark))
+    return _on_files(cleaning.clean_vertex_file, spark, data_dir, "post_lines")
 
 
 CLEAN_VERTEX_FILE_SQL = f"""
@@ -80,8 +89,7 @@ SELECT id, min(name) AS name, sum(cnt)::BIGINT AS cnt FROM post_lines_valid GROU
 
 def clean_relation_file(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean the raw relation files: one line per digest, with its counts summed."""
-    relations = restore_files(spark, data_dir, "relation_lines")
-    return cleaning.clean_relation_file(spark, relations, scratch_path(spark))
+    return _on_files(cleaning.clean_relation_file, spark, data_dir, "relation_lines")
 
 
 CLEAN_RELATION_FILE_SQL = f"""
@@ -93,8 +101,7 @@ QUALIFY row_number() OVER (PARTITION BY md5 ORDER BY head_id, head_name, tail_id
 
 def recover_relation_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repair both ids of every raw relation from the raw vertex files, matching by name key."""
-    inputs = _vertex_and_relation_files(spark, data_dir)
-    return cleaning.recover_relation_ids(spark, *inputs, scratch_path(spark))
+    return _on_files(cleaning.recover_relation_ids, spark, data_dir, *_BOTH)
 
 
 RECOVER_RELATION_IDS_SQL = f"""
@@ -109,9 +116,7 @@ JOIN resolved tail ON tail.name_key = tail_key"""
 
 def diff_vertex_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare the current vertex export with the prior one by exact name."""
-    current = restore_files(spark, data_dir, "post_lines")
-    prior = restore_files(spark, data_dir, "prior_post_lines")
-    return cleaning.diff_vertex_files(spark, current, prior, scratch_path(spark))
+    return _on_files(cleaning.diff_vertex_files, spark, data_dir, "post_lines", "prior_post_lines")
 
 
 DIFF_VERTEX_FILES_SQL = f"""
@@ -147,8 +152,7 @@ FROM earlier FULL JOIN later USING (id) WHERE outcome IS NOT NULL"""
 
 def label_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Label every account in the raw relation files with its connected group."""
-    relations = restore_files(spark, data_dir, "relation_lines")
-    return components.label_components(spark, relations, scratch_path(spark))
+    return _on_files(components.label_components, spark, data_dir, "relation_lines")
 
 
 LABEL_COMPONENTS_SQL = f"""
@@ -158,8 +162,7 @@ SELECT name_key, name, label_name FROM vertices JOIN labels USING (name_key)"""
 
 def component_report_by_edges(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report the connected groups of the raw relation files, weighing accounts by relations."""
-    relations = restore_files(spark, data_dir, "relation_lines")
-    return components.report_components(spark, relations, scratch_path(spark))
+    return _on_files(components.report_components, spark, data_dir, "relation_lines")
 
 
 _DISTINCT_LINE_GRAPH = sql.graph("(SELECT DISTINCT * FROM relation_lines_valid)")
@@ -174,8 +177,11 @@ JOIN labels USING (name_key)"""
 
 def component_report_by_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report the connected groups of the raw relation files, weighing accounts by their posts."""
-    vertices, relations = _vertex_and_relation_files(spark, data_dir)
-    return components.report_components(spark, relations, scratch_path(spark), vertices)
+
+    def report(spark: SparkSession, vertices: str, relations: str, output: str) -> DataFrame:
+        return components.report_components(spark, relations, output, vertex_path=vertices)
+
+    return _on_files(report, spark, data_dir, *_BOTH)
 
 
 COMPONENT_REPORT_BY_POSTS_SQL = f"""
@@ -187,16 +193,18 @@ FROM (SELECT *, posted AS weight FROM resolved) JOIN labels USING (name_key)"""
 
 def build_cluster_lists(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the connected groups of the raw relation files as lists of numeric ids."""
-    relations = restore_files(spark, data_dir, "relation_lines")
-    return components.build_cluster_lists(spark, relations, scratch_path(spark))
+    return _on_files(components.build_cluster_lists, spark, data_dir, "relation_lines")
 
 
 def report_from_cluster_lists(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store cluster lists, then read them back and report their members' names and posts."""
-    vertices, relations = _vertex_and_relation_files(spark, data_dir)
-    stored = scratch_path(spark, "clusters")
-    components.build_cluster_lists(spark, relations, stored)
-    return components.report_cluster_lists(spark, vertices, relations, stored, scratch_path(spark))
+
+    def both_jobs(spark: SparkSession, vertices: str, relations: str, output: str) -> DataFrame:
+        stored = scratch_path(spark, "clusters")
+        components.build_cluster_lists(spark, relations, stored)
+        return components.report_cluster_lists(spark, vertices, relations, stored, output)
+
+    return _on_files(both_jobs, spark, data_dir, *_BOTH)
 
 
 REPORT_FROM_CLUSTER_LISTS_SQL = f"""
@@ -209,8 +217,7 @@ FROM labels JOIN resolved USING (name_key)"""
 
 def full_run_by_edges(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean, recover ids and report with relation weights; return one row per group."""
-    inputs = _vertex_and_relation_files(spark, data_dir)
-    return full_run(spark, *inputs, scratch_path(spark), weights="edges").components()
+    return _on_files(full_run, spark, data_dir, *_BOTH, weights="edges").components()
 
 
 _CLEAN_GRAPH = f"""
@@ -228,8 +235,7 @@ JOIN (SELECT label_name, count(*) AS n_relations, (2 * sum(cnt))::BIGINT AS tota
 
 def full_run_by_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean, recover ids and report with post counts; return one row per account."""
-    inputs = _vertex_and_relation_files(spark, data_dir)
-    return full_run(spark, *inputs, scratch_path(spark), weights="posts").accounts()
+    return _on_files(full_run, spark, data_dir, *_BOTH, weights="posts").accounts()
 
 
 FULL_RUN_BY_POSTS_SQL = f"""

@@ -13,11 +13,14 @@ from contextvars import ContextVar
 from dataclasses import dataclass
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from repostnet.sources import files
+from repostnet.sources.sinks import write_measured, write_table
 
+# Scratch columns are mostly unique keys, for which building a dictionary is wasted work.
+_PLAIN = {"parquet.enable.dictionary": "false"}
 _RUN_FOLDER_NAME = f"repostnet-{uuid.uuid4().hex}"
 _run_folders: set[str] = set()
 _scope_folder: ContextVar[str] = ContextVar("scope_folder")
@@ -82,14 +85,6 @@ class Snapshot:
         return self.figures["n_rows"]
 
 
-def write_measured(frame: DataFrame, path: str, **figures: Column) -> dict[str, Any]:
-    """Write ``frame`` as Parquet and evaluate the aggregates ``figures`` in the same pass."""
-    observation = Observation()
-    measured = frame.observe(observation, *(value.alias(name) for name, value in figures.items()))
-    measured.write.mode("overwrite").parquet(path)
-    return observation.get
-
-
 def snapshot(frame: DataFrame, replaces: Snapshot | None = None, **figures: Column) -> Snapshot:
     """Store ``frame`` as a scratch table, counting its rows and evaluating ``figures``.
 
@@ -97,15 +92,12 @@ def snapshot(frame: DataFrame, replaces: Snapshot | None = None, **figures: Colu
     """
     spark = frame.sparkSession
     path = scratch_path(spark)
-    measured = write_measured(frame, path, n_rows=F.count("*"), **figures)
+    stored, measured = write_measured(frame, path, {"n_rows": F.count("*"), **figures}, **_PLAIN)
     if replaces is not None:
         _remove(spark, replaces._path)
-    return Snapshot(spark.read.schema(frame.schema).parquet(path), measured, path)
+    return Snapshot(stored, measured, path)
 
 
 def materialize(frame: DataFrame) -> DataFrame:
     """Store ``frame`` as a scratch table and return a DataFrame that reads it."""
-    spark = frame.sparkSession
-    path = scratch_path(spark)
-    frame.write.parquet(path)
-    return spark.read.schema(frame.schema).parquet(path)
+    return write_table(frame, scratch_path(frame.sparkSession), **_PLAIN)

@@ -1,23 +1,33 @@
-"""A Spark session with the settings the jobs are tuned for."""
+"""Spark sessions, and the settings that the jobs are tuned for."""
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
 from repostnet.sources import files
 
+# These change no result, and a session that is already running accepts them.
+TUNING = {
+    # Split the partition of a hot account as soon as it is twice the usual size.
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
+    # Where every partition of the accounts is measured to be this small, links join unsorted.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # Inferred null checks would compute each name key twice and keep shuffles from being reused.
+    "spark.sql.constraintPropagation.enabled": "false",
+    # The steps of a loop generate the same code. This lets them share one compiled copy of it.
+    "spark.sql.codegen.useIdInClassName": "false",
+}
+
 SETTINGS = {
+    **TUNING,
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
-    # Adaptive execution sizes the tasks and splits the partitions of hot accounts.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
-    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
     # Beyond 2,000 partitions Spark averages shuffle block sizes, which would hide a hot account.
     "spark.shuffle.accurateBlockSkewedFactor": "2",
-    # Where every partition of the accounts is measured to be this small, links join unsorted.
-    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # Running totals per account outgrow the heap; RocksDB keeps them on disk.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -25,9 +35,8 @@ SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Unlike the default INT96, this type has Parquet statistics, so time filters skip data.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-    # The steps of a loop generate the same code. These let them share one compiled copy of it.
+    # Keep compiled code from one query or micro-batch to the next.
     "spark.sql.codegen.cache.maxEntries": "2000",
-    "spark.sql.codegen.useIdInClassName": "false",
     "spark.sql.artifact.isolation.enabled": "false",
     # Describing every plan and recording a call site for every column slows down long plans.
     "spark.sql.ui.explainMode": "simple",
@@ -50,6 +59,25 @@ def build_session(
     return builder.config(map={**SETTINGS, **(overrides or {})}).getOrCreate()
 
 
+@contextmanager
+def tuned(spark: SparkSession) -> Iterator[None]:
+    """Apply ``TUNING`` inside the block. What the session's owner has set is left as it is."""
+    missing = [name for name in TUNING if spark.conf.get(name, None) is None]
+    for name in missing:
+        spark.conf.set(name, TUNING[name])
+    try:
+        yield
+    finally:
+        for name in missing:
+            spark.conf.unset(name)
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of partitions that a shuffle starts with."""
+    initial = spark.conf.get(_INITIAL_PARTITIONS, None)
+    return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def fit_shuffles(spark: SparkSession, inputs: Iterable[str]) -> None:
     """Start shuffles with enough partitions for these inputs, unless the user chose a number.
 
@@ -57,6 +85,5 @@ def fit_shuffles(spark: SparkSession, inputs: Iterable[str]) -> None:
     """
     n_bytes = sum(size for path in inputs for _, size, _ in files.describe(spark, path))
     needed = min(n_bytes // INPUT_BYTES_PER_PARTITION, MAX_PARTITIONS)
-    usual = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    if needed > usual and spark.conf.get(_INITIAL_PARTITIONS, None) is None:
+    if needed > shuffle_partitions(spark) and spark.conf.get(_INITIAL_PARTITIONS, None) is None:
         spark.conf.set(_INITIAL_PARTITIONS, str(needed))

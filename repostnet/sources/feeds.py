@@ -1,13 +1,14 @@
 """The at-least-once feeds: as streams, as daily deliveries, and as a log without redeliveries."""
 
-from collections.abc import Collection, Iterable, Iterator, Sequence
-from datetime import UTC, datetime, timedelta
+from collections.abc import Collection, Iterable, Sequence
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from repostnet.functions.times import utc_day
 from repostnet.sources import files
+from repostnet.sources.sinks import save
 from repostnet.sources.tables import SCHEMAS
 
 # A backlog is worked off in micro-batches of this size, so that a restart repeats little.
@@ -33,17 +34,21 @@ def distinct_days(days: DataFrame) -> list[str]:
     return sorted(day for (day,) in days.distinct().collect())
 
 
-def daily_deliveries(feed: DataFrame) -> Iterator[tuple[str, DataFrame]]:
-    """Cut a feed into (name, events) by the UTC day of ``logged_at``, oldest first.
+def daily_deliveries(feed: DataFrame, applied: Collection[str]) -> tuple[DataFrame, list[str]]:
+    """Cut a feed by the UTC day of ``logged_at``, leaving out the deliveries named in ``applied``.
 
-    The name is the day and its number of rows. A day that has grown since it was last delivered is
-    therefore a new delivery, and its later events are not lost.
+    Returns the remaining events with the name of their delivery in ``batch``, and those names,
+    oldest first. A name is the day and its number of rows. A day that has grown since it was last
+    delivered is therefore a new delivery, and its later events are not lost.
     """
-    days = feed.groupBy(utc_day("logged_at")).count()
-    for day, n_rows in sorted(days.collect()):
-        start, logged_at = day_start(day), F.col("logged_at")
-        events = feed.where((logged_at >= start) & (logged_at < start + timedelta(days=1)))
-        yield f"{day}_{n_rows}", events
+    day = utc_day("logged_at")
+    names = {date: f"{date}_{n}" for date, n in sorted(feed.groupBy(day).count().collect())}
+    due = {date: name for date, name in names.items() if name not in applied}
+    if not due:
+        return feed.limit(0), []
+    batch = F.map_from_arrays(F.lit(list(due)), F.lit(list(due.values())))[day]
+    recent = feed.where(F.col("logged_at") >= day_start(min(due)))
+    return recent.withColumn("batch", batch).dropna(subset="batch"), list(due.values())
 
 
 class EventLog:
@@ -84,22 +89,17 @@ class EventLog:
         folders = (f"{self.path}/{self.day}={day}" for day in sorted(wanted))
         return reader.option("basePath", self.path).parquet(*folders)
 
-    def write(self, rows: DataFrame, batch: str) -> None:
-        """Append ``rows``. Writing the same batch again replaces what it wrote before."""
-        writer = rows.withColumn("batch", F.lit(batch)).write.partitionBy(self.day, "batch")
-        writer.option("partitionOverwriteMode", "dynamic").mode("overwrite").parquet(self.path)
+    def write(self, rows: DataFrame) -> None:
+        """Store rows that name their day and ``batch``, in place of that batch's earlier rows."""
+        save(rows, self.path, partitionBy=[self.day, "batch"], partitionOverwriteMode="dynamic")
 
-    def append_new(
-        self, events: DataFrame, batch: str, settled: Collection[str] | None = None
-    ) -> DataFrame:
-        """Append the events that no other batch brought, and return them.
+    def append(self, rows: DataFrame, batch: str) -> None:
+        """Append one batch. Appending it again changes nothing."""
+        self.write(rows.withColumn("batch", F.lit(batch)))
 
-        If ``settled`` is given, only the batches named in it count as having brought an event.
-        """
+    def append_new(self, events: DataFrame, batch: str) -> DataFrame:
+        """Append the events that no other batch brought, once each, and return them."""
         days = distinct_days(events.select(self.day))
         others = self.read(days).where(F.col("batch") != batch)
-        if settled is not None:
-            others = others.where(F.col("batch").isin(*settled))
-        fresh = events.distinct().join(others, self.identity, "left_anti")
-        self.write(fresh, batch)
+        self.append(events.distinct().join(others, self.identity, "left_anti"), batch)
         return self.read(days).where(F.col("batch") == batch).drop("batch")

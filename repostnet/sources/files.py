@@ -5,9 +5,13 @@ from collections.abc import Iterable
 from pyspark.sql import SparkSession
 
 
+def _hadoop(spark: SparkSession, class_name: str):
+    return getattr(spark._jvm, f"org.apache.hadoop.{class_name}")
+
+
 def locate(spark: SparkSession, path: str):
     """The Hadoop file system that holds ``path``, and the qualified path on it."""
-    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+    location = _hadoop(spark, "fs.Path")(path)
     file_system = location.getFileSystem(spark._jsc.hadoopConfiguration())
     return file_system, file_system.makeQualified(location)
 
@@ -22,12 +26,13 @@ def exists(spark: SparkSession, pattern: str) -> bool:
     return len(_matches(spark, pattern)) > 0
 
 
-def list_names(spark: SparkSession, folder: str) -> list[str]:
-    """The sorted names in a folder; none if it does not exist."""
+def list_names(spark: SparkSession, folder: str, pattern: str = "*") -> list[str]:
+    """The sorted names in a folder that match a glob; none if the folder does not exist."""
     file_system, location = locate(spark, folder)
     if not file_system.exists(location):
         return []
-    return sorted(status.getPath().getName() for status in file_system.listStatus(location))
+    statuses = file_system.listStatus(location, _hadoop(spark, "fs.GlobFilter")(pattern))
+    return sorted(status.getPath().getName() for status in statuses)
 
 
 def touch(spark: SparkSession, path: str) -> None:

@@ -5,13 +5,14 @@ bad. So files are read as text and split with column expressions, and every line
 """
 
 from dataclasses import dataclass
-from functools import reduce
+from functools import cached_property, reduce
 from operator import or_
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from repostnet.functions.fields import parse_integer, strip_padding
+from repostnet.sources.sinks import save
 
 VALID = "valid"
 # The verdicts on a line, in the order in which they are tried.
@@ -29,6 +30,24 @@ class Layout:
     fields: tuple[str, ...]
     names: tuple[str, ...]
 
+    @cached_property
+    def record(self) -> Column:
+        """The typed fields of a line that has been split into ``_parts``, as far as it has them."""
+        values = {name: strip_padding(F.get("_parts", at)) for at, name in enumerate(self.fields)}
+        values["cnt"] = parse_integer(values["cnt"])
+        return F.struct(*(value.alias(name) for name, value in values.items()))
+
+    @cached_property
+    def status(self) -> Column:
+        """The verdict on a line, from its text, its ``_parts`` and its typed fields."""
+        misshapen = F.when(strip_padding(F.col("line")) == "", "blank").otherwise("field_count")
+        return (
+            F.when(F.size("_parts") != len(self.fields), misshapen)
+            .when(F.col("cnt").isNull(), "bad_count")
+            .when(reduce(or_, (F.col(name) == "" for name in self.names)), "empty_name")
+            .otherwise(VALID)
+        )
+
 
 VERTICES = Layout("vertices", ("id", "name", "cnt"), ("name",))
 RELATIONS = Layout(
@@ -55,23 +74,10 @@ def _with_origin(text: DataFrame) -> DataFrame:
 
 
 def _parse(lines: DataFrame, layout: Layout) -> DataFrame:
-    """Add a ``status`` and the layout's typed fields, as far as the line has them."""
-    fields = {
-        field: strip_padding(F.get("_parts", index)) for index, field in enumerate(layout.fields)
-    }
-    fields["cnt"] = parse_integer(fields["cnt"])
-    record = F.struct(*(value.alias(field) for field, value in fields.items()))
-    # Spark would copy these expressions into every later filter, until the generated method is too
-    # long for the JVM to compile. No filter passes a generator, so here a line is parsed once.
-    parsed = lines.withColumn("_parts", F.split("line", ",")).select("*", F.inline(F.array(record)))
-    misshapen = F.when(strip_padding(F.col("line")) == "", "blank").otherwise("field_count")
-    status = (
-        F.when(F.size("_parts") != len(layout.fields), misshapen)
-        .when(F.col("cnt").isNull(), "bad_count")
-        .when(reduce(or_, (F.col(name) == "" for name in layout.names)), "empty_name")
-        .otherwise(VALID)
-    )
-    return parsed.withColumn("status", status)
+    split = lines.withColumn("_parts", F.split("line", ","))
+    # Spark would copy the field expressions into every later filter, until the generated method is
+    # too long for the JVM to compile. No filter passes a generator, so here a line is parsed once.
+    return split.select("*", F.inline(F.array(layout.record))).withColumn("status", layout.status)
 
 
 def judge_lines(lines: DataFrame, layout: Layout) -> DataFrame:
@@ -94,15 +100,9 @@ def rejected_lines(judged: DataFrame) -> DataFrame:
 
 def write_quarantine(judged: DataFrame, path: str) -> None:
     """Store the invalid lines as Parquet, in place of earlier ones."""
-    rejected_lines(judged).write.mode("overwrite").parquet(path)
+    save(rejected_lines(judged), path)
 
 
 def read_records(spark: SparkSession, path: str, layout: Layout) -> DataFrame:
     """The valid records of a crawl file."""
     return valid_records(read_lines(spark, path), layout)
-
-
-def write_lines(frame: DataFrame, path: str) -> None:
-    """Write each row as a comma-separated line, in place of earlier output. Null is empty."""
-    fields = (F.coalesce(frame[name].cast("string"), F.lit("")) for name in frame.columns)
-    frame.select(F.concat_ws(",", *fields)).write.mode("overwrite").text(path)

@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from repostnet.functions.fields import parse_integer, strip_padding
 from repostnet.operators.skew import part_number
-from repostnet.sources.lines import VALID, write_lines
+from repostnet.sources.lines import VALID
+from repostnet.sources.sinks import write_lines
 
 MEMBERS_PER_LINE = 1000
 
@@ -24,15 +25,17 @@ def report_lines(
 
     ``members`` is a list of "name:weight", heaviest first. ``figures`` include ``n_members``.
     """
-    part = part_number("n_members", per_line, "name_key").alias("part")
+    order = ["n_members", "label_name", "part"]
+    parted = members.withColumn("part", part_number("n_members", per_line, "name_key"))
     entry = F.struct(
         F.bitwise_not("weight").alias("lightness"),
         "name",
         F.concat_ws(":", "name", "weight").alias("text"),
     )
     listing = F.array_join(F.sort_array(F.collect_list(entry))["text"], ",")
-    lines = members.groupBy("label_name", part, *figures).agg(listing.alias("members"))
-    return lines.orderBy("n_members", "label_name", "part")
+    # One range shuffle serves both the grouping into lines and the order of the lines.
+    lines = parted.repartitionByRange(*order).groupBy("label_name", "part", *figures)
+    return lines.agg(listing.alias("members")).sortWithinPartitions(order)
 
 
 def write_report(members: DataFrame, path: str, figures: Sequence[str]) -> None:

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from repostnet.scratch import scratch_path
+from repostnet.sources.sinks import save
 
 VERTEX_SCHEMA = "id STRING, name STRING, cnt BIGINT"
 RELATION_SCHEMA = (
@@ -34,12 +35,6 @@ def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[table]).parquet(table_path(data_dir, table))
 
 
-def write_table(frame: DataFrame, path: str) -> DataFrame:
-    """Write Parquet in place of earlier output and return a DataFrame that reads it."""
-    frame.write.mode("overwrite").parquet(path)
-    return frame.sparkSession.read.schema(frame.schema).parquet(path)
-
-
 def restore_files(spark: SparkSession, data_dir: str, table: str, by_name: bool = False) -> str:
     """Unpack a table of archived crawl lines into text files and return their scratch folder.
 
@@ -48,10 +43,11 @@ def restore_files(spark: SparkSession, data_dir: str, table: str, by_name: bool
     """
     folder = scratch_path(spark, table)
     lines = read_table(spark, data_dir, table).select("file_name", "line")
+    # With this ending, a line that itself ends in a carriage return is read back whole.
+    ending = "\r\n"
     if by_name:
-        writer = lines.hint("rebalance", "file_name").write.partitionBy("file_name")
+        grouped = lines.hint("rebalance", "file_name")
+        save(grouped, folder, "text", lineSep=ending, partitionBy="file_name")
     else:
-        writer = lines.select("line").write
-    # With this ending, a line that itself ends in a carriage return is read back whole.
-    writer.text(folder, lineSep="\r\n")
+        save(lines.select("line"), folder, "text", lineSep=ending)
     return folder

@@ -8,17 +8,31 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from repostnet.operators.skew import lookup
 from repostnet.sources import files
+from repostnet.sources.sinks import save
 
 # Once this many change sets lie on top of the last full copy, they are folded into a new one.
 MAX_CHANGE_SETS = 16
 
 
 class Commit(NamedTuple):
+    """A published version. All of it is spelled out in the name of its marker file."""
+
     version: int
     is_full: bool
     delivery: str
 
+    @property
+    def marker(self) -> str:
+        kind = "full" if self.is_full else "changes"
+        return f"{self.version:09d}.{kind}.{quote(self.delivery, safe='')}"
+
+    @classmethod
+    def from_marker(cls, marker: str) -> "Commit":
+        version, kind, delivery = marker.split(".", 2)
+        return cls(int(version), kind == "full", unquote(delivery))
+
 
 class VersionedTable:
     """Rows with a unique, non-null ``key``, stored as a full copy plus the later changes.
@@ -34,6 +48,7 @@ class VersionedTable:
         self.key = list(key)
         self.columns = StructType.fromDDL(schema).fieldNames()
         self._stored_schema = f"{schema}, _version BIGINT, _deleted BOOLEAN"
+        self._seen: list[Commit] = []
 
     def deliveries(self) -> set[str]:
         """The names of the deliveries that have been applied."""
@@ -58,7 +73,7 @@ class VersionedTable:
         stored = self._scan(self._live())
         if within is not None:
             stored = stored.where(within)
-        return self._latest(stored.join(keys.distinct(), keys.columns, "left_semi"))
+        return self._latest(lookup(stored, keys.distinct(), keys.columns, "left_semi"))
 
     def replace(self, rows: DataFrame, delivery: str) -> None:
         """Publish ``rows`` as the whole table."""
@@ -83,11 +98,14 @@ class VersionedTable:
         return [self._folder(commit.version) for commit in self._commits() if commit not in live]
 
     def _commits(self) -> list[Commit]:
-        names = files.list_names(self.spark, f"{self.path}/commits")
-        return [
-            Commit(int(version), kind == "full", unquote(delivery))
-            for version, kind, delivery in (name.split(".", 2) for name in names)
-        ]
+        """All commits in order. They never change, so only the new ones are fetched."""
+        while True:
+            seen = self._seen
+            pattern = f"{len(seen):09d}.*" if seen else "*"
+            markers = files.list_names(self.spark, f"{self.path}/commits", pattern)
+            if not markers:
+                return seen
+            self._seen = seen + [Commit.from_marker(marker) for marker in markers]
 
     def _live(self) -> list[Commit]:
         commits = self._commits()
@@ -108,7 +126,5 @@ class VersionedTable:
 
     def _publish(self, rows: DataFrame, is_full: bool, delivery: str) -> None:
         version = len(self._commits())
-        stamped = rows.withColumn("_version", F.lit(version).cast("bigint"))
-        stamped.write.mode("overwrite").parquet(self._folder(version))
-        marker = f"{version:09d}.{'full' if is_full else 'changes'}.{quote(delivery, safe='')}"
-        files.touch(self.spark, f"{self.path}/commits/{marker}")
+        save(rows.withColumn("_version", F.lit(version).cast("bigint")), self._folder(version))
+        files.touch(self.spark, f"{self.path}/commits/{Commit(version, is_full, delivery).marker}")

@@ -51,11 +51,11 @@ class HourlyWeights(StreamJob):
         fresh = self._events.append_new(rows, batch)
         delay = F.unix_micros("logged_at") - F.unix_micros("seen_at")
         counts = (delay <= self.allowed_delay).eqNullSafe(True)
-        self.set_aside.write(fresh.where(~counts), batch)
+        self.set_aside.append(fresh.where(~counts), batch)
 
         key = self.hours.key
         counted = fresh.where(counts).withColumn("hour_start", hour_start("seen_at"))
-        by_hour = ends(counted, keep=["hour_start", "cnt"]).groupBy(key)
+        by_hour = ends(counted, "name_key", keep=["hour_start", "cnt"]).groupBy(key)
         added = by_hour.agg(F.count("*").alias("n_ends"), total("cnt").alias("weight"))
         recent = F.col("hour_start") >= counted.agg(F.min("hour_start")).first()[0]
         stored = self.hours.rows_for(added.select(key), within=recent)

@@ -51,8 +51,8 @@ class RecoverIds(StreamJob):
             found = lookup(rows, self._ids.toDF(f"{side}_key", "listed_id"), f"{side}_key", "left")
             rows = found.withColumns(repairs).drop("listed_id")
         fresh = self.relations.append_new(rows, batch)
-        fresh_ends = ends(fresh, "id", "found", keep=["event_id", "log_day"])
-        self.unresolved.write(fresh_ends.where(~F.col("found")).drop("found"), batch)
+        fresh_ends = ends(fresh, "side", "name_key", "id", "found", keep=["event_id", "log_day"])
+        self.unresolved.append(fresh_ends.where(~F.col("found")).drop("found"), batch)
 
     def result(self) -> DataFrame:
         return self.relations.read().drop("log_day", "batch")
@@ -74,8 +74,8 @@ class NewVertices(StreamJob):
         )
 
     def prepare(self, feed: DataFrame) -> DataFrame:
-        by_key = ends(to_links(feed), keep=["logged_at", "event_id"]).groupBy("name_key")
-        return by_key.agg(
+        sightings = ends(to_links(feed), "name_key", keep=["logged_at", "event_id"])
+        return sightings.groupBy("name_key").agg(
             F.min_by("event_id", F.struct("logged_at", "event_id")).alias("first_event_id"),
             F.min("logged_at").alias("first_logged_at"),
         )

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from repostnet.concurrency import together
 from repostnet.functions.times import HOUR, utc_day
 from repostnet.operators.links import with_end_keys
 from repostnet.sources.feeds import EventLog
@@ -77,8 +78,11 @@ class IngestRelations(StreamJob):
 
     def apply(self, rows: DataFrame, batch: str) -> None:
         usable = F.col("status").isin("on_time", "late")
-        self.events.append_new(rows.where(usable), batch)
-        self.quarantine.append_new(rows.where(~usable), batch)
+        together(
+            rows.sparkSession,
+            lambda: self.events.append_new(rows.where(usable), batch),
+            lambda: self.quarantine.append_new(rows.where(~usable), batch),
+        )
 
     def result(self) -> DataFrame:
         everything = self.events.read().unionByName(self.quarantine.read())

@@ -50,6 +50,20 @@ def reachable(start, following: dict, max_hops: float = float("inf")) -> set:
     return seen
 
 
+def nearest(starts: list, following: dict) -> dict:
+    """(hops, start) for every vertex that some start reaches. Ties go to the earlier start."""
+    found = {}
+    for start in starts:
+        seen, frontier, hops = {start}, {start}, 0
+        while frontier:
+            nearer = [v for v in frontier if v not in found or hops < found[v][0]]
+            found.update(dict.fromkeys(nearer, (hops, start)))
+            frontier = set().union(*(following[vertex] for vertex in frontier)) - seen
+            seen |= frontier
+            hops += 1
+    return found
+
+
 def strong_components(links: list[tuple]) -> list[tuple]:
     """Sorted (vertex, smallest member, size), from reachability in both directions."""
     forward, backward = successors(links), successors(reversed_links(links))

@@ -26,10 +26,13 @@ def in_order(records: Iterable[Iterable]) -> list[tuple]:
     return sorted(map(tuple, records), key=lambda row: [(v is not None, v) for v in row])
 
 
+def _collected(frame: DataFrame | pa.Table) -> pa.Table:
+    return frame if isinstance(frame, pa.Table) else frame.toArrow()
+
+
 def rows(frame: DataFrame | pa.Table) -> list[tuple]:
     """The rows of a result as sorted tuples."""
-    table = frame if isinstance(frame, pa.Table) else frame.toArrow()
-    return in_order(zip(*(column.to_pylist() for column in table.columns)))
+    return in_order(zip(*(column.to_pylist() for column in _collected(frame).columns)))
 
 
 def _columns(table: pa.Table) -> list[tuple[str, str]]:
@@ -40,9 +43,9 @@ def _up_to_float_error(value):
     return pytest.approx(value, rel=1e-10, abs=0) if isinstance(value, float) else value
 
 
-def assert_matches_sql(frame: DataFrame, statement: str, data_dir: str) -> None:
+def assert_matches_sql(frame: DataFrame | pa.Table, statement: str, data_dir: str) -> None:
     """The frame has the columns, types and rows of the SQL statement's result."""
-    actual, expected = frame.toArrow(), run_sql(statement, data_dir)
+    actual, expected = _collected(frame), run_sql(statement, data_dir)
     assert _columns(actual) == _columns(expected)
     assert rows(actual) == [tuple(map(_up_to_float_error, row)) for row in rows(expected)]
 

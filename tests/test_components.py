@@ -6,6 +6,7 @@ from itertools import combinations
 import pytest
 from pyspark.sql import functions as F
 
+from repostnet.graph import kernels
 from repostnet.graph.components import component_labels, connected_components
 from repostnet.plans import extracts
 from repostnet.queries import accounts, crawl_files, inputs
@@ -37,19 +38,29 @@ def test_labels_equal_a_plain_search(spark, many_tasks):
     assert rows(component_labels(links_of(spark, edges))) == brute_force.components(edges)
 
 
-def test_a_long_sorted_chain_takes_few_passes_and_never_grows(spark, tmp_path, many_tasks):
-    n = 50_000
+@pytest.mark.parametrize(("n", "scattered"), [(50_000, False), (2_000, True)])
+def test_a_long_sorted_chain_takes_few_passes_and_never_grows(
+    spark, tmp_path, many_tasks, n, scattered
+):
     chain = spark.range(n).select(F.col("id").alias("a"), (F.col("id") + 1).alias("b"))
-    members = connected_components(chain, "a", "b", progress_dir=str(tmp_path))
+    edges = chain.repartition(8, "a") if scattered else chain
+    members = connected_components(edges, "a", "b", progress_dir=str(tmp_path))
     assert rows(members.groupBy("component").count().select("count")) == [(n + 1,)]
 
     n_passes = len(list(tmp_path.glob("pass-*")))
     levels = (spark.read.parquet(f"{tmp_path}/pass-{number}") for number in range(n_passes))
-    n_edges = [n, *(level.where("root != parent").count() for level in levels)]
+    n_edges = [n, *(level.where("goes_on AND vertex != root").count() for level in levels)]
     assert n_passes <= 20
     assert n_edges == sorted(n_edges, reverse=True)
 
 
+def test_labels_are_right_when_tasks_work_in_many_batches(spark, configure, monkeypatch):
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "50"})
+    monkeypatch.setattr(kernels, "BATCH_BYTES", 4000)
+    edges = [(f"v{a}", f"v{b}") for a, b in shapes()["random"] + shapes()["cycle"]]
+    assert rows(component_labels(links_of(spark, edges))) == brute_force.components(edges)
+
+
 def test_labels_do_not_need_adaptive_execution(spark, configure):
     configure({"spark.sql.adaptive.enabled": "false"})
     edges = [(f"p{i:02}", f"p{i + 1:02}") for i in range(20)]

@@ -172,7 +172,9 @@ def test_lists_of_32_bit_ids_can_be_reported(spark, tmp_path, vertex_file, relat
 
 
 def test_unconverged_clusters_fail_and_are_resumed(spark, tmp_path, out, many_tasks, monkeypatch):
-    source = text_file(tmp_path / "chain.csv", *(f"m,0,p{i:03},0,p{i + 1:03},1" for i in range(99)))
+    chain, source = [f"m,0,p{i:03},0,p{i + 1:03},1" for i in range(99)], str(tmp_path / "chain")
+    for part in range(8):
+        text_file(tmp_path / f"chain/{part}.csv", *chain[part::8])
     with pytest.raises(NotConverged):
         components.build_cluster_lists(spark, source, str(out), max_passes=2)
     assert not (out / "clusters").exists()

@@ -2,18 +2,22 @@
 
 import random
 from collections import Counter
+from dataclasses import replace
 from itertools import combinations
 
 import pytest
 
 from repostnet.graph.backbone import strongest_tie_forest
 from repostnet.graph.cohesion import dense_core
-from repostnet.graph.communities import modularity_communities
+from repostnet.graph.communities import label_propagation, modularity_communities
 from repostnet.graph.dictionary import Graph
+from repostnet.graph.distances import hops_from
+from repostnet.graph.influence import influence_rank
+from repostnet.graph.iteration import Router
 from repostnet.graph.strong import strong_components
-from repostnet.queries import accounts, structure
+from repostnet.queries import accounts, inputs, structure
 from tests import brute_force
-from tests.support import links_of, rows
+from tests.support import assert_matches_sql, links_of, rows
 
 
 def graph_of(spark, edges):
@@ -35,6 +39,40 @@ def test_strong_components_by_colouring_alone(spark):
     assert rows(found) == brute_force.strong_components(edges)
 
 
+def test_a_long_ring_and_a_long_chain_take_no_step_per_vertex(spark):
+    ring = [(f"r{i:04}", f"r{(i + 1) % 3000:04}") for i in range(3000)]
+    chain = [(f"c{i:03}", f"c{i + 1:03}") for i in range(500)]
+    edges = [*ring, *chain, ("r0007", "c000")]
+    assert rows(strong_components(graph_of(spark, edges))) == brute_force.strong_components(edges)
+
+
+@pytest.mark.parametrize(("length", "small_piece_arcs"), [(3000, 100_000), (30, 40)])
+def test_distances_have_no_limit(spark, length, small_piece_arcs):
+    edges = [(f"p{i:04}", f"p{i + 1:04}") for i in range(length)]
+    edges += [(f"q{i}", f"q{i + 1}") for i in range(6)] + [("q0", "p0002"), ("far", "away")]
+    watched = ["p0000", f"p{length:04}"]
+    neighbours = brute_force.successors(edges + brute_force.reversed_links(edges))
+    ways = brute_force.nearest(watched, neighbours)
+    names = spark.createDataFrame([(name,) for name in watched], "name STRING")
+    assert rows(hops_from(graph_of(spark, edges), names, small_piece_arcs)) == [
+        (key, *ways.get(key, (None, None))) for key in sorted(brute_force.vertices(edges))
+    ]
+
+
+@pytest.mark.parametrize(
+    ("algorithm", "statement"),
+    [
+        (influence_rank, structure.INFLUENCE_RANK_SQL),
+        (dense_core, structure.DENSE_CORE_SQL),
+        (label_propagation, structure.LABEL_PROPAGATION_COMMUNITIES_SQL),
+    ],
+    ids=["influence", "core", "labels"],
+)
+def test_splitting_hubs_changes_no_result(spark, awkward, algorithm, statement):
+    graph = replace(inputs.graph(spark, awkward), router=Router(is_even=False))
+    assert_matches_sql(algorithm(graph), statement, awkward)
+
+
 def test_strongest_tie_forest(spark, warehouse):
     expected = brute_force.spanning_forest(brute_force.read_links(warehouse))
     assert rows(structure.strongest_tie_forest(spark, warehouse)) == expected

@@ -24,24 +24,62 @@ def groups(labelled):
     return sorted(by_label.values())
 
 
+def arcs(edges, seed=0):
+    """One task's input, with every column that some kernel asks for."""
+    records = [
+        {"src": src, "dst": dst, "draw": hash((dst, seed)), "place": src, "piece": 0}
+        for src, dst, *_ in edges
+    ]
+    return [pa.RecordBatch.from_pylist(records)] if records else []
+
+
 @many_graphs
 @given(edge_lists)
-def test_roots_group_the_connected_vertices(edges):
-    src, dst, _ = map(np.array, zip(*edges))
-    arcs = {"src": src, "dst": dst, "src_draw": -src, "dst_draw": -dst, "reported": src >= 0}
-    found = output_rows(kernels.merge_connected([pa.record_batch(arcs)]))
-    expected = groups(brute_force.components(edges))
-    assert found == sorted((member, max(group)) for group in expected for member in group)
+def test_stars_point_to_the_target_with_the_lowest_draw(edges):
+    targets = {dst for _, dst, _ in edges}
+    expected = [
+        (member, min(targets.intersection(group), key=lambda root: hash((root, 0))))
+        for group in groups(brute_force.components(edges))
+        for member in group
+    ]
+    assert output_rows(kernels.edges_to_stars(arcs(edges))) == sorted(expected)
+    assert output_rows(kernels.edges_to_stars(arcs(edges[::-1]))) == sorted(expected)
+
+
+@many_graphs
+@given(edge_lists, st.integers(1, 20))
+def test_merging_stars_finds_the_components_with_any_number_of_tasks(edges, n_tasks):
+    tasks = range(n_tasks)
+    stars = output_rows(b for t in tasks for b in kernels.edges_to_stars(arcs(edges[t::n_tasks])))
+    root_of = {member: member for member in brute_force.vertices(edges)}
+    for seed in range(30):
+        shuffled = ([star for star in stars if star[0] % n_tasks == task] for task in tasks)
+        merged = output_rows(b for part in shuffled for b in kernels.merge_stars(arcs(part, seed)))
+        homes = [(member, root) for member, root, is_home, _, _ in merged if is_home]
+        assert [member for member, _ in homes] == sorted(brute_force.vertices(stars))
+        root_of = {member: dict(homes).get(root, root) for member, root in root_of.items()}
+        before, stars = stars, [(member, root) for member, root, _, goes_on, _ in merged if goes_on]
+        assert len(stars) <= len(before)
+    assert stars == []
+    assert groups(sorted(root_of.items())) == groups(brute_force.components(edges))
 
 
 @many_graphs
 @given(edge_lists)
 def test_strong_roots_group_the_mutually_reachable_vertices(edges):
-    piece = pa.record_batch({"arcs": [[{"src": src, "dst": dst} for src, dst, _ in edges]]})
-    found = output_rows(kernels.strong_roots([piece]))
+    found = output_rows(kernels.strong_roots(arcs(edges)))
     assert found == [member[:2] for member in brute_force.strong_components(edges)]
 
 
+@many_graphs
+@given(edge_lists, st.lists(st.tuples(st.integers(-3, -1), vertex), max_size=4))
+def test_hops_count_from_the_nearest_boundary_vertex(edges, entries):
+    starts = sorted({start for start, _ in entries}, reverse=True)
+    expected = brute_force.nearest(starts, brute_force.successors(edges + entries))
+    found = output_rows(kernels.hops_from_boundary(arcs(edges + entries)))
+    assert found == sorted((member, *way) for member, way in expected.items() if member >= 0)
+
+
 @many_graphs
 @given(edge_lists.filter(brute_force.pair_weights))
 def test_dropping_cycle_closers_leaves_the_spanning_forest(edges):
@@ -58,3 +96,13 @@ def test_a_large_partition_is_cut_into_bounded_tables():
     batches = [pa.record_batch({"x": np.arange(10)})] * 5
     assert [len(table) for table in kernels.bounded_tables(batches, 160)] == [20, 20, 10]
     assert list(kernels.bounded_tables([], 160)) == []
+
+
+@many_graphs
+@given(st.lists(st.integers(-5, 5), min_size=1).map(sorted), st.integers(1, 5))
+def test_equal_rows_are_never_cut_apart(values, batch_size):
+    batches = pa.table({"x": values}).to_batches(batch_size)
+    tables = [table["x"].to_pylist() for table in kernels.bounded_tables(batches, 1, "x")]
+    assert sum(tables, []) == values
+    assert all(before[-1] < after[0] for before, after in zip(tables, tables[1:]))
+    assert all(len(set(table[batch_size:])) <= 1 for table in tables)

@@ -109,7 +109,7 @@ def test_suggestions_beat_the_most_reposted(spark, crawl, tmp_path):
         len(later[head].intersection([t for t in chart if t != head and t not in tails][:10]))
         for head, tails in own.items()
     )
-    tables = inputs.links(spark, crawl), inputs.links(spark, crawl, "relation_feed")
+    tables = inputs.links(spark, crawl), inputs.feed_links(spark, crawl)
     found = rows(recommend.recommend_tails(*tables, str(tmp_path)))
     hits = sum(tail in later[head] for head, _, tail, _ in found)
     assert hits > 1.4 * baseline

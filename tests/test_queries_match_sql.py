@@ -2,6 +2,7 @@
 
 import importlib
 import pkgutil
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -18,6 +19,23 @@ def queries_with_sql():
                 yield pytest.param(getattr(module, name), statement, id=name)
 
 
+@pytest.fixture(scope="module")
+def results(request, spark):
+    """The coming result of each selected test. Small queries mostly wait, so six run at once."""
+
+    def run(query, data_dir):
+        return query(spark, data_dir).toArrow()
+
+    selected = (item for item in request.session.items if item.module is request.module)
+    cases = {item: item.callspec.params for item in selected}
+    with ThreadPoolExecutor(6) as threads:
+        yield {
+            item: threads.submit(run, case["query"], request.getfixturevalue(case["warehouse"]))
+            for item, case in cases.items()
+        }
+        threads.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize(("query", "statement"), list(queries_with_sql()))
-def test_query_matches_its_sql(spark, warehouse, query, statement):
-    assert_matches_sql(query(spark, warehouse), statement, warehouse)
+def test_query_matches_its_sql(request, results, warehouse, query, statement):
+    assert_matches_sql(results[request.node].result(), statement, warehouse)

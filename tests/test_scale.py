@@ -5,6 +5,9 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
+from repostnet.graph import iteration
+from repostnet.graph.dictionary import Graph
+from repostnet.operators.links import to_links
 from repostnet.operators.skew import lookup, top_per_group, with_rank, with_totals
 from repostnet.queries import estimates, structure
 from repostnet.scratch import materialize, shared_folder, snapshot
@@ -50,6 +53,24 @@ def test_a_hot_key_stays_split_through_consecutive_joins(skewed):
     assert busiest_task_share(twice) < 0.1
 
 
+def graph_between(frame, head, tail):
+    named = frame.selectExpr(f"string({head}) head_name", f"string({tail}) tail_name", "1 cnt")
+    return Graph.from_links(to_links(named))
+
+
+def test_a_hub_is_noticed_and_its_arcs_are_split(skewed, monkeypatch):
+    monkeypatch.setattr(iteration, "MIN_HUB_DEGREE", 1000)
+    assert graph_between(skewed, "-1 - id", "id % 5000").router.is_even
+    graph = graph_between(skewed, "key", "-1 - id")
+    assert not graph.router.is_even
+    assert busiest_task_share(graph.router.send(graph.edges, graph.vertices)) < 0.2
+
+
+def test_state_too_large_for_hash_tables_is_not_hashed(skewed, monkeypatch):
+    monkeypatch.setattr(iteration, "MAX_HASHED_VERTICES", 1000)
+    assert not graph_between(skewed, "-1 - id", "id % 5000").router.is_even
+
+
 def test_top_rows_are_picked_before_the_shuffle(skewed):
     top = top_per_group(skewed, "key", ["id"], 2)
     assert "row_number(), 2, Partial" in plan_of(top)

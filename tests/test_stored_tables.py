@@ -7,9 +7,10 @@ from repostnet.plans import maintenance
 from repostnet.plans.deliveries import update_table
 from repostnet.queries import inputs, updates
 from repostnet.sources import files, versioned
-from repostnet.sources.tables import read_table
+from repostnet.sources.tables import SCHEMAS, read_table
 from repostnet.sources.versioned import VersionedTable
 from tests import brute_force
+from tests.awkward import START
 from tests.support import assert_matches_sql, relations_of, rows, run_sql
 
 SCHEMA = "id STRING, cnt BIGINT"
@@ -46,6 +47,13 @@ def test_merges_update_insert_and_delete(spark, table, monkeypatch):
     assert len(table.obsolete_folders()) == 4
 
 
+def test_a_reader_sees_what_the_writer_publishes_later(spark, table):
+    reader = VersionedTable(spark, table.path, SCHEMA, ["id"])
+    for cnt in (1, 2, 3):
+        table.merge(spark.createDataFrame([("a", cnt)], SCHEMA), f"delivery {cnt}")
+        assert rows(reader.read()) == [("a", cnt)]
+
+
 def test_an_unpublished_version_is_never_read(spark, table, monkeypatch):
     table.replace(spark.createDataFrame([("a", 1)], SCHEMA), "first")
     with monkeypatch.context() as patch, pytest.raises(Stopped):
@@ -87,6 +95,26 @@ def test_relation_counts_do_not_depend_on_the_cut(spark, awkward, tmp_path, monk
     assert rows(stored.read().select(columns)) == rows(expected)
 
 
+def test_a_resumed_delivery_does_not_recount_what_another_brought(spark, tmp_path, monkeypatch):
+    event = spark.createDataFrame([(1, START, START, "7", "a", 5)], SCHEMAS["post_feed"])
+    stored = maintenance.CleanVertices(spark, str(tmp_path))
+    with monkeypatch.context() as patch, pytest.raises(Stopped):
+        patch.setattr(files, "touch", stop)
+        stored.apply(event, "first")
+    stored.apply(event, "second")
+    stored.apply(event, "first")
+    assert rows(stored.read()) == [("7", "a", 5, "inserted")]
+
+
+def test_a_day_that_has_grown_is_taken_up_again(spark, tmp_path):
+    events = [(1, START, START, "7", "a", 5), (2, START, None, "7", "undated", 1)]
+    stored = maintenance.CleanVertices(spark, str(tmp_path))
+    for feed in (events[:1], events, events, events * 2):
+        stored.apply_by_day(spark.createDataFrame(feed, SCHEMAS["post_feed"]))
+    assert rows(stored.read()) == [("7", "a", 6, "inserted")]
+    assert len(stored.table.deliveries()) == 3
+
+
 def test_late_events_split_stored_name_versions(spark, awkward, tmp_path, monkeypatch):
     stored = maintenance.NameHistory(spark, str(tmp_path))
     deliver_badly(stored, read_table(spark, awkward, "post_feed"), monkeypatch)
