@@ -21,6 +21,17 @@ from repostnet.streaming.runner import STREAMS, run_stream
 
 AddJob = Callable[..., argparse.ArgumentParser]
 
+_PATH_HELP = {
+    "vertex_path": "a file, folder or glob of id,name,cnt lines",
+    "relation_path": "a file, folder or glob of md5,head_id,head_name,tail_id,tail_name,cnt lines",
+    "first_path": "the first vertex file",
+    "second_path": "the vertex file to compare it with",
+    "cluster_path": "the output folder of cluster-lists",
+    "data_dir": "the warehouse, a folder of <table>.parquet",
+    "landing_path": "the folder in which new files arrive",
+    "output": "the folder below which the job writes",
+}
+
 
 def _setting(text: str) -> tuple[str, str]:
     name, separator, value = text.partition("=")
@@ -38,7 +49,7 @@ def _add_job(
     for argument, values in choices.items():
         command.add_argument(argument, choices=values, metavar=argument, help=", ".join(values))
     for path in (*inputs, "output"):
-        command.add_argument(path)
+        command.add_argument(path, help=_PATH_HELP[path])
     command.set_defaults(job=function)
     return command
 

@@ -35,23 +35,23 @@ def vertex_embeddings(graph: Graph, dimensions: int = 24, hops: int = 4) -> Data
 
 
 def _smoothed_signals(graph: Graph, hops: int) -> DataFrame:
-    """(vid, signals): an array of length 1 that has been averaged over neighbours so many times."""
+    """(vid, signals): a unit vector that has been averaged over neighbours so many times."""
     signals = [f"signal_{bit}" for bit in range(N_SIGNALS)]
-    arcs = graph.neighbours().union(graph.self_loops())
-    say = (1 / F.sqrt(F.count("*"))).alias("say")
-    sums = [F.expr(f"sum(say * scale * {signal}) AS {signal}") for signal in signals]
-    scale = F.expr(f"try_divide(1, sqrt({' + '.join(f'{s} * {s}' for s in signals)}))")
+    squares = " + ".join(f"{signal} * {signal}" for signal in signals)
+    sums = [F.expr(f"sum({signal}) AS {signal}") for signal in signals]
+    arcs, degree = graph.neighbours().union(graph.self_loops()), F.count("*").alias("degree")
+
+    def scaled(state: DataFrame, length: str) -> DataFrame:
+        factor = F.expr(f"try_divide({length}, sqrt({squares}))")
+        products = (f"factor * {signal} AS {signal}" for signal in signals)
+        return state.withColumn("factor", factor).selectExpr("vid", *products)
 
     def average(state: DataFrame, _: int) -> DataFrame:
-        received = graph.router.send(arcs, state).groupBy(F.col("dst").alias("vid"))
-        return received.agg(say, *sums).withColumn("scale", scale)
-
-    voices = graph.vertices.join(arcs.groupBy(F.col("src").alias("vid")).agg(say), "vid")
-    noise = voices.withColumn("bits", F.xxhash64("name_key")).selectExpr(
-        "vid",
-        "say",
-        *(f"2D * bit_get(bits, {bit}) - 1 AS {signal}" for bit, signal in enumerate(signals)),
-        f"1 / sqrt({N_SIGNALS}) AS scale",
-    )
-    unit = F.array(*(F.expr(f"scale * {signal}") for signal in signals))
-    return iterate(noise, average, hops).select("vid", unit.alias("signals"))
+        received = graph.router.send(arcs, scaled(state, length="1 / sqrt(degree)"))
+        return received.groupBy(F.col("dst").alias("vid")).agg(degree, *sums)
+
+    accounts = graph.vertices.join(arcs.groupBy(F.col("src").alias("vid")).agg(degree), "vid")
+    signs = (f"2D * bit_get(bits, {bit}) - 1 AS {signal}" for bit, signal in enumerate(signals))
+    noise = accounts.withColumn("bits", F.xxhash64("name_key")).selectExpr("vid", "degree", *signs)
+    unit = scaled(iterate(noise, average, hops), length="1")
+    return unit.select("vid", F.array(*signals).alias("signals"))

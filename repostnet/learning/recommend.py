@@ -13,9 +13,10 @@ from pyspark.sql import functions as F
 from repostnet.concurrency import together
 from repostnet.graph.communities import propagate_labels
 from repostnet.graph.dictionary import Graph
-from repostnet.graph.iteration import send
+from repostnet.graph.iteration import is_loop, send
 from repostnet.operators.skew import lookup, top_per_group, with_rank, with_totals
 from repostnet.scratch import materialize
+from repostnet.session import shuffle_partitions
 from repostnet.sources.sinks import write_table
 
 log = logging.getLogger(__name__)
@@ -42,27 +43,33 @@ def suggestions(graph: Graph, k: int = 10, smoothing: float = 100.0) -> DataFram
     n_own = edges.groupBy("src").agg(F.count("*").alias("n_own"))
     heads = with_totals(send(n_own, labels), "label", n_links=F.sum("n_own"))
 
-    last_page = F.floor((F.col("n_own") + k) / _PAGE_SIZE)
-    first_pages = F.sequence(F.lit(0), last_page, F.lit(_PAGES_PER_ROW))
-    pages = F.sequence("page", F.least(last_page, F.col("page") + _PAGES_PER_ROW - 1))
-    # Two steps keep the array of pages short even for a head that reposts nearly everyone.
-    wanted = (
-        heads.withColumn("label", F.explode(F.array("label", F.lit(_EVERYONE))))
-        .withColumn("page", F.explode(first_pages))
-        .withColumn("page", F.explode(pages))
-    )
-    listed = lookup(wanted, charts, ["label", "page"]).where(F.col("src") != F.col("dst"))
+    listed = lookup(_pages_to_read(heads, k), charts, ["label", "page"]).where(~is_loop())
     scored = listed.groupBy("src", "dst").agg(
         F.max(F.col("support") / (F.col("n_links") + smoothing)).alias("model"),
         F.max(F.when(F.col("label") == _EVERYONE, F.col("support") / smoothing)).alias("baseline"),
     )
     new = scored.join(edges, ["src", "dst"], "left_anti")
     by_method = new.unpivot(["src", "dst"], ["model", "baseline"], "method", "score").dropna()
-    best = top_per_group(by_method, ["method", "src"], [F.desc("score"), "dst"], k)
+    best = top_per_group(by_method, ["src", "method"], [F.desc("score"), "dst"], k)
     named = graph.with_keys(best, head_key="src", tail_key="dst")
     return named.select("method", "head_key", "place", "tail_key", "score")
 
 
+def _pages_to_read(heads: DataFrame, k: int) -> DataFrame:
+    """One row per head, chart ``label`` and ``page`` on which one of its ``k`` best may stand."""
+    last_page = F.floor((F.col("n_own") + k) / _PAGE_SIZE)
+    first_pages = F.sequence(F.lit(0), last_page, F.lit(_PAGES_PER_ROW))
+    pages = F.sequence("page", F.least(last_page, F.col("page") + _PAGES_PER_ROW - 1))
+    # Each head turns into dozens of candidates, so Spark must not merge these small partitions.
+    spread = heads.repartition(shuffle_partitions(heads.sparkSession), "src")
+    # Two steps keep the array of pages short even for a head that reposts nearly everyone.
+    return (
+        spread.withColumn("label", F.explode(F.array("label", F.lit(_EVERYONE))))
+        .withColumn("page", F.explode(first_pages))
+        .withColumn("page", F.explode(pages))
+    )
+
+
 def _charts(edges: DataFrame, labels: DataFrame, smoothing: float) -> DataFrame:
     """(label, page, dst, support): the tails of each chart, in pages of falling support."""
     prior = smoothing * F.count("*") / max(edges.count(), 1)

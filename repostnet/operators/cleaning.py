@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from repostnet.functions.fields import total
 from repostnet.functions.names import has_key
+from repostnet.operators.links import directed_links, to_links
 from repostnet.operators.skew import with_totals
 from repostnet.scratch import materialize
 from repostnet.sources.lines import STATUSES
@@ -60,3 +61,9 @@ def conflicting_digests(links: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("n_rows"), total("cnt").alias("cnt"))
     )
     return with_totals(uses, "md5", n_pairs=F.count("*")).where(F.col("n_pairs") > 1)
+
+
+def lost_links(relations: DataFrame) -> DataFrame:
+    """(head_key, tail_key, n_rows, cnt) for the links that no cleaned relation has any more."""
+    kept = to_links(clean_relations(relations)).select("head_key", "tail_key").distinct()
+    return directed_links(to_links(relations)).join(kept, kept.columns, "left_anti")

@@ -11,6 +11,9 @@ from repostnet.graph.iteration import send, union_all
 from repostnet.operators.links import ends, ties, without_loops
 from repostnet.scratch import materialize
 
+# One task merges the sketches of a whole table, so no more tasks than this may build one.
+MAX_SKETCHES = 4096
+
 
 def _at_least_one(sketch: Column | str) -> Column:
     return F.greatest(F.hll_sketch_estimate(sketch), F.lit(1))
@@ -57,7 +60,7 @@ def weight_quantiles(
     values = tied.select(F.lit("pair_weight").alias("metric"), weight)
     values = values.union(degrees.select(F.lit("degree"), "value"))
     estimates = F.percentile_approx("value", [percent / 100 for percent in percents], accuracy)
-    summary = values.groupBy("metric").agg(estimates.alias("estimate"))
+    summary = values.coalesce(MAX_SKETCHES).groupBy("metric").agg(estimates.alias("estimate"))
     labelled = summary.withColumn("pct", F.lit(list(percents)))
     return labelled.select("metric", F.inline(F.arrays_zip("pct", "estimate")))
 
@@ -74,7 +77,7 @@ def hot_vertices(links: DataFrame, min_share: float = 0.001) -> DataFrame:
         F.lit(math.ceil(2 / min_share)),
         F.lit(math.ceil(16 / min_share)),
     )
-    keys = ends(links, "name_key")
+    keys = ends(links, "name_key").coalesce(MAX_SKETCHES)
     summary = keys.agg(sketch.alias("frequent"), F.count("*").alias("total_ends"))
     counted = summary.select(F.inline("frequent").alias("name_key", "est_ends"), "total_ends")
     return counted.where(F.col("est_ends") >= 0.75 * min_share * F.col("total_ends"))
@@ -86,7 +89,9 @@ def key_overlap(keys: Mapping[str, DataFrame], precision: int = 14) -> DataFrame
     Each table is read once into a theta sketch, whose standard error is below 1% by default.
     """
     key_set = F.theta_sketch_agg("name_key", precision).alias("set")
-    sketches = union_all([keys[name].agg(F.lit(name).alias("name"), key_set) for name in keys])
+    sketches = union_all(
+        [keys[name].coalesce(MAX_SKETCHES).agg(F.lit(name).alias("name"), key_set) for name in keys]
+    )
     by_name = F.map_from_entries(F.collect_list(F.struct("name", "set"))).alias("sets")
 
     def compare(name_a: str, name_b: str) -> Column:

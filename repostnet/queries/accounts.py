@@ -12,12 +12,20 @@ from repostnet.scratch import scratch_path
 
 
 def vertex_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each name key on the graph a collision-free numeric id and one display name."""
+    """Give each name key on the graph a collision-free numeric id and one display name.
+
+    Returns (name_key, vid, name, n_spellings). Ids follow the order of the keys but may differ
+    between runs, so the stored dictionary is what gives them their meaning.
+    """
     return extracts.build_dictionary(relations(spark, data_dir), scratch_path(spark))
 
 
 def unresolved_vertices(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The accounts on relations that the vertex table lacks, as vertex records with count 0."""
+    """The accounts on relations that the vertex table lacks, as vertex records with count 0.
+
+    Returns (name_key, id, name, cnt), a list of what to crawl next. The id is the smallest known
+    one on the account's relations, else "0".
+    """
     resolved = recovery.resolve_vertices(posts(spark, data_dir), links(spark, data_dir))
     return recovery.unresolved_vertices(resolved)
 
@@ -28,7 +36,11 @@ SELECT name_key, id, name, 0::BIGINT AS cnt FROM resolved WHERE unresolved"""
 
 
 def fill_missing_ids(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fill only the unknown ids on relations, by exact name."""
+    """Fill only the unknown ids on relations, by exact name.
+
+    This is the cautious alternative to id recovery. Every relation is returned; only an id of
+    exactly "0" changes, to the smallest known id that posted under the very same spelling.
+    """
     inputs = posts(spark, data_dir), relations(spark, data_dir)
     return extracts.fill_missing_ids(*inputs, scratch_path(spark))
 
@@ -43,7 +55,11 @@ LEFT JOIN named tail ON tail.name = tail_name"""
 
 
 def id_recovery_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A dry run of id recovery: how many ends it would keep, fill, replace or leave unknown."""
+    """A dry run of id recovery: how many ends it would keep, fill, replace or leave unknown.
+
+    Returns (side, origin, outcome, n_ends, n_keys). ``origin`` tells whether the recovered id comes
+    from the posts, from other relations or from nowhere.
+    """
     return recovery.audit_recovery(posts(spark, data_dir), links(spark, data_dir))
 
 
@@ -59,7 +75,11 @@ FROM ends JOIN resolved USING (name_key) GROUP BY ALL"""
 
 
 def complete_vertex_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Add the accounts known only from relations to the vertex table."""
+    """Add the accounts known only from relations to the vertex table.
+
+    Returns one row per key of either table, so a join from relations never misses. ``in_posts`` and
+    ``on_relations`` tell where the key was found.
+    """
     inputs = posts(spark, data_dir), relations(spark, data_dir)
     return extracts.complete_vertex_table(*inputs, scratch_path(spark))
 
@@ -73,7 +93,10 @@ FROM accounts FULL JOIN resolved USING (name_key)"""
 
 
 def isolated_vertices(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The accounts that posted but are on no relation, and so are in no component report."""
+    """The accounts that posted but are on no relation, and so are in no component report.
+
+    Returns (name_key, weight, n_ids): the summed post count and the number of known ids.
+    """
     return identity.isolated_vertices(posts(spark, data_dir), links(spark, data_dir))
 
 
@@ -83,7 +106,11 @@ SELECT name_key, posted AS weight, n_ids FROM accounts ANTI JOIN vertices USING
 
 
 def vertex_weight_from_posts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Total the post counts per name key. Identical rows count once."""
+    """Total the post counts per name key. Identical rows count once.
+
+    Returns (name_key, weight) for every key that posted. Different ids with one key are one
+    account.
+    """
     return weights.post_weights(posts(spark, data_dir).distinct())
 
 
@@ -93,8 +120,27 @@ VERTEX_WEIGHT_FROM_POSTS_SQL = f"""
 WITH {_DISTINCT_ACCOUNTS} SELECT name_key, posted AS weight FROM accounts"""
 
 
+def vertex_weight_from_edges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Total, for each account, the reposts that it made or received.
+
+    Returns (name_key, name, weight). Every observation counts, repeated ones too, as it does after
+    cleaning; a self-loop counts twice.
+    """
+    return weights.edge_weights(links(spark, data_dir))
+
+
+VERTEX_WEIGHT_FROM_EDGES_SQL = f"""
+WITH {sql.GRAPH}
+SELECT name_key, min(name) AS name, sum(coalesce(cnt, 0))::BIGINT AS weight
+FROM ends GROUP BY name_key"""
+
+
 def vertex_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each linked account's display name and both of its weights. Identical rows count once."""
+    """Each linked account's display name and both of its weights. Identical rows count once.
+
+    Returns (name_key, name, edge_weight, post_weight): the counts of its relations in either
+    direction, and those of its posts.
+    """
     distinct_links = to_links(relations(spark, data_dir).distinct())
     return weights.vertex_attributes(distinct_links, posts(spark, data_dir).distinct())
 
@@ -111,7 +157,11 @@ def _claims(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ambiguous_names(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The names that several ids claim, where id recovery has to guess, with the evidence."""
+    """The names that several ids claim, where id recovery has to guess, with the evidence.
+
+    Returns one row per such key and known id, with how many posts and relation ends make that claim
+    and how many ids compete.
+    """
     return identity.ambiguous_names(_claims(spark, data_dir))
 
 
@@ -132,7 +182,11 @@ FROM claims GROUP BY name_key, id QUALIFY n_ids > 1"""
 
 
 def identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group the ids that shared or changed names entangle, so that names cannot tell them apart."""
+    """Group the ids that shared or changed names entangle, so that names cannot tell them apart.
+
+    Returns (id, cluster_id, n_ids, n_keys) for every known id that bears a name. A cluster is named
+    by its smallest id.
+    """
     return identity.identity_clusters(_claims(spark, data_dir))
 
 
@@ -147,7 +201,11 @@ JOIN (SELECT cluster_id, count(DISTINCT name_key) AS n_keys
 
 
 def suggest_ids_by_near_name(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Suggest accounts for the unresolved names that are one typing slip from a listed name."""
+    """Suggest accounts for the unresolved names that are one typing slip from a listed name.
+
+    A slip is one character added, left out or replaced. Returns (name_key, match_key, match_id,
+    n_matches) for every match; a name with a single match is the safest to repair.
+    """
     return identity.near_name_matches(posts(spark, data_dir), links(spark, data_dir))
 
 
@@ -168,7 +226,11 @@ FROM near SEMI JOIN missing USING (name_key) JOIN accounts ON accounts.name_key
 
 
 def conflicting_digests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The digests that different account pairs share, where cleaning by digest loses links."""
+    """The digests that different account pairs share, where cleaning by digest loses links.
+
+    Returns one row per such digest and directed pair, with its rows, their summed count and the
+    digest's number of pairs.
+    """
     return cleaning.conflicting_digests(links(spark, data_dir))
 
 
@@ -181,8 +243,31 @@ FROM (SELECT coalesce(md5, '') AS md5, head_key, tail_key, count(*) AS n_rows,
 QUALIFY n_pairs > 1"""
 
 
+def links_lost_by_cleaning(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The links that disappear from the graph when relations are cleaned by digest.
+
+    A link is lost if each of its digests is kept for another pair of accounts. Returns (head_key,
+    tail_key, n_rows, cnt); that count ends up credited to the other pairs.
+    """
+    return cleaning.lost_links(relations(spark, data_dir))
+
+
+LINKS_LOST_BY_CLEANING_SQL = f"""
+WITH {sql.GRAPH},
+kept AS (
+    FROM links
+    QUALIFY row_number() OVER (
+        PARTITION BY coalesce(md5, '')
+        ORDER BY head_id NULLS FIRST, head_name, tail_id NULLS FIRST, tail_name) = 1)
+SELECT head_key, tail_key, count(*) AS n_rows, sum(coalesce(cnt, 0))::BIGINT AS cnt
+FROM links ANTI JOIN kept USING (head_key, tail_key) GROUP BY ALL"""
+
+
 def legacy_id_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The different names that the old 32-bit vertex ids treat as one account."""
+    """The different names that the old 32-bit vertex ids treat as one account.
+
+    Returns (name_key, legacy_id, n_keys) for each key whose id is not its own.
+    """
     return legacy.id_collisions(links(spark, data_dir))
 
 
@@ -205,7 +290,11 @@ SELECT *, count(*) OVER (PARTITION BY legacy_id) AS n_keys FROM legacy QUALIFY n
 
 
 def legacy_component_labels(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Map the numeric component labels of older outputs to collision-free labels."""
+    """Map the numeric component labels of older outputs to collision-free labels.
+
+    Returns (name_key, legacy_id, legacy_label, label_name). Where ids collide, one old label covers
+    several true components.
+    """
     return legacy.label_mapping(links(spark, data_dir))
 
 

@@ -28,7 +28,12 @@ def _on_files(job: Callable, spark: SparkSession, data_dir: str, *tables: str, *
 
 
 def load_vertex_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the raw vertex lines into a typed table, and give the verdict on each line."""
+    """Load the raw vertex lines into a typed table, and give the verdict on each line.
+
+    Returns (line_id, status, id, name, cnt) for every line. The status is "blank", "field_count",
+    "bad_count", "empty_name" or "valid", and only valid lines have fields. The lines come straight
+    from the archive, because a text file would not carry their ids.
+    """
     lines = read_table(spark, data_dir, "post_lines")
     return cleaning.load_vertex_lines(lines, scratch_path(spark)).drop("file_name", "line")
 
@@ -41,7 +46,11 @@ FROM post_lines_judged"""
 
 
 def load_relation_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the raw relation files into a typed table that has each record once."""
+    """Load the raw relation files into a typed table that has each record once.
+
+    Records are compared after trimming and with the count as a number. ``n_lines`` tells how many
+    lines gave a record; their counts are not added.
+    """
     relations = restore_files(spark, data_dir, "relation_lines", by_name=True)
     return cleaning.load_relation_file(spark, relations, scratch_path(spark))
 
@@ -52,7 +61,11 @@ SELECT * EXCLUDE (line), count(*) AS n_lines FROM relation_lines_valid GROUP BY
 
 
 def cleaning_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Account for every raw line, file by file: kept, or rejected for which reason."""
+    """Account for every raw line, file by file: kept, or rejected for which reason.
+
+    Returns one row per table and file, with its number of lines for each verdict. ``valid_cnt`` is
+    the total that the cleaned output must still add up to.
+    """
     vertices, relations = (
         reconcile(judge_lines(read_table(spark, data_dir, table), layout)).select(
             F.lit(table).alias("table_name"), "*"
@@ -78,7 +91,11 @@ GROUP BY ALL"""
 
 
 def clean_vertex_file(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Clean the raw vertex files: one line per account id, with its post counts summed."""
+    """Clean the raw vertex files: one line per account id, with its post counts summed.
+
+    Returns (id, name, cnt). An id keeps its smallest name, and the empty id and "0" are merged like
+    any other.
+    """
     return _on_files(cleaning.clean_vertex_file, spark, data_dir, "post_lines")
 
 
@@ -88,7 +105,11 @@ SELECT id, min(name) AS name, sum(cnt)::BIGINT AS cnt FROM post_lines_valid GROU
 
 
 def clean_relation_file(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Clean the raw relation files: one line per digest, with its counts summed."""
+    """Clean the raw relation files: one line per digest, with its counts summed.
+
+    Returns the six relation fields. Both ids and both names come from one line of the digest, so a
+    result never mixes two relations.
+    """
     return _on_files(cleaning.clean_relation_file, spark, data_dir, "relation_lines")
 
 
@@ -100,7 +121,12 @@ QUALIFY row_number() OVER (PARTITION BY md5 ORDER BY head_id, head_name, tail_id
 
 
 def recover_relation_ids(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Repair both ids of every raw relation from the raw vertex files, matching by name key."""
+    """Repair both ids of every raw relation from the raw vertex files, matching by name key.
+
+    Returns every valid relation, repeats too. An end gets the smallest known id that the vertex
+    files have for its key, else the smallest one seen on relations, else "0". All ends of a key get
+    the same spelling.
+    """
     return _on_files(cleaning.recover_relation_ids, spark, data_dir, *_BOTH)
 
 
@@ -115,7 +141,11 @@ JOIN resolved tail ON tail.name_key = tail_key"""
 
 
 def diff_vertex_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare the current vertex export with the prior one by exact name."""
+    """Compare the current vertex export with the prior one by exact name.
+
+    Returns (name, code): 0 if only the current export has the name, -1 if only the prior one has
+    it, and k if both do and the current one has it on k > 1 lines.
+    """
     return _on_files(cleaning.diff_vertex_files, spark, data_dir, "post_lines", "prior_post_lines")
 
 
@@ -128,7 +158,11 @@ WHERE code <> 1"""
 
 
 def export_changes_by_id(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The accounts added, removed, renamed or recounted since the prior vertex export."""
+    """The accounts added, removed, renamed or recounted since the prior vertex export.
+
+    Returns (id, outcome, old_cnt, new_cnt) for known ids that changed. An id counts as renamed if
+    its set of name keys differs, so a change of case or spacing is no rename.
+    """
     old = valid_records(read_table(spark, data_dir, "prior_post_lines"), VERTICES)
     new = valid_records(read_table(spark, data_dir, "post_lines"), VERTICES)
     return changes_by_id(old, new)
@@ -151,7 +185,10 @@ FROM earlier FULL JOIN later USING (id) WHERE outcome IS NOT NULL"""
 
 
 def label_components(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Label every account in the raw relation files with its connected group."""
+    """Label every account in the raw relation files with its connected group.
+
+    Returns (name_key, name, label_name), where the label is the smallest key of the group.
+    """
     return _on_files(components.label_components, spark, data_dir, "relation_lines")
 
 
@@ -161,7 +198,11 @@ SELECT name_key, name, label_name FROM vertices JOIN labels USING (name_key)"""
 
 
 def component_report_by_edges(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report the connected groups of the raw relation files, weighing accounts by relations."""
+    """Report the connected groups of the raw relation files, weighing accounts by relations.
+
+    Returns one row per account: its name and weight, and its group's label, size and total weight.
+    A relation's count goes to both of its ends. Identical lines count once.
+    """
     return _on_files(components.report_components, spark, data_dir, "relation_lines")
 
 
@@ -176,7 +217,11 @@ JOIN labels USING (name_key)"""
 
 
 def component_report_by_posts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report the connected groups of the raw relation files, weighing accounts by their posts."""
+    """Report the connected groups of the raw relation files, weighing accounts by their posts.
+
+    Returns the same columns as the report by relations. An account without posts weighs 0, one
+    without relations is left out, and identical lines count once.
+    """
 
     def report(spark: SparkSession, vertices: str, relations: str, output: str) -> DataFrame:
         return components.report_components(spark, relations, output, vertex_path=vertices)
@@ -192,12 +237,20 @@ FROM (SELECT *, posted AS weight FROM resolved) JOIN labels USING (name_key)"""
 
 
 def build_cluster_lists(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the connected groups of the raw relation files as lists of numeric ids."""
+    """Store the connected groups of the raw relation files as lists of numeric ids.
+
+    Returns (cluster_id, vid, name_key, label_name, n_members), where a cluster's id is its smallest
+    member id. An account that only reposts itself is in no cluster.
+    """
     return _on_files(components.build_cluster_lists, spark, data_dir, "relation_lines")
 
 
 def report_from_cluster_lists(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store cluster lists, then read them back and report their members' names and posts."""
+    """Store cluster lists, then read them back and report their members' names and posts.
+
+    Returns (label_name, n_members, name_key, name, weight). Unlike in the component report,
+    identical vertex lines all count towards the weight.
+    """
 
     def both_jobs(spark: SparkSession, vertices: str, relations: str, output: str) -> DataFrame:
         stored = scratch_path(spark, "clusters")
@@ -216,7 +269,11 @@ FROM labels JOIN resolved USING (name_key)"""
 
 
 def full_run_by_edges(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Clean, recover ids and report with relation weights; return one row per group."""
+    """Clean, recover ids and report with relation weights; return one row per group.
+
+    Each row has the group's label, its numbers of members, of members that the vertex files lack
+    and of clean relations, and its total weight.
+    """
     return _on_files(full_run, spark, data_dir, *_BOTH, weights="edges").components()
 
 
@@ -234,7 +291,11 @@ JOIN (SELECT label_name, count(*) AS n_relations, (2 * sum(cnt))::BIGINT AS tota
 
 
 def full_run_by_posts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Clean, recover ids and report with post counts; return one row per account."""
+    """Clean, recover ids and report with post counts; return one row per account.
+
+    Each row has the account's recovered id and weight, and its group's label, size and total
+    weight.
+    """
     return _on_files(full_run, spark, data_dir, *_BOTH, weights="posts").accounts()
 
 

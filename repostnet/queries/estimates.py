@@ -18,23 +18,36 @@ _NAME_COLUMNS = {
 
 
 def approx_audience_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """About how many different accounts reposted each account, in the export or on the feed."""
+    """About how many different accounts reposted each account, in the export or on the feed.
+
+    Returns (tail_key, audience), with a standard error of 1.6%.
+    """
     stored, later = links(spark, data_dir), feed_links(spark, data_dir)
     return sketches.audience_sizes(stored.unionByName(later.select(stored.columns)))
 
 
 def approx_weight_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Percentiles of account degree and tie weight, for choosing hub and strength thresholds."""
+    """Percentiles of account degree and tie weight, for choosing hub and strength thresholds.
+
+    Returns (metric, pct, estimate). An estimate is a real value whose rank is off by 0.01% at most.
+    """
     return sketches.weight_quantiles(links(spark, data_dir))
 
 
 def approx_hot_vertices(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The accounts that take a thousandth or more of all relation ends, with estimated counts."""
+    """The accounts that take a thousandth or more of all relation ends, with estimated counts.
+
+    Returns (name_key, est_ends, total_ends). These are the keys that skew a join.
+    """
     return sketches.hot_vertices(links(spark, data_dir), min_share=0.001)
 
 
 def approx_name_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
-    """About how many names the exports and feeds share: a coverage check before id recovery."""
+    """About how many names the exports and feeds share: a coverage check before id recovery.
+
+    Returns a row for each two of the four tables, with the sizes of both key sets, of their union
+    and of their intersection. The standard error is below 1% of the union.
+    """
 
     def keys(table: str) -> DataFrame:
         names = F.explode(F.array(*_NAME_COLUMNS[table])).alias("name")
@@ -44,10 +57,17 @@ def approx_name_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_three_hop_reach(spark: SparkSession, data_dir: str) -> DataFrame:
-    """About how many accounts each account's posts can reach through at most three reposts."""
+    """About how many accounts each account's posts can reach through at most three reposts.
+
+    Returns (name_key, reach), counting the account itself, with a standard error of 4.6%.
+    """
     return sketches.reach(links(spark, data_dir), hops=3)
 
 
 def approx_similar_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pairs of accounts that repost nearly the same accounts, as rings and aliases do."""
+    """Pairs of accounts that repost nearly the same accounts, as rings and aliases do.
+
+    Returns (key_a, key_b, n_shared, similarity) for accounts with five or more targets whose
+    Jaccard index is at least 0.7. The figures are exact; a pair is rarely missed.
+    """
     return similar_accounts(graph(spark, data_dir))

@@ -6,11 +6,26 @@ from repostnet.graph import component_views
 from repostnet.plans import extracts
 from repostnet.queries import sql_parts as sql
 from repostnet.queries.inputs import links, posts, relations
-from repostnet.scratch import scratch_path
+from repostnet.scratch import materialize, scratch_path
+from repostnet.sources.reports import report_lines
+
+
+def component_report_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The component report as a table of its lines, smallest component first.
+
+    Returns (label_name, part, n_members, total_weight, members), where ``members`` lists
+    "name:weight" by relation weight. A large component takes several parts of about 1,000 members.
+    """
+    members = materialize(component_views.weighted_members(links(spark, data_dir)))
+    return report_lines(members, ["n_members", "total_weight"])
 
 
 def component_edges(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The distinct links by component, with each component's numbers of vertices and edges."""
+    """The distinct links by component, with each component's numbers of vertices and edges.
+
+    Returns one row per directed link, self-loops too. ``n_rows`` counts the link's relation records
+    and ``n_edges`` those of its whole component.
+    """
     return component_views.component_edges(links(spark, data_dir))
 
 
@@ -23,7 +38,11 @@ JOIN labels ON name_key = head_key"""
 
 
 def component_size_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How the accounts spread over component sizes."""
+    """How the accounts spread over component sizes.
+
+    Returns (n_members, n_components, n_vertices, vertex_share). The share at the largest size tells
+    how much of the crawl hangs together.
+    """
     return component_views.size_histogram(links(spark, data_dir))
 
 
@@ -35,7 +54,11 @@ FROM labels GROUP BY n_members"""
 
 
 def component_top_members(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten accounts with most posts in each component."""
+    """The ten accounts with most posts in each component.
+
+    Equal weights are placed by key. ``n_members`` and ``total_weight`` describe the whole
+    component.
+    """
     return component_views.top_members(links(spark, data_dir), posts(spark, data_dir), k=10)
 
 
@@ -50,7 +73,11 @@ QUALIFY place <= 10"""
 
 
 def component_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each component's size, number of ties, density and best-connected account."""
+    """Each component's size, number of ties, density and best-connected account.
+
+    The density is the share of possible pairs that are linked, and null for a lone account. It
+    tells stars and chains from tight rings.
+    """
     return component_views.profiles(links(spark, data_dir))
 
 
@@ -63,7 +90,11 @@ FROM labels JOIN degrees USING (name_key) GROUP BY label_name, n_members"""
 
 
 def extract_largest_component(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cut the largest component out as a data set of its own; return its relations."""
+    """Cut the largest component out as a data set of its own; return its relations.
+
+    The component's posts are written too. Both tables keep their rows and schemas unchanged, so
+    every other job runs on them.
+    """
     inputs = posts(spark, data_dir), relations(spark, data_dir)
     return extracts.extract_largest_component(*inputs, scratch_path(spark))
 
@@ -76,12 +107,20 @@ WHERE label_name = (SELECT label_name FROM labels ORDER BY n_members DESC, label
 
 
 def sample_components(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Draw a repeatable tenth of the components, each whole; return their members."""
+    """Draw a repeatable tenth of the components, each whole; return their members.
+
+    Sampling rows would tear the graph apart. The relations written here keep every link of the
+    chosen components.
+    """
     return extracts.sample_components(relations(spark, data_dir), scratch_path(spark), fraction=0.1)
 
 
 def components_by_tie_strength(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How the groups fall apart when only ties of weight 2, 5 or 10 and more count."""
+    """How the groups fall apart when only ties of weight 2, 5 or 10 and more count.
+
+    Returns (min_weight, name_key, label_name, n_members) for every account at each threshold. A
+    tie's weight is its reposts in both directions.
+    """
     return component_views.components_by_strength(links(spark, data_dir), min_weights=(2, 5, 10))
 
 
@@ -99,7 +138,11 @@ UNION ALL SELECT 10, * FROM from_10"""
 
 
 def components_without_hubs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The groups that remain when accounts with over 50 neighbours no longer glue them together."""
+    """The groups that remain when accounts with over 50 neighbours no longer glue them together.
+
+    Returns (name_key, is_hub, label_name, n_members). Hubs are judged once, on the whole graph, and
+    stay as components of one.
+    """
     return component_views.components_without_hubs(links(spark, data_dir), max_degree=50)
 
 

@@ -8,23 +8,36 @@ from repostnet.scratch import scratch_path
 
 
 def classify_spam_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Learn from the moderators' verdicts which accounts are spam, and score every account."""
+    """Learn from the moderators' verdicts which accounts are spam, and score every account.
+
+    Returns (name_key, verdict, held_out, spam_score). Held-out verdicts only measure the model.
+    """
     inputs = links(spark, data_dir), posts(spark, data_dir), reviews(spark, data_dir)
     return spam.classify_spam(*inputs, scratch_path(spark))
 
 
 def recommend_tails(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Suggest ten new accounts to each account that reposts. The feed serves only to judge them."""
+    """Suggest ten new accounts to each account that reposts. The feed serves only to judge them.
+
+    Returns (head_key, place, tail_key, score). The score is high for what the account's community
+    reposts.
+    """
     past, later = links(spark, data_dir), feed_links(spark, data_dir)
     return recommend.recommend_tails(past, later, scratch_path(spark), k=10)
 
 
 def segment_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sort the accounts into eight segments by how much they repost, are reposted and post."""
+    """Sort the accounts into eight segments by how much they repost, are reposted and post.
+
+    Returns each account's three measures and its ``segment``, found by k-means on their logarithms.
+    """
     inputs = links(spark, data_dir), posts(spark, data_dir)
     return segments.segment_accounts(*inputs, scratch_path(spark), n_segments=8)
 
 
 def vertex_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A short vector per account, close to those of accounts with similar surroundings."""
+    """A short vector per account, close to those of accounts with similar surroundings.
+
+    Returns (name_key, embedding): a unit vector of 24 numbers, for search or as features.
+    """
     return embeddings.vertex_embeddings(graph(spark, data_dir))

@@ -18,7 +18,10 @@ def _feed(spark: SparkSession, data_dir: str, feed: str = "relation_feed") -> Da
 
 
 def stream_clean_vertex_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Clean the vertex files as they land in a folder, keeping running post counts per id."""
+    """Clean the vertex files as they land in a folder, keeping running post counts per id.
+
+    Returns (id, name, cnt, n_lines) over all files so far. Invalid lines are quarantined.
+    """
     folder = restore_files(spark, data_dir, "post_lines", by_name=True)
     landing = stream_lines(spark, folder, **BATCH_LIMIT)
     return CleanVertexFiles(spark, scratch_path(spark)).catch_up(landing)
@@ -31,7 +34,11 @@ FROM post_lines_valid GROUP BY id"""
 
 
 def stream_ingest_relations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ingest each relation event once, marking the late ones and quarantining the bad ones."""
+    """Ingest each relation event once, marking the late ones and quarantining the bad ones.
+
+    Returns one row per event with its UTC log day and its status: "empty_name", "no_count",
+    "no_time", "late" if it was logged over an hour after it happened, else "on_time".
+    """
     return IngestRelations(spark, scratch_path(spark)).catch_up(_feed(spark, data_dir))
 
 
@@ -48,7 +55,11 @@ FROM (SELECT *, {sql.key("head_name")} AS head_key, {sql.key("tail_name")} AS ta
 
 
 def stream_recover_ids(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Repair the ids of relations as they arrive, against the stored vertex table."""
+    """Repair the ids of relations as they arrive, against the stored vertex table.
+
+    Returns one row per event that names both ends. An end keeps its own id if the table has none;
+    ``head_found`` and ``tail_found`` tell which case it was.
+    """
     job = RecoverIds(spark, scratch_path(spark), posts(spark, data_dir))
     return job.catch_up(_feed(spark, data_dir))
 
@@ -66,7 +77,11 @@ LEFT JOIN accounts tail ON tail.name_key = tail_key"""
 
 
 def stream_match_ids(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find each unknown head id in the post feed: who bore that name within the hour?"""
+    """Find each unknown head id in the post feed: who bore that name within the hour?
+
+    Names change hands, so the sighting nearest in time is better evidence than the vertex table.
+    Returns (event_id, head_key, post_event_id, found_id), with nulls where there is none.
+    """
     feeds = _feed(spark, data_dir), _feed(spark, data_dir, "post_feed")
     return MatchIds(spark, scratch_path(spark)).catch_up(*feeds)
 
@@ -86,7 +101,11 @@ QUALIFY row_number() OVER (
 
 
 def stream_hourly_vertex_weight(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each account's relation weight per UTC hour of event time."""
+    """Each account's relation weight per UTC hour of event time.
+
+    Returns (hour_start, name_key, n_ends, weight). Events without a time, or logged over a day
+    after it, are set aside.
+    """
     return HourlyWeights(spark, scratch_path(spark)).catch_up(_feed(spark, data_dir))
 
 
@@ -98,7 +117,11 @@ FROM ends WHERE logged_at <= seen_at + INTERVAL 24 HOUR GROUP BY ALL"""
 
 
 def stream_new_vertices(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The accounts that turn up on the relation feed but are unknown to the vertex table."""
+    """The accounts that turn up on the relation feed but are unknown to the vertex table.
+
+    Returns (name_key, first_event_id, first_logged_at), once per account, for the crawler to follow
+    up.
+    """
     job = NewVertices(spark, scratch_path(spark), posts(spark, data_dir))
     return job.catch_up(_feed(spark, data_dir))
 
@@ -111,7 +134,10 @@ FROM ends ANTI JOIN accounts USING (name_key) GROUP BY name_key"""
 
 
 def stream_components(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Component labels and sizes, kept current while the relations stream in."""
+    """Component labels and sizes, kept current while the relations stream in.
+
+    Returns (name_key, label_name, n_members) for the graph of the feed alone.
+    """
     return LiveComponents(spark, scratch_path(spark)).catch_up(_feed(spark, data_dir))
 
 
@@ -119,7 +145,11 @@ STREAM_COMPONENTS_SQL = f"WITH RECURSIVE {sql.FEED_GRAPH}, {sql.LABELS} SELECT *
 
 
 def stream_repost_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The spells of three or more reposts of an account with no pause over 30 minutes."""
+    """The spells of three or more reposts of an account with no pause over 30 minutes.
+
+    Returns (tail_key, first_seen, last_seen, n_events, cnt), spells that are still going on
+    included.
+    """
     return RepostBursts(spark, scratch_path(spark)).catch_up(_feed(spark, data_dir))
 
 

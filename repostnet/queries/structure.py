@@ -11,7 +11,11 @@ from repostnet.sources.tables import read_table
 
 
 def collapse_to_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One undirected, weighted link per pair of accounts, showing which ties are mutual."""
+    """One undirected, weighted link per pair of accounts, showing which ties are mutual.
+
+    Returns (key_a, key_b, cnt_ab, cnt_ba, weight, mutual) with the smaller key first. Self-loops
+    are left out.
+    """
     return pairs(links(spark, data_dir))
 
 
@@ -25,7 +29,11 @@ LEFT JOIN arcs ba ON ba.head_key = key_b AND ba.tail_key = key_a"""
 
 
 def vertex_degrees(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each account: how many it reposts, how many repost it, and how often."""
+    """For each account: how many it reposts, how many repost it, and how often.
+
+    Returns the out, in and mutual degree, and the out and in weight. Reposting oneself adds to
+    none.
+    """
     return neighbours.vertex_degrees(links(spark, data_dir))
 
 
@@ -42,7 +50,11 @@ FROM vertices"""
 
 
 def top_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each account's five strongest ties."""
+    """Each account's five strongest ties.
+
+    Returns (name_key, place, neighbour_key, weight). Both directions count, and equal weights are
+    placed by key.
+    """
     return neighbours.top_neighbours(links(spark, data_dir), k=5)
 
 
@@ -55,7 +67,11 @@ QUALIFY place <= 5"""
 
 
 def watchlist_ego_networks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The surroundings of each watched account: all links among it and its neighbours."""
+    """The surroundings of each watched account: all links among it and its neighbours.
+
+    Returns (watch_key, head_key, tail_key, cnt). A link appears once for each circle that it lies
+    in.
+    """
     return neighbours.ego_networks(links(spark, data_dir), read_table(spark, data_dir, "watchlist"))
 
 
@@ -75,7 +91,11 @@ GROUP BY ALL"""
 
 
 def hops_from_watchlist(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How far each account is from the nearest watched account, and which one that is."""
+    """How far each account is from the nearest watched account, and which one that is.
+
+    Returns (name_key, hops, nearest_key) for every account, with nulls where no path exists.
+    Direction does not matter.
+    """
     return hops_from(graph(spark, data_dir), read_table(spark, data_dir, "watchlist"))
 
 
@@ -92,7 +112,11 @@ SELECT name_key, hops, nearest_key FROM vertices LEFT JOIN reached USING (name_k
 
 
 def influence_rank(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score accounts by being reposted by accounts that are themselves reposted."""
+    """Score accounts by being reposted by accounts that are themselves reposted.
+
+    Returns (name_key, score): PageRank after 20 steps with damping 0.85. Each distinct link counts
+    once, and the scores add up to 1.
+    """
     return influence.influence_rank(graph(spark, data_dir), iterations=20, damping=0.85)
 
 
@@ -114,12 +138,19 @@ SELECT name_key, score FROM steps WHERE step = 20"""
 
 
 def strong_components(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The circles in which reposts can lead from every account to every other."""
+    """The circles in which reposts can lead from every account to every other.
+
+    Returns (name_key, label_name, n_members). An account on no cycle is a circle of one.
+    """
     return strong.strong_components(graph(spark, data_dir))
 
 
 def dense_core(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The core in which every account has at least five ties."""
+    """The core in which every account has at least five ties.
+
+    Returns (name_key, degree, core_degree): each member's neighbours in the whole graph and within
+    the core.
+    """
     return cohesion.dense_core(graph(spark, data_dir), k=5)
 
 
@@ -137,7 +168,11 @@ SELECT name_key, degree, core_degree FROM peeled JOIN degrees USING (name_key) W
 
 
 def triangle_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How tightly knit each account's surroundings are."""
+    """How tightly knit each account's surroundings are.
+
+    Returns (name_key, degree, n_triangles, clustering). The last is the share of its pairs of
+    neighbours that are linked themselves.
+    """
     return cohesion.triangle_counts(graph(spark, data_dir))
 
 
@@ -154,7 +189,11 @@ FROM degrees LEFT JOIN corners ON corner = name_key GROUP BY name_key, degree"""
 
 
 def label_propagation_communities(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Communities from five steps in which each account adopts the commonest label around it."""
+    """Communities from five steps in which each account adopts the commonest label around it.
+
+    Returns (name_key, community, n_members). Ties go to the smallest label, so every run gives the
+    same communities.
+    """
     return communities.label_propagation(graph(spark, data_dir), iterations=5)
 
 
@@ -174,10 +213,17 @@ FROM steps WHERE step = 5"""
 
 
 def modularity_communities(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Nested communities with more weight inside than chance gives, reported like components."""
+    """Nested communities with more weight inside than chance gives, reported like components.
+
+    This makes the giant component readable. Returns one row per level and account, with its
+    community's label, parent, size and total weight, and the level's modularity.
+    """
     return communities.modularity_communities(graph(spark, data_dir))
 
 
 def strongest_tie_forest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each component's backbone: the strongest ties that still hold it together."""
+    """Each component's backbone: the strongest ties that still hold it together.
+
+    Returns (key_a, key_b, weight), n - 1 ties for a component of n accounts.
+    """
     return backbone.strongest_tie_forest(graph(spark, data_dir))

@@ -13,7 +13,11 @@ from repostnet.sources.tables import read_table
 
 
 def upsert_vertices(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge the post feed into the clean vertex table day by day: counts add, latest names win."""
+    """Merge the post feed into the clean vertex table day by day: counts add, latest names win.
+
+    Returns (id, name, cnt, outcome), where the outcome is "inserted", "updated" or "unchanged". An
+    event counts once however often it is delivered, and "latest" goes by event time.
+    """
     return update_table(spark, "vertices", data_dir, scratch_path(spark))
 
 
@@ -29,7 +33,11 @@ WHERE replace(name, ' ', '') <> '' GROUP BY coalesce(id, '')"""
 
 
 def upsert_relations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge the relation feed into the clean relation table day by day, adding counts by digest."""
+    """Merge the relation feed into the clean relation table day by day, adding counts by digest.
+
+    Returns the six relation fields and the outcome. A digest keeps the ends that it was first
+    stored with.
+    """
     return update_table(spark, "relations", data_dir, scratch_path(spark))
 
 
@@ -45,7 +53,11 @@ GROUP BY coalesce(md5, '')"""
 
 
 def account_name_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which name each account id bore during which period, maintained day by day."""
+    """Which name each account id bore during which period, maintained day by day.
+
+    Returns (id, version_no, name_key, valid_from, valid_to), with no end for the current name. A
+    late event takes its place by event time, even inside a stored version.
+    """
     return update_table(spark, "names", data_dir, scratch_path(spark))
 
 
@@ -63,7 +75,11 @@ FROM renames WINDOW in_order AS (PARTITION BY id ORDER BY seen_at, event_id)"""
 
 
 def incremental_components(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Update the stored labels from the relation feed, without reading the old relations again."""
+    """Update the stored labels from the relation feed, without reading the old relations again.
+
+    Returns (name_key, previous_label, label_name), with no previous label for a new account. The
+    labels equal those of a fresh run over everything.
+    """
     labels = maintenance.ComponentLabels(spark, scratch_path(spark))
     labels.apply(relations(spark, data_dir), maintenance.EXPORT)
     previous = labels.read().toDF("name_key", "previous_label")
@@ -81,7 +97,11 @@ FROM updated LEFT JOIN labels USING (name_key)"""
 
 
 def component_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How the relation feed changed the groups: which are new, grew, merged or stayed the same."""
+    """How the relation feed changed the groups: which are new, grew, merged or stayed the same.
+
+    Returns one row per group afterwards, with its size, its new members, and the number and largest
+    size of the old groups in it.
+    """
     labels = materialize(component_labels(links(spark, data_dir)).drop("n_members"))
     return label_updates.component_changes(labels, feed_links(spark, data_dir))
 
@@ -100,7 +120,11 @@ FROM (SELECT label_name, count(*) AS n_members, count(*) - count(previous_label)
 
 
 def remove_accounts_and_relabel(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Delete the accounts judged to be spam from the stored graph, and repair its labels."""
+    """Delete the accounts judged to be spam from the stored graph, and repair its labels.
+
+    One spam verdict is enough. Returns (name_key, previous_label, label_name, n_members) for every
+    remaining account, even if it lost all of its links.
+    """
     return remove_spam(spark, data_dir, scratch_path(spark))
 
 

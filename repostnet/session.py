@@ -16,6 +16,8 @@ TUNING = {
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # Inferred null checks would compute each name key twice and keep shuffles from being reused.
     "spark.sql.constraintPropagation.enabled": "false",
+    # The branches of a union keep tasks of their own instead of sharing those of one branch.
+    "spark.sql.unionOutputPartitioning": "false",
     # The steps of a loop generate the same code. This lets them share one compiled copy of it.
     "spark.sql.codegen.useIdInClassName": "false",
 }

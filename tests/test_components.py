@@ -1,6 +1,7 @@
 """Connected components against a plain search, with the edges spread over many tasks."""
 
 import random
+from collections import Counter
 from itertools import combinations
 
 import pytest
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 from repostnet.graph import kernels
 from repostnet.graph.components import component_labels, connected_components
 from repostnet.plans import extracts
-from repostnet.queries import accounts, crawl_files, inputs
+from repostnet.queries import accounts, crawl_files, groups, inputs
 from tests import brute_force
 from tests.support import links_of, rows, run_sql
 
@@ -102,6 +103,26 @@ def test_cluster_lists_hold_the_components_without_self_loops(spark, warehouse):
     assert cluster_ids == [(label, min(vids)) for label, vids in ids.items()]
 
 
+def test_report_lines_list_every_account_once_by_ascending_size(spark, warehouse, many_tasks):
+    weighed = rows(run_sql(accounts.VERTEX_WEIGHT_FROM_EDGES_SQL, warehouse))
+    labelled = brute_force.components(brute_force.read_links(warehouse))
+    members = {}
+    for (_, name, weight), (_, label, _) in zip(weighed, labelled, strict=True):
+        members.setdefault(label, {})[name] = weight
+
+    lines = groups.component_report_lines(spark, warehouse).collect()
+    assert lines == sorted(lines, key=lambda line: (line.n_members, line.label_name, line.part))
+    listed = {}
+    for line in lines:
+        weights = members[line.label_name].values()
+        assert (line.n_members, line.total_weight) == (len(weights), sum(weights))
+        listed.setdefault(line.label_name, Counter()).update(line.members.split(","))
+    assert listed == {
+        label: Counter(",".join(f"{name}:{weight}" for name, weight in entries.items()).split(","))
+        for label, entries in members.items()
+    }
+
+
 def test_extracting_the_largest_component_twice_changes_nothing(spark, awkward, tmp_path):
     first, second = str(tmp_path / "first"), str(tmp_path / "second")
     posts, relations = inputs.posts(spark, awkward), inputs.relations(spark, awkward)
