@@ -1,0 +1,94 @@
+"""k-means for very many points in a few dimensions.
+
+One run of k-means ends in a local optimum that depends on its start, and it takes a pass over the
+data for each iteration. So Spark first condenses the points into the cells of a fine grid, whose
+number does not grow with the data. Tasks then try many starts on those cells.
+"""
+
+import sys
+from collections.abc import Sequence
+
+import numpy as np
+import pyarrow as pa
+from pyspark import cloudpickle
+from pyspark.ml.feature import Bucketizer
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+# An axis is cut at most twice this often, so a task gets no more than 65 ** 3 cells.
+GRID_STEPS = 32
+MAX_DIMENSIONS = 3
+N_STARTS = 32
+MAX_ITERATIONS = 300
+
+# Send this module along with its tasks, so that executors need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
+def fit_centres(points: DataFrame, k: int, seed: int = 0) -> list[list[float]]:
+    """Up to ``k`` centres for the points whose coordinates are the columns of ``points``."""
+    axes = points.columns
+    if k < 1 or len(axes) > MAX_DIMENSIONS:
+        raise ValueError(f"cannot find {k} centres in {len(axes)} dimensions")
+
+    def one_start(table: pa.Table) -> pa.Table:
+        table = table.sort_by([(f"{axis}_cell", "ascending") for axis in axes])
+        means = np.column_stack([table[axis] for axis in axes])
+        random = np.random.default_rng([seed, table["start"][0].as_py()])
+        cost, centres = _lloyd(means, table["weight"].to_numpy(), k, random)
+        return pa.table({"cost": [cost], "centres": [sorted(centres.tolist())]})
+
+    starts = _cells(points).withColumn("start", F.explode(F.sequence(F.lit(1), F.lit(N_STARTS))))
+    schema = "cost DOUBLE, centres ARRAY<ARRAY<DOUBLE>>"
+    fits = starts.groupBy("start").applyInArrow(one_start, schema)
+    best = fits.orderBy("cost", "centres").first()
+    return best.centres if best else [[0.0] * len(axes)]
+
+
+def nearest_centre(axes: Sequence[str], centres: list[list[float]]) -> Column:
+    """The position in ``centres`` of the one nearest to the point in the columns ``axes``."""
+    distances = F.array(
+        *(sum((F.col(axis) - value) ** 2 for axis, value in zip(axes, at)) for at in centres)
+    )
+    return (F.array_position(distances, F.array_min(distances)) - 1).cast("int")
+
+
+def _cells(points: DataFrame) -> DataFrame:
+    """The ``weight`` and the mean of the points in each cell of the grid.
+
+    An axis is cut at even steps and also at quantiles. So the cells stay small where most points
+    are, even if a few outliers stretch the axis.
+    """
+    axes, steps = points.columns, np.linspace(0, 1, GRID_STEPS)
+    quantiles = points.agg(*(F.percentile_approx(axis, steps.tolist(), 1000) for axis in axes))
+    splits = []
+    for values in (found or [0.0] for found in quantiles.first()):
+        even = values[0] + steps * (values[-1] - values[0])
+        splits.append(np.unique([-np.inf, *values, *even, np.inf]).tolist())
+
+    cell = [f"{axis}_cell" for axis in axes]
+    placed = Bucketizer(splitsArray=splits, inputCols=axes, outputCols=cell).transform(points)
+    means = (F.avg(axis).alias(axis) for axis in axes)
+    return placed.groupBy(cell).agg(F.count("*").alias("weight"), *means)
+
+
+def _lloyd(
+    points: np.ndarray, weights: np.ndarray, k: int, random: np.random.Generator
+) -> tuple[float, np.ndarray]:
+    """The cost and the centres that Lloyd's algorithm reaches from one k-means++ start."""
+
+    def distances(centres: np.ndarray) -> np.ndarray:
+        return ((points[:, None] - centres) ** 2).sum(axis=2)
+
+    centres = random.choice(points, 1)
+    while len(centres) < k and (gaps := distances(centres).min(axis=1)).any():
+        centres = np.vstack([centres, random.choice(points, p=gaps / gaps.sum())])
+
+    for _ in range(MAX_ITERATIONS):
+        before, nearest = centres.copy(), distances(centres).argmin(axis=1)
+        for centre in np.unique(nearest):
+            own = nearest == centre
+            centres[centre] = np.average(points[own], axis=0, weights=weights[own])
+        if np.array_equal(centres, before):
+            break
+    return distances(centres).min(axis=1) @ weights, centres

@@ -1,14 +1,13 @@
-"""Sorting accounts into behavioural segments with k-means."""
+"""Sorting accounts into behavioural segments."""
 
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from repostnet.functions.fields import log_scale
 from repostnet.graph.neighbours import vertex_degrees
+from repostnet.learning.k_means import fit_centres, nearest_centre
 from repostnet.operators.weights import with_post_weight
-from repostnet.scratch import snapshot
+from repostnet.scratch import materialize
 from repostnet.sources.sinks import write_table
 
 MEASURES = ("out_degree", "in_degree", "post_weight")
@@ -23,19 +22,14 @@ def segment_accounts(
     each one's size and its centre on that scale.
     """
     measured = with_post_weight(vertex_degrees(links), posts, "post_weight")
-    accounts = snapshot(measured.select("name_key", *MEASURES))
-    point = array_to_vector(F.array(*map(log_scale, MEASURES)))
-    if accounts.n_rows:
-        # Most accounts share their measures with many others, so this is far fewer rows to fit.
-        distinct = accounts.frame.groupBy(*MEASURES).count().orderBy(*MEASURES)
-        k_means = KMeans(k=n_segments, weightCol="count", predictionCol="segment", seed=seed)
-        model = k_means.fit(distinct.withColumn("features", point))
-        assigned = model.transform(accounts.frame.withColumn("features", point)).drop("features")
-    else:
-        assigned = accounts.frame.withColumn("segment", F.lit(0))
-
-    segmented = write_table(assigned, f"{output}/accounts")
-    centres = (F.avg(log_scale(measure)).alias(f"log_{measure}") for measure in MEASURES)
-    summary = segmented.groupBy("segment").agg(F.count("*").alias("n_accounts"), *centres)
+    axes = {f"log_{measure}": log_scale(measure) for measure in MEASURES}
+    accounts = materialize(measured.select("name_key", *MEASURES)).withColumns(axes)
+
+    centres = fit_centres(accounts.select(*axes), n_segments, seed)
+    assigned = accounts.withColumn("segment", nearest_centre(list(axes), centres))
+    segmented = write_table(assigned.drop(*axes), f"{output}/accounts")
+
+    means = (F.avg(value).alias(axis) for axis, value in axes.items())
+    summary = segmented.groupBy("segment").agg(F.count("*").alias("n_accounts"), *means)
     write_table(summary, f"{output}/segments")
     return segmented

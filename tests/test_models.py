@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from repostnet.graph.dictionary import Graph
-from repostnet.learning import embeddings, recommend, segments, spam
+from repostnet.learning import embeddings, k_means, recommend, segments, spam
 from repostnet.queries import inputs, models
 from repostnet.sources.tables import read_table
 from tests import brute_force
@@ -77,6 +77,20 @@ def test_segments_explain_most_of_the_variation(spark, warehouse, tmp_path):
         assert within <= 0.3 * ((points - points.mean(axis=0)) ** 2).sum()
 
 
+@pytest.mark.parametrize("seed", [0, 1])
+def test_centres_are_the_means_of_separate_clouds_of_any_size(spark, seed):
+    draw = np.random.default_rng(9)
+    clouds = [draw.normal([20 * i, 30 * (i % 2)], 1, (n, 2)) for i, n in enumerate([900, 5, 60, 9])]
+    points = spark.createDataFrame(np.concatenate(clouds).tolist(), "x DOUBLE, y DOUBLE")
+    centres = np.array(k_means.fit_centres(points, 4, seed))
+    assert centres == pytest.approx(np.array([cloud.mean(axis=0) for cloud in clouds]))
+
+
+def test_there_are_no_more_centres_than_distinct_points(spark):
+    points = spark.createDataFrame([(1.0, 5.0), (1.0, 5.0), (1.001, 5.0)], "x DOUBLE, y DOUBLE")
+    assert k_means.fit_centres(points, 8) == [[1.0, 5.0], [1.001, 5.0]]
+
+
 def test_every_head_gets_ten_new_tails_by_falling_score(spark, warehouse):
     own = brute_force.successors(brute_force.read_links(warehouse))
     all_tails = set().union(*own.values())
