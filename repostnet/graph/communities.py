@@ -93,18 +93,20 @@ class _Level:
         stays = F.col("option") == F.col("community")
         others = F.col("share") - F.when(stays, F.col("own_share")).otherwise(0)
         gain = F.col("pull") - others * F.col("volume")
-        # Moves all go one way in a random order of the communities, so no two vertices just swap.
-        allowed = F.xxhash64("option", "sweep") <= F.xxhash64("community", "sweep")
         movers = state.withColumn("own_share", F.col("volume") / self.volume)
-        return (
+        wishes = (
             self.router.send(options, movers)
-            .where(allowed)
-            .groupBy(F.col("src").alias("vid"))
-            .agg(
-                F.max("volume").alias("volume"),
-                F.max_by("option", F.struct(gain, stays, "option")).alias("community"),
-                (F.max("sweep") + 1).alias("sweep"),
-            )
+            .groupBy(F.col("src").alias("vid"), "volume", "community", "sweep")
+            .agg(F.max_by("option", F.struct(gain, stays, "option")).alias("best"))
+        )
+        # Moves all go one way in a random order of the communities, so no two vertices just swap.
+        # One whose best move goes the other way waits for a later sweep and takes no second best.
+        allowed = F.xxhash64("best", "sweep") <= F.xxhash64("community", "sweep")
+        return wishes.select(
+            "vid",
+            "volume",
+            F.when(allowed, F.col("best")).otherwise(F.col("community")).alias("community"),
+            (F.col("sweep") + 1).alias("sweep"),
         )
 
     def find_communities(self, sweeps: int) -> DataFrame:
