@@ -13,7 +13,8 @@ from repostnet.queries import estimates, structure
 from repostnet.scratch import materialize, shared_folder, snapshot
 from tests.support import rows
 
-N_ROWS = 120_000
+# Enough for the hot third to fill well over four of the 100 kB pieces that are configured below.
+N_ROWS = 240_000
 
 
 @pytest.fixture
