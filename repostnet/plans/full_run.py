@@ -14,6 +14,12 @@ from repostnet.sources.lines import RELATIONS, VERTICES, read_records
 STAGES = ("clean_vertices", "clean_relations", "recover_ids", "report")
 WEIGHTS = ("edges", "posts")
 
+# What the summaries read of the tables that the stages write.
+_MEMBERS = (
+    "name_key STRING, label_name STRING, n_members BIGINT, total_weight BIGINT, weight BIGINT"
+)
+_ACCOUNTS = "name_key STRING, id STRING, listed BOOLEAN, n_ends BIGINT"
+
 
 @dataclass(frozen=True)
 class Run:
@@ -68,9 +74,9 @@ class Run:
             components.write_component_report(relations, vertices, job.output)
 
     def _members(self) -> DataFrame:
-        members = self.spark.read.parquet(f"{self.output}/report/members")
-        accounts = self.spark.read.parquet(f"{self.output}/recover_ids/accounts")
-        return members.join(accounts.drop("name"), "name_key")
+        members = self.spark.read.schema(_MEMBERS).parquet(f"{self.output}/report/members")
+        accounts = self.spark.read.schema(_ACCOUNTS).parquet(f"{self.output}/recover_ids/accounts")
+        return members.join(accounts, "name_key")
 
     def accounts(self) -> DataFrame:
         """Per account: its recovered id, its weight and its component's figures."""

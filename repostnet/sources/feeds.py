@@ -99,7 +99,8 @@ class EventLog:
 
     def append_new(self, events: DataFrame, batch: str) -> DataFrame:
         """Append the events that no other batch brought, once each, and return them."""
-        days = distinct_days(events.select(self.day))
+        # Finding the days takes a pass over the events, and an empty log has no days to leave out.
+        days = distinct_days(events.select(self.day)) if self.days() else None
         others = self.read(days).where(F.col("batch") != batch)
         self.append(events.distinct().join(others, self.identity, "left_anti"), batch)
         return self.read(days).where(F.col("batch") == batch).drop("batch")

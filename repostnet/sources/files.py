@@ -58,10 +58,15 @@ def check_paths(spark: SparkSession, inputs: Iterable[str], output: str) -> None
     """Refuse a missing input, and an output that would replace an input or be read as one."""
     if not output:
         raise ValueError("the output path is empty")
-    target = locate(spark, output)[1].toString().rstrip("/") + "/"
+    target = _as_prefix(locate(spark, output)[1])
     for path in inputs:
-        if not path or not exists(spark, path):
+        matches = _matches(spark, path) if path else []
+        if not matches:
             raise ValueError(f"input not found: {path!r}")
-        source = locate(spark, path)[1].toString().rstrip("/") + "/"
-        if source.startswith(target) or target.startswith(source):
-            raise ValueError(f"output {output!r} overlaps input {path!r}")
+        for source in (_as_prefix(status.getPath()) for status in matches):
+            if source.startswith(target) or target.startswith(source):
+                raise ValueError(f"output {output!r} overlaps input {path!r}")
+
+
+def _as_prefix(location) -> str:
+    return location.toString().rstrip("/") + "/"

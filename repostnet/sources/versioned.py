@@ -12,7 +12,7 @@ from repostnet.operators.skew import lookup
 from repostnet.sources import files
 from repostnet.sources.sinks import save
 
-# Once this many change sets lie on top of the last full copy, they are folded into a new one.
+# Once more change sets than this lie on top of the last full copy, they are folded into a new one.
 MAX_CHANGE_SETS = 16
 
 
@@ -89,7 +89,7 @@ class VersionedTable:
             removals = deleted.select(*self.key, F.lit(True).alias("_deleted"))
             changes = changes.unionByName(removals, allowMissingColumns=True)
         self._publish(changes, False, delivery)
-        if len(self._live()) > MAX_CHANGE_SETS:
+        if sum(not commit.is_full for commit in self._live()) > MAX_CHANGE_SETS:
             self.replace(self.read(), delivery)
 
     def obsolete_folders(self) -> list[str]:

@@ -131,11 +131,14 @@ class MatchIds(StreamJob):
             for day in distinct_days(fresh.select("seen_day"))
             for shift in (-1, 0, 1)
         }
-        touched = in_cells(fresh, self.tolerance).select("name_key", "cell").distinct()
+        cell, is_question = ["name_key", "cell"], F.col("id").isNull()
         logged = in_cells(self._events.read(nearby_days), self.tolerance)
-        cells = lookup(logged, touched, touched.columns, "left_semi")
-        questions = cells.where(F.col("id").isNull())
-        answers = nearest_sightings(cells, self.tolerance)
+        touched = in_cells(fresh, self.tolerance).select(cell).distinct()
+        questions = materialize(lookup(logged.where(is_question), touched, cell, "left_semi"))
+        asked = questions.select(cell).distinct()
+        sightings = lookup(logged.where(~is_question), asked, cell, "left_semi")
+
+        answers = nearest_sightings(questions.unionByName(sightings), self.tolerance)
         answered = lookup(questions, answers, ["name_key", "seen_at"])
         self.matches.merge(answered.withColumnRenamed("name_key", "head_key"), batch)
 

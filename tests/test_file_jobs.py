@@ -84,6 +84,9 @@ def test_missing_and_overlapping_paths_are_refused(spark, tmp_path, vertex_file)
         cleaning.clean_vertex_file(spark, vertex_file, str(tmp_path))
     with pytest.raises(ValueError, match="overlaps"):
         cleaning.clean_vertex_file(spark, str(tmp_path), str(tmp_path / "out"))
+    text_file(tmp_path / "monday/vertices/only-copy.csv", "1,a,1")
+    with pytest.raises(ValueError, match="overlaps"):
+        cleaning.clean_vertex_file(spark, f"{tmp_path}/*day/vertices", f"{tmp_path}/monday")
 
 
 def test_loading_writes_typed_tables(spark, tmp_path, out):
