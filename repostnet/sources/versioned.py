@@ -68,11 +68,12 @@ class VersionedTable:
     def rows_for(self, keys: DataFrame, within: Column | None = None) -> DataFrame:
         """The current rows that match ``keys``, which holds some or all of the key columns.
 
-        ``within`` is a condition on key columns that lets the scan skip data.
+        ``within`` is a further condition that lets the scan skip data. It must be one that a row
+        keeps meeting through its updates once it has met it.
         """
         stored = self._scan(self._live())
         if within is not None:
-            stored = stored.where(within)
+            stored = stored.where(within | F.col("_deleted"))
         return self._latest(lookup(stored, keys.distinct(), keys.columns, "left_semi"))
 
     def replace(self, rows: DataFrame, delivery: str) -> None:

@@ -1,6 +1,6 @@
 """Streams that follow how the graph's weights, bursts and groups develop."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from repostnet.functions.fields import total
@@ -23,6 +23,12 @@ def _reposts(feed: DataFrame) -> DataFrame:
     return to_links(feed).select(*columns, utc_day("logged_at").alias("log_day"))
 
 
+def _earliest(events: DataFrame, instant: str, margin: int = 0) -> Column:
+    """A constant ``margin`` microseconds before the first event, by which a scan can skip data."""
+    (micros,) = events.agg(F.min(F.unix_micros(instant)) - margin).first()
+    return F.timestamp_micros(F.lit(micros).cast("bigint"))
+
+
 class HourlyWeights(StreamJob):
     """Keep each account's relation weight per UTC hour of event time in the table ``hours``.
 
@@ -57,7 +63,7 @@ class HourlyWeights(StreamJob):
         counted = fresh.where(counts).withColumn("hour_start", hour_start("seen_at"))
         by_hour = ends(counted, "name_key", keep=["hour_start", "cnt"]).groupBy(key)
         added = by_hour.agg(F.count("*").alias("n_ends"), total("cnt").alias("weight"))
-        recent = F.col("hour_start") >= counted.agg(F.min("hour_start")).first()[0]
+        recent = F.col("hour_start") >= _earliest(counted, "hour_start")
         stored = self.hours.rows_for(added.select(key), within=recent)
         sums = (F.sum(figure).alias(figure) for figure in ("n_ends", "weight"))
         self.hours.merge(added.unionByName(stored).groupBy(key).agg(*sums), batch)
@@ -94,8 +100,10 @@ class RepostBursts(StreamJob):
     def apply(self, rows: DataFrame, batch: str) -> None:
         if batch in self.bursts.deliveries():
             return
-        added = activity_spans(self._events.append_new(rows, batch), self.max_gap)
-        stored = self.bursts.rows_for(added.select("tail_key"))
+        fresh = self._events.append_new(rows, batch)
+        added = activity_spans(fresh, self.max_gap)
+        recent = F.col("last_seen") >= _earliest(fresh, "seen_at", margin=self.max_gap)
+        stored = self.bursts.rows_for(fresh.select("tail_key"), within=recent)
         spans = added.withColumn("is_new", F.lit(True)).unionByName(
             stored.withColumn("is_new", F.lit(False))
         )
