@@ -1,3 +1,23 @@
-"""Clean, repair and analyse crawls of a repost network on Apache Spark."""
+"""Clean, repair and analyse crawls of a repost network on Apache Spark.
+
+The same few terms are used throughout:
+
+vertex record
+    (id, name, cnt): an account wrote ``cnt`` posts.
+relation
+    (md5, head_id, head_name, tail_id, tail_name, cnt): the head reposted the tail ``cnt`` times.
+key
+    A name in lower case without U+0020. It, and not the id, identifies an account on the graph.
+known id
+    An id that is not null, empty or "0".
+link
+    A relation that names both ends, with the keys of those names.
+tie
+    All links between two accounts, in either direction. Its weight is their summed count.
+arc
+    One direction of a link or tie as (src, dst), along which graph algorithms pass values.
+label
+    The smallest key of a connected component or another group of accounts.
+"""
 
 __version__ = "0.1.0"

@@ -6,6 +6,7 @@ import logging
 from collections.abc import Callable, Sequence
 from functools import partial
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 from repostnet.graph.components import MAX_PASSES, NotConverged
@@ -145,7 +146,7 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     try:
         fit_shuffles(session, inputs)
         job(session, **arguments)
-    except (ValueError, NotConverged) as problem:
+    except (ValueError, NotConverged, AnalysisException) as problem:
         parser.exit(1, f"{parser.prog}: error: {problem}\n")
     finally:
         if spark is None:

@@ -22,20 +22,19 @@ def isolated_vertices(vertices: DataFrame, links: DataFrame) -> DataFrame:
 
 
 def id_claims(vertices: DataFrame, relations: DataFrame) -> DataFrame:
-    """One row (name_key, id, in_posts) per vertex record or relation end with a key and an id."""
-    posted = keyed(vertices).select("name_key", "id", F.lit(True).alias("in_posts"))
-    linked = keyed(ends(relations, "id", "name"))
-    claims = posted.unionByName(linked.select("name_key", "id", F.lit(False).alias("in_posts")))
-    return claims.where(known_id("id").isNotNull())
-
-
-def ambiguous_names(claims: DataFrame) -> DataFrame:
-    """The evidence for each id of every key that several ids claim."""
-    evidence = claims.groupBy("name_key", "id").agg(
+    """(name_key, id, n_post_rows, n_relation_ends): how often each known id bears each key."""
+    posted = vertices.select("id", "name", F.lit(True).alias("in_posts"))
+    linked = ends(relations, "id", "name").withColumn("in_posts", F.lit(False))
+    mentions = keyed(posted.unionByName(linked)).where(known_id("id").isNotNull())
+    return mentions.groupBy("name_key", "id").agg(
         F.count_if("in_posts").alias("n_post_rows"),
         F.count_if(~F.col("in_posts")).alias("n_relation_ends"),
     )
-    counted = with_totals(materialize(evidence), "name_key", n_ids=F.count("*"))
+
+
+def ambiguous_names(claims: DataFrame) -> DataFrame:
+    """The ``id_claims`` on every key that several ids claim, with the number of those ids."""
+    counted = with_totals(materialize(claims), "name_key", n_ids=F.count("*"))
     return counted.where(F.col("n_ids") > 1)
 
 

@@ -8,38 +8,17 @@ returns its main result, read back from what it wrote.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from repostnet.concurrency import together
 from repostnet.operators import cleaning, diff, recovery
 from repostnet.operators.links import to_links
 from repostnet.plans.job import FileJob, file_job
-from repostnet.sources.files import check_paths
-from repostnet.sources.lines import (
-    RELATIONS,
-    VERTICES,
-    judge_lines,
-    read_lines,
-    read_records,
-    valid_records,
-    write_quarantine,
-)
+from repostnet.sources.lines import RELATIONS, VERTICES, read_lines, read_records
 from repostnet.sources.sinks import write_lines, write_table
 
 
-def load_vertex_lines(lines: DataFrame, output: str) -> DataFrame:
-    """Store the valid lines as the typed table ``vertices``; return the verdict on every line."""
-    judged = judge_lines(lines, VERTICES)
-    together(
-        lines.sparkSession,
-        lambda: write_quarantine(judged, f"{output}/quarantine/{VERTICES.kind}"),
-        lambda: write_table(valid_records(lines, VERTICES), f"{output}/vertices"),
-    )
-    return judged
-
-
 def load_vertex_file(spark: SparkSession, vertex_path: str, output: str) -> DataFrame:
-    """Load a raw vertex file into the typed table ``vertices``."""
-    check_paths(spark, [vertex_path], output)
-    return load_vertex_lines(read_lines(spark, vertex_path), output)
+    """Load every valid line of a raw vertex file into the typed table ``vertices``."""
+    with file_job(spark, [vertex_path], output) as job:
+        return write_table(job.records(vertex_path, VERTICES), f"{output}/vertices")
 
 
 def load_relation_file(spark: SparkSession, relation_path: str, output: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable
 from functools import partial
+from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,26 +17,35 @@ from repostnet.scratch import scratch_path, scratch_scope
 from repostnet.sources.lines import RELATIONS, VERTICES, judge_lines, valid_records
 from repostnet.sources.tables import read_table, restore_files
 
+Result = TypeVar("Result")
+
 _BOTH = ("post_lines", "relation_lines")
 
 
-def _on_files(job: Callable, spark: SparkSession, data_dir: str, *tables: str, **options):
+def _on_files(
+    job: Callable[..., Result],
+    spark: SparkSession,
+    data_dir: str,
+    *tables: str,
+    by_name: bool = False,
+) -> Result:
     """Unpack ``tables`` into text files, run a file job on them and remove those files again."""
     output = scratch_path(spark, "output")
     with scratch_scope(spark):
-        inputs = together(spark, *(partial(restore_files, spark, data_dir, t) for t in tables))
-        return job(spark, *inputs, output, **options)
+        unpacking = (partial(restore_files, spark, data_dir, table, by_name) for table in tables)
+        return job(spark, *together(spark, *unpacking), output)
 
 
 def load_vertex_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the raw vertex lines into a typed table, and give the verdict on each line.
+    """Load the raw vertex files into a typed table, and give the verdict on each line.
 
     Returns (line_id, status, id, name, cnt) for every line. The status is "blank", "field_count",
-    "bad_count", "empty_name" or "valid", and only valid lines have fields. The lines come straight
-    from the archive, because a text file would not carry their ids.
+    "bad_count", "empty_name" or "valid", and only valid lines have fields. The verdicts are those
+    of the load, but taken on the archived lines, because a text file does not carry their ids.
     """
+    _on_files(cleaning.load_vertex_file, spark, data_dir, "post_lines", by_name=True)
     lines = read_table(spark, data_dir, "post_lines")
-    return cleaning.load_vertex_lines(lines, scratch_path(spark)).drop("file_name", "line")
+    return judge_lines(lines, VERTICES).drop("file_name", "line")
 
 
 LOAD_VERTEX_LINES_SQL = f"""
@@ -51,8 +61,7 @@ def load_relation_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     Records are compared after trimming and with the count as a number. ``n_lines`` tells how many
     lines gave a record; their counts are not added.
     """
-    relations = restore_files(spark, data_dir, "relation_lines", by_name=True)
-    return cleaning.load_relation_file(spark, relations, scratch_path(spark))
+    return _on_files(cleaning.load_relation_file, spark, data_dir, "relation_lines", by_name=True)
 
 
 LOAD_RELATION_LINES_SQL = f"""
@@ -274,7 +283,7 @@ def full_run_by_edges(spark: SparkSession, data_dir: str) -> DataFrame:
     Each row has the group's label, its numbers of members, of members that the vertex files lack
     and of clean relations, and its total weight.
     """
-    return _on_files(full_run, spark, data_dir, *_BOTH, weights="edges").components()
+    return _on_files(partial(full_run, weights="edges"), spark, data_dir, *_BOTH).components()
 
 
 _CLEAN_GRAPH = f"""
@@ -296,7 +305,7 @@ def full_run_by_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     Each row has the account's recovered id and weight, and its group's label, size and total
     weight.
     """
-    return _on_files(full_run, spark, data_dir, *_BOTH, weights="posts").accounts()
+    return _on_files(partial(full_run, weights="posts"), spark, data_dir, *_BOTH).accounts()
 
 
 FULL_RUN_BY_POSTS_SQL = f"""

@@ -42,12 +42,12 @@ def restore_files(spark: SparkSession, data_dir: str, table: str, by_name: bool
     where a line came from. That takes a shuffle.
     """
     folder = scratch_path(spark, table)
-    lines = read_table(spark, data_dir, table).select("file_name", "line")
-    # With this ending, a line that itself ends in a carriage return is read back whole.
-    ending = "\r\n"
+    line = F.col("line")
+    # Readers take one carriage return for part of the line ending, so a line's own needs another.
+    text = F.when(line.endswith("\r"), F.concat(line, F.lit("\r"))).otherwise(line).alias("line")
+    lines = read_table(spark, data_dir, table).select("file_name", text)
     if by_name:
-        grouped = lines.hint("rebalance", "file_name")
-        save(grouped, folder, "text", lineSep=ending, partitionBy="file_name")
+        save(lines.hint("rebalance", "file_name"), folder, "text", partitionBy="file_name")
     else:
-        save(lines.select("line"), folder, "text", lineSep=ending)
+        save(lines.drop("file_name"), folder, "text")
     return folder

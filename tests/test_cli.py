@@ -55,6 +55,13 @@ def test_wrong_arguments_fail_with_a_message(spark, capsys, command, message):
     assert message in capsys.readouterr().err
 
 
+def test_a_warehouse_without_the_table_fails_with_a_message(spark, capsys, tmp_path):
+    (tmp_path / "warehouse").mkdir()
+    with pytest.raises(SystemExit):
+        main(["query", "vertex_degrees", str(tmp_path / "warehouse"), str(tmp_path / "out")], spark)
+    assert "relations.parquet" in capsys.readouterr().err
+
+
 def test_a_file_job_runs(spark, tmp_path):
     source = text_file(tmp_path / "relations.csv", "m1,1,a,2,b,3")
     main(["report", source, str(tmp_path / "out")], spark)
