@@ -7,7 +7,8 @@ from pyspark.sql import SparkSession
 
 from repostnet.sources import files
 
-# These change no result, and a session that is already running accepts them.
+# ``tuned`` switches these on and off while other threads may be running queries. So each must only
+# choose between equivalent plans; a setting that a chosen plan relies on does not belong here.
 TUNING = {
     # Split the partition of a hot account as soon as it is twice the usual size.
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
@@ -16,8 +17,6 @@ TUNING = {
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # Inferred null checks would compute each name key twice and keep shuffles from being reused.
     "spark.sql.constraintPropagation.enabled": "false",
-    # The branches of a union keep tasks of their own instead of sharing those of one branch.
-    "spark.sql.unionOutputPartitioning": "false",
     # The steps of a loop generate the same code. This lets them share one compiled copy of it.
     "spark.sql.codegen.useIdInClassName": "false",
 }

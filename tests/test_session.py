@@ -1,5 +1,6 @@
 """Session settings, and actions that run side by side."""
 
+from contextlib import nullcontext
 from threading import Barrier
 
 import pytest
@@ -37,6 +38,19 @@ def test_tuning_respects_the_owner_and_leaves_nothing_behind(plain_session):
     assert tuning_of(plain_session) == before
 
 
+@pytest.mark.parametrize("planned_with_tuning", [True, False])
+def test_tuning_may_change_between_planning_and_running(plain_session, planned_with_tuning):
+    plain_session.conf.set("spark.sql.adaptive.enabled", "false")
+    halves = [plain_session.range(n).selectExpr("id % 5 AS key").distinct() for n in (50, 60)]
+    counts = halves[0].union(halves[1]).groupBy("key").count().join(halves[0], "key")
+    scopes = [session.tuned(plain_session), nullcontext()]
+    planning, running = scopes if planned_with_tuning else reversed(scopes)
+    with planning:
+        counts.explain()
+    with running:
+        assert sorted(counts.collect()) == [(key, 2) for key in range(5)]
+
+
 def test_shuffles_grow_with_the_input_unless_the_user_chose(plain_session, tmp_path, monkeypatch):
     monkeypatch.setattr(session, "INPUT_BYTES_PER_PARTITION", 10)
     small, large = text_file(tmp_path / "a", "x" * 19), text_file(tmp_path / "b", "x" * 479)
