@@ -21,6 +21,7 @@ def propagate_labels(graph: Graph, iterations: int = 5, damp_hubs: bool = False)
     celebrity's label from flooding the graph.
     """
     arcs = graph.neighbours().union(graph.self_loops())
+    # A voter's say is a whole number, so that the order of adding cannot decide an election.
     say = F.ceil(1000 / F.log1p(F.sum("n_voters"))) if damp_hubs else F.lit(1)
     winner = F.max_by("label", F.struct("votes", -F.col("label")))
 
@@ -84,12 +85,14 @@ class _Level:
         """Let each vertex of (vid, volume, community, sweep) join the community that gains most."""
         share = F.sum("volume") / self.volume
         sized = with_totals(state, "community", share=share).select("vid", "community", "share")
+        # Per vertex and adjacent community: the strength of its ties to that community.
         options = (
             self.router.gather(self.router.send(self.arcs, sized))
             .groupBy("dst", "community")
             .agg(total("strength", where=~is_loop()), F.max("share"))
             .toDF("src", "option", "pull", "share")
         )
+        # The gain is that strength less what chance would give it with the other members.
         stays = F.col("option") == F.col("community")
         others = F.col("share") - F.when(stays, F.col("own_share")).otherwise(0)
         gain = F.col("pull") - others * F.col("volume")
@@ -139,7 +142,7 @@ def modularity_communities(graph: Graph, sweeps: int = 4, min_gain: float = 0.00
     """
     ties = both_ways(graph.pairs)
     loops = graph.self_loops().withColumn("strength", F.lit(0))
-    level = _Level.of(loops.union(ties.withColumn("weight", tie_strength("weight"))))
+    level = _Level.of(loops.union(ties.select("src", "dst", tie_strength("weight"))))
     weights = ties.groupBy(F.col("src").alias("vid")).agg(F.sum("weight").alias("weight"))
     accounts = graph.vertices.join(weights, "vid", "left").fillna({"weight": 0})
     accounts = accounts.withColumn("path", F.array().cast("array<bigint>"))
