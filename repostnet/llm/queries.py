@@ -8,11 +8,19 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from repostnet.llm.corpus import read_table, tokenizer_file
+from repostnet.llm.decontamination import find_leaks
+from repostnet.llm.extraction import extract_main_text
+from repostnet.llm.language_id import identify_languages, train_text_model
+from repostnet.llm.pieces import encode_documents
+from repostnet.llm.pii import find_personal_data
+from repostnet.llm.pii_labelers import KINDS
+from repostnet.llm.quality import judge_quality, trusted_documents
 from repostnet.llm.simhash import near_duplicate_groups
 from repostnet.llm.token_store import read_token_store, write_token_store
 from repostnet.scratch import scratch_path
 
 BYTE_PAIR_VOCABULARY = "byte_bpe_50k.json"
+PIECE_MODEL = "piece_bpe_32k.model"
 END_OF_DOCUMENT_ID = 2
 
 
@@ -46,3 +54,65 @@ def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """(doc_id, fingerprint, component_id, group_size): each document's group of near copies."""
     groups = near_duplicate_groups(read_table(spark, data_dir, "documents"))
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(doc_id, item_id, cosine, lcs_share, has_answer) for each benchmark item in a document."""
+    documents, benchmark = (read_table(spark, data_dir, t) for t in ("documents", "benchmark"))
+    return find_leaks(documents, benchmark).drop("text_hash")
+
+
+def best_segmentations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(doc_id, ids, segmentations, decodes_back): each document's best cuts into pieces."""
+    return encode_documents(read_table(spark, data_dir, "documents"), tokenizer_file(PIECE_MODEL))
+
+
+def perplexity_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(doc_id, lang, n_words, perplexity, threshold, keep), trusting the documents labelled good."""
+    documents = read_table(spark, data_dir, "documents")
+    trusted = trusted_documents(documents, read_table(spark, data_dir, "labels"))
+    return judge_quality(documents, trusted).drop("text_hash")
+
+
+def main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(page_id, url, text, n_chars, path, by_consensus): the article of each page."""
+    n_chars = F.length("text").cast("bigint").alias("n_chars")
+    extracted = extract_main_text(read_table(spark, data_dir, "pages"))
+    return extracted.select("page_id", "url", "text", n_chars, "path", "by_consensus")
+
+
+def page_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of each page and the evidence for it, learning the languages from documents."""
+    model = train_text_model(read_table(spark, data_dir, "documents"))
+    return identify_languages(read_table(spark, data_dir, "pages"), model)
+
+
+def personal_data_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: the number of base spans of each kind, their SHA-256, and all ``spans``.
+
+    Spans are written kind:start:end, by kind and then by start, with commas between them.
+    """
+    documents = read_table(spark, data_dir, "documents")
+    place = F.array_position(F.lit(list(KINDS)), F.col("kind"))
+    span = F.struct(place, "start", "end", "kind", "is_base")
+    found = find_personal_data(documents).groupBy("doc_id").agg(F.collect_list(span).alias("found"))
+
+    def listing(spans: Column) -> Column:
+        written = F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))
+        return F.array_join(written, ",")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter(base, lambda s: s["kind"] == kind)).cast("bigint").alias(f"n_{kind}")
+
+    every = F.coalesce(F.sort_array("found"), F.array())
+    base = F.filter(every, lambda s: s["is_base"])
+    return (
+        documents.select("doc_id")
+        .join(found, "doc_id", "left")
+        .select(
+            "doc_id",
+            *map(count, ("email", "ip", "card", "phone")),
+            F.sha2(listing(base), 256).alias("base_sha256"),
+            listing(every).alias("spans"),
+        )
+    )
