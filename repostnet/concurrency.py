@@ -9,8 +9,6 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
-from repostnet.session import tuned
-
 Action = Callable[[], Any]
 Starter = Callable[[Action], Future]
 
@@ -22,7 +20,7 @@ def side_work(spark: SparkSession) -> Iterator[Starter]:
     An action has the job group and the scratch scope of its starter, and its failure is raised.
     """
     started = []
-    with tuned(spark), ThreadPoolExecutor() as threads:
+    with ThreadPoolExecutor() as threads:
 
         def start(action: Action) -> Future:
             inheriting = inheritable_thread_target(spark)(action)

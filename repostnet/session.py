@@ -1,15 +1,15 @@
-"""Spark sessions, and the settings that the jobs are tuned for."""
+"""Spark sessions, and the settings that the jobs are tuned for.
 
-from collections.abc import Iterable, Iterator, Mapping
-from contextlib import contextmanager
+The settings are made once, when a session is built. No result depends on them.
+"""
+
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import SparkSession
 
 from repostnet.sources import files
 
-# ``tuned`` switches these on and off while other threads may be running queries. So each must only
-# choose between equivalent plans; a setting that a chosen plan relies on does not belong here.
-TUNING = {
+SETTINGS = {
     # Split the partition of a hot account as soon as it is twice the usual size.
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
@@ -19,10 +19,6 @@ TUNING = {
     "spark.sql.constraintPropagation.enabled": "false",
     # The steps of a loop generate the same code. This lets them share one compiled copy of it.
     "spark.sql.codegen.useIdInClassName": "false",
-}
-
-SETTINGS = {
-    **TUNING,
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
@@ -60,19 +56,6 @@ def build_session(
     return builder.config(map={**SETTINGS, **(overrides or {})}).getOrCreate()
 
 
-@contextmanager
-def tuned(spark: SparkSession) -> Iterator[None]:
-    """Apply ``TUNING`` inside the block. What the session's owner has set is left as it is."""
-    missing = [name for name in TUNING if spark.conf.get(name, None) is None]
-    for name in missing:
-        spark.conf.set(name, TUNING[name])
-    try:
-        yield
-    finally:
-        for name in missing:
-            spark.conf.unset(name)
-
-
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of partitions that a shuffle starts with."""
     initial = spark.conf.get(_INITIAL_PARTITIONS, None)

@@ -5,13 +5,10 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from repostnet.session import tuned
-
 
 def save(frame: DataFrame, path: str, file_format: str = "parquet", **options: Any) -> None:
-    """Compute ``frame`` with the library's tuning and write it to the folder ``path``."""
-    with tuned(frame.sparkSession):
-        frame.write.save(path, file_format, mode="overwrite", **options)
+    """Write ``frame`` to the folder ``path``."""
+    frame.write.save(path, file_format, mode="overwrite", **options)
 
 
 def write_table(frame: DataFrame, path: str, **options: Any) -> DataFrame:

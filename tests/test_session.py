@@ -1,6 +1,5 @@
 """Session settings, and actions that run side by side."""
 
-from contextlib import nullcontext
 from threading import Barrier
 
 import pytest
@@ -17,38 +16,23 @@ INITIAL_PARTITIONS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
 
 @pytest.fixture
 def plain_session(spark):
-    other = spark.newSession()
-    for name in session.TUNING:
-        other.conf.unset(name)
-    return other
-
-
-def tuning_of(spark):
-    return {name: spark.conf.get(name, None) for name in session.TUNING}
-
-
-def test_tuning_respects_the_owner_and_leaves_nothing_behind(plain_session):
-    plain_session.conf.set(SKEW_FACTOR, "7")
-    before = tuning_of(plain_session)
-    with pytest.raises(ZeroDivisionError), session.tuned(plain_session):
-        with session.tuned(plain_session):
-            pass
-        assert tuning_of(plain_session) == {**session.TUNING, SKEW_FACTOR: "7"}
-        raise ZeroDivisionError
-    assert tuning_of(plain_session) == before
-
-
-@pytest.mark.parametrize("planned_with_tuning", [True, False])
-def test_tuning_may_change_between_planning_and_running(plain_session, planned_with_tuning):
-    plain_session.conf.set("spark.sql.adaptive.enabled", "false")
-    halves = [plain_session.range(n).selectExpr("id % 5 AS key").distinct() for n in (50, 60)]
-    counts = halves[0].union(halves[1]).groupBy("key").count().join(halves[0], "key")
-    scopes = [session.tuned(plain_session), nullcontext()]
-    planning, running = scopes if planned_with_tuning else reversed(scopes)
-    with planning:
-        counts.explain()
-    with running:
-        assert sorted(counts.collect()) == [(key, 2) for key in range(5)]
+    return spark.newSession()
+
+
+def test_a_built_session_has_the_settings_unless_its_owner_chose_others(spark):
+    assert spark.conf.get(SKEW_FACTOR) == session.SETTINGS[SKEW_FACTOR]
+    assert spark.conf.get("spark.sql.session.timeZone") == "Asia/Kathmandu"
+
+
+def test_writes_and_side_work_change_no_setting(plain_session):
+    plain_session.conf.unset(SKEW_FACTOR)
+    before = plain_session.conf.getAll
+
+    def write_and_look():
+        materialize(plain_session.range(3))
+        return plain_session.conf.getAll
+
+    assert together(plain_session, write_and_look, write_and_look) == [before, before]
 
 
 def test_shuffles_grow_with_the_input_unless_the_user_chose(plain_session, tmp_path, monkeypatch):
