@@ -113,7 +113,7 @@ def redact(documents: DataFrame, min_probability: float = MIN_PROBABILITY) -> Da
     except that ``n_chars``, if there is one, follows a changed text.
     """
     spans = find_personal_data(documents, min_probability).withColumn("covered", _covered_up_to())
-    cut = F.struct(*(F.col(name).cast("int") for name in ("covered", "start")), "kind")
+    cut = F.struct(*(F.col(name).cast("int").alias(name) for name in ("covered", "start")), "kind")
     plans = materialize(
         spans.where("end > covered")
         .groupBy(*_DOCUMENT)
