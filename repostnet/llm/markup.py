@@ -72,7 +72,7 @@ def _attributes(source: str) -> dict[str, str]:
 
 
 class _Element:
-    n_chars = n_bare_children = path = 0
+    n_chars = n_shown = n_linked = n_bare_children = path = 0
     score = 0.0
     has_blocks = has_headline = is_dropped = False
 
@@ -110,6 +110,7 @@ class Page:
         self._runs: list[tuple[int, _Element, str]] = []
         self._read(source)
         self._drop_furniture()
+        self._containers = self._find_containers()
         self.scores = self._score_containers()
 
     def _read(self, source: str) -> None:
@@ -180,9 +181,9 @@ class Page:
             element.in_content = parent.in_content or (element.bonus > 1 and not element.in_header)
         self._runs = [run for run in self._runs if not (run[1].is_dropped or run[1].in_header)]
 
-    def _score_containers(self) -> dict[int, float]:
+    def _find_containers(self) -> list[_Element]:
         root, *others = self._elements
-        root.container, self._containers = root, [root]
+        root.container, containers = root, [root]
         for element in others:
             outer, is_bare = element.parent.container, element.step in ("div", "td")
             element.container = outer
@@ -193,15 +194,25 @@ class Page:
                     element.step += f"[{outer.n_bare_children}]"
                 element.path = xxhash.xxh64_intdigest(element.step.encode(), outer.path) >> 1
                 element.container = element
-                self._containers.append(element)
+                containers.append(element)
+        return containers
 
+    def _score_containers(self) -> dict[int, float]:
+        """Text outside links speaks for a container, the more the nearer it is, and links against."""
         for _, element, text in self._runs:
-            element.container.score += 0 if element.in_link else len(text.strip())
+            container, size = element.container, len(text.strip())
+            container.n_shown += size
+            container.n_linked += size * element.in_link
+            container.score += size * (not element.in_link)
         scores = {}
         for container in reversed(self._containers):
-            if container.parent:
-                container.parent.container.score += INHERITED_SHARE * container.score
-            if (score := container.score * container.bonus) > scores.get(container.path, 0):
+            if outer := container.parent and container.parent.container:
+                outer.n_shown += container.n_shown
+                outer.n_linked += container.n_linked
+                outer.score += INHERITED_SHARE * container.score
+            link_density = container.n_linked / max(1, container.n_shown)
+            score = container.score * container.bonus * (1 - link_density)
+            if score > scores.get(container.path, 0):
                 scores[container.path] = score
         return scores
 
