@@ -40,6 +40,8 @@ def slices(
         cuts = run_starts(offsets_of(sizes)[:-1] // max_bytes)
         for start, end in pairwise([*cuts, len(batch)]):
             yield batch[start:end]
+            # Arrow's allocator would otherwise hold on to several slices' worth of freed memory.
+            pa.default_memory_pool().release_unused()
 
 
 def offsets_of(sizes: Iterable[int]) -> np.ndarray:

@@ -1,5 +1,6 @@
 """Encoding batches of text with a vocabulary of the ``tokenizers`` library."""
 
+import re
 import string
 
 import numpy as np
@@ -10,8 +11,14 @@ from repostnet.llm.words import WordMemo, cut_texts, join_lists
 
 # The bytes that start the UTF-8 form of white space outside ASCII.
 _SPACE_LEAD_BYTES = b"\xc2\xe1\xe2\xe3"
+_IDS = pa.list_(pa.uint32())
 _SEPARATORS, _PUNCTUATION = " \n", ".,"
 _IS_SEPARATOR, _IS_PUNCTUATION, _IS_LETTER, _IS_VISIBLE = 1, 2, 4, 8
+# Latin and Cyrillic letters, which every version of Unicode has called letters.
+_PLAIN_WORD = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ſЀ-џ]+")
+# A byte-level vocabulary writes the unprintable bytes as the characters from U+0100 on.
+_UNPRINTABLE = (*range(0x21), *range(0x7F, 0xA1), 0xAD)
+_BYTE_CHARACTERS = {byte: 0x100 + number for number, byte in enumerate(_UNPRINTABLE)}
 
 
 class TextEncoder:
@@ -27,7 +34,7 @@ class TextEncoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._added = list(self._tokenizer.get_added_tokens_decoder().values())
-        self._memo = WordMemo(self._encode) if self._encodes_chunks_alike() else None
+        self._memo = WordMemo(self._encode_chunks) if self._encodes_chunks_alike() else None
 
         self._traits = np.where(np.arange(256) > ord(" "), _IS_VISIBLE, 0).astype(np.uint8)
         # An added token ends the text before it, which changes how white space there is grouped.
@@ -44,13 +51,24 @@ class TextEncoder:
     def __call__(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each text."""
         if self._memo is None:
-            return self._encode(texts.to_pylist())
+            return pa.array([self._encode(text) for text in texts.to_pylist()], _IDS)
         chunks, offsets = cut_texts(texts, self._may_cut)
         return join_lists(self._memo(chunks), offsets)
 
-    def _encode(self, texts: list[str]) -> pa.ListArray:
-        encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return pa.array([encoding.ids for encoding in encodings], pa.list_(pa.uint32()))
+    def _encode(self, text: str) -> list[int]:
+        return self._tokenizer.encode(text, add_special_tokens=False).ids
+
+    def _encode_chunks(self, chunks: list[str]) -> pa.ListArray:
+        merge = self._tokenizer.model.tokenize
+
+        def encode(chunk: str) -> list[int]:
+            if not _PLAIN_WORD.fullmatch(chunk):
+                return self._encode(chunk)
+            # There is nothing left to split, so the word can go straight to the merges.
+            spelled = chunk.encode().decode("latin-1").translate(_BYTE_CHARACTERS)
+            return [token.id for token in merge(spelled)]
+
+        return pa.array([encode(chunk) for chunk in chunks], _IDS)
 
     def _encodes_chunks_alike(self) -> bool:
         splitter = self._tokenizer.pre_tokenizer
@@ -60,6 +78,7 @@ class TextEncoder:
             and splitter.use_regex
             and not splitter.add_prefix_space
             and not any(token.lstrip or token.rstrip or token.single_word for token in self._added)
+            and not any(token.content.isalpha() for token in self._added)
             and not any(set(token.content) & set(_SEPARATORS + _PUNCTUATION) for token in self._added)
         )
 

@@ -31,8 +31,8 @@ from repostnet.scratch import materialize
 from repostnet.sources import files
 from repostnet.sources.sinks import write_table
 
-SHARD_IDS = 1 << 23
-_ENCODE_BYTES = 8 << 20
+SHARD_IDS = 1 << 22
+_ENCODE_BYTES = 2 << 20
 _READ_IDS = 1 << 20
 _WRITTEN_SCHEMA = (
     "task BIGINT, number BIGINT, file STRING, n_ids BIGINT, n_docs BIGINT, "

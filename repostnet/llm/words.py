@@ -6,16 +6,36 @@ from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from repostnet.llm.arrays import GOLDEN, code_points, mix, offsets_of, utf8_bytes
 
-MEMO_WORDS = 1 << 20
+MEMO_BYTES = 48 << 20
 _SPACE, _SYMBOL, _LETTER, _SYLLABLE = range(4)
 # Scripts written without spaces: Thai, the two kana and the Han ideographs.
 _UNSPACED_RANGES = ((0x0E00, 0x0E80), (0x3040, 0x3100), (0x3400, 0xA000), (0x20000, 0x32000))
 _COMBINING_RANGE = range(0x0300, 0x2000)
 
 
+class SpanHasher:
+    """Hashes any number of spans of an array of small numbers in one pass over the array."""
+
+    def __init__(self):
+        self._powers = self._inverse_powers = np.zeros(0, np.uint64)
+
+    def __call__(self, values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """A span's polynomial hash is a difference of prefix sums, shifted back to position 0."""
+        n = len(values) + 1
+        if n > len(self._powers):
+            inverse = np.uint64(pow(int(GOLDEN), -1, 1 << 64))
+            self._powers = np.cumprod(np.full(n + n // 8, GOLDEN))
+            self._inverse_powers = np.cumprod(np.full(n + n // 8, inverse))
+        sums = np.zeros(n, np.uint64)
+        np.multiply(values, self._powers[1:n], out=sums[1:])
+        np.cumsum(sums, out=sums)
+        return mix((sums.take(ends) - sums.take(starts)) * self._inverse_powers.take(starts))
+
+
 class WordHasher:
     """Turns texts into 64-bit hashes of their lower-cased words.
 
@@ -32,29 +52,18 @@ class WordHasher:
         for start, end in _UNSPACED_RANGES:
             script = kind[start:end]
             script[script == _LETTER] = _SYLLABLE
-        self._kind = kind
-        self._powers = self._inverse_powers = np.zeros(0, np.uint64)
+        self._kind, self._hash_spans = kind, SpanHasher()
 
     def __call__(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """The hashes of all words in order, and the offsets of the texts among them."""
         lowered = [text.lower() for text in texts]
         points = code_points(" ".join(["", *lowered, ""]))
         kind = self._kind.take(points)
-        borders = np.flatnonzero((kind[:-1] != kind[1:]) | (kind[1:] == _SYLLABLE))
-        opening = np.flatnonzero(kind[1:].take(borders))
-        before, last = borders.take(opening), borders[1:].take(opening)
-
-        # A word's polynomial hash is a difference of prefix sums, shifted back to position zero.
-        self._reserve(len(points))
-        sums = np.cumsum(points * self._powers[: len(points)])
-        hashes = mix((sums.take(last) - sums.take(before)) * self._inverse_powers.take(before))
-        return hashes, np.searchsorted(before, offsets_of([len(text) + 1 for text in lowered]))
-
-    def _reserve(self, n: int) -> None:
-        if n > len(self._powers):
-            inverse = np.uint64(pow(int(GOLDEN), -1, 1 << 64))
-            self._powers = np.cumprod(np.full(n + n // 8, GOLDEN))
-            self._inverse_powers = np.cumprod(np.full(n + n // 8, inverse))
+        borders = 1 + np.flatnonzero((kind[:-1] != kind[1:]) | (kind[1:] == _SYLLABLE))
+        opening = np.flatnonzero(kind.take(borders))
+        starts, ends = borders.take(opening), borders[1:].take(opening)
+        text_starts = offsets_of([len(text) + 1 for text in lowered])
+        return self._hash_spans(points, starts, ends), np.searchsorted(starts, text_starts)
 
 
 def cut_texts(
@@ -75,30 +84,43 @@ def cut_texts(
 
 
 class WordMemo:
-    """Computes a value once for each distinct word, and remembers the first ``capacity`` of them.
+    """Computes a value once for each distinct word, and remembers up to ``max_bytes`` of them.
 
-    Frequent words turn up early, so those are the ones worth keeping. A word that finds no room is
-    computed again in the next batch; the results never depend on the capacity.
+    Frequent words turn up early, so the first are the ones worth keeping. A word that finds no room
+    is computed again in a later batch; the results never depend on what is remembered.
     """
 
-    _WORDS_PER_CALL = 10_000
+    _WORDS_PER_CALL = 2000
 
-    def __init__(self, compute: Callable[[list[str]], pa.Array], capacity: int = MEMO_WORDS):
-        self._compute, self._capacity = compute, capacity
-        self._words, self._values = pa.array([], pa.large_string()), compute([])
+    def __init__(self, compute: Callable[[list[str]], pa.Array], max_bytes: int = MEMO_BYTES):
+        self._compute, self._max_bytes, self._hash_spans = compute, max_bytes, SpanHasher()
+        # The index ends with the highest hash, so that every search ends at some word.
+        self._words, self._values = pa.array([""], pa.large_string()), compute([""])
+        self._hashes, self._rows = np.array([2**64 - 1], np.uint64), np.zeros(1, np.int32)
 
     def __call__(self, words: pa.Array) -> pa.Array:
         """The value of each word."""
-        n_known = len(self._words)
-        encoded = pa.concat_arrays([self._words, words]).dictionary_encode()
-        distinct = encoded.dictionary
-        computed = (
-            self._compute(distinct[start : start + self._WORDS_PER_CALL].to_pylist())
-            for start in range(n_known, len(distinct), self._WORDS_PER_CALL)
-        )
+        encoded = words.dictionary_encode()
+        data, offsets = utf8_bytes(encoded.dictionary)
+        hashes = self._hash_spans(data, offsets[:-1], offsets[1:])
+        order = np.argsort(hashes)
+        distinct, hashes = encoded.dictionary.take(order), hashes[order]
+        slots = np.searchsorted(self._hashes, hashes)
+        rows = self._rows[slots]
+
+        new = np.flatnonzero(pc.not_equal(self._words.take(rows), distinct))
+        rows[new] = len(self._words) + np.arange(len(new))
+        groups = np.split(new, range(self._WORDS_PER_CALL, len(new), self._WORDS_PER_CALL))
+        computed = (self._compute(distinct.take(group).to_pylist()) for group in groups)
         values = pa.concat_arrays([self._values, *computed])
-        self._words, self._values = distinct[: self._capacity], values[: self._capacity]
-        return values.take(encoded.indices[n_known:])
+        if self._words.nbytes + values.nbytes + self._hashes.nbytes <= self._max_bytes:
+            self._words, self._values = pa.concat_arrays([self._words, distinct.take(new)]), values
+            self._hashes = np.insert(self._hashes, slots[new], hashes[new])
+            self._rows = np.insert(self._rows, slots[new], rows[new])
+
+        row_of_code = np.empty_like(rows)
+        row_of_code[order] = rows
+        return values.take(row_of_code.take(encoded.indices))
 
 
 def join_lists(lists: pa.ListArray, offsets: np.ndarray) -> pa.ListArray:
