@@ -160,7 +160,8 @@ def votes() -> dict[str, Column]:
         email=~value.rlike(r"^\.|\.\.|\.@|[0-9]$"),
         card=value.rlike(f"^{_CARD_LAYOUT}$"),
         phone=~value.rlike(r"[ .-]{2}|[0-9]{13}"),
-        secret=value.rlike("[0-9]") & value.rlike("[A-Za-z]") | value.rlike("^[A-Z]{20}$"),
+        # Hexadecimal digits alone are as likely a checksum as a key.
+        secret=F.when(value.rlike(r"\P{XDigit}"), value.rlike("[0-9]|^[A-Z]{20}$")),
     )
     listed = _by_kind(
         email=value.rlike(rf"(?i)\b{MAIL_SUFFIXES}$"),
