@@ -31,7 +31,7 @@ from repostnet.scratch import materialize, snapshot
 from repostnet.session import MAX_PARTITIONS, shuffle_partitions
 
 VOCABULARY_SIZE = 20_000
-UNKNOWN, BOUNDARY, FIRST_WORD = range(3)
+UNKNOWN, NOISE, BOUNDARY, FIRST_RANK = range(4)
 # For text so small or so regular that the discounts cannot be estimated.
 FALLBACK_DISCOUNTS = (0.0, 0.5, 1.0, 1.5)
 TOKENS_PER_SHARD = 1 << 21
@@ -50,8 +50,8 @@ _COUNTS = f"shard INT, {packets.COLUMNS}"
 class Vocabulary:
     """Turns texts into trigram keys. Words are lower-cased, and a run of symbols is a word too.
 
-    A word that only repeats the two before it counts as unknown. Otherwise a page that says nothing
-    but "the the the" would be among the likeliest of all.
+    Unknown words are common in good text and unknown symbols are not, so those are ``NOISE``. So is a
+    word that only repeats the two before it, or "the the the" would be among the likeliest texts.
     """
 
     def __init__(self, hashes: np.ndarray):
@@ -64,11 +64,11 @@ class Vocabulary:
 
     def _trigrams(self, texts: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
         hashes, offsets = self._hash_words(texts["text"].to_pylist())
-        ranks = pc.index_in(hashes, self._hashes).fill_null(UNKNOWN - FIRST_WORD)
-        ids = ranks.to_numpy().astype(np.int64) + FIRST_WORD
+        ranks = pc.index_in(hashes, self._hashes).fill_null(-1).to_numpy()
+        ids = np.where(ranks < 0, np.where(hashes & 1, NOISE, UNKNOWN), ranks + FIRST_RANK)
         text = owners(offsets)
         repeats = (hashes[1:] == hashes[:-1]) & (text[1:] == text[:-1])
-        ids[2:][repeats[1:] & repeats[:-1]] = UNKNOWN
+        ids[2:][repeats[1:] & repeats[:-1]] = NOISE
 
         last = np.insert(ids, offsets[1:], BOUNDARY)
         middle = np.roll(last, 1)
@@ -216,7 +216,7 @@ class KneserNeyModel:
                     keys, owner = packets.unpack(row)
                     word = keys & _LAST_WORD
                     lower = orders[2].interpolate(keys & ~_FIRST_WORD, unigrams[word])
-                    nats = unknown_cost * (word == UNKNOWN) - np.log(orders[3].interpolate(keys, lower))
+                    nats = unknown_cost * (word < BOUNDARY) - np.log(orders[3].interpolate(keys, lower))
                     sums = np.bincount(owner, np.rint(nats * _UNITS_PER_NAT)).astype(np.int64)
                     charged = np.flatnonzero(sums)
                     yield {**row, **packets.pack(charged, sums[charged])}
@@ -251,14 +251,14 @@ def train_kneser_ney(texts: DataFrame, vocabulary_size: int = VOCABULARY_SIZE) -
     The vocabulary is the ``vocabulary_size`` most frequent words that occur more than once; the
     others teach the model where unknown words appear.
     """
-    if not 0 < vocabulary_size <= _LAST_WORD + 1 - FIRST_WORD:
-        raise ValueError(f"vocabulary_size must be between 1 and {_LAST_WORD + 1 - FIRST_WORD}")
+    if not 0 < vocabulary_size <= _LAST_WORD + 1 - FIRST_RANK:
+        raise ValueError(f"vocabulary_size must be between 1 and {_LAST_WORD + 1 - FIRST_RANK}")
     spark, texts = texts.sparkSession, texts.select(or_empty("text"))
     n_texts, words = texts.count(), snapshot(_word_counts(texts), n_words=F.sum("n"))
     frequent = words.frame.where("n > 1").orderBy(F.desc("n"), "word").limit(vocabulary_size)
     hashes, counts = (column.to_numpy() for column in frequent.toArrow().columns)
     n_unknown = (words.figures["n_words"] or 0) - counts.sum()
-    frequencies = np.concatenate([[n_unknown, n_texts], counts])
+    frequencies = np.concatenate([[n_unknown, 0, n_texts], counts])
     n_shards = max(frequencies.sum() // TOKENS_PER_SHARD, shuffle_partitions(spark))
     bounds = _shard_bounds(frequencies + 1, min(n_shards, MAX_PARTITIONS))
     vocabulary = PerWorker(spark, Vocabulary, hashes.view(np.uint64))

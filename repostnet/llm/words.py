@@ -40,7 +40,8 @@ class WordHasher:
     """Turns texts into 64-bit hashes of their lower-cased words.
 
     A word is a run of letters and digits, or one character of a script written without spaces.
-    With ``symbols``, each run of other visible characters is a word as well.
+    With ``symbols``, each run of other visible characters is a word as well, and only those
+    have odd hashes.
     """
 
     def __init__(self, symbols: bool = False):
@@ -63,7 +64,8 @@ class WordHasher:
         opening = np.flatnonzero(kind.take(borders))
         starts, ends = borders.take(opening), borders[1:].take(opening)
         text_starts = offsets_of([len(text) + 1 for text in lowered])
-        return self._hash_spans(points, starts, ends), np.searchsorted(starts, text_starts)
+        hashes = self._hash_spans(points, starts, ends) << 1 | (kind.take(starts) == _SYMBOL)
+        return hashes, np.searchsorted(starts, text_starts)
 
 
 def cut_texts(
