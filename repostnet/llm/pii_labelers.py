@@ -91,7 +91,7 @@ PROPOSERS = (
     Proposer("national_id", _DIGIT, "(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?!-?[0-9])"),
     Proposer(
         "secret",
-        _DIGIT,
+        "[0-9]|[A-Z]{20}",
         rf"""(?<!{_KEY})(?={_KEY}{{12}})(?:(?={KEY_PREFIXES})|(?<=[=:] ?["']?)){_KEY}++""",
     ),
     Proposer(

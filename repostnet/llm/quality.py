@@ -13,7 +13,7 @@ TOLERANCE = 2.0
 HELD_OUT_ONE_IN = 8
 MIN_HELD_OUT = 20
 # The mean cost of n words varies by about this many nats over the root of n, at two deviations.
-_SAMPLING_NOISE = 6.0
+_SAMPLING_NOISE = 9.0
 
 
 def trusted_documents(documents: DataFrame, labels: DataFrame) -> DataFrame:
