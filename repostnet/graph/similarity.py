@@ -5,15 +5,15 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from repostnet.functions.fields import total
 from repostnet.graph.dictionary import Graph
 from repostnet.operators.skew import lookup, part_number, with_rank, with_totals
-from repostnet.scratch import materialize
+from repostnet.scratch import materialize, snapshot
+from repostnet.session import MAX_PARTITIONS, shuffle_partitions
 
-# A target shared by more sets than this is too popular to pair them up by itself.
-CROWD = 200
-# Two sets of similarity 0.7 agree in at least one of these MinHash bands with probability 0.996.
-BANDS = 20
-HASHES_PER_BAND = 4
+# The sets that share a target are compared block by block, and a task gets so many comparisons.
+SETS_PER_BLOCK = 500
+COMPARISONS_PER_TASK = 20_000_000
 _HEADS_PER_PART = 1000
 
 
@@ -21,23 +21,23 @@ def similar_accounts(
     graph: Graph,
     min_similarity: Fraction = Fraction(7, 10),
     min_targets: int = 5,
-    crowd: int = CROWD,
+    sets_per_block: int = SETS_PER_BLOCK,
 ) -> DataFrame:
     """(key_a, key_b, n_shared, similarity) for heads whose target sets have a high Jaccard index.
 
     Heads with equal targets are treated as one set until the end, so a ring of copies costs no
     more than one account and is never missed. Sets are paired up only through their rarest targets
     (Xiao et al., "Efficient Similarity Joins for Near Duplicate Detection", 2008), which loses no
-    pair. Where even those are shared by more than ``crowd`` sets, MinHash bands split the crowd;
-    only there can a pair be missed. Every reported figure is exact.
+    pair. Where even those are shared by many sets, the comparisons are spread over many tasks in
+    blocks of ``sets_per_block``. The result is exact and does not depend on that number.
     """
     heads = _heads_by_target_set(graph.edges, min_targets)
-    sets = heads.where(F.col("src") == F.col("set")).select("set", "size", "n_heads")
+    sets = heads.where(F.col("src") == F.col("set")).select("set", "size", "bitmap", "n_heads")
     targets = lookup(graph.edges.select(F.col("src").alias("set"), "dst"), sets, "set")
     targets = with_totals(targets.drop("n_heads"), "dst", n_sets=F.count("*"))
     targets = with_rank(targets, "set", ["n_sets", "dst"])
 
-    candidates = _candidates(targets, min_similarity, crowd)
+    candidates = candidate_pairs(targets, min_similarity, sets_per_block).distinct()
     members = targets.select("set", "dst")
     of_first = lookup(members.toDF("set_a", "dst"), candidates, "set_a")
     shared = lookup(of_first, members.toDF("set_b", "dst"), ["set_b", "dst"], "left_semi")
@@ -64,51 +64,55 @@ def _enough(n_shared: Column, sizes: Column, bound: Fraction) -> Column:
 
 
 def _heads_by_target_set(edges: DataFrame, min_targets: int) -> DataFrame:
-    """(src, size, set, n_heads, part): ``set`` is the first head with the same 128-bit digest."""
+    """(src, size, bitmap, set, n_heads, part) for each head with enough targets.
+
+    ``set`` is the first head with the same 128-bit digest. Each target flips one bit of ``bitmap``,
+    so two sets differ in at least as many targets as bits.
+    """
+    bitmap = F.bit_xor(F.expr("shiftleft(1L, int(pmod(xxhash64(dst), 64)))")).alias("bitmap")
     digests = {f"digest_{seed}": F.bit_xor(F.xxhash64(F.lit(seed), "dst")) for seed in (1, 2)}
     summaries = edges.groupBy("src").agg(
-        F.count("*").alias("size"), *(value.alias(name) for name, value in digests.items())
+        F.count("*").alias("size"), bitmap, *(value.alias(name) for name, value in digests.items())
     )
     eligible = summaries.where(F.col("size") >= min_targets)
     grouped = with_totals(eligible, ["size", *digests], set=F.min("src"), n_heads=F.count("*"))
     part = part_number("n_heads", _HEADS_PER_PART, "src").alias("part")
-    return materialize(grouped.select("src", "size", "set", "n_heads", part))
+    return materialize(grouped.select("src", "size", "bitmap", "set", "n_heads", part))
 
 
-def _candidates(targets: DataFrame, bound: Fraction, crowd: int) -> DataFrame:
-    """(set_a, set_b, sizes) for sets that share a target early enough in the order of rarity."""
+def candidate_pairs(targets: DataFrame, bound: Fraction, sets_per_block: int) -> DataFrame:
+    """(set_a, set_b, sizes) each time that two sets share a target early in the order of rarity.
+
+    ``targets`` has a row (set, size, bitmap, dst, n_sets, rank) for each target of each set.
+    """
     size, rest = F.col("size"), F.col("rest")
     # If this target is the first that two sets share, they share at most ``rest`` targets.
     ranked = targets.withColumn("rest", size - F.col("rank") + 1)
     early = ranked.where((F.col("n_sets") > 1) & _enough(rest, size + rest, bound))
-
-    is_crowded = F.col("n_sets") > crowd
-    crowded = early.where(is_crowded)
-    bands = _bands(lookup(targets, crowded.select("set").distinct(), "set", "left_semi"))
-    entries = materialize(
-        lookup(crowded, bands, "set")
-        .unionByName(early.where(~is_crowded).withColumn("band", F.lit(0)))
-        .select("dst", "band", "set", "size", "rest")
-    )
-
-    smaller = entries.where(_enough(rest, 2 * size, bound))
-    met = lookup(
-        smaller.toDF("dst", "band", "set_a", "size_a", "rest_a"),
-        entries.toDF("dst", "band", "set_b", "size_b", "rest_b"),
-        ["dst", "band"],
-    )
-    sizes = F.col("size_a") + F.col("size_b")
-    in_order = F.array("size_a", "set_a") < F.array("size_b", "set_b")
-    possible = met.where(in_order & _enough(F.least("rest_a", "rest_b"), sizes, bound))
-    return possible.select("set_a", "set_b", sizes.alias("sizes")).distinct()
-
-
-def _bands(targets: DataFrame) -> DataFrame:
-    """(set, band): the MinHash bands of each set."""
-    numbered = targets.select("set", "dst", F.explode(F.lit(list(range(BANDS)))).alias("number"))
-    minima = (F.min(F.xxhash64("number", F.lit(row), "dst")) for row in range(HASHES_PER_BAND))
-    bands = numbered.groupBy("set", "number").agg(F.xxhash64(*minima).alias("band"))
-    return bands.drop("number")
+    entries = snapshot(with_totals(early, "dst", n_early=F.count("*")), work=total("n_early"))
+    n_tasks = min(entries.figures["work"] // COMPARISONS_PER_TASK, MAX_PARTITIONS)
+    n_tasks = max(n_tasks, shuffle_partitions(targets.sparkSession))
+
+    def in_tiles(rows: DataFrame, side: str, other: str) -> DataFrame:
+        """A copy of each entry for every block of the other side."""
+        blocks = F.expr(f"sequence(0L, (n_early - 1) DIV {sets_per_block})")
+        copies = rows.select(
+            "dst",
+            part_number("n_early", sets_per_block, "set").alias(f"block_{side}"),
+            F.explode(blocks).alias(f"block_{other}"),
+            F.struct("size", "set", "rest", "bitmap").alias(side),
+        )
+        # Left to choose, Spark would size the tasks by their small input and not by their work.
+        return copies.repartition(n_tasks, *tile).hint("merge")
+
+    tile = ["dst", "block_a", "block_b"]
+    smaller = entries.frame.where(_enough(rest, 2 * size, bound))
+    met = in_tiles(smaller, "a", "b").join(in_tiles(entries.frame, "b", "a"), tile)
+    sizes = F.col("a.size") + F.col("b.size")
+    n_different = F.bit_count(F.col("a.bitmap").bitwiseXOR(F.col("b.bitmap")))
+    most_shared = F.least("a.rest", "b.rest", F.shiftright(sizes - n_different, 1))
+    possible = met.where((F.col("a") < F.col("b")) & _enough(most_shared, sizes, bound))
+    return possible.select("a.set", "b.set", sizes).toDF("set_a", "set_b", "sizes")
 
 
 def _one_row_per_head(pairs: DataFrame, heads: DataFrame, side: str) -> DataFrame:

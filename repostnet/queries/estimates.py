@@ -68,6 +68,6 @@ def approx_similar_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairs of accounts that repost nearly the same accounts, as rings and aliases do.
 
     Returns (key_a, key_b, n_shared, similarity) for accounts with five or more targets whose
-    Jaccard index is at least 0.7. The figures are exact; a pair is rarely missed.
+    Jaccard index is at least 0.7. No pair is missed, and the figures are exact.
     """
     return similar_accounts(graph(spark, data_dir))

@@ -2,12 +2,13 @@
 
 import random
 from collections import Counter
+from fractions import Fraction
 from itertools import combinations
 
 from pyspark.sql import functions as F
 
 from repostnet.graph.dictionary import Graph
-from repostnet.graph.similarity import similar_accounts
+from repostnet.graph.similarity import candidate_pairs, similar_accounts
 from repostnet.operators import sketches
 from repostnet.queries import estimates
 from tests import brute_force
@@ -109,7 +110,7 @@ def test_name_overlap_among_far_more_keys_than_the_sketch_holds(spark):
     assert_overlaps(rows(found), {table: set(range(*span)) for table, span in spans.items()})
 
 
-def test_similar_accounts_are_exact_while_no_target_is_crowded(spark, warehouse):
+def test_similar_accounts_are_exact(spark, warehouse):
     expected = brute_force.similar_pairs(brute_force.read_links(warehouse))
     assert rows(estimates.approx_similar_accounts(spark, warehouse)) == expected
 
@@ -121,10 +122,17 @@ def test_similar_accounts_when_every_target_is_crowded(spark):
         for fan in range(250)
         for star in draw.sample(range(12), draw.randint(4, 10))
     ]
-    expected = set(brute_force.similar_pairs(edges))
-    found = rows(similar_accounts(Graph.from_links(links_of(spark, edges)), crowd=10))
-    missed = expected - set(found)
-    assert len(found) == len(expected) - len(missed)
-    assert len(missed) <= 0.02 * len(expected)
+    found = rows(similar_accounts(Graph.from_links(links_of(spark, edges)), sets_per_block=10))
+    assert found == brute_force.similar_pairs(edges)
     assert any(pair[3] == 1 for pair in found)
-    assert not any(pair[3] == 1 for pair in missed)
+
+
+def test_no_task_owns_the_comparisons_of_a_crowded_target(spark):
+    n = 600
+    sharing_one_target = spark.range(n).selectExpr(
+        "id AS set", "5L AS size", "0L AS bitmap", "7L AS dst", f"{n}L AS n_sets", "1L AS rank"
+    )
+    pairs = candidate_pairs(sharing_one_target, Fraction(7, 10), sets_per_block=50)
+    per_task = [count for _, count in rows(pairs.groupBy(F.spark_partition_id()).count())]
+    assert sum(per_task) == n * (n - 1) // 2
+    assert max(per_task) < sum(per_task) / 4
