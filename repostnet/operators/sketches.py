@@ -11,10 +11,16 @@ from repostnet.graph.iteration import send, union_all
 from repostnet.operators.links import ends, ties, without_loops
 from repostnet.scratch import materialize
 
-# One task merges the sketches of a whole table, so no more tasks than this may build one.
+# The sketches of a whole table are first merged into so many, and those in one task.
 MAX_SKETCHES = 4096
 
 
+def _sketched(rows: DataFrame, sketch: Column) -> DataFrame:
+    """At most ``MAX_SKETCHES`` sketches of all ``rows``, however many tasks read those."""
+    numbered = rows.withColumn("group", F.spark_partition_id() % MAX_SKETCHES)
+    return numbered.groupBy("group").agg(sketch.alias("sketch"))
+
+
 def _at_least_one(sketch: Column | str) -> Column:
     return F.greatest(F.hll_sketch_estimate(sketch), F.lit(1))
 
@@ -71,14 +77,13 @@ def hot_vertices(links: DataFrame, min_share: float = 0.001) -> DataFrame:
     One pass with a frequent-items sketch; the keys are not shuffled. Counts are off by less than a
     quarter of that share, so no key with under half of it appears.
     """
-    sketch = F.call_function(
-        "approx_top_k",
-        F.col("name_key"),
-        F.lit(math.ceil(2 / min_share)),
-        F.lit(math.ceil(16 / min_share)),
-    )
-    keys = ends(links, "name_key").coalesce(MAX_SKETCHES)
-    summary = keys.agg(sketch.alias("frequent"), F.count("*").alias("total_ends"))
+    n_tracked, n_reported = math.ceil(16 / min_share), math.ceil(2 / min_share)
+    own = F.expr(f"struct(approx_top_k_accumulate(name_key, {n_tracked}) AS items, count(*) AS n)")
+    combined = f"approx_top_k_combine(sketch.items, {n_tracked})"
+    frequent = f"approx_top_k_estimate({combined}, {n_reported})"
+    # Grouping by a constant gives no row for no links, where there would be no sketch to combine.
+    merged = _sketched(ends(links, "name_key"), own).groupBy(F.lit(True))
+    summary = merged.agg(F.expr(frequent).alias("frequent"), F.sum("sketch.n").alias("total_ends"))
     counted = summary.select(F.inline("frequent").alias("name_key", "est_ends"), "total_ends")
     return counted.where(F.col("est_ends") >= 0.75 * min_share * F.col("total_ends"))
 
@@ -88,9 +93,9 @@ def key_overlap(keys: Mapping[str, DataFrame], precision: int = 14) -> DataFrame
 
     Each table is read once into a theta sketch, whose standard error is below 1% by default.
     """
-    key_set = F.theta_sketch_agg("name_key", precision).alias("set")
+    own, key_set = F.theta_sketch_agg("name_key", precision), F.theta_union_agg("sketch", precision)
     sketches = union_all(
-        [keys[name].coalesce(MAX_SKETCHES).agg(F.lit(name).alias("name"), key_set) for name in keys]
+        [_sketched(keys[name], own).agg(F.lit(name), key_set).toDF("name", "set") for name in keys]
     )
     by_name = F.map_from_entries(F.collect_list(F.struct("name", "set"))).alias("sets")
 
