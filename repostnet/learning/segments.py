@@ -1,16 +1,41 @@
 """Sorting accounts into behavioural segments."""
 
-from pyspark.sql import DataFrame
+import logging
+
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from repostnet.functions.fields import log_scale
 from repostnet.graph.neighbours import vertex_degrees
-from repostnet.learning.k_means import fit_centres, nearest_centre
 from repostnet.operators.weights import with_post_weight
-from repostnet.scratch import materialize
+from repostnet.scratch import materialize, snapshot
 from repostnet.sources.sinks import write_table
 
+log = logging.getLogger(__name__)
+
 MEASURES = ("out_degree", "in_degree", "post_weight")
+MAX_ITERATIONS = 300
+
+
+def with_segment(rows: DataFrame, point: Column, n_segments: int, seed: int = 0) -> DataFrame:
+    """Add the k-means ``segment`` of each row's ``point``, an array of numbers.
+
+    The centres are fitted to all rows: every distinct point counts as often as it occurs.
+    """
+    if n_segments < 1:
+        raise ValueError(f"there must be at least one segment, not {n_segments}")
+    points = snapshot(rows.groupBy(point.alias("point")).count())
+    if min(n_segments, points.n_rows) < 2:
+        return rows.withColumn("segment", F.lit(0))
+    k_means = KMeans(
+        k=n_segments, weightCol="count", predictionCol="segment", maxIter=MAX_ITERATIONS, seed=seed
+    )
+    model = k_means.fit(points.frame.withColumn("features", array_to_vector("point")))
+    if model.summary.numIter == MAX_ITERATIONS:
+        log.warning("the centres were still moving after %d iterations", MAX_ITERATIONS)
+    return model.transform(rows.withColumn("features", array_to_vector(point))).drop("features")
 
 
 def segment_accounts(
@@ -23,11 +48,9 @@ def segment_accounts(
     """
     measured = with_post_weight(vertex_degrees(links), posts, "post_weight")
     axes = {f"log_{measure}": log_scale(measure) for measure in MEASURES}
-    accounts = materialize(measured.select("name_key", *MEASURES)).withColumns(axes)
-
-    centres = fit_centres(accounts.select(*axes), n_segments, seed)
-    assigned = accounts.withColumn("segment", nearest_centre(list(axes), centres))
-    segmented = write_table(assigned.drop(*axes), f"{output}/accounts")
+    accounts = materialize(measured.select("name_key", *MEASURES))
+    assigned = with_segment(accounts, F.array(*axes.values()), n_segments, seed)
+    segmented = write_table(assigned, f"{output}/accounts")
 
     means = (F.avg(value).alias(axis) for axis, value in axes.items())
     summary = segmented.groupBy("segment").agg(F.count("*").alias("n_accounts"), *means)

@@ -15,7 +15,8 @@ from repostnet.functions.names import known_id
 from repostnet.graph.neighbours import degrees
 from repostnet.operators.links import ends, keyed, ties
 from repostnet.scratch import snapshot
-from repostnet.sources.sinks import write_table
+from repostnet.sources import files
+from repostnet.sources.sinks import write_lines, write_table
 
 log = logging.getLogger(__name__)
 
@@ -71,6 +72,8 @@ def train(examples: DataFrame, feature_names: list[str]) -> PipelineModel:
 
 def score(features: DataFrame, model_path: str) -> DataFrame:
     """Add the ``spam_score`` of a saved model to ``account_features``."""
+    if not files.exists(features.sparkSession, f"{model_path}/metadata"):
+        raise ValueError(f"there is no model in {model_path!r}")
     scored = PipelineModel.load(model_path).transform(features)
     return scored.select(*features.columns, vector_to_array("probability")[1].alias("spam_score"))
 
@@ -86,7 +89,7 @@ def classify_spam(links: DataFrame, posts: DataFrame, reviews: DataFrame, output
 
     Writes the ``model``, the ``scores`` it gives and its ``quality`` on the held-out accounts,
     whose verdicts serve nothing else. Without examples of both verdicts there is nothing to learn,
-    and every account scores 0.5.
+    every account scores 0.5, and a note takes the place of any earlier model.
     """
     features = account_features(links, posts)
     accounts = snapshot(
@@ -102,7 +105,10 @@ def classify_spam(links: DataFrame, posts: DataFrame, reviews: DataFrame, output
         train(examples, features.columns[1:]).write().overwrite().save(f"{output}/model")
         scored = score(accounts.frame, f"{output}/model")
     else:
-        log.warning("no model was trained, because the reviews lack one of the two verdicts")
+        note = "no model was trained, because the reviews lack one of the two verdicts"
+        log.warning(note)
+        notice = links.sparkSession.range(1).select(F.lit(note).alias("note"))
+        write_lines(notice, f"{output}/model")
         scored = accounts.frame.withColumn("spam_score", F.lit(0.5))
     columns = ["name_key", "verdict", "held_out", "spam_score"]
     scores = write_table(scored.select(columns), f"{output}/scores")
