@@ -20,4 +20,4 @@ label
     The smallest key of a connected component or another group of accounts.
 """
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"

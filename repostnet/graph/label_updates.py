@@ -1,58 +1,107 @@
 """Keeping component labels right as links are added and accounts removed."""
 
-from pyspark.sql import DataFrame
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from repostnet.functions.fields import or_zero, total
-from repostnet.graph.components import component_labels
+from repostnet.graph.components import component_labels, connected_components
 from repostnet.operators.links import vertex_keys
-from repostnet.operators.skew import lookup
+from repostnet.operators.skew import lookup, with_totals
 from repostnet.scratch import materialize
 
 
-def labels_after_adding(labels: DataFrame, links: DataFrame) -> DataFrame:
-    """The rows (name_key, label_name) that new ``links`` add to the ``labels`` or change in them.
+@dataclass(frozen=True)
+class Labels:
+    """``accounts`` (name_key, component) and ``components`` (component, label_name).
+
+    An account keeps the component that it was first stored with. Components that merge only get the
+    same label, so neither a merge nor a new smallest key changes the row of any account.
+    """
+
+    accounts: DataFrame
+    components: DataFrame
+
+    @classmethod
+    def of(cls, labelled: DataFrame) -> "Labels":
+        """Start from stored rows (name_key, label_name). Each component is named like its label."""
+        founders = labelled.where(F.col("name_key") == F.col("label_name"))
+        return cls(
+            labelled.select("name_key", F.col("label_name").alias("component")),
+            founders.select(F.col("name_key").alias("component"), "label_name"),
+        )
+
+    def joined(self) -> DataFrame:
+        """(name_key, component, label_name) for every account."""
+        return lookup(self.accounts, self.components, "component")
+
+
+def _new_component(occasion: str) -> Column:
+    """A name that no component has had: keys hold no space, and each occasion comes once."""
+    return F.concat_ws(" ", "label_name", F.lit(occasion))
+
+
+def labels_after_adding(labels: Labels, links: DataFrame, occasion: str) -> Labels:
+    """The rows that new ``links`` add to the ``labels`` or change in them.
 
     An account on the new links is tied to its stored label, which stands for its whole component.
     The search therefore grows with the new links alone, and the old links are not needed.
     """
-    labels = labels.select("name_key", "label_name")
-    to_labels = labels.join(vertex_keys(links), "name_key", "left_semi")
-    edges = links.select("head_key", "tail_key").union(to_labels)
-    merged = materialize(component_labels(edges).select("name_key", "label_name"))
+    mentioned = labels.accounts.join(materialize(vertex_keys(links)), "name_key", "left_semi")
+    known = materialize(Labels(mentioned, labels.components).joined())
+    edges = links.select("head_key", "tail_key").union(known.select("name_key", "label_name"))
+    stored = known.withColumn("name_key", F.explode(F.array("name_key", "label_name")))
+    homes = stored.groupBy("name_key").agg(F.min("component").alias("home"))
+    members = connected_components(edges).join(homes, "name_key", "left")
+    merged = with_totals(members, "component", label_name=F.min("name_key"), host=F.min("home"))
+    joined_component = F.coalesce("host", _new_component(occasion))
+    merged = materialize(merged.withColumn("component", joined_component))
 
-    moved = merged.where(F.col("name_key") != F.col("label_name")).toDF("old_label", "label_name")
-    relabelled = lookup(labels.toDF("name_key", "old_label"), moved, "old_label")
-    return relabelled.drop("old_label").unionByName(merged.join(labels, "name_key", "left_anti"))
+    is_label = F.col("name_key") == F.col("label_name")
+    moved = merged.where(~is_label).select(F.col("name_key").alias("old_label"), "label_name")
+    relabelled = lookup(labels.components.toDF("component", "old_label"), moved, "old_label")
+    founded = merged.where(is_label & F.col("host").isNull()).select("component", "label_name")
+    newcomers = merged.where(F.col("home").isNull()).select("name_key", "component")
+    return Labels(newcomers, founded.unionByName(relabelled.drop("old_label")))
 
 
-def labels_after_removing(labels: DataFrame, links: DataFrame, removed: DataFrame) -> DataFrame:
-    """The rows (name_key, label_name) that change when the keys in ``removed`` leave the graph.
+def labels_after_removing(
+    labels: Labels, links: DataFrame, removed: DataFrame, occasion: str
+) -> Labels:
+    """The rows that change when the keys in ``removed`` leave the graph.
 
-    ``links`` are those that remain. Only components that lost a member are searched again.
+    ``links`` are those that remain. Only components that lost a member are searched again, and the
+    largest piece of each keeps its accounts' rows.
     """
-    affected = labels.join(removed, "name_key", "left_semi").select("label_name").distinct()
-    staying = labels.join(removed, "name_key", "left_anti")
-    survivors = materialize(
-        lookup(staying, affected, "label_name", "left_semi").select(
-            "name_key", F.col("label_name").alias("previous_label")
-        )
-    )
+    everyone = labels.joined().withColumnRenamed("label_name", "old_label")
+    affected = everyone.join(removed, "name_key", "left_semi").select("old_label").distinct()
+    staying = everyone.join(removed, "name_key", "left_anti")
+    survivors = materialize(lookup(staying, affected, "old_label", "left_semi"))
     loops = survivors.select("name_key", "name_key").toDF("head_key", "tail_key")
     inside = lookup(links, loops.select("head_key"), "head_key", "left_semi")
     fresh = component_labels(inside.select("head_key", "tail_key").unionByName(loops))
-    compared = fresh.join(survivors, "name_key")
-    changed = compared.where(F.col("label_name") != F.col("previous_label"))
-    return changed.select("name_key", "label_name")
+    compared = materialize(survivors.join(fresh.drop("n_members"), "name_key"))
+
+    pieces = compared.groupBy("component", "old_label", "label_name").count()
+    largest = F.max(F.struct("count", "label_name"))["label_name"].alias("label_name")
+    heirs = materialize(pieces.groupBy("component", "old_label").agg(largest))
+    split_off = lookup(compared, heirs, ["component", "label_name"], "left_anti")
+    split_off = split_off.withColumn("component", _new_component(occasion))
+    relabelled = heirs.where("label_name != old_label").drop("old_label")
+    founded = split_off.select("component", "label_name").distinct()
+    return Labels(split_off.select("name_key", "component"), founded.unionByName(relabelled))
 
 
-def component_changes(labels: DataFrame, links: DataFrame) -> DataFrame:
+def component_changes(labelled: DataFrame, links: DataFrame) -> DataFrame:
     """One row per component after adding ``links``: is it new, merged, grown or the same?"""
-    before = labels.select("name_key", F.col("label_name").alias("old_label"))
-    accounts = before.join(labels_after_adding(labels, links), "name_key", "full")
-    parts = accounts.groupBy(
-        F.coalesce("label_name", "old_label").alias("label_name"), "old_label"
-    ).agg(F.count("*").alias("size"))
+    before = Labels.of(labelled)
+    added = labels_after_adding(before, links, "added")
+    accounts = before.accounts.withColumn("old_label", F.col("component"))
+    everyone = accounts.unionByName(added.accounts, allowMissingColumns=True)
+    sizes = everyone.groupBy("component", "old_label").agg(F.count("*").alias("size"))
+    parts = sizes.join(added.components, "component", "left")
+    parts = parts.withColumn("label_name", F.coalesce("label_name", "component"))
     is_old = F.col("old_label").isNotNull()
     summary = parts.groupBy("label_name").agg(
         F.sum("size").alias("n_members"),

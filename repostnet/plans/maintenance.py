@@ -7,7 +7,7 @@ complete version readable. To recover, simply make the same calls again.
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from repostnet.concurrency import side_work
@@ -15,15 +15,15 @@ from repostnet.functions.fields import total
 from repostnet.functions.names import known_id
 from repostnet.functions.times import utc_day
 from repostnet.graph.components import component_labels
-from repostnet.graph.label_updates import labels_after_adding, labels_after_removing
+from repostnet.graph.label_updates import Labels, labels_after_adding, labels_after_removing
 from repostnet.operators import cleaning
-from repostnet.operators.links import SIDES, keyed, to_links
-from repostnet.operators.skew import lookup, with_totals
+from repostnet.operators.links import ends, keyed, to_links
+from repostnet.operators.skew import lookup, top_per_group, with_totals
 from repostnet.operators.timelines import name_versions
-from repostnet.scratch import scratch_scope
+from repostnet.scratch import materialize, scratch_scope
 from repostnet.sources.feeds import EventLog, daily_deliveries, day_start, distinct_days
 from repostnet.sources.tables import RELATION_SCHEMA, SCHEMAS, VERTEX_SCHEMA
-from repostnet.sources.versioned import VersionedTable
+from repostnet.sources.versioned import PART, VersionedTable
 
 EXPORT = "export"
 
@@ -56,11 +56,12 @@ class MaintainedTable(ABC):
 class _CountingTable(MaintainedTable):
     """A table that adds up counts, and so must see each event once, whichever delivery has it.
 
+    A delivery stores only its own totals and reads nothing of the table; reading adds them up.
     ``outcome`` compares a row with the export that the table started from.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: str, key: str, feed: str):
-        self.table = VersionedTable(spark, f"{path}/table", schema, [key])
+        self.table = VersionedTable(spark, f"{path}/table", schema, [key], fold=self._add_up)
         self._log = EventLog(spark, f"{path}/events", SCHEMAS[feed])
 
     @abstractmethod
@@ -69,25 +70,22 @@ class _CountingTable(MaintainedTable):
 
     @abstractmethod
     def _kept_fields(self) -> Column:
-        """Aggregate: a struct of the fields that a key keeps, given its stored row and events."""
+        """Aggregate: a struct of the fields that a key keeps, given all of its rows."""
+
+    def _add_up(self, by_key: GroupedData) -> DataFrame:
+        is_mixed = F.min("outcome") != F.max("outcome")
+        outcome = F.when(is_mixed, "updated").otherwise(F.min("outcome")).alias("outcome")
+        totals = by_key.agg(self._kept_fields().alias("kept"), total("cnt").alias("cnt"), outcome)
+        return totals.select("*", "kept.*")
 
     def _start(self, rows: DataFrame) -> None:
         if not self.table.deliveries():
-            self.table.replace(rows.withColumn("outcome", F.lit("unchanged")), EXPORT)
+            self.table.merge(rows.withColumn("outcome", F.lit("unchanged")), EXPORT)
 
     def _update(self, rows: DataFrame, deliveries: Sequence[str]) -> None:
-        records = self._as_records(self._new_events(rows))
-        outcome = F.when(F.bool_or(F.col("outcome") != "inserted"), "updated").otherwise("inserted")
-        merged = (
-            self._kept_fields().alias("kept"),
-            total("cnt").alias("cnt"),
-            outcome.alias("outcome"),
-        )
+        records = self._as_records(self._new_events(rows)).withColumn("outcome", F.lit("inserted"))
         for delivery in deliveries:
-            delivered = records.where(F.col("batch") == delivery)
-            stored = self.table.rows_for(delivered.select(self.table.key))
-            by_key = stored.unionByName(delivered, allowMissingColumns=True).groupBy(self.table.key)
-            self.table.merge(by_key.agg(*merged).select("*", "kept.*"), delivery)
+            self.table.merge(records.where(F.col("batch") == delivery), delivery)
 
     def _new_events(self, rows: DataFrame) -> DataFrame:
         """Log the events, and return once each those that no applied delivery has brought."""
@@ -134,14 +132,13 @@ class CleanRelations(_CountingTable):
 
     def start_from(self, relations: DataFrame) -> None:
         """Store the cleaned export as the first version, unless there is one."""
-        self._start(cleaning.clean_relations(relations))
+        self._start(cleaning.named_relations(relations))
 
     def _as_records(self, events: DataFrame) -> DataFrame:
         return cleaning.named_relations(events)
 
     def _kept_fields(self) -> Column:
-        is_event = F.col("outcome").isNull().alias("is_event")
-        return F.min(F.struct(is_event, *cleaning.END_FIELDS))
+        return F.min(F.struct("_version", *cleaning.END_FIELDS))
 
 
 class NameHistory(MaintainedTable):
@@ -149,7 +146,8 @@ class NameHistory(MaintainedTable):
 
     A late event can split a stored version, and only the events inside that version tell where it
     resumes. So the sightings are kept by day. A delivery replays those of the ids it mentions, from
-    the day of its earliest event on; the days before that are not read.
+    the day of its earliest event on; the days before that are not read. Versions are laid out by
+    the day on which they ended, so neither is the history that was closed by then.
     """
 
     def __init__(self, spark: SparkSession, path: str):
@@ -158,6 +156,7 @@ class NameHistory(MaintainedTable):
             f"{path}/table",
             "id STRING, version_no INT, name_key STRING, valid_from TIMESTAMP, valid_to TIMESTAMP",
             ["id", "version_no"],
+            layout=utc_day("valid_to"),
         )
         self._sightings = EventLog(
             spark,
@@ -182,27 +181,51 @@ class NameHistory(MaintainedTable):
         delivered = recent.where(F.col("batch").isin(delivery, *self.table.deliveries()))
         sightings = lookup(delivered, mentioned, "id", "left_semi")
 
-        start = F.lit(day_start(first_day))
-        in_force = (F.col("valid_from") < start) & (F.coalesce("valid_to", start) >= start)
-        latest = self.table.rows_for(mentioned).where(in_force)
+        unfinished = self.table.rows_for(mentioned, within=F.col(PART) >= first_day)
+        begun = unfinished.where(F.col("valid_from") < day_start(first_day))
+        latest = top_per_group(begun, "id", [F.desc("version_no")], 1)
         # More events never mean fewer versions, so no stored row is left over.
         self.table.merge(name_versions(sightings, latest), delivery)
 
 
 class ComponentLabels(MaintainedTable):
-    """The component label of every account. A delivery of relations only merges components."""
+    """The component label of every account. A delivery of relations only merges components.
+
+    Both halves of ``Labels`` lie in one table, so that they change together.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
-        self.table = VersionedTable(spark, path, "name_key STRING, label_name STRING", ["name_key"])
+        schema = "kind STRING, name STRING, belongs_to STRING"
+        self.table = VersionedTable(spark, path, schema, ["kind", "name"], layout=F.col("kind"))
+
+    def stored(self) -> Labels:
+        """The last complete version."""
+        accounts = self.table.read(within=F.col(PART) == "account").drop("kind")
+        labels = self.table.read(within=F.col(PART) == "component").drop("kind")
+        return Labels(
+            accounts.toDF("name_key", "component"), labels.toDF("component", "label_name")
+        )
+
+    def store(self, changes: Labels, delivery: str, removed: DataFrame | None = None) -> None:
+        """Publish new and changed rows, and delete each ``name_key`` in ``removed``."""
+        rows = changes.accounts.select(F.lit("account"), "name_key", "component").union(
+            changes.components.select(F.lit("component"), "component", "label_name")
+        )
+        if removed is not None:
+            removed = removed.select(F.lit("account"), "name_key").toDF(*self.table.key)
+        self.table.merge(rows.toDF(*self.table.columns), delivery, removed)
 
     def _update(self, rows: DataFrame, deliveries: Sequence[str]) -> None:
         for delivery in deliveries:
             links = to_links(rows.where(F.col("batch") == delivery))
             with scratch_scope(self.table.spark):
                 if self.table.deliveries():
-                    self.table.merge(labels_after_adding(self.read(), links), delivery)
+                    self.store(labels_after_adding(self.stored(), links, delivery), delivery)
                 else:
-                    self.table.replace(component_labels(links), delivery)
+                    self.store(Labels.of(materialize(component_labels(links))), delivery)
+
+    def read(self) -> DataFrame:
+        return self.stored().joined().select("name_key", "label_name")
 
     def with_sizes(self) -> DataFrame:
         """The labels with ``n_members``, which is counted here because every merge changes it."""
@@ -214,25 +237,29 @@ class StoredGraph:
     """Relations and their component labels, from which accounts can be deleted."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self.relations = VersionedTable(spark, f"{path}/relations", RELATION_SCHEMA)
+        schema = f"{RELATION_SCHEMA}, head_key STRING, tail_key STRING"
+        # All relations between two accounts share a key, since they are only ever deleted together.
+        key = ["head_key", "tail_key"]
+        self.relations = VersionedTable(spark, f"{path}/relations", schema, key)
         self.labels = ComponentLabels(spark, f"{path}/labels")
 
     def start_from(self, relations: DataFrame) -> None:
         """Store the relations that name both ends, and their labels, unless that was done."""
         with side_work(relations.sparkSession) as meanwhile:
             if not self.relations.deliveries():
-                meanwhile(lambda: self.relations.replace(to_links(relations), EXPORT))
+                meanwhile(lambda: self.relations.merge(to_links(relations), EXPORT))
             self.labels.apply(relations, EXPORT)
 
     def remove(self, accounts: DataFrame, delivery: str) -> None:
         """Delete the accounts whose ``name`` is listed, and relabel the components that split."""
-        removed = keyed(accounts).select("name_key").distinct()
-        if delivery not in self.relations.deliveries():
-            links = to_links(self.relations.read())
-            for side in SIDES:
-                links = lookup(links, removed.toDF(f"{side}_key"), f"{side}_key", "left_anti")
-            self.relations.replace(links, delivery)
-        if delivery not in self.labels.table.deliveries():
-            links = to_links(self.relations.read())
-            changed = labels_after_removing(self.labels.read(), links, removed)
-            self.labels.table.merge(changed, delivery, deleted=removed)
+        with scratch_scope(accounts.sparkSession):
+            removed = materialize(keyed(accounts).select("name_key").distinct())
+            if delivery not in self.relations.deliveries():
+                links = self.relations.read()
+                by_end = ends(links, "name_key", keep=self.relations.key)
+                cut = lookup(by_end, removed, "name_key", "left_semi").select(self.relations.key)
+                self.relations.merge(links.limit(0), delivery, deleted=cut.distinct())
+            if delivery not in self.labels.table.deliveries():
+                labels, links = self.labels.stored(), self.relations.read()
+                changes = labels_after_removing(labels, links, removed, delivery)
+                self.labels.store(changes, delivery, removed)

@@ -58,16 +58,17 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         yield
     finally:
         _scope_folder.reset(outer)
-        _remove(spark, own_folder)
+        remove_own(spark, own_folder)
 
 
 def clear_scratch(spark: SparkSession) -> None:
     """Remove the scratch tables this process wrote. DataFrames that read them stop working."""
     while _run_folders:
-        _remove(spark, _run_folders.pop())
+        remove_own(spark, _run_folders.pop())
 
 
-def _remove(spark: SparkSession, own_path: str) -> None:
+def remove_own(spark: SparkSession, own_path: str) -> None:
+    """Remove a folder that this process has made itself."""
     file_system, location = files.locate(spark, own_path)
     file_system.delete(location, True)
 
@@ -94,7 +95,7 @@ def snapshot(frame: DataFrame, replaces: Snapshot | None = None, **figures: Colu
     path = scratch_path(spark)
     stored, measured = write_measured(frame, path, {"n_rows": F.count("*"), **figures}, **_PLAIN)
     if replaces is not None:
-        _remove(spark, replaces._path)
+        remove_own(spark, replaces._path)
     return Snapshot(stored, measured, path)
 
 

@@ -1,102 +1,125 @@
 """A Parquet table that is kept current by deliveries, each applied whole or not at all."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import reduce
 from typing import NamedTuple
 from urllib.parse import quote, unquote
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from repostnet.operators.skew import lookup
+from repostnet.scratch import remove_own
 from repostnet.sources import files
 from repostnet.sources.sinks import save
 
-# Once more change sets than this lie on top of the last full copy, they are folded into a new one.
+# Once more change sets than this lie on top of the oldest folder, some are folded into one.
 MAX_CHANGE_SETS = 16
+# The column that holds the value of a table's layout.
+PART = "part"
 
 
 class Commit(NamedTuple):
-    """A published version. All of it is spelled out in the name of its marker file."""
+    """A published version, as its marker names it. It stands for all from ``since`` on."""
 
     version: int
-    is_full: bool
+    since: int
     delivery: str
 
     @property
     def marker(self) -> str:
-        kind = "full" if self.is_full else "changes"
-        return f"{self.version:09d}.{kind}.{quote(self.delivery, safe='')}"
+        return f"{self.version:09d}.{self.since}.{quote(self.delivery, safe='')}"
 
     @classmethod
     def from_marker(cls, marker: str) -> "Commit":
-        version, kind, delivery = marker.split(".", 2)
-        return cls(int(version), kind == "full", unquote(delivery))
+        version, since, delivery = marker.split(".", 2)
+        return cls(int(version), int(since), unquote(delivery))
 
 
 class VersionedTable:
-    """Rows with a unique, non-null ``key``, stored as a full copy plus the later changes.
+    """Rows with a non-null ``key``, stored as a full copy plus the later changes.
 
     A version is a folder that is written once and then published by an empty marker file in
     ``commits``. Readers follow only the markers, so a stop at any point leaves the last complete
     version readable, and an update writes only the rows it changes. A table has one writer.
+
+    A change replaces the rows of its key, unless ``fold`` says how to aggregate the rows of a key,
+    which may use their ``_version``. With a ``layout``, a string computed from the row, each of its
+    values has a subfolder, and a condition on ``PART`` reads only some of those.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, key: Sequence[str] = ()):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        key: Sequence[str],
+        fold: Callable[[GroupedData], DataFrame] | None = None,
+        layout: Column | None = None,
+    ):
         self.spark = spark
         self.path = path
         self.key = list(key)
         self.columns = StructType.fromDDL(schema).fieldNames()
-        self._stored_schema = f"{schema}, _version BIGINT, _deleted BOOLEAN"
+        self._fold, self._layout = fold, layout
+        self._stored_schema = f"{schema}, _version BIGINT, _deleted BOOLEAN, {PART} STRING"
         self._seen: list[Commit] = []
+        self._own_folders: set[str] = set()
 
     def deliveries(self) -> set[str]:
         """The names of the deliveries that have been applied."""
         return {commit.delivery for commit in self._commits()}
 
-    def read(self) -> DataFrame:
-        """The last complete version. Later updates do not change the returned DataFrame."""
-        live = self._live()
-        full = self._scan([commit for commit in live if commit.is_full]).select(self.columns)
-        change_sets = [commit for commit in live if not commit.is_full]
-        if not change_sets:
-            return full
-        changes = self._scan(change_sets)
-        untouched = full.join(changes, self.key, "left_anti")
-        return self._latest(changes).unionByName(untouched)
+    def read(self, within: Column | None = None) -> DataFrame:
+        """The last complete version. It stays as it is until the table has been compacted twice."""
+        return self._folded(self._live(), within).where("NOT _deleted").select(self.columns)
 
     def rows_for(self, keys: DataFrame, within: Column | None = None) -> DataFrame:
         """The current rows that match ``keys``, which holds some or all of the key columns.
 
-        ``within`` is a further condition that lets the scan skip data. It must be one that a row
-        keeps meeting through its updates once it has met it.
+        A row that an update has moved out of ``within`` comes back as it was before that.
         """
-        stored = self._scan(self._live())
-        if within is not None:
-            stored = stored.where(within | F.col("_deleted"))
-        return self._latest(lookup(stored, keys.distinct(), keys.columns, "left_semi"))
-
-    def replace(self, rows: DataFrame, delivery: str) -> None:
-        """Publish ``rows`` as the whole table."""
-        self._publish(rows.select(*self.columns, F.lit(False).alias("_deleted")), True, delivery)
+        stored = self._scan(self._live(), within)
+        matching = lookup(stored, keys.distinct(), keys.columns, "left_semi")
+        return self._one_per_key(matching).where("NOT _deleted").select(self.columns)
 
     def merge(self, rows: DataFrame, delivery: str, deleted: DataFrame | None = None) -> None:
-        """Update or insert ``rows`` and remove the keys in ``deleted``, as one version."""
-        if not self._commits():
-            self.replace(rows, delivery)
-            return
+        """Store ``rows`` and remove the keys in ``deleted``, as one version. Nothing is read."""
+        version = len(self._commits())
         changes = rows.select(*self.columns, F.lit(False).alias("_deleted"))
-        if deleted is not None:
+        if self._fold:
+            changes = self._one_per_key(changes.withColumn("_version", F.lit(version)))
+        if deleted is not None and version:
             removals = deleted.select(*self.key, F.lit(True).alias("_deleted"))
             changes = changes.unionByName(removals, allowMissingColumns=True)
-        self._publish(changes, False, delivery)
-        if sum(not commit.is_full for commit in self._live()) > MAX_CHANGE_SETS:
-            self.replace(self.read(), delivery)
+        self._publish(changes, version, delivery)
+        if len(self._live()) > 1 + MAX_CHANGE_SETS:
+            self._compact(delivery)
 
     def obsolete_folders(self) -> list[str]:
         """The folders that the current version no longer needs, for a retention job to remove."""
         live = self._live()
-        return [self._folder(commit.version) for commit in self._commits() if commit not in live]
+        folders = (self._folder(commit.version) for commit in self._commits() if commit not in live)
+        present = set(files.list_names(self.spark, f"{self.path}/versions"))
+        return [folder for folder in folders if folder.rpartition("/")[2] in present]
+
+    def _compact(self, delivery: str) -> None:
+        """Fold the newest folders into one. A folder joins only once newer ones outweigh it.
+
+        So a row is rewritten a logarithmic number of times. What this writer had folded away
+        before, and had written itself, is removed.
+        """
+        for folder in self._own_folders.intersection(self.obsolete_folders()):
+            remove_own(self.spark, folder)
+            self._own_folders.remove(folder)
+        live = self._live()
+        sizes = [files.describe(self.spark, self._folder(commit.version))[0][1] for commit in live]
+        outweighed = (at for at in range(len(live) - 1) if sizes[at] <= sum(sizes[at + 1 :]))
+        first = next(outweighed, len(live) - 2)
+        folded = self._folded(live[first:])
+        kept = folded if first else folded.where("NOT _deleted")
+        self._publish(kept, live[first].since, delivery)
 
     def _commits(self) -> list[Commit]:
         """All commits in order. They never change, so only the new ones are fetched."""
@@ -109,23 +132,49 @@ class VersionedTable:
             self._seen = seen + [Commit.from_marker(marker) for marker in markers]
 
     def _live(self) -> list[Commit]:
-        commits = self._commits()
-        start = max((index for index, commit in enumerate(commits) if commit.is_full), default=0)
-        return commits[start:]
+        commits, live = self._commits(), []
+        end = len(commits)
+        while end:
+            live.insert(0, commits[end - 1])
+            end = live[0].since
+        return live
 
     def _folder(self, version: int) -> str:
         return f"{self.path}/versions/{version:09d}"
 
-    def _scan(self, commits: Sequence[Commit]) -> DataFrame:
-        folders = (self._folder(commit.version) for commit in commits)
-        return self.spark.read.schema(self._stored_schema).parquet(*folders)
-
-    def _latest(self, stored: DataFrame) -> DataFrame:
+    def _scan(self, commits: Sequence[Commit], within: Column | None = None) -> DataFrame:
+        """The stored rows. Those without a part, as deletions may be, are within any condition."""
+        reader = self.spark.read.schema(self._stored_schema)
+        folders = [self._folder(commit.version) for commit in commits]
+        if self._layout is None or not folders:
+            return reader.parquet(*folders)
+        stored = reduce(DataFrame.unionByName, map(reader.parquet, folders))
+        return stored if within is None else stored.where(within | F.col(PART).isNull())
+
+    def _one_per_key(self, stored: DataFrame) -> DataFrame:
+        if self._fold:
+            folded = self._fold(stored.groupBy(self.key))
+            return folded.select(*self.columns, F.lit(False).alias("_deleted"))
         age = F.row_number().over(Window.partitionBy(self.key).orderBy(F.desc("_version")))
-        newest = stored.withColumn("_age", age).where(F.col("_age") == 1)
-        return newest.where(~F.col("_deleted")).select(self.columns)
-
-    def _publish(self, rows: DataFrame, is_full: bool, delivery: str) -> None:
+        return stored.withColumn("_age", age).where("_age = 1").select(*self.columns, "_deleted")
+
+    def _folded(self, commits: Sequence[Commit], within: Column | None = None) -> DataFrame:
+        """What consecutive versions amount to, deletions included."""
+        oldest = self._scan(commits[:1], within).select(*self.columns, "_deleted")
+        if len(commits) < 2:
+            return oldest
+        if self._fold:
+            return self._one_per_key(self._scan(commits, within))
+        changes = self._scan(commits[1:], within)
+        return self._one_per_key(changes).unionByName(oldest.join(changes, self.key, "left_anti"))
+
+    def _publish(self, rows: DataFrame, since: int, delivery: str) -> None:
         version = len(self._commits())
-        save(rows.withColumn("_version", F.lit(version).cast("bigint")), self._folder(version))
-        files.touch(self.spark, f"{self.path}/commits/{Commit(version, is_full, delivery).marker}")
+        folder = self._folder(version)
+        stamped = rows.withColumn("_version", F.lit(version).cast("bigint"))
+        if self._layout is None:
+            save(stamped, folder)
+        else:
+            save(stamped.withColumn(PART, self._layout), folder, partitionBy=PART)
+        self._own_folders.add(folder)
+        files.touch(self.spark, f"{self.path}/commits/{Commit(version, since, delivery).marker}")

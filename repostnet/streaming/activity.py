@@ -9,7 +9,7 @@ from repostnet.operators.links import ends, to_links
 from repostnet.operators.timelines import activity_spans, with_burst_start
 from repostnet.plans.maintenance import ComponentLabels
 from repostnet.sources.feeds import EventLog
-from repostnet.sources.versioned import VersionedTable
+from repostnet.sources.versioned import PART, VersionedTable
 from repostnet.streaming.job import StreamJob
 
 _REPOST_SCHEMA = (
@@ -23,10 +23,10 @@ def _reposts(feed: DataFrame) -> DataFrame:
     return to_links(feed).select(*columns, utc_day("logged_at").alias("log_day"))
 
 
-def _earliest(events: DataFrame, instant: str, margin: int = 0) -> Column:
-    """A constant ``margin`` microseconds before the first event, by which a scan can skip data."""
-    (micros,) = events.agg(F.min(F.unix_micros(instant)) - margin).first()
-    return F.timestamp_micros(F.lit(micros).cast("bigint"))
+def _days_from(events: DataFrame, instant: str, margin: int = 0) -> Column:
+    """A table's days from ``margin`` microseconds before the first of the events on."""
+    (day,) = events.agg(utc_day(F.timestamp_micros(F.min(F.unix_micros(instant)) - margin))).first()
+    return F.col(PART) >= F.lit(day)
 
 
 class HourlyWeights(StreamJob):
@@ -46,6 +46,7 @@ class HourlyWeights(StreamJob):
             f"{output}/hours",
             "hour_start TIMESTAMP, name_key STRING, n_ends BIGINT, weight BIGINT",
             ["hour_start", "name_key"],
+            layout=utc_day("hour_start"),
         )
 
     def prepare(self, feed: DataFrame) -> DataFrame:
@@ -63,8 +64,7 @@ class HourlyWeights(StreamJob):
         counted = fresh.where(counts).withColumn("hour_start", hour_start("seen_at"))
         by_hour = ends(counted, "name_key", keep=["hour_start", "cnt"]).groupBy(key)
         added = by_hour.agg(F.count("*").alias("n_ends"), total("cnt").alias("weight"))
-        recent = F.col("hour_start") >= _earliest(counted, "hour_start")
-        stored = self.hours.rows_for(added.select(key), within=recent)
+        stored = self.hours.rows_for(added.select(key), within=_days_from(counted, "hour_start"))
         sums = (F.sum(figure).alias(figure) for figure in ("n_ends", "weight"))
         self.hours.merge(added.unionByName(stored).groupBy(key).agg(*sums), batch)
 
@@ -92,6 +92,7 @@ class RepostBursts(StreamJob):
             "tail_key STRING, first_seen TIMESTAMP, last_seen TIMESTAMP, n_events BIGINT,"
             " cnt BIGINT",
             ["tail_key", "first_seen"],
+            layout=utc_day("last_seen"),
         )
 
     def prepare(self, feed: DataFrame) -> DataFrame:
@@ -102,7 +103,7 @@ class RepostBursts(StreamJob):
             return
         fresh = self._events.append_new(rows, batch)
         added = activity_spans(fresh, self.max_gap)
-        recent = F.col("last_seen") >= _earliest(fresh, "seen_at", margin=self.max_gap)
+        recent = _days_from(fresh, "seen_at", margin=self.max_gap)
         stored = self.bursts.rows_for(fresh.select("tail_key"), within=recent)
         spans = added.withColumn("is_new", F.lit(True)).unionByName(
             stored.withColumn("is_new", F.lit(False))

@@ -1,5 +1,8 @@
 """Stored tables under repeated, reordered and interrupted deliveries."""
 
+from contextlib import contextmanager
+from datetime import timedelta
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -9,6 +12,7 @@ from repostnet.queries import inputs, updates
 from repostnet.sources import files, versioned
 from repostnet.sources.tables import SCHEMAS, read_table
 from repostnet.sources.versioned import VersionedTable
+from repostnet.streaming.activity import RepostBursts
 from tests import brute_force
 from tests.awkward import START
 from tests.support import assert_matches_sql, relations_of, rows, run_sql
@@ -44,7 +48,84 @@ def test_merges_update_insert_and_delete(spark, table, monkeypatch):
         asked = spark.createDataFrame([("a",), ("c",)], "id STRING")
         assert rows(table.rows_for(asked)) == sorted(i for i in expected.items() if i[0] != "b")
     assert table.deliveries() == {f"day: {number}/x.y" for number in range(5)}
-    assert len(table.obsolete_folders()) == 4
+
+
+def test_small_changes_are_folded_without_rewriting_the_table(spark, table, tmp_path, monkeypatch):
+    monkeypatch.setattr(versioned, "MAX_CHANGE_SETS", 2)
+    table.merge(spark.range(20_000).selectExpr("md5(string(id)) AS id", "id AS cnt"), "export")
+    for number in range(9):
+        gone = spark.range(number, number + 1).selectExpr("md5(string(id)) AS id")
+        table.merge(spark.range(1).selectExpr("'a' AS id", f"{number}L AS cnt"), str(number), gone)
+    assert any("/versions/000000000/" in path for path in table.read().inputFiles())
+    assert table.read().count() == 20_000 - 9 + 1
+    assert rows(table.read().where("cnt < 9")) == [("a", 8)]
+    # Only what the last compaction replaced is left over, for the sake of running readers.
+    assert 2 <= len(table.obsolete_folders()) <= 3
+    assert len(list(tmp_path.glob("versions/*"))) <= 6
+
+
+@contextmanager
+def unreadable(folder, pattern):
+    """Damage Parquet files on purpose for a while, so that any scan of them fails."""
+    contents = {path: path.read_bytes() for path in folder.glob(f"{pattern}/*.parquet")}
+    assert contents
+    for path, content in contents.items():
+        path.write_bytes(bytes(len(content)))
+    yield
+    for path, content in contents.items():
+        path.write_bytes(content)
+
+
+def test_an_upsert_does_not_scan_the_stored_table(spark, awkward, tmp_path):
+    stored = maintenance.CleanRelations(spark, str(tmp_path))
+    stored.start_from(inputs.relations(spark, awkward))
+    with unreadable(tmp_path, "table/versions/*"):
+        stored.apply_by_day(read_table(spark, awkward, "relation_feed"))
+    assert_matches_sql(stored.read(), updates.UPSERT_RELATIONS_SQL, awkward)
+
+
+def test_a_delivery_does_not_scan_names_that_ended_earlier(spark, tmp_path):
+    days = [START + timedelta(days=day) for day in range(3)]
+    events = [(number, day, day, "7", "abc"[number], 1) for number, day in enumerate(days)]
+    stored = maintenance.NameHistory(spark, str(tmp_path))
+    stored.apply_by_day(spark.createDataFrame(events[:2], SCHEMAS["post_feed"]))
+    with unreadable(tmp_path, "table/versions/*/part=2024-03-05"):
+        stored.apply_by_day(spark.createDataFrame(events, SCHEMAS["post_feed"]))
+    assert rows(stored.read()) == list(zip("777", (1, 2, 3), "abc", days, [*days[1:], None]))
+
+
+def test_a_batch_does_not_scan_the_bursts_of_earlier_days(spark, tmp_path):
+    job = RepostBursts(spark, str(tmp_path), min_events=1)
+
+    def deliver(day):
+        event = (day, *[START + timedelta(days=day)] * 2, "m", "0", "a", "0", "b", 1)
+        job.apply(job.prepare(spark.createDataFrame([event], SCHEMAS["relation_feed"])), str(day))
+
+    deliver(0)
+    with unreadable(tmp_path, "bursts/versions/*/*"):
+        deliver(1)
+    assert job.result().count() == 2
+
+
+def test_a_new_smallest_key_does_not_rewrite_its_component(spark, tmp_path):
+    labels = maintenance.ComponentLabels(spark, str(tmp_path))
+    labels.apply(relations_of(spark, [(f"fan{i}", "star") for i in range(500)]), "export")
+    labels.apply(relations_of(spark, [("a", "fan7")]), "newcomer")
+    assert spark.read.parquet(f"{tmp_path}/versions/000000001").count() == 2
+    assert rows(labels.read().groupBy("label_name").count()) == [("a", 502)]
+
+
+def test_a_removal_writes_only_what_it_deletes_and_splits_off(spark, tmp_path):
+    graph = maintenance.StoredGraph(spark, str(tmp_path))
+    fans = [(f"fan{i}", "star") for i in range(500)]
+    graph.start_from(relations_of(spark, [*fans, ("a", "star"), ("a", "b")]))
+    graph.remove(spark.createDataFrame([("a",)], "name STRING"), "spam")
+    assert spark.read.parquet(f"{tmp_path}/relations/versions/000000001").count() == 2
+    assert spark.read.parquet(f"{tmp_path}/labels/versions/000000001").count() == 4
+    graph.labels.apply(relations_of(spark, [("a", "c")]), "return")
+    assert rows(
+        graph.labels.read().groupBy("label_name").count()
+    ) == [("a", 2), ("b", 1), ("fan0", 501)]
 
 
 def test_a_reader_sees_what_the_writer_publishes_later(spark, table):
@@ -55,7 +136,7 @@ def test_a_reader_sees_what_the_writer_publishes_later(spark, table):
 
 
 def test_an_unpublished_version_is_never_read(spark, table, monkeypatch):
-    table.replace(spark.createDataFrame([("a", 1)], SCHEMA), "first")
+    table.merge(spark.createDataFrame([("a", 1)], SCHEMA), "first")
     with monkeypatch.context() as patch, pytest.raises(Stopped):
         patch.setattr(files, "touch", stop)
         table.merge(spark.createDataFrame([("a", 2), ("b", 2)], SCHEMA), "second")
