@@ -8,10 +8,11 @@ returns its main result, read back from what it wrote.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from repostnet.concurrency import together
 from repostnet.operators import cleaning, diff, recovery
 from repostnet.operators.links import to_links
 from repostnet.plans.job import FileJob, file_job
-from repostnet.sources.lines import RELATIONS, VERTICES, read_lines, read_records
+from repostnet.sources.lines import RELATIONS, VERTICES, Layout, read_lines, read_records
 from repostnet.sources.sinks import write_lines, write_table
 
 
@@ -44,6 +45,22 @@ def clean_relation_file(spark: SparkSession, relation_path: str, output: str) ->
         return read_records(spark, f"{output}/relations", RELATIONS)
 
 
+def clean_for_later(spark: SparkSession, path: str, layout: Layout, output: str) -> None:
+    """Write what the cleaning jobs write, and the same as a typed ``table`` for further jobs."""
+    clean = cleaning.clean_vertices if layout is VERTICES else cleaning.clean_relations
+    with file_job(spark, [path], output) as job:
+        cleaned = write_table(clean(job.records(path, layout)), f"{output}/table")
+        write_lines(cleaned, f"{output}/{layout.kind}")
+
+
+def _both_inputs(job: FileJob, vertex_path: str, relation_path: str) -> list[DataFrame]:
+    return together(
+        job.spark,
+        lambda: job.records(vertex_path, VERTICES),
+        lambda: job.records(relation_path, RELATIONS),
+    )
+
+
 def write_recovered(job: FileJob, vertices: DataFrame, relations: DataFrame) -> None:
     """Write the outputs of ``recover_relation_ids`` for records that are already parsed."""
     links = to_links(relations)
@@ -62,8 +79,7 @@ def recover_relation_ids(
     ``unresolved`` as id,name,0, and the id and name chosen for each key to the table ``accounts``.
     """
     with file_job(spark, [vertex_path, relation_path], output) as job:
-        vertices = job.records(vertex_path, VERTICES)
-        write_recovered(job, vertices, job.records(relation_path, RELATIONS))
+        write_recovered(job, *_both_inputs(job, vertex_path, relation_path))
         return read_records(spark, f"{output}/relations", RELATIONS)
 
 
@@ -72,8 +88,7 @@ def fill_relation_ids(
 ) -> DataFrame:
     """Fill only the unknown ids of a relation file, by exact name; write them to ``relations``."""
     with file_job(spark, [vertex_path, relation_path], output) as job:
-        vertices = job.records(vertex_path, VERTICES)
-        relations = job.records(relation_path, RELATIONS)
+        vertices, relations = _both_inputs(job, vertex_path, relation_path)
         write_lines(recovery.fill_missing_ids(vertices, relations), f"{output}/relations")
         return read_records(spark, f"{output}/relations", RELATIONS)
 
@@ -87,8 +102,11 @@ def diff_vertex_files(
     k for a shared name that the first has on k > 1 lines.
     """
     with file_job(spark, [first_path, second_path], output) as job:
-        first = job.records(first_path, VERTICES, "first")
-        second = job.records(second_path, VERTICES, "second")
+        first, second = together(
+            spark,
+            lambda: job.records(first_path, VERTICES, "first", fields=["name"]),
+            lambda: job.records(second_path, VERTICES, "second", fields=["name"]),
+        )
         write_lines(diff.diff_by_name(first, second), f"{output}/diff")
     fields = F.split("line", ",")
     written = read_lines(spark, f"{output}/diff")

@@ -1,6 +1,7 @@
 """The whole chain from raw files: clean both, recover the ids and report the groups."""
 
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,8 +9,9 @@ from pyspark.sql import functions as F
 from repostnet.concurrency import together
 from repostnet.plans import cleaning, components
 from repostnet.plans.job import file_job
-from repostnet.plans.progress import Progress
-from repostnet.sources.lines import RELATIONS, VERTICES, read_records
+from repostnet.plans.progress import Progress, abandon_stopped_run
+from repostnet.sources.lines import RELATIONS, VERTICES
+from repostnet.sources.tables import RELATION_SCHEMA, VERTEX_SCHEMA
 
 STAGES = ("clean_vertices", "clean_relations", "recover_ids", "report")
 WEIGHTS = ("edges", "posts")
@@ -25,7 +27,7 @@ _ACCOUNTS = "name_key STRING, id STRING, listed BOOLEAN, n_ends BIGINT"
 class Run:
     """The stages of a run, and summaries of what they wrote.
 
-    The later stages read cleaned files. Those have no bad or repeated lines to look for.
+    Only the first two read text. They hand typed tables to the other two.
     """
 
     spark: SparkSession
@@ -35,43 +37,34 @@ class Run:
     weights: str
 
     @property
-    def _clean_vertices(self) -> str:
-        return f"{self.output}/clean_vertices/vertices"
+    def _clean_tables(self) -> list[str]:
+        return [f"{self.output}/{stage}/table" for stage in STAGES[:2]]
 
-    @property
-    def _clean_relations(self) -> str:
-        return f"{self.output}/clean_relations/relations"
-
-    @property
-    def _recovered(self) -> str:
-        return f"{self.output}/recover_ids/relations"
+    def _cleaned(self) -> list[DataFrame]:
+        tables = zip(self._clean_tables, (VERTEX_SCHEMA, RELATION_SCHEMA))
+        return [self.spark.read.schema(schema).parquet(path) for path, schema in tables]
 
     def clean_vertices(self) -> None:
         """Merge the raw vertex lines by id."""
-        cleaning.clean_vertex_file(self.spark, self.vertex_path, f"{self.output}/clean_vertices")
+        folder = f"{self.output}/clean_vertices"
+        cleaning.clean_for_later(self.spark, self.vertex_path, VERTICES, folder)
 
     def clean_relations(self) -> None:
         """Merge the raw relation lines by digest."""
         folder = f"{self.output}/clean_relations"
-        cleaning.clean_relation_file(self.spark, self.relation_path, folder)
+        cleaning.clean_for_later(self.spark, self.relation_path, RELATIONS, folder)
 
     def recover_ids(self) -> None:
         """Repair the ids of the clean relations from the clean vertices."""
-        inputs = [self._clean_vertices, self._clean_relations]
-        with file_job(self.spark, inputs, f"{self.output}/recover_ids") as job:
-            vertices = read_records(self.spark, self._clean_vertices, VERTICES)
-            relations = read_records(self.spark, self._clean_relations, RELATIONS)
-            cleaning.write_recovered(job, vertices, relations)
+        with file_job(self.spark, self._clean_tables, f"{self.output}/recover_ids") as job:
+            cleaning.write_recovered(job, *self._cleaned())
 
     def report(self) -> None:
-        """Report the connected groups of the repaired relations."""
-        inputs = [self._clean_vertices, self._recovered]
-        with file_job(self.spark, inputs, f"{self.output}/report") as job:
-            vertices = None
-            if self.weights == "posts":
-                vertices = read_records(self.spark, self._clean_vertices, VERTICES)
-            relations = read_records(self.spark, self._recovered, RELATIONS)
-            components.write_component_report(relations, vertices, job.output)
+        """Report the connected groups. Repairing ids changes no link, so this need not wait."""
+        with file_job(self.spark, self._clean_tables, f"{self.output}/report") as job:
+            vertices, relations = self._cleaned()
+            posts = vertices if self.weights == "posts" else None
+            components.write_component_report(relations, posts, job.output)
 
     def _members(self) -> DataFrame:
         members = self.spark.read.schema(_MEMBERS).parquet(f"{self.output}/report/members")
@@ -107,7 +100,8 @@ def full_run(
 
     Each stage writes to ``<output>/<stage>`` and reads what earlier stages wrote there. ``weights``
     says whether accounts are weighed by their "edges" or their "posts". After a stop the same call
-    goes on from the last finished stage, unless ``fresh``. With ``stage``, only that one runs.
+    goes on from the last finished stage, unless ``fresh``. With ``stage``, only that one runs,
+    and a stopped run in the same folder will start over, because its results may have changed.
     """
     if weights not in WEIGHTS:
         raise ValueError(f"weights must be one of {', '.join(WEIGHTS)}, not {weights!r}")
@@ -115,16 +109,12 @@ def full_run(
         raise ValueError(f"the stage must be one of {', '.join(STAGES)}, not {stage!r}")
     run = Run(spark, vertex_path, relation_path, output, weights)
     if stage is not None:
+        abandon_stopped_run(spark, output)
         getattr(run, stage)()
         return run
 
     progress = Progress(spark, [vertex_path, relation_path], output, weights, fresh)
-    together(
-        spark,
-        lambda: progress.stage("clean_vertices", run.clean_vertices),
-        lambda: progress.stage("clean_relations", run.clean_relations),
-    )
-    progress.stage("recover_ids", run.recover_ids)
-    progress.stage("report", run.report)
+    for side_by_side in (STAGES[:2], STAGES[2:]):
+        together(spark, *(partial(progress.stage, s, getattr(run, s)) for s in side_by_side))
     progress.finish()
     return run

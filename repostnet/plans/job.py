@@ -1,22 +1,30 @@
 """What all jobs on raw crawl files have in common."""
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from repostnet.concurrency import Starter, side_work
-from repostnet.scratch import scratch_scope
+from repostnet.scratch import materialize, scratch_scope
 from repostnet.sources.files import check_paths
-from repostnet.sources.lines import Layout, judge_lines, read_lines, valid_records, write_quarantine
+from repostnet.sources.lines import VALID, Layout, judge_lines, read_lines, write_quarantine
+from repostnet.sources.reports import judge_cluster_lines
+
+# The fields that the graph jobs need of their inputs.
+END_NAMES = ("head_name", "tail_name")
+REPOSTED = (*END_NAMES, "cnt")
+POSTED = ("name", "cnt")
 
 
 @dataclass(frozen=True)
 class FileJob:
     """A running job that owns the folder ``output``. ``file_job`` makes one.
 
-    ``meanwhile`` starts a write that the job's next step need not wait for.
+    ``meanwhile`` starts a write that the job's next step need not wait for. Each input is read and
+    parsed once, into a scratch table from which both its records and its quarantine are taken.
     """
 
     spark: SparkSession
@@ -24,18 +32,37 @@ class FileJob:
     meanwhile: Starter
 
     def records(
-        self, path: str, layout: Layout, name: str | None = None, distinct_lines: bool = False
+        self,
+        path: str,
+        layout: Layout,
+        name: str | None = None,
+        distinct_lines: bool = False,
+        fields: Sequence[str] = (),
     ) -> DataFrame:
-        """The valid records of an input. Its other lines go to ``quarantine/<name>``.
+        """The valid records of an input, or their ``fields``. The rest go to ``quarantine/<name>``.
 
         With ``distinct_lines``, lines that are identical before trimming give one record.
         """
-        lines = read_lines(self.spark, path)
-        counted = lines.select("line").distinct() if distinct_lines else lines
-        records = valid_records(counted, layout)
-        quarantine = f"{self.output}/quarantine/{name or layout.kind}"
-        self.meanwhile(lambda: write_quarantine(judge_lines(lines, layout), quarantine))
-        return records
+        judged = judge_lines(read_lines(self.spark, path), layout)
+        return self._accept(judged, name or layout.kind, fields or layout.fields, distinct_lines)
+
+    def cluster_lists(self, path: str) -> DataFrame:
+        """The ``ids`` of each valid cluster line. The rest go to ``quarantine/clusters``."""
+        return self._accept(judge_cluster_lines(read_lines(self.spark, path)), "clusters", ["ids"])
+
+    def _accept(
+        self, judged: DataFrame, name: str, fields: Sequence[str], distinct_lines: bool = False
+    ) -> DataFrame:
+        is_rejected = F.col("status") != VALID
+        origin = F.when(is_rejected, F.col("file_name")).alias("file_name")
+        lines = judged.select("status", origin, "line", *fields)
+        if distinct_lines:
+            # The quarantine keeps repeated lines, so each of those gets a number of its own.
+            serial = F.when(is_rejected, F.monotonically_increasing_id())
+            lines = lines.withColumn("serial", serial).distinct().drop("serial")
+        stored = materialize(lines.withColumn("line", F.when(is_rejected, F.col("line"))))
+        self.meanwhile(lambda: write_quarantine(stored, f"{self.output}/quarantine/{name}"))
+        return stored.where(~is_rejected).select(*fields)
 
 
 @contextmanager

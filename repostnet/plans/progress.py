@@ -6,7 +6,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import SparkSession
 
-from repostnet.scratch import shared_folder
+from repostnet.scratch import remove_own, shared_folder
 from repostnet.sources import files
 
 log = logging.getLogger(__name__)
@@ -33,7 +33,8 @@ class Progress:
         signature = _digest([files.describe(spark, path) for path in inputs], settings)
         runs = files.list_names(spark, root)
         stopped = bool(runs) and not files.exists(spark, f"{root}/{runs[-1]}/finished")
-        if stopped and not fresh and runs[-1].endswith(signature):
+        self._is_resumed = stopped and not fresh and runs[-1].endswith(signature)
+        if self._is_resumed:
             self._folder = f"{root}/{runs[-1]}"
         else:
             self._folder = f"{root}/{len(runs):06d}-{signature}"
@@ -56,8 +57,19 @@ class Progress:
         files.touch(self._spark, marker)
 
     def finish(self) -> None:
-        """Close the run, so that the next one starts afresh."""
+        """Close the run, so that the next one starts afresh.
+
+        The ``work_dir`` goes too, unless it was taken over from an earlier attempt.
+        """
         files.touch(self._spark, f"{self._folder}/finished")
+        if not self._is_resumed:
+            remove_own(self._spark, self.work_dir)
+
+
+def abandon_stopped_run(spark: SparkSession, output: str) -> None:
+    """Keep a stopped run from being resumed. Call this before replacing any of its results."""
+    for last_run in files.list_names(spark, f"{output}/_progress")[-1:]:
+        files.touch(spark, f"{output}/_progress/{last_run}/finished")
 
 
 def _digest(*facts: object) -> str:

@@ -13,8 +13,8 @@ from repostnet.sources.reports import report_lines
 def component_report_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The component report as a table of its lines, smallest component first.
 
-    Returns (label_name, part, n_members, total_weight, members), where ``members`` lists
-    "name:weight" by relation weight. A large component takes several parts of about 1,000 members.
+    Returns (label_name, part, n_members, total_weight, members), where ``members`` is an array of
+    (name, weight) by relation weight. A large component takes several parts of about 1,000 members.
     """
     members = materialize(component_views.weighted_members(links(spark, data_dir)))
     return report_lines(members, ["n_members", "total_weight"])

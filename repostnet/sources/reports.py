@@ -7,10 +7,11 @@ No member is left out.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from repostnet.functions.fields import parse_integer, strip_padding
+from repostnet.graph.components import connected_components
 from repostnet.operators.skew import part_number
 from repostnet.sources.lines import VALID
 from repostnet.sources.sinks import write_lines
@@ -21,18 +22,14 @@ MEMBERS_PER_LINE = 1000
 def report_lines(
     members: DataFrame, figures: Sequence[str], per_line: int = MEMBERS_PER_LINE
 ) -> DataFrame:
-    """Render member rows as (label_name, part, ``figures``, members), by ascending size.
+    """Gather member rows as (label_name, part, ``figures``, members), by ascending size.
 
-    ``members`` is a list of "name:weight", heaviest first. ``figures`` include ``n_members``.
+    ``members`` is an array of (name, weight), heaviest first. ``figures`` include ``n_members``.
     """
     order = ["n_members", "label_name", "part"]
     parted = members.withColumn("part", part_number("n_members", per_line, "name_key"))
-    entry = F.struct(
-        F.bitwise_not("weight").alias("lightness"),
-        "name",
-        F.concat_ws(":", "name", "weight").alias("text"),
-    )
-    listing = F.array_join(F.sort_array(F.collect_list(entry))["text"], ",")
+    entry = F.struct(F.bitwise_not("weight"), F.struct("name", "weight").alias("member"))
+    listing = F.sort_array(F.collect_list(entry))["member"]
     # One range shuffle serves both the grouping into lines and the order of the lines.
     lines = parted.repartitionByRange(*order).groupBy("label_name", "part", *figures)
     return lines.agg(listing.alias("members")).sortWithinPartitions(order)
@@ -40,15 +37,25 @@ def report_lines(
 
 def write_report(members: DataFrame, path: str, figures: Sequence[str]) -> None:
     """Write lines of ``figures`` followed by every "name:weight", by ascending component size."""
-    write_lines(report_lines(members, figures).select(*figures, "members"), path)
+    entries = F.transform("members", lambda entry: F.concat_ws(":", entry["name"], entry["weight"]))
+    write_lines(report_lines(members, figures).select(*figures, _joined(entries)), path)
+
+
+def _joined(entries: Column) -> Column:
+    return F.array_join(entries.cast("array<string>"), ",").alias("entries")
+
+
+def write_lists(
+    rows: DataFrame, path: str, heading: Sequence[str], entry: Column, size: str
+) -> None:
+    """Write lines of a group's ``heading`` and its entries, of which it has ``size`` at most."""
+    lines = rows.groupBy(*heading, part_number(size, MEMBERS_PER_LINE, entry).alias("part"))
+    write_lines(lines.agg(_joined(F.sort_array(F.collect_list(entry)))).drop("part"), path)
 
 
-def write_cluster_lists(members: DataFrame, path: str, per_line: int = MEMBERS_PER_LINE) -> None:
+def write_cluster_lists(members: DataFrame, path: str) -> None:
     """Write (cluster_id, vid, n_members) rows as lines of a cluster id and member ids."""
-    part = part_number("n_members", per_line, "vid").alias("part")
-    listing = F.array_join(F.sort_array(F.collect_list("vid")).cast("array<string>"), ",")
-    lines = members.groupBy("cluster_id", part).agg(listing.alias("members"))
-    write_lines(lines.drop("part"), path)
+    write_lists(members, path, ["cluster_id"], F.col("vid"), "n_members")
 
 
 def judge_cluster_lines(lines: DataFrame) -> DataFrame:
@@ -65,15 +72,21 @@ def judge_cluster_lines(lines: DataFrame) -> DataFrame:
     return parsed.withColumn("status", status)
 
 
-def cluster_members(judged: DataFrame) -> DataFrame:
-    """One row (vid, cluster_id) per member on the valid lines of cluster lists.
+def cluster_members(lists: DataFrame) -> DataFrame:
+    """(vid, component) for every id in the ``ids`` of the lines. Lines that share one are merged.
 
-    A cluster is named after its smallest member. Older files also have a line for every other
-    vertex, which only points to a smaller id; those lines are passed over.
+    That is right for finished lists, and it completes those of a run that stopped too soon.
     """
-    cluster_id = F.get("ids", 0)
-    lists = judged.where((F.col("status") == VALID) & (cluster_id == F.array_min("ids")))
-    members = lists.select(
-        cluster_id.alias("cluster_id"), F.explode(F.slice("ids", 2, F.size("ids"))).alias("vid")
-    )
-    return members.groupBy("vid").agg(F.min("cluster_id").alias("cluster_id"))
+    edges = lists.select(F.get("ids", 0).alias("first"), F.explode("ids").alias("member"))
+    return connected_components(edges, "member", "first", vertex="vid")
+
+
+def claimed_members(lists: DataFrame) -> DataFrame:
+    """(vid, cluster_id) as the lines state it, so a vertex may be in several clusters.
+
+    A line names a cluster and then its members. One whose first id is above its second is only a
+    member's pointer to its cluster, and is passed over.
+    """
+    cluster_id, members = F.get("ids", 0), F.slice("ids", 2, F.size("ids"))
+    naming = lists.where(cluster_id <= F.get("ids", 1))
+    return naming.select(F.explode(members).alias("vid"), cluster_id.alias("cluster_id")).distinct()

@@ -12,6 +12,7 @@ from repostnet.graph.components import component_labels, connected_components
 from repostnet.plans import extracts
 from repostnet.queries import accounts, crawl_files, groups, inputs
 from tests import brute_force
+from tests.awkward import write_warehouse
 from tests.support import links_of, rows, run_sql
 
 
@@ -116,11 +117,14 @@ def test_report_lines_list_every_account_once_by_ascending_size(spark, warehouse
     for line in lines:
         weights = members[line.label_name].values()
         assert (line.n_members, line.total_weight) == (len(weights), sum(weights))
-        listed.setdefault(line.label_name, Counter()).update(line.members.split(","))
-    assert listed == {
-        label: Counter(",".join(f"{name}:{weight}" for name, weight in entries.items()).split(","))
-        for label, entries in members.items()
-    }
+        listed.setdefault(line.label_name, Counter()).update(map(tuple, line.members))
+    assert listed == {label: Counter(entries.items()) for label, entries in members.items()}
+
+
+def test_report_lines_keep_names_with_commas_and_colons_whole(spark, tmp_path):
+    warehouse = write_warehouse(tmp_path, relations=[("m", "0", "a,b", "0", "x:1", 3)])
+    (line,) = groups.component_report_lines(spark, warehouse).collect()
+    assert (line.n_members, line.members) == (2, [("a,b", 3), ("x:1", 3)])
 
 
 def test_extracting_the_largest_component_twice_changes_nothing(spark, awkward, tmp_path):

@@ -1,12 +1,16 @@
 """The jobs on raw files, judged by what they write. All names and bad lines are made up."""
 
+from pathlib import Path
+
 import pytest
 
 from repostnet.graph import components as component_search
 from repostnet.graph.components import NotConverged
-from repostnet.plans import cleaning, components
+from repostnet.plans import cleaning, components, job
 from repostnet.plans.full_run import full_run
+from repostnet.queries.crawl_files import load_vertex_lines
 from repostnet.sources.reports import MEMBERS_PER_LINE
+from repostnet.sources.tables import restore_files
 from tests.support import rows, text_file, written_lines
 
 VERTICES = ["1,a,7", "11,A,1", "3,c,2", "9,z,5"]
@@ -28,6 +32,10 @@ def out(tmp_path):
     return tmp_path / "out"
 
 
+def stop(*_):
+    raise KeyboardInterrupt
+
+
 def quarantined(spark, folder):
     return rows(spark.read.parquet(str(folder)).select("line", "reason"))
 
@@ -101,6 +109,34 @@ def test_loading_writes_typed_tables(spark, tmp_path, out):
     ]
 
 
+def test_the_loaded_table_holds_exactly_the_lines_judged_valid(spark, warehouse, out):
+    files = restore_files(spark, warehouse, "post_lines", by_name=True)
+    cleaning.load_vertex_file(spark, files, str(out))
+    verdicts = load_vertex_lines(spark, warehouse)
+    valid = verdicts.where("status = 'valid'").select("id", "name", "cnt")
+    assert rows(spark.read.parquet(str(out / "vertices"))) == rows(valid)
+    reasons = spark.read.parquet(str(out / "quarantine/vertices")).select("reason")
+    assert rows(reasons) == rows(verdicts.where("status != 'valid'").select("status"))
+
+
+@pytest.mark.parametrize("run", [cleaning.recover_relation_ids, full_run])
+def test_every_raw_line_is_read_once(spark, vertex_file, relation_file, out, monkeypatch, run):
+    n_read, read_lines = spark.sparkContext.accumulator(0), job.read_lines
+
+    def count(batches):
+        for batch in batches:
+            n_read.add(len(batch))
+            yield batch
+
+    def read_and_count(session, path):
+        lines = read_lines(session, path)
+        return lines.mapInArrow(count, lines.schema)
+
+    monkeypatch.setattr(job, "read_lines", read_and_count)
+    run(spark, vertex_file, relation_file, str(out))
+    assert n_read.value == len(VERTICES) + len(RELATIONS)
+
+
 def test_recovery_trusts_the_vertex_file_and_lists_what_it_lacks(spark, tmp_path, vertex_file, out):
     source = text_file(tmp_path / "r.csv", "m1,0,a,0,b,3", "m2,2,b,3x,c,4", "m3,,q,0,a,1")
     cleaning.recover_relation_ids(spark, vertex_file, source, str(out))
@@ -166,6 +202,13 @@ def test_cluster_lists_go_from_job_to_job(spark, tmp_path, vertex_file, relation
     assert quarantined(spark, out / "quarantine/clusters") == reasons
 
 
+def test_finished_cluster_lists_leave_no_passes_behind(spark, relation_file, out):
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(shared.glob("repostnet-progress-*"))
+    components.build_cluster_lists(spark, relation_file, str(out))
+    assert set(shared.glob("repostnet-progress-*")) == before
+
+
 def test_lists_of_32_bit_ids_can_be_reported(spark, tmp_path, vertex_file, relation_file, out):
     lists = text_file(tmp_path / "old.csv", "97,99,97,98", "98,97", "99,97", "0,0,101", "101,0")
     components.report_cluster_lists(
@@ -197,15 +240,11 @@ def test_unconverged_clusters_fail_and_are_resumed(spark, tmp_path, out, many_ta
 def test_a_full_run_restarts_from_the_last_finished_stage(
     spark, vertex_file, relation_file, out, monkeypatch
 ):
-    def stop(*_):
-        raise KeyboardInterrupt
-
     with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
         patch.setattr(cleaning, "write_recovered", stop)
         full_run(spark, vertex_file, relation_file, str(out))
     with monkeypatch.context() as patch:
-        patch.setattr(cleaning, "clean_vertex_file", stop)
-        patch.setattr(cleaning, "clean_relation_file", stop)
+        patch.setattr(cleaning, "clean_for_later", stop)
         summary = full_run(spark, vertex_file, relation_file, str(out)).components()
         assert rows(summary) == [("a", 3, 1, 3, 18), ("d", 1, 1, 1, 10), ("e", 2, 2, 1, 2)]
 
@@ -216,12 +255,21 @@ def test_a_full_run_restarts_from_the_last_finished_stage(
             full_run(spark, vertex_file, relation_file, str(out))
 
 
-def test_a_stopped_run_is_not_resumed_on_changed_input(
+def test_a_named_stage_on_other_input_does_not_leak_into_a_restart(
     spark, tmp_path, vertex_file, relation_file, out, monkeypatch
 ):
-    def stop(*_):
-        raise KeyboardInterrupt
+    with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
+        patch.setattr(cleaning, "write_recovered", stop)
+        full_run(spark, vertex_file, relation_file, str(out))
+    other = text_file(tmp_path / "other.csv", "m,0,x,0,y,1")
+    full_run(spark, vertex_file, other, str(out), stage="clean_relations")
+    summary = full_run(spark, vertex_file, relation_file, str(out)).components()
+    assert rows(summary) == [("a", 3, 1, 3, 18), ("d", 1, 1, 1, 10), ("e", 2, 2, 1, 2)]
+
 
+def test_a_stopped_run_is_not_resumed_on_changed_input(
+    spark, tmp_path, vertex_file, relation_file, out, monkeypatch
+):
     with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
         patch.setattr(cleaning, "write_recovered", stop)
         full_run(spark, vertex_file, relation_file, str(out))
