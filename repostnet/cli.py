@@ -11,7 +11,7 @@ from pyspark.sql import SparkSession
 
 from repostnet.graph.components import MAX_PASSES, NotConverged
 from repostnet.learning import recommend, segments, spam
-from repostnet.plans import cleaning, components, deliveries, extracts
+from repostnet.plans import cleaning, components, deliveries, extracts, legacy
 from repostnet.plans.full_run import STAGES, WEIGHTS, full_run
 from repostnet.queries.catalog import QUERIES, run_query
 from repostnet.queries.inputs import feed_links, links, posts, relations, reviews
@@ -27,7 +27,7 @@ _PATH_HELP = {
     "relation_path": "a file, folder or glob of md5,head_id,head_name,tail_id,tail_name,cnt lines",
     "first_path": "the first vertex file",
     "second_path": "the vertex file to compare it with",
-    "cluster_path": "the output folder of cluster-lists",
+    "cluster_path": "lists of 32-bit ids, or for cluster-report the output of cluster-lists",
     "data_dir": "the warehouse, a folder of <table>.parquet",
     "landing_path": "the folder in which new files arrive",
     "output": "the folder below which the job writes",
@@ -75,6 +75,9 @@ def _add_file_jobs(job: AddJob) -> None:
     paths = "vertex_path", "relation_path", "cluster_path"
     listed = job("cluster-report", components.report_cluster_lists, *paths)
     listed.add_argument("--legacy-ids", action="store_true", help="the lists hold 32-bit ids")
+    job("audit-clusters", legacy.audit_cluster_lists, "relation_path", "cluster_path")
+    job("repair-clusters", legacy.repair_cluster_lists, *paths)
+    job("export-numeric", legacy.export_numeric_components, "relation_path")
 
     chain = job("full-run", full_run, "vertex_path", "relation_path")
     chain.add_argument("--weights", choices=WEIGHTS, default="edges")

@@ -1,12 +1,14 @@
-"""Auditing older outputs, whose vertex ids were 32-bit hashes of the name key."""
+"""Auditing, finishing and reproducing older outputs, whose vertex ids were 32-bit hashes."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from repostnet.functions.fields import or_zero, total
 from repostnet.functions.names import legacy_id
 from repostnet.graph.components import connected_components, label_members
-from repostnet.operators.links import vertex_keys
+from repostnet.operators.links import ends, keyed, vertex_keys, without_loops
 from repostnet.operators.skew import lookup, with_totals
+from repostnet.operators.weights import post_weights
 from repostnet.scratch import materialize
 
 
@@ -38,3 +40,75 @@ def label_mapping(links: DataFrame) -> DataFrame:
         F.coalesce("glued_label", "lowest_id").alias("legacy_label"),
         "label_name",
     )
+
+
+def audit_clusters(links: DataFrame, claims: DataFrame) -> DataFrame:
+    """(finding, name_key, other_key, n_clusters) where ``claims`` (vid, cluster_id) are wrong.
+
+    A linked account has "no_cluster" or "several_clusters", and a "split_link" joins two accounts
+    that have clusters but none in common. Self-loops are ignored.
+    """
+    in_order = F.least("head_key", "tail_key"), F.greatest("head_key", "tail_key")
+    pairs = materialize(without_loops(links).select(*in_order).toDF("key_a", "key_b").distinct())
+    claims = materialize(claims)
+    keys = pairs.select(F.explode(F.array("key_a", "key_b")).alias("name_key")).distinct()
+    numbered = keys.withColumn("vid", legacy_id("name_key"))
+    counted = numbered.join(claims.groupBy("vid").count(), "vid", "left")
+    accounts = materialize(counted.select("name_key", or_zero("count").alias("n_clusters"), "vid"))
+    finding = F.when(F.col("n_clusters") == 0, "no_cluster").otherwise("several_clusters")
+    misplaced = accounts.where("n_clusters != 1").select(
+        finding, "name_key", F.lit(""), "n_clusters"
+    )
+
+    listed = accounts.where("n_clusters > 0").select("name_key", F.struct("n_clusters", "vid"))
+    for side in ("a", "b"):
+        pairs = lookup(pairs, listed.toDF(f"key_{side}", side), f"key_{side}")
+    pairs = materialize(pairs)
+    # A hub is in very many clusters, so each link goes through those of its other end.
+    fewer, more = F.least("a", "b"), F.greatest("a", "b")
+    ordered = pairs.withColumns({"vid": fewer["vid"], "other": more["vid"]})
+    of_both = claims.toDF("other", "cluster_id")
+    shared = lookup(lookup(ordered, claims, "vid"), of_both, of_both.columns, "left_semi")
+    split = pairs.join(shared.select("key_a", "key_b"), ["key_a", "key_b"], "left_anti")
+    findings = misplaced.union(split.select(F.lit("split_link"), "key_a", "key_b", "a.n_clusters"))
+    return findings.toDF("finding", "name_key", "other_key", "n_clusters")
+
+
+def _names_by_id(links: DataFrame) -> DataFrame:
+    """(vid, name): the smallest spelling on the links that has each 32-bit id."""
+    spellings = keyed(ends(links, "name").distinct())
+    return spellings.groupBy(legacy_id("name_key").alias("vid")).agg(F.min("name").alias("name"))
+
+
+def name_members(members: DataFrame, links: DataFrame, vertices: DataFrame) -> DataFrame:
+    """Turn (vid, component) into (cluster_id, n_members, vid, name, weight), weighing by posts.
+
+    An id that no name on the links has is called "None" and weighs nothing.
+    """
+    weights = post_weights(vertices).groupBy(legacy_id("name_key").alias("vid")).sum("weight")
+    accounts = _names_by_id(links).join(weights.toDF("vid", "weight"), "vid", "left")
+    named = materialize(members.join(accounts, "vid", "left").fillna({"name": "None", "weight": 0}))
+    sized = with_totals(named, "component", cluster_id=F.min("vid"), n_members=F.count("*"))
+    return sized.select("cluster_id", "n_members", "vid", "name", "weight")
+
+
+def numeric_components(links: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The graph on 32-bit ids: its vertices (vid, name, label), and each directed link once.
+
+    A link has both ids and names, its ``n_lines``, and its component's ``label``, which is the
+    smallest id, with the component's ``n_vertices`` and summed lines ``n_edges``.
+    """
+    by_key = links.groupBy("head_key", "tail_key").count()
+    ids = (legacy_id(f"{side}_key").alias(f"{side}_vid") for side in ("head", "tail"))
+    edges = materialize(by_key.groupBy(*ids).agg(F.sum("count").alias("n_lines")))
+    headed = edges.groupBy(F.col("head_vid").alias("vid")).agg(F.sum("n_lines").alias("n_headed"))
+    members = connected_components(edges, "head_vid", "tail_vid", vertex="vid")
+    described = materialize(members.join(_names_by_id(links), "vid").join(headed, "vid", "left"))
+    figures = {"label": F.min("vid"), "n_vertices": F.count("*"), "n_edges": total("n_headed")}
+    vertices = with_totals(described, "component", **figures)
+    heads = vertices.withColumnsRenamed({"vid": "head_vid", "name": "head_name"})
+    tails = described.select("vid", "name").toDF("tail_vid", "tail_name")
+    labelled = lookup(lookup(edges, heads, "head_vid"), tails, "tail_vid").select(
+        *figures, "head_vid", "head_name", "tail_vid", "tail_name", "n_lines"
+    )
+    return vertices.select("vid", "name", "label"), labelled

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from repostnet.concurrency import together
 from repostnet.operators.cleaning import reconcile
 from repostnet.operators.diff import changes_by_id
-from repostnet.plans import cleaning, components
+from repostnet.plans import cleaning, components, legacy
 from repostnet.plans.full_run import full_run
 from repostnet.queries import sql_parts as sql
 from repostnet.scratch import scratch_path, scratch_scope
@@ -277,6 +277,33 @@ SELECT label_name, n_members, name_key, name, posted AS weight
 FROM labels JOIN resolved USING (name_key)"""
 
 
+def audit_cluster_lists(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check the archived 32-bit cluster lists against the raw relation files.
+
+    Returns (finding, name_key, other_key, n_clusters) for each linked account that is in
+    "no_cluster" or in "several_clusters", and for each "split_link" between different clusters.
+    """
+    return _on_files(legacy.audit_cluster_lists, spark, data_dir, "relation_lines", "cluster_lines")
+
+
+def repair_cluster_lists(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Finish the archived 32-bit cluster lists, and report them without losing a member.
+
+    Returns (cluster_id, n_members, vid, name, weight) for every listed id. Lines that share an id
+    are one cluster; the relations only give names, and the vertex files post counts.
+    """
+    return _on_files(legacy.repair_cluster_lists, spark, data_dir, *_BOTH, "cluster_lines")
+
+
+def export_numeric_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The components of the raw relation files in the 32-bit ids that older tools expect.
+
+    Returns each directed link with the ids and names of its ends and its number of distinct lines,
+    and its component's numeric label and numbers of vertices and lines.
+    """
+    return _on_files(legacy.export_numeric_components, spark, data_dir, "relation_lines")
+
+
 def full_run_by_edges(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean, recover ids and report with relation weights; return one row per group.
 

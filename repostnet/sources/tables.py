@@ -17,6 +17,7 @@ SCHEMAS = {
     "post_lines": _LINE_SCHEMA,
     "prior_post_lines": _LINE_SCHEMA,
     "relation_lines": _LINE_SCHEMA,
+    "cluster_lines": _LINE_SCHEMA,
     "posts": VERTEX_SCHEMA,
     "relations": RELATION_SCHEMA,
     "post_feed": f"{_EVENT_SCHEMA}, {VERTEX_SCHEMA}",

@@ -23,6 +23,10 @@ _WIDE_NAMES = ["Éve", "éVE", "Ｅｖｅ", "Ева", "风声", "风🍜", "风
 _IDS = [None, "", "0", "0", "00", "1", "10", "9", "x"]
 _COUNTS = [None, 0, -3, 1, 1, 1, 2, 2, 5, 9, 2**31 - 1]
 _COUNT_TEXTS = ["+2", "007", "-0", "1.5", "1e3", "n/a", "", "9" * 21, "0" * 30 + "4", "１", "3\x7f"]
+# The 32-bit ids of ring0 to ring8, user0 to user9, "hub", both "a~" and "b_", and two of no name.
+_LISTED_IDS = [
+    *range(108_518_400, 108_518_409), *range(111_578_565, 111_578_575), 103_669, 3133, 0, -7
+]
 
 
 def write_rows(path: Path | str, table: str, rows: list[tuple]) -> None:
@@ -75,6 +79,10 @@ class Inventor:
         rows = [self.relation(*shape) for shape in shapes] + [self.relation() for _ in range(n)]
         return self.with_repeats(rows)
 
+    def cluster_list(self) -> list[int]:
+        start = self.random.randrange(len(_LISTED_IDS))
+        return self.random.choices(_LISTED_IDS[start : start + 4], k=self.random.randint(1, 6))
+
     def with_repeats(self, rows: list) -> list:
         rows = rows + self.random.choices(rows, k=len(rows) // 8)
         self.random.shuffle(rows)
@@ -132,6 +140,7 @@ def awkward_tables(seed: int = 7) -> dict[str, list[tuple]]:
         ]
         + [(40, "chain10", True, False), (41, "CHAIN 00", True, True)],
         "watchlist": list(enumerate(watched)),
+        "cluster_lines": invent.lines([invent.cluster_list() for _ in range(25)]),
     }
 
 

@@ -20,6 +20,9 @@ COMMANDS = [
     "report r out --vertex-path v",
     "cluster-lists r out --max-passes 9 --fresh",
     "cluster-report v r c out --legacy-ids",
+    "audit-clusters r c out",
+    "repair-clusters v r c out",
+    "export-numeric r out",
     "full-run v r out --weights posts --stage report",
     "update vertices data out",
     "remove-spam data out",
