@@ -64,6 +64,8 @@ def many_tasks(configure):
 @pytest.fixture(scope="session")
 def crawl():
     """A realistic warehouse."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.01", pytrace=False)
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 
