@@ -71,7 +71,7 @@ class TextEncoder:
         return pa.array([encode(chunk) for chunk in chunks], _IDS)
 
     def _encodes_chunks_alike(self) -> bool:
-        splitter = self._tokenizer.pre_tokenizer
+        splitter, cut_marks = self._tokenizer.pre_tokenizer, set(_SEPARATORS + _PUNCTUATION)
         return (
             self._tokenizer.normalizer is None
             and isinstance(splitter, pre_tokenizers.ByteLevel)
@@ -79,7 +79,7 @@ class TextEncoder:
             and not splitter.add_prefix_space
             and not any(token.lstrip or token.rstrip or token.single_word for token in self._added)
             and not any(token.content.isalpha() for token in self._added)
-            and not any(set(token.content) & set(_SEPARATORS + _PUNCTUATION) for token in self._added)
+            and all(cut_marks.isdisjoint(token.content) for token in self._added)
         )
 
     def _may_cut(self, data: np.ndarray) -> np.ndarray:

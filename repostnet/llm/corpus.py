@@ -1,6 +1,7 @@
 """The tables of a text corpus, and how results find their way back to its rows."""
 
 import os
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,6 +34,11 @@ def or_empty(column: str) -> Column:
     return F.coalesce(column, F.lit("")).alias(column)
 
 
+def once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with the value computed once however often ``use`` looks at it."""
+    return F.transform(F.array(value), use)[0]
+
+
 def doc_id() -> Column:
     """The document's id as a 64-bit number."""
     return F.col("doc_id").cast("bigint").alias("doc_id")

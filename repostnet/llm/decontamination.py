@@ -97,7 +97,7 @@ def _contains(words: list[int], phrase: list[int]) -> bool:
 
 
 class _Searcher:
-    """Checks documents against ``items`` (id, words, answer), cut into ``parts`` (item, start, end)."""
+    """Searches for ``items`` (id, words, answer), cut into ``parts`` (item, start, end)."""
 
     def __init__(self, index: dict, rules: dict, items: list[tuple], parts: list[tuple]):
         self._index, self._rules = LatentIndex(**index), LeakRules(**rules)
@@ -109,7 +109,8 @@ class _Searcher:
     def leaks(self, documents: pa.RecordBatch) -> Iterator[dict]:
         hashes, offsets = self._hash_words(documents["text"].to_pylist())
         candidates = defaultdict(lambda: defaultdict(list))
-        for row, first_word, part, cosine in self._index.search(hashes, offsets, self._least_cosines):
+        resembling = self._index.search(hashes, offsets, self._least_cosines)
+        for row, first_word, part, cosine in resembling:
             item, start, end = self._parts[part]
             candidates[row][item].append((cosine, first_word, start, end))
         for row, by_item in candidates.items():
@@ -149,8 +150,8 @@ def find_leaks(
 
     ``benchmark`` has an integer ``item_id``, a ``text`` and optionally an ``answer``. Without an
     answer, an item's closing words stand for it. Case and punctuation are ignored. Items of fewer
-    than ``MIN_ITEM_WORDS`` words would match by chance and are skipped; a repeated item counts once,
-    and a repeated document as often as it occurs. Null and empty texts leak nothing.
+    than ``MIN_ITEM_WORDS`` words would match by chance and are skipped; a repeated item counts
+    once, and a repeated document as often as it occurs. Null and empty texts leak nothing.
 
     Every passage of every document is searched. Only the latent space of ``rank`` dimensions is
     fitted on a sample, of at most ``fit_passages`` passages besides the benchmark's own.
@@ -164,7 +165,8 @@ def find_leaks(
     corpus = profile_corpus(rows, fit_passages) if n_groups else None
     for group in range(n_groups):
         chosen = items.where(F.pmod(F.xxhash64("*"), n_groups) == group).collect()
-        if leaks := _search(rows, corpus, sorted(chosen, key=str), rules or LeakRules(), rank):
+        leaks = _search(rows, corpus, sorted(chosen, key=str), rules or LeakRules(), rank)
+        if leaks is not None:
             found.append(materialize(leaks))
     return union_all(found)
 
@@ -183,11 +185,12 @@ def _search(
         for start, end in pairwise(cuts.tolist()):
             parts.append((len(items), start, end))
             queries.append(words[start:end])
-        items.append((row.item_id, words.tolist(), answer.tolist() or words[-CLOSING_WORDS:].tolist()))
+        ending = answer if len(answer) else words[-CLOSING_WORDS:]
+        items.append((row.item_id, words.tolist(), ending.tolist()))
     if not items:
         return None
-    index = build_index(corpus, queries, rank)
-    searcher = PerWorker(documents.sparkSession, _Searcher, vars(index), asdict(rules), items, parts)
+    index = vars(build_index(corpus, queries, rank))
+    searcher = PerWorker(documents.sparkSession, _Searcher, index, asdict(rules), items, parts)
 
     def search(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches):

@@ -67,9 +67,9 @@ def extract_main_text(pages: DataFrame, templates_per_host: int = TEMPLATES_PER_
     """(page_id, url, text, path, by_consensus) for every row, repeated ones included.
 
     ``text`` has the article's blocks in page order, one per line, with character references decoded
-    and white space collapsed. It is empty, and ``path`` null, if the page is null or has nothing but
-    furniture and links. A page without a host, or without any of its host's winning paths, uses its
-    own best container; of equally good ones the last.
+    and white space collapsed. It is empty, and ``path`` null, if the page is null or has nothing
+    but furniture and links. A page without a host, or without any of its host's winning paths, uses
+    its own best container; of equally good ones the last.
     """
     winners = materialize(winning_paths(pages, templates_per_host))
     informed = lookup(_with_host(pages), winners, "host", "left").select(

@@ -3,12 +3,13 @@
     P(language | page)  ∝  P(text | language) · P(declared | language) · P(language | host)
 
 The first factor is a character n-gram model. The other two are estimated from the crawl itself, by
-adding up what the texts alone say. The host's prior is smoothed towards the rest of its domain, that
-towards the rest of its address suffix, and that towards the whole crawl and the suffix's country. A
-page is never counted in its own prior. So a long text overrules a wrong declaration, and a page
-with few words follows its site.
+adding up what the texts alone say. The host's prior is smoothed towards the rest of its domain,
+that towards the rest of its address suffix, and that towards the whole crawl and the suffix's
+country. A page is never counted in its own prior. So a long text overrules a wrong declaration, and
+a page with few words follows its site.
 """
 
+import json
 import sys
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
@@ -18,10 +19,11 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
 from repostnet.llm.addresses import domain_of, host_of, suffix_of
 from repostnet.llm.arrays import PerWorker, code_points, slices
-from repostnet.llm.corpus import or_empty
+from repostnet.llm.corpus import once, or_empty
 from repostnet.llm.markup import Page
 from repostnet.operators.skew import lookup, with_totals
 from repostnet.scratch import materialize
@@ -57,6 +59,8 @@ _BUCKET_BITS = 16
 _MULTIPLIER = np.uint32(0x9E3779B1)
 # Each language's n-grams are mixed with this share of the average language's.
 _POOLED_SHARE = 0.01
+_NUMBERS = pa.list_(pa.float64())
+_EVIDENCE = pa.struct({"declared": pa.string(), "text_likelihood": _NUMBERS, "text_vote": _NUMBERS})
 
 
 class _NgramHasher:
@@ -84,7 +88,7 @@ class TextModel:
 
 
 def train_text_model(documents: DataFrame) -> TextModel:
-    """Count the n-grams of every row (text, lang). Rows without a language or a letter add nothing."""
+    """Count the n-grams of every row (text, lang). Rows without either add nothing."""
     labelled = documents.where(F.col("lang").isNotNull()).select("lang", or_empty("text"))
     if labelled.select("lang").distinct().count() > MAX_LANGUAGES:
         raise ValueError(f"the documents name more than {MAX_LANGUAGES} languages")
@@ -99,8 +103,9 @@ def train_text_model(documents: DataFrame) -> TextModel:
             for language, texts in by_language.items():
                 counts[language] += np.bincount(hasher.get()(" ".join(texts)), minlength=n_buckets)
         for language, n in counts.items():
-            if len(seen := np.flatnonzero(n)):
-                yield pa.record_batch({"lang": [language] * len(seen), "bucket": seen, "n": n[seen]})
+            seen = np.flatnonzero(n)
+            names = pa.repeat(language, len(seen))
+            yield pa.record_batch({"lang": names, "bucket": seen, "n": n[seen]})
 
     partial = labelled.mapInArrow(count, "lang STRING, bucket BIGINT, n BIGINT")
     names, buckets, sums = partial.groupBy("lang", "bucket").agg(F.sum("n")).toArrow().columns
@@ -113,45 +118,6 @@ def train_text_model(documents: DataFrame) -> TextModel:
     return TextModel(languages.tolist(), np.log(smoothed).astype(np.float32))
 
 
-def _read_pages(pages: DataFrame, model: TextModel) -> DataFrame:
-    """(page_id, url, host, declared, has_text, fit), ``fit`` being log likelihoods up to 0."""
-    spark, names = pages.sparkSession, ("declared", "has_text", "fit")
-    hasher, table = PerWorker(spark, _NgramHasher), spark.sparkContext.broadcast(model.log_probabilities)
-    kind = pa.struct(zip(names, (pa.string(), pa.bool_(), pa.list_(pa.float64()))))
-
-    def read(source: str) -> tuple:
-        page = Page(source)
-        buckets = hasher.get()(page.text(page.choose()))
-        fit = TEXT_WEIGHT * np.array([column.take(buckets).sum(dtype=float) for column in table.value.T])
-        return page.declared_language or None, len(buckets) > 0, fit - fit.max(initial=-np.inf)
-
-    @F.arrow_udf("declared STRING, has_text BOOLEAN, fit ARRAY<DOUBLE>")
-    def evidence(sources: pa.Array) -> pa.Array:
-        return pa.array([read(source.as_py() or "") for source in sources], kind)
-
-    rows = pages.select("page_id", "url", host_of("url").alias("host"), evidence("html").alias("found"))
-    return rows.select("page_id", "url", "host", "found.*")
-
-
-def _normalized(weights: Column) -> Column:
-    """The array divided by its sum."""
-    zero = F.lit(0.0)
-    return F.transform(
-        F.array(weights),
-        lambda w: F.aggregate(w, zero, lambda a, b: a + b, lambda n: F.transform(w, lambda x: x / n)),
-    )[0]
-
-
-def _smoothed(level: str, own_part: str, prior: Column) -> Column:
-    """The shares of a level's counts without those of one part, with a prior added in."""
-    others = F.zip_with(level, own_part, lambda total, own: F.greatest(total - own, F.lit(0.0)))
-    return _normalized(F.zip_with(others, prior, lambda n, share: n + SMOOTHING * share))
-
-
-def _table(rows: np.ndarray) -> Column:
-    return F.from_json(F.lit(str(rows.tolist())), "array<array<double>>")
-
-
 def identify_languages(pages: DataFrame, model: TextModel) -> DataFrame:
     """(page_id, url, lang, probability, text_lang, declared_lang, host_lang) for every row.
 
@@ -160,51 +126,113 @@ def identify_languages(pages: DataFrame, model: TextModel) -> DataFrame:
     language. A declared language that the model lacks counts as none. Ties go to the first code in
     alphabetical order. A model without languages gives null.
     """
-    languages, n = model.languages, len(model.languages)
-    codes = F.lit(languages).cast("array<string>")
-    said = F.transform(_normalized(F.transform("fit", F.exp)), lambda p: p * F.col("has_text").cast("int"))
+    codes = F.lit(model.languages).cast("array<string>")
     claim = F.coalesce(F.array_position(codes, F.col("declared")), F.lit(0)).cast("int")
-    rows = materialize(_read_pages(pages, model).withColumns({"said": said, "claim": claim}))
-
-    def summed(column: str) -> Column:
-        return F.array(*(F.sum(F.col(column)[at]) for at in range(n))).cast("array<double>")
-
-    # Row 0 counts the pages without a declaration, and row i those that declare language i.
-    claims = np.zeros((n + 1, n))
-    for number, counts in rows.groupBy("claim").agg(summed("said")).collect():
-        claims[number] = counts
-    crawl = (claims.sum(axis=0) + 1) / (claims.sum() + max(1, n))
-    claims[0] += SMOOTHING
-    claims[1:] += SMOOTHING * (DECLARATION_TRUST * np.eye(n) + (1 - DECLARATION_TRUST) / max(1, n))
-    by_country = np.vstack([crawl, COUNTRY_TRUST * np.eye(n) + (1 - COUNTRY_TRUST) * crawl])
-
-    places = {"domain": domain_of(F.col("host")), "suffix": suffix_of(F.col("host"))}
-    hosts = materialize(rows.groupBy("host").agg(summed("said").alias("in_host")).withColumns(places))
-    hosts = with_totals(hosts, "domain", in_domain=summed("in_host"))
-    hosts = with_totals(hosts, "suffix", in_suffix=summed("in_host"))
-    country = F.lit(0)
-    for language in COUNTRY_SUFFIXES.keys() & languages:
-        is_there = F.col("suffix").isin(COUNTRY_SUFFIXES[language].split())
-        country = F.when(is_there, languages.index(language) + 1).otherwise(country)
-    of_domain = _smoothed("in_domain", "in_host", _smoothed("in_suffix", "in_domain", _table(by_country)[country]))
-    priors = materialize(hosts.select("host", "in_host", of_domain.alias("of_domain")))
+    rows = materialize(_read_pages(pages, model).withColumn("claim", claim))
+    claims = _count_claims(rows, len(model.languages))
+    priors = materialize(_domain_priors(rows, model.languages, claims.sum(axis=0)))
 
     def favourite(weights: str) -> Column:
         return F.get(codes, (F.array_position(weights, F.array_max(weights)) - 1).cast("int"))
 
-    declaration = _table(claims / claims.sum(axis=0))[F.col("claim")]
-    context = F.zip_with("of_host", declaration, lambda prior, likelihood: prior * likelihood)
-    posterior = _normalized(F.zip_with(context, "fit", lambda weight, fit: weight * F.exp(fit)))
+    declaration = _matrix(_declaration_likelihoods(claims))[F.col("claim")]
+    joint = _product(_product(F.col("host_prior"), declaration), F.col("text_likelihood"))
     return (
         lookup(rows, priors, "host")
-        .withColumn("of_host", _smoothed("in_host", "said", F.col("of_domain")))
-        .withColumn("posterior", posterior)
+        .withColumn("host_prior", _smoothed("in_host", "text_vote", F.col("domain_prior")))
+        .withColumn("posterior", _normalized(joint))
         .select(
-            *("page_id", "url"),
+            "page_id",
+            "url",
             favourite("posterior").alias("lang"),
             F.array_max("posterior").alias("probability"),
-            F.when(F.col("has_text"), favourite("fit")).alias("text_lang"),
+            F.when(F.array_max("text_vote") > 0, favourite("text_vote")).alias("text_lang"),
             F.col("declared").alias("declared_lang"),
-            favourite("of_host").alias("host_lang"),
+            favourite("host_prior").alias("host_lang"),
         )
     )
+
+
+def _read_pages(pages: DataFrame, model: TextModel) -> DataFrame:
+    """(page_id, url, host, declared, text_likelihood, text_vote), with an entry per language.
+
+    The likelihoods are relative to the highest. The vote adds up to 1, or to 0 without text.
+    """
+    hasher = PerWorker(pages.sparkSession, _NgramHasher)
+    table = pages.sparkSession.sparkContext.broadcast(model.log_probabilities)
+
+    def read(source: str) -> tuple:
+        page = Page(source)
+        buckets, counts = np.unique(hasher.get()(page.text(page.choose())), return_counts=True)
+        fit = TEXT_WEIGHT * (counts @ table.value[buckets])
+        likelihood = np.exp(fit - fit.max(initial=-np.inf))
+        vote = likelihood / likelihood.sum() * (len(buckets) > 0)
+        return page.declared_language or None, likelihood, vote
+
+    @F.arrow_udf(from_arrow_type(_EVIDENCE))
+    def evidence(sources: pa.Array) -> pa.Array:
+        return pa.array([read(source.as_py() or "") for source in sources], _EVIDENCE)
+
+    rows = pages.select("page_id", "url", evidence("html").alias("found"))
+    return rows.select("page_id", "url", host_of("url").alias("host"), "found.*")
+
+
+def _count_claims(rows: DataFrame, n_languages: int) -> np.ndarray:
+    """The texts' votes on pages that declare nothing (row 0), and each language (further rows)."""
+    claims = np.zeros((n_languages + 1, n_languages))
+    for claim, votes in rows.groupBy("claim").agg(_summed("text_vote", n_languages)).collect():
+        claims[claim] = votes
+    return claims
+
+
+def _declaration_likelihoods(claims: np.ndarray) -> np.ndarray:
+    """How probable each row's declaration is for a page in each column's language."""
+    n = claims.shape[1]
+    declaring = DECLARATION_TRUST * np.eye(n) + np.full((n, n), 1 - DECLARATION_TRUST) / n
+    smoothed = claims + SMOOTHING * np.vstack([np.ones(n), declaring])
+    return smoothed / smoothed.sum(axis=0)
+
+
+def _domain_priors(rows: DataFrame, languages: list[str], all_votes: np.ndarray) -> DataFrame:
+    """(host, in_host, domain_prior): the host's votes, and what is expected without them."""
+    n, host = len(languages), F.col("host")
+    hosts = rows.groupBy("host").agg(_summed("text_vote", n).alias("in_host"))
+    hosts = materialize(hosts.withColumns({"domain": domain_of(host), "suffix": suffix_of(host)}))
+    hosts = with_totals(hosts, "domain", in_domain=_summed("in_host", n))
+    hosts = with_totals(hosts, "suffix", in_suffix=_summed("in_host", n))
+
+    crawl = (all_votes + 1) / (all_votes + 1).sum()
+    by_country = np.vstack([crawl, COUNTRY_TRUST * np.eye(n) + (1 - COUNTRY_TRUST) * crawl])
+    country = F.lit(0)
+    for number, language in enumerate(languages, start=1):
+        if suffixes := COUNTRY_SUFFIXES.get(language):
+            country = F.when(F.col("suffix").isin(suffixes.split()), number).otherwise(country)
+    suffix_prior = _smoothed("in_suffix", "in_domain", _matrix(by_country)[country])
+    domain_prior = _smoothed("in_domain", "in_host", suffix_prior)
+    return hosts.select("host", "in_host", domain_prior.alias("domain_prior"))
+
+
+def _smoothed(level: str, own_part: str, prior: Column) -> Column:
+    """The shares of a level's votes without those of one part, with a prior added in."""
+    others = F.zip_with(level, own_part, lambda total, own: F.greatest(total - own, F.lit(0.0)))
+    return _normalized(F.zip_with(others, prior, lambda votes, share: votes + SMOOTHING * share))
+
+
+def _normalized(weights: Column) -> Column:
+    def shares(values: Column) -> Column:
+        total = F.aggregate(values, F.lit(0.0), lambda so_far, value: so_far + value)
+        return once(total, lambda whole: F.transform(values, lambda value: value / whole))
+
+    return once(weights, shares)
+
+
+def _product(a: Column, b: Column) -> Column:
+    return F.zip_with(a, b, lambda x, y: x * y)
+
+
+def _summed(column: str, length: int) -> Column:
+    return F.array(*(F.sum(F.col(column)[at]) for at in range(length))).cast("array<double>")
+
+
+def _matrix(rows: np.ndarray) -> Column:
+    return F.from_json(F.lit(json.dumps(rows.tolist())), "array<array<double>>")

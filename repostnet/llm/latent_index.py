@@ -1,10 +1,10 @@
 """Latent semantic search of all passages of a corpus for a bounded set of query passages.
 
-A passage is a window of ``PASSAGE_WORDS`` words, and one starts at every half of that. Its vector has
-the count of each term times the term's inverse document frequency in the whole corpus. The latent
-space is spanned by the leading singular vectors of the queries and a sample of the corpus, which
-weigh the same in total. So it keeps what tells the queries apart, and words that the corpus uses
-alike come close in it (Deerwester and others, 1990).
+A passage is a window of ``PASSAGE_WORDS`` words, and one starts at every half of that. Its vector
+has the count of each term times the term's inverse document frequency in the whole corpus. The
+latent space is spanned by the leading singular vectors of the queries and a sample of the corpus,
+which weigh the same in total. So it keeps what tells the queries apart, and words that the corpus
+uses alike come close in it (Deerwester and others, 1990).
 """
 
 from collections.abc import Iterable, Iterator
@@ -61,7 +61,7 @@ class CorpusProfile:
 
 
 def profile_corpus(documents: DataFrame, fit_passages: int = FIT_PASSAGES) -> CorpusProfile:
-    """Count terms in all rows (doc_id, text), and draw one passage from ``fit_passages`` at most."""
+    """Count terms in all rows (doc_id, text), and draw at most ``fit_passages`` passages."""
     spark, n_documents = documents.sparkSession, documents.count()
     hasher = PerWorker(spark, WordHasher)
 
@@ -90,7 +90,8 @@ def profile_corpus(documents: DataFrame, fit_passages: int = FIT_PASSAGES) -> Co
 
     # Aiming a little low means that the limit hardly ever has to choose.
     share = min(1, 0.9 * fit_passages / max(1, n_documents))
-    chosen = documents.where(F.pmod(F.xxhash64("doc_id"), _SAMPLE_STEPS) < int(share * _SAMPLE_STEPS))
+    lot = F.pmod(F.xxhash64("doc_id"), _SAMPLE_STEPS)
+    chosen = documents.where(lot < int(share * _SAMPLE_STEPS))
     drawn = chosen.select("text").mapInArrow(draw, "columns ARRAY<BIGINT>, values ARRAY<FLOAT>")
     return CorpusProfile(idf, snapshot(drawn.orderBy(F.xxhash64("columns")).limit(fit_passages)))
 
@@ -99,8 +100,8 @@ def profile_corpus(documents: DataFrame, fit_passages: int = FIT_PASSAGES) -> Co
 class LatentIndex:
     """The queries in the latent space, and what it takes to fold any passage into that space.
 
-    ``term_vectors[row_of[term]]`` is what one occurrence adds to a passage. ``directions`` has a unit
-    vector per query, and ``own_cosines`` the cosine that a verbatim copy of the query reaches.
+    ``term_vectors[row_of[term]]`` is what one occurrence adds to a passage. ``directions`` has a
+    unit vector per query, and ``own_cosines`` the cosine that a verbatim copy of the query reaches.
     """
 
     idf: np.ndarray
@@ -137,39 +138,49 @@ class LatentIndex:
             hopeful = reach.max(axis=1) > least_length[start : start + len(reach)]
             for at in (start + np.flatnonzero(hopeful)).tolist():
                 terms, counts = np.unique(halves[at : at + 2], return_counts=True)
-                ratios = reach[at - start] / np.linalg.norm(counts * self.idf[terms])
+                length = np.linalg.norm(counts * self.idf[terms])
+                cosines = reach[at - start] * least_cosines / length
                 first_word = _STRIDE * int(at - first_half[text[at]])
-                for query in np.flatnonzero(ratios >= 1).tolist():
-                    yield int(text[at]), first_word, query, float(ratios[query] * least_cosines[query])
+                for query in np.flatnonzero(cosines >= least_cosines).tolist():
+                    yield int(text[at]), first_word, query, float(cosines[query])
 
 
 def build_index(corpus: CorpusProfile, queries: list[np.ndarray], rank: int = RANK) -> LatentIndex:
     """Fit the latent space and place the queries in it. Each is the word hashes of a passage."""
-    spark, idf = corpus.sample.frame.sparkSession, corpus.idf
+    idf = corpus.idf
     vectors = [unit_vector(terms_of(words), idf) for words in queries]
     common = np.argsort(idf[:_PADDING], kind="stable")[:COMMON_TERMS]
     covered = np.unique(np.concatenate([common, *(terms for terms, _ in vectors)]))
     row_of = np.full(len(idf), len(covered), np.int32)
     row_of[covered] = np.arange(len(covered))
 
-    def in_covered_terms(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            offsets = offsets_of(batch["columns"].value_lengths()).astype(np.int32)
-            columns = row_of[batch["columns"].flatten()]
-            weights = batch["weight"].to_numpy()[owners(offsets)] * (columns < len(covered))
-            lists = {"columns": columns, "values": batch["values"].flatten().to_numpy() * weights}
-            yield pa.record_batch({k: pa.ListArray.from_arrays(offsets, v) for k, v in lists.items()})
-
-    sample_weight = min(1, len(queries) / max(1, corpus.sample.n_rows)) ** 0.5
-    passages = corpus.sample.frame.withColumn("weight", F.lit(sample_weight).cast("float")).union(
-        spark.createDataFrame(_sparse_rows(vectors)).withColumn("weight", F.lit(1).cast("float"))
-    )
-    matrix = snapshot(passages.mapInArrow(in_covered_terms, "columns ARRAY<INT>, values ARRAY<FLOAT>"))
-    spread = matrix.frame.repartition(-(-matrix.n_rows // _PASSAGES_PER_TASK))
-    _, basis = randomized_svd(spread, len(covered) + 1, rank)
+    _, basis = randomized_svd(_fitted_rows(corpus, vectors, row_of), len(covered) + 1, rank)
     basis[-1] = 0
 
     images = np.array([weights @ basis[row_of[terms]] for terms, weights in vectors])
     lengths = np.maximum(np.linalg.norm(images, axis=1), 1e-9)
     term_vectors = np.ascontiguousarray(basis * np.append(idf[covered], 0)[:, None], np.float32)
     return LatentIndex(idf, row_of, term_vectors, images / lengths[:, None], lengths)
+
+
+def _fitted_rows(corpus: CorpusProfile, queries: list[tuple], column_of: np.ndarray) -> DataFrame:
+    """The matrix to decompose. Terms outside the space share the last column, with value 0."""
+    outside = column_of[_PADDING]
+
+    def renumber(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            offsets = offsets_of(batch["columns"].value_lengths()).astype(np.int32)
+            columns = column_of[batch["columns"].flatten()]
+            weights = batch["weight"].to_numpy()[owners(offsets)] * (columns != outside)
+            values = batch["values"].flatten().to_numpy() * weights
+            lists = [pa.ListArray.from_arrays(offsets, flat) for flat in (columns, values)]
+            yield pa.record_batch(lists, ["columns", "values"])
+
+    sample = corpus.sample.frame
+    own = sample.sparkSession.createDataFrame(_sparse_rows(queries))
+    sample_weight = min(1, len(queries) / max(1, corpus.sample.n_rows)) ** 0.5
+    weighted = sample.withColumn("weight", F.lit(sample_weight).cast("float")).union(
+        own.withColumn("weight", F.lit(1).cast("float"))
+    )
+    rows = snapshot(weighted.mapInArrow(renumber, "columns ARRAY<INT>, values ARRAY<FLOAT>"))
+    return rows.frame.repartition(-(-rows.n_rows // _PASSAGES_PER_TASK))

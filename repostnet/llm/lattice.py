@@ -1,9 +1,9 @@
 """The best ways to cut a text into the pieces of a vocabulary.
 
-An edge of the lattice is a piece that ends at some position. A forward Viterbi pass gives the lowest
-cost of every prefix. A backward A* search then extends suffixes, with those costs as its estimate of
-the rest. The estimate is exact, so whole paths come out in order of cost and no step is wasted
-(Soong and Huang, 1991; Nagata, 1994).
+An edge of the lattice is a piece that ends at some position. A forward Viterbi pass gives the
+lowest cost of every prefix. A backward A* search then extends suffixes, with those costs as its
+estimate of the rest. The estimate is exact, so whole paths come out in order of cost and no step is
+wasted (Soong and Huang, 1991; Nagata, 1994).
 """
 
 from collections.abc import Iterator, Sequence
@@ -34,15 +34,15 @@ class Lattice:
         matches = self._matcher.iter(text)
         if self._characters.issuperset(text):
             return matches
-        spelled = [(at, self._in_bytes(c)) for at, c in enumerate(text) if c not in self._characters]
-        return iter(sorted([*matches, *spelled]))
+        unknown = (at for at, character in enumerate(text) if character not in self._characters)
+        return iter(sorted([*matches, *((at, self._in_bytes(text[at])) for at in unknown)]))
 
     def _in_bytes(self, character: str) -> Edge:
         ids, costs = zip(*(self._byte_pieces[byte] for byte in character.encode()))
         return 1, sum(costs), ids
 
     def _forward(self, text: str) -> tuple[list[int], list[int], list[Edge]]:
-        """For each prefix: its lowest cost, the lowest with another last edge, and the best edge."""
+        """Per prefix: its lowest cost, the lowest with another last edge, and the best edge."""
         lowest = [0] + [NO_ALTERNATIVE] * len(text)
         runner_up, chosen = lowest.copy(), [None] * len(lowest)
         for last, edge in self._edges(text):

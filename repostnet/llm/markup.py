@@ -1,8 +1,8 @@
 """One page's HTML as blocks of text in scored containers. Broken markup is read as far as it goes.
 
 A *container* is an element that can hold an article. Its *path* lists the tag and classes of the
-containers down to it, without whatever changes from page to page, so that it names the same place in
-all pages of one template. *Furniture* is what surrounds an article; it is left out everywhere.
+containers down to it, without whatever changes from page to page, so that it names the same place
+in all pages of one template. *Furniture* is what surrounds an article; it is left out everywhere.
 """
 
 import html
@@ -22,11 +22,14 @@ def _set(words: str) -> frozenset[str]:
 VOID = _set("area base br col embed hr img input link meta param source track wbr")
 NOT_RENDERED = _set("iframe noembed noframes noscript script style textarea title")
 CONTAINERS = _set("article aside center div footer form header main nav section td")
-BLOCKS = CONTAINERS | _set(
+HEADINGS = _set("h1 h2 h3 h4 h5 h6")
+BLOCKS = CONTAINERS | HEADINGS | _set(
     "address blockquote br caption dd details dialog dl dt fieldset figcaption figure "
-    "h1 h2 h3 h4 h5 h6 hgroup hr legend li menu ol p pre summary table tbody tfoot th thead tr ul"
+    "hgroup hr legend li menu ol p pre summary table tbody tfoot th thead tr ul"
+)
+FURNITURE = _set(
+    "aside audio button canvas dialog footer menu nav object select svg template video"
 )
-FURNITURE = _set("aside audio button canvas dialog footer menu nav object select svg template video")
 # The open elements that a start tag ends. Besides, every block ends a paragraph.
 IMPLIED_ENDS = {
     "li": _set("li"),
@@ -40,10 +43,10 @@ IMPLIED_ENDS = {
 FURNITURE_WORDS = _set(
     "ad ads adsbygoogle advert adverts advertisement advertising alert aside banner breadcrumb "
     "breadcrumbs comment commentlist comments complementary consent contentinfo cookie cookies "
-    "copyright dialog discussion disqus foot footer gdpr login masthead menu menubar modal nav navbar "
-    "navigation newsletter notice pager pagination popup promo recommended related replies reply "
-    "respond responses search share sharing side sidebar signup social sponsor sponsored subscribe "
-    "tags toolbar topbar topnav widget widgets"
+    "copyright dialog discussion disqus foot footer gdpr login masthead menu menubar modal nav "
+    "navbar navigation newsletter notice pager pagination popup promo recommended related replies "
+    "reply respond responses search share sharing side sidebar signup social sponsor sponsored "
+    "subscribe tags toolbar topbar topnav widget widgets"
 )
 CONTENT_WORDS = _set("article body content entry main post story text")
 
@@ -71,34 +74,46 @@ def _attributes(source: str) -> dict[str, str]:
     return {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(source)}
 
 
+def _lasting_names(attributes: dict[str, str]) -> tuple[str, set[str]]:
+    """The id and classes that belong to the template, and the words in those and in the role."""
+    names = [f"#{name}" for name in attributes.get("id", "").split()]
+    names += sorted(f".{name}" for name in attributes.get("class", "").split())
+    lasting = "".join(name for name in names if not _PASSING_NAME.search(name[1:]))
+    # A numbered name is no part of a path, but "comment-1207" still says what it is.
+    telling = "".join(name for name in names if not _PASSING_NAME.match(name[1:]))
+    return lasting, set(map(str.lower, _NAME_WORD.findall(attributes.get("role", "") + telling)))
+
+
 class _Element:
+    """What its start tag says about an element. The page fills in the figures afterwards."""
+
     n_chars = n_shown = n_linked = n_bare_children = path = 0
     score = 0.0
-    has_blocks = has_headline = is_dropped = False
+    has_blocks = has_headline = is_dropped = in_content = in_header = False
 
     def __init__(self, tag: str, source: str, parent: "_Element | None"):
-        self.tag, self.parent = tag, parent
         attributes = _attributes(source)
-        marked = [f"#{name}" for name in attributes.get("id", "").split()]
-        marked += sorted(f".{name}" for name in attributes.get("class", "").split())
-        self.step = tag + "".join(name for name in marked if not _PASSING_NAME.search(name[1:]))
-        # A numbered name is no part of a path, but "comment-1207" still says what it is.
-        telling = (name for name in marked if not _PASSING_NAME.match(name[1:]))
-        words = set(map(str.lower, _NAME_WORD.findall(f"{attributes.get('role', '')}{''.join(telling)}")))
-
-        self.is_furniture = (
-            tag in FURNITURE
-            or "hidden" in attributes
-            or bool(_HIDING_STYLE.search(attributes.get("style", "")))
-        )
+        names, words = _lasting_names(attributes)
+        self.tag, self.parent, self.step, self.container = tag, parent, tag + names, self
+        self.block = self if tag in BLOCKS or parent is None else parent.block
+        self.in_link = "href" in attributes or (parent is not None and parent.in_link)
+        # The names of a heading and of highlighted code are about their text, not their purpose.
+        if self.block.tag in HEADINGS or self.block.tag == "pre":
+            words = set()
+
+        is_hidden = "hidden" in attributes or _HIDING_STYLE.search(attributes.get("style", ""))
+        self.is_furniture = tag in FURNITURE or bool(is_hidden)
         self.is_suspect = tag == "form" or not words.isdisjoint(FURNITURE_WORDS)
-        self.is_header = tag == "header" or "header" in words
+        self.is_header = tag == "header" or (tag in CONTAINERS and "header" in words)
         if tag == "article" or attributes.get("itemprop") == "articleBody":
             self.bonus = ARTICLE_BONUS
         else:
             self.bonus = CONTENT_BONUS if tag == "main" or words & CONTENT_WORDS else 1.0
-        self.in_link = "href" in attributes or (parent is not None and parent.in_link)
-        self.block = self if tag in BLOCKS or parent is None else parent.block
+
+    @property
+    def outer(self) -> "_Element | None":
+        """The nearest container around the element."""
+        return self.parent and self.parent.container
 
 
 class Page:
@@ -151,8 +166,8 @@ class Page:
                     n_open[tag] += 1
 
     def _note_language(self, attributes: dict[str, str]) -> None:
-        subject = attributes.get("http-equiv") or attributes.get("property") or attributes.get("name")
-        if (subject or "").lower() in ("content-language", "language", "og:locale"):
+        subject = "".join(attributes.get(name, "") for name in ("http-equiv", "property", "name"))
+        if subject.lower() in ("content-language", "language", "og:locale"):
             declared = attributes.get("content")
         else:
             declared = None if subject else attributes.get("lang") or attributes.get("xml:lang")
@@ -167,7 +182,6 @@ class Page:
             element.parent.n_chars += element.n_chars
             element.parent.has_headline |= element.has_headline or element.tag in ("h1", "main")
 
-        root.in_content = root.in_header = False
         for element in others:
             parent = element.parent
             # A form or a class such as "sidebar-layout" may wrap the whole page.
@@ -176,16 +190,15 @@ class Page:
             element.is_dropped = parent.is_dropped or element.is_furniture or is_suspect
             # Of an article's own header only the headline belongs to it.
             is_headline = element.tag == "h1" and parent.in_content
-            is_header = element.is_header and element.tag in CONTAINERS
-            element.in_header = (parent.in_header or is_header) and not is_headline
+            element.in_header = (parent.in_header or element.is_header) and not is_headline
             element.in_content = parent.in_content or (element.bonus > 1 and not element.in_header)
         self._runs = [run for run in self._runs if not (run[1].is_dropped or run[1].in_header)]
 
     def _find_containers(self) -> list[_Element]:
         root, *others = self._elements
-        root.container, containers = root, [root]
+        containers = [root]
         for element in others:
-            outer, is_bare = element.parent.container, element.step in ("div", "td")
+            outer, is_bare = element.outer, element.step in ("div", "td")
             element.container = outer
             # Without a name and without blocks inside, these two are mere paragraphs.
             if element.tag in CONTAINERS and (element.has_blocks or not is_bare):
@@ -198,7 +211,7 @@ class Page:
         return containers
 
     def _score_containers(self) -> dict[int, float]:
-        """Text outside links speaks for a container, the more the nearer it is, and links against."""
+        """Plain text speaks for a container, the more the nearer it is, and links against it."""
         for _, element, text in self._runs:
             container, size = element.container, len(text.strip())
             container.n_shown += size
@@ -206,7 +219,7 @@ class Page:
             container.score += size * (not element.in_link)
         scores = {}
         for container in reversed(self._containers):
-            if outer := container.parent and container.parent.container:
+            if outer := container.outer:
                 outer.n_shown += container.n_shown
                 outer.n_linked += container.n_linked
                 outer.score += INHERITED_SHARE * container.score
@@ -217,7 +230,7 @@ class Page:
         return scores
 
     def choose(self, preferred: Iterable[int] = ()) -> int | None:
-        """The first preferred path that has text here, or else the page's best; None if it has none."""
+        """The first preferred path that has text here, or else the page's best, if it has any."""
         present = (path for path in preferred if path in self.scores)
         return next(present, max(self.scores, key=self.scores.get, default=None))
 
@@ -226,14 +239,14 @@ class Page:
         container, steps = next((c for c in self._containers if c.path == path), None), []
         while container:
             steps.append(container.step)
-            container = container.parent and container.parent.container
+            container = container.outer
         return " > ".join(reversed(steps)) or None
 
     def text(self, path: int | None) -> str:
         """The blocks in all containers with this path, and a headline that stands right before."""
         inside = set()
         for container in self._containers:
-            if container.path == path or (container.parent and container.parent.container in inside):
+            if container.path == path or container.outer in inside:
                 inside.add(container)
         lines, headline = [], []
         for _, group in groupby(self._runs, key=lambda run: run[0]):

@@ -74,7 +74,7 @@ class OrderMinHash:
         return order_minhash(text)
 
     def likeness(self, a: Column | str, b: Column | str) -> Column:
-        """The share of slots in which two fingerprints agree: 1 for equal texts, 0 for strangers."""
+        """The share of slots in which two fingerprints agree, which is 1 for equal texts."""
         width = _SLOT_TYPE.itemsize
         starts = F.sequence(F.lit(1), F.lit(self.n_slots * width), F.lit(width))
         equal = F.filter(starts, lambda at: F.substring(a, at, width) == F.substring(b, at, width))

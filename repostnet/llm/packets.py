@@ -52,7 +52,7 @@ def unpack(packet: dict) -> Pairs:
 
 
 def route(keys: np.ndarray, values: np.ndarray, bounds: np.ndarray) -> Iterator[dict]:
-    """A packet for every ``shard`` that has keys. ``bounds`` are the first keys of shards 1, 2, ..."""
+    """A packet for each ``shard`` that has keys. Shards 1, 2, ... start at the ``bounds``."""
     cuts = np.concatenate([[0], np.searchsorted(keys, bounds), [len(keys)]])
     shards = np.flatnonzero(np.diff(cuts))
     for shard, (start, end) in zip(shards.tolist(), pairwise(np.unique(cuts))):

@@ -5,8 +5,8 @@ least between words. Its best path is the best path of every such chunk. The n b
 only in the n - 1 chunks where doing so is cheapest, so the backward search runs over just those.
 
 A unigram model's scores are log probabilities and are used as they are. A BPE model's only rank its
-merges, so a piece gets the probability that Zipf's law gives its rank. Its best path is then a valid
-encoding, but not always the one that applying the merges in turn would give.
+merges, so a piece gets the probability that Zipf's law gives its rank. Its best path is then a
+valid encoding, but not always the one that applying the merges in turn would give.
 """
 
 import math
@@ -100,7 +100,8 @@ class PieceCodec:
         def segmentations(first: int, end: int) -> Iterator[dict]:
             doubtful = (first + _smallest(margins[first:end], n_best - 1)).tolist()
             others_cost = int(costs[first:end].sum() - costs[doubtful].sum())
-            paths = list(islice(self._lattice.paths([chunks[at].as_py() for at in doubtful]), n_best))
+            search = self._lattice.paths([chunks[at].as_py() for at in doubtful])
+            paths = list(islice(search, n_best))
             spans = [(id_offsets[at : at + 2] - id_offsets[first]).tolist() for at in doubtful]
             for cost, by_chunk in paths:
                 changes = zip(spans, by_chunk, paths[0][1])
@@ -132,9 +133,9 @@ def _codec(frame: DataFrame, model_path: str) -> PerWorker:
 def encode_documents(documents: DataFrame, model_path: str, n_best: int = N_BEST) -> DataFrame:
     """(doc_id, ids, segmentations, decodes_back) for every row, with no shuffle.
 
-    ``ids`` is the best segmentation of the whole text. ``segmentations`` has the ``n_best`` best, or
-    all if there are fewer, each with its log probability ``score``. They differ in a few pieces, so
-    each is given by the ``edits`` that replace positions ``start`` up to ``end`` of ``ids``;
+    ``ids`` is the best segmentation of the whole text. ``segmentations`` has the ``n_best`` best,
+    or all if there are fewer, each with its log probability ``score``. They differ in a few pieces,
+    so each is given by the ``edits`` that replace positions ``start`` up to ``end`` of ``ids``;
     ``apply_edits`` spells one out. Ties are settled the same way in every run. A null or empty text
     has one segmentation without ids. ``decodes_back`` says that decoding ``ids`` gave the text.
     """

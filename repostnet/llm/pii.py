@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from repostnet.llm import pii_labelers
-from repostnet.llm.corpus import join_findings, text_hash, texts
+from repostnet.llm.corpus import join_findings, once, text_hash, texts
 from repostnet.llm.pii_labelers import FEATURE_SIZES, PROPOSERS
 from repostnet.llm.weak_supervision import WeakClassifier
 from repostnet.scratch import materialize
@@ -22,11 +22,6 @@ CONTEXT_CHARACTERS = 40
 _DOCUMENT = ("doc_id", "text_hash")
 
 
-def _once(value: Column, use) -> Column:
-    """``use(value)``, with the value computed once however often ``use`` looks at it."""
-    return F.transform(F.array(value), lambda computed: use(computed))[0]
-
-
 def _with_surroundings(number: int) -> Column:
     """A proposer's matches, each with the length and the ends of the gaps next to it."""
     matches = F.col(f"matches_{number}")
@@ -36,7 +31,7 @@ def _with_surroundings(number: int) -> Column:
             matches,
             lambda value, at: F.struct(
                 F.lit(number).alias("proposer"),
-                at.alias("ordinal"),
+                at.alias("place"),
                 value.alias("value"),
                 F.length(gaps[at]).alias("gap"),
                 F.right(gaps[at], F.lit(CONTEXT_CHARACTERS)).alias("before"),
@@ -44,41 +39,47 @@ def _with_surroundings(number: int) -> Column:
             ),
         )
 
-    described = _once(F.split("text", PROPOSERS[number].pattern), describe)
+    described = once(F.split("text", PROPOSERS[number].pattern), describe)
     return F.when(F.size(matches) > 0, described).otherwise(F.array())
 
 
-def propose_spans(documents: DataFrame) -> DataFrame:
-    """(doc_id, text_hash, kind, start, end, is_base), the votes and the features of every match.
+def _matches(documents: DataFrame) -> DataFrame:
+    """(doc_id, text_hash, proposer, value, before, after, start, end) for every match.
 
-    Spark's patterns give no positions, so those are running sums of the lengths of gaps and matches.
+    Spark's patterns give no positions, so those are running sums over the gaps and matches.
     """
     hints = {hint: f"hint_{at}" for at, hint in enumerate(dict.fromkeys(p.hint for p in PROPOSERS))}
-    hinted = texts(documents).withColumns({name: F.col("text").rlike(h) for h, name in hints.items()})
-    matches = {
-        f"matches_{at}": F.when(F.col(hints[p.hint]), F.regexp_extract_all("text", F.lit(p.pattern), 0))
-        for at, p in enumerate(PROPOSERS)
+    tests = {name: F.col("text").rlike(hint) for hint, name in hints.items()}
+    searches = {
+        f"matches_{number}": F.when(
+            F.col(hints[proposer.hint]), F.regexp_extract_all("text", F.lit(proposer.pattern), 0)
+        )
+        for number, proposer in enumerate(PROPOSERS)
     }
-    matched = hinted.withColumns({**matches, "text_hash": text_hash()})
-    found = matched.select(*_DOCUMENT, F.inline(F.concat(*map(_with_surroundings, range(len(matches))))))
-    distinct = found.repartition(*_DOCUMENT, "proposer").distinct()
+    searched = texts(documents).select("*", text_hash()).withColumns(tests).withColumns(searches)
+    described = F.concat(*map(_with_surroundings, range(len(PROPOSERS))))
+    search = [*_DOCUMENT, "proposer"]
+    found = searched.select(*_DOCUMENT, F.inline(described)).repartition(*search).distinct()
+    end = F.sum(F.col("gap") + F.length("value")).over(Window.partitionBy(search).orderBy("place"))
+    return found.withColumn("end", end).withColumn("start", F.col("end") - F.length("value"))
+
 
-    def about_proposer(field: str) -> Column:
-        return F.lit([getattr(proposer, field) for proposer in PROPOSERS])[F.col("proposer")]
+def propose_spans(documents: DataFrame) -> DataFrame:
+    """(doc_id, text_hash, kind, start, end, is_base) with the votes and features of each span.
 
-    so_far = Window.partitionBy(*_DOCUMENT, "proposer").orderBy("ordinal")
-    end = F.sum(F.col("gap") + F.length("value")).over(so_far)
-    placed = distinct.withColumns({"end": end, "kind": about_proposer("kind")})
+    A match of a base pattern is personal data if it passes its rule, and is dropped otherwise.
+    """
+    kind = F.lit([proposer.kind for proposer in PROPOSERS])[F.col("proposer")]
+    is_base = F.lit([proposer.is_base for proposer in PROPOSERS])[F.col("proposer")]
     opinions = {**pii_labelers.votes(), **pii_labelers.features()}
-    return placed.withColumn("is_valid", pii_labelers.is_valid()).select(
-        *_DOCUMENT,
-        "kind",
-        (F.col("end") - F.length("value")).alias("start"),
-        "end",
-        pii_labelers.is_certain(about_proposer("is_base")).alias("is_base"),
-        about_proposer("is_base").alias("by_base_pattern"),
-        *(opinion.alias(name) for name, opinion in opinions.items()),
-    ).where("is_base OR NOT by_base_pattern").drop("by_base_pattern")
+    return (
+        _matches(documents)
+        .withColumns({"kind": kind, "is_base": is_base})
+        .withColumn("is_valid", pii_labelers.is_valid())
+        .where(~F.col("is_base") | pii_labelers.passes_base_rule())
+        .withColumns(opinions)
+        .select(*_DOCUMENT, "kind", "start", "end", "is_base", *opinions)
+    )
 
 
 def train_span_classifier(proposals: DataFrame) -> WeakClassifier:
@@ -88,8 +89,11 @@ def train_span_classifier(proposals: DataFrame) -> WeakClassifier:
 
 def _covered_up_to() -> Column:
     """The furthest end of the document's spans that come before this one."""
-    in_order = Window.partitionBy(*_DOCUMENT).orderBy("start", F.desc("end"), F.desc("is_base"), "kind")
-    return F.coalesce(F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    order = ["start", F.desc("end"), F.desc("is_base"), "kind"]
+    earlier = Window.partitionBy(*_DOCUMENT).orderBy(order).rowsBetween(
+        Window.unboundedPreceding, -1
+    )
+    return F.coalesce(F.max("end").over(earlier), F.lit(0))
 
 
 def find_personal_data(documents: DataFrame, min_probability: float = MIN_PROBABILITY) -> DataFrame:
@@ -113,16 +117,14 @@ def redact(documents: DataFrame, min_probability: float = MIN_PROBABILITY) -> Da
     except that ``n_chars``, if there is one, follows a changed text.
     """
     spans = find_personal_data(documents, min_probability).withColumn("covered", _covered_up_to())
-    cut = F.struct(*(F.col(name).cast("int").alias(name) for name in ("covered", "start")), "kind")
-    plans = materialize(
-        spans.where("end > covered")
-        .groupBy(*_DOCUMENT)
-        .agg(F.sort_array(F.collect_list(cut)).alias("cuts"), F.max("end").cast("int").alias("rest"))
-    )
+    cuts = F.sort_array(F.collect_list(F.struct("covered", "start", "kind"))).alias("cuts")
+    by_document = spans.where("end > covered").groupBy(*_DOCUMENT)
+    plans = materialize(by_document.agg(cuts, F.max("end").alias("rest")))
 
     def rewrite(characters: Column) -> Column:
         def between(start: Column, end: Column) -> Column:
-            return F.array_join(F.slice(characters, start + 1, F.greatest(end - start, F.lit(0))), "")
+            length = F.greatest(end - start, F.lit(0))
+            return F.array_join(F.slice(characters, start + 1, length), "")
 
         def up_to_mark(span: Column) -> Column:
             mark = F.format_string("<%s>", F.upper(span["kind"]))
@@ -132,14 +134,12 @@ def redact(documents: DataFrame, min_probability: float = MIN_PROBABILITY) -> Da
         return F.concat(marked, between(plans["rest"], F.size(characters)))
 
     # The row travels as one struct, so that no column of it can clash with those made here.
-    redacted = F.when(plans["cuts"].isNotNull(), _once(F.split(documents["text"], ""), rewrite))
+    redacted = F.when(plans["cuts"].isNotNull(), once(F.split(documents["text"], ""), rewrite))
     joined = join_findings(documents, plans, "left").select(
         F.struct(documents["*"]).alias("row"), redacted.alias("redacted")
     )
-    updates = {"text": F.col("redacted"), "n_chars": F.length("redacted")}
-    return joined.select(
-        *(
-            (F.coalesce(updates[name], old) if name in updates else old).alias(name)
-            for name, old in ((name, F.col("row")[name]) for name in documents.columns)
-        )
-    )
+    columns = {name: F.col("row")[name] for name in documents.columns}
+    columns["text"] = F.coalesce("redacted", columns["text"])
+    if "n_chars" in columns:
+        columns["n_chars"] = F.coalesce(F.length("redacted"), columns["n_chars"])
+    return joined.select(*(value.alias(name) for name, value in columns.items()))

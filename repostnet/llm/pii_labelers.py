@@ -18,43 +18,57 @@ def _any(words: str) -> str:
 KINDS = ("email", "ip", "card", "phone", "national_id", "secret", "name")
 LABELERS = ("layout", "arithmetic", "gazetteer", "context")
 
-# Gazetteers.
+# Gazetteers: common names, and the usual beginnings and endings of addresses, numbers and keys.
 GIVEN_NAMES = _any(
-    "Ahmed Alexander Alice Amanda Andrew Anthony Antonio Barbara Brian Camille Carlos Carmen Catherine "
-    "Charles Christopher Claire Daniel David Dmitri Edward Elizabeth Emily Emma Fatima François George "
-    "Giovanni Hannah Hans Helen Hiroshi Isabel Ivan Jacques James Jane Javier Jean Jennifer Jessica "
-    "John Jorge José Joseph Juan Julia Jürgen Karen Kevin Klaus Laura Linda Lisa Lucía Luis Manuel "
-    "Margaret Maria María Marie Mary Matthew Michael Michel Miguel Mohammed Monika Nancy Nicolas Olga "
-    "Olivia Pablo Patricia Paul Pedro Peter Philippe Pierre Priya Rahul Richard Robert Sabine Sandra "
-    "Sarah Sophie Stefan Steven Susan Thomas Ursula William Wolfgang"
+    "Ahmed Alexander Alice Amanda Andrew Anthony Antonio Barbara Brian Camille Carlos Carmen "
+    "Catherine Charles Christopher Claire Daniel David Dmitri Edward Elizabeth Emily Emma Fatima "
+    "François George Giovanni Hannah Hans Helen Hiroshi Isabel Ivan Jacques James Jane Javier Jean "
+    "Jennifer Jessica John Jorge José Joseph Juan Julia Jürgen Karen Kevin Klaus Laura Linda Lisa "
+    "Lucía Luis Manuel Margaret Maria María Marie Mary Matthew Michael Michel Miguel Mohammed "
+    "Monika Nancy Nicolas Olga Olivia Pablo Patricia Paul Pedro Peter Philippe Pierre Priya Rahul "
+    "Richard Robert Sabine Sandra Sarah Sophie Stefan Steven Susan Thomas Ursula William Wolfgang"
 )
 FAMILY_NAMES = _any(
     "Anderson Becker Bernard Clark Davis Doe Dubois Dupont Durand Fernández Fischer Garcia García "
-    "González Harris Hernández Hoffmann Ivanov Jackson Johnson Jones Khan Kumar Lefebvre López Martin "
-    "Martínez Meyer Miller Moore Moreau Müller Nguyen Patel Pérez Robinson Rodríguez Rossi Sánchez "
-    "Schmidt Schneider Silva Singh Smith Suzuki Tanaka Taylor Thompson Wagner Wang Weber Williams "
-    "Wilson Zhang"
+    "González Harris Hernández Hoffmann Ivanov Jackson Johnson Jones Khan Kumar Lefebvre López "
+    "Martin Martínez Meyer Miller Moore Moreau Müller Nguyen Patel Pérez Robinson Rodríguez Rossi "
+    "Sánchez Schmidt Schneider Silva Singh Smith Suzuki Tanaka Taylor Thompson Wagner Wang Weber "
+    "Williams Wilson Zhang"
 )
 NOT_PERSONS = _any(
-    "Airport Avenue Bank Bridge Church City College Company Foundation Hospital Hotel Inc Institute "
-    "Licence License Ltd Museum Park Public Road School Society Square Station Street University"
+    "Airport Avenue Bank Bridge Church City College Company Foundation Hospital Hotel Inc "
+    "Institute Licence License Ltd Museum Park Public Road School Society Square Station Street "
+    "University"
+)
+MAIL_SUFFIXES = _any(
+    "au biz br ca ch cn com de edu es eu fr gov in info io it jp net nl org ru uk us"
 )
-MAIL_SUFFIXES = _any("au biz br ca ch cn com de edu es eu fr gov in info io it jp net nl org ru uk us")
 FILE_SUFFIXES = _any("css gif jpeg jpg js pdf png svg webp")
 CARD_ISSUERS = _any("4 5[1-5] 2[2-7] 3[04-8] 6011 62 64[4-9] 65")
-CALLING_CODES = _any("1 7 2[07] 3[0-469] 4[013-9] 5[1-8] 6[0-6] 8[1246] 9[0-58] 2[1-69] 3[578] 42 9[679]")
+CALLING_CODES = _any(
+    "1 7 2[07] 3[0-469] 4[013-9] 5[1-8] 6[0-6] 8[1246] 9[0-58] 2[1-69] 3[578] 42 9[679]"
+)
 IMPERSONAL_ADDRESSES = _any(r"0\. 127\. 255\. 1\.1\.1\.1$ 8\.8\.[48]\.[48]$ fe80: ff0[0-9]:")
 KEY_PREFIXES = _any("AIza AKIA ASIA gh[opsu]_ github_pat_ glpat- sk_live_ xox[abp]-")
 
-# Words shortly before a span that speak for and against it.
+# Words shortly before a span that speak for it, and against it.
 CUES = {
-    "email": ("contact e-?mail mailto reach write", "image src"),
-    "ip": ("address client host ip ipv6 server", "build chapter release section v version"),
-    "card": ("amex card carte credit karte mastercard tarjeta visa", "invoice isbn order serial tracking"),
-    "phone": ("call fax mobile phone tel telefon teléfono téléphone", "invoice isbn order part serial"),
-    "national_id": ("security ssn taxpayer", "invoice order part serial"),
-    "secret": ("apikey bearer key passwd password pwd secret token", "checksum commit digest md5 sha256"),
-    "name": ("author dear dr frau herr madame monsieur mr mrs ms name prof señor señora", "saint st the"),
+    "email": "contact e-?mail mailto reach write",
+    "ip": "address client host ip ipv6 server",
+    "card": "amex card carte credit karte mastercard tarjeta visa",
+    "phone": "call fax mobile phone tel telefon teléfono téléphone",
+    "national_id": "security ssn taxpayer",
+    "secret": "apikey bearer key passwd password pwd secret token",
+    "name": "author dear dr frau herr madame monsieur mr mrs ms name prof señor señora",
+}
+COUNTER_CUES = {
+    "email": "image src",
+    "ip": "build chapter release section v version",
+    "card": "invoice isbn order serial tracking",
+    "phone": "invoice isbn order part serial",
+    "national_id": "invoice order part serial",
+    "secret": "checksum commit digest md5 sha256",
+    "name": "saint st the",
 }
 
 
@@ -138,24 +152,24 @@ def is_valid() -> Column:
     )
 
 
-def is_certain(from_base_pattern: Column) -> Column:
-    """Whether the span is personal data whatever the labelers say. Needs the column ``is_valid``."""
+def passes_base_rule() -> Column:
+    """Whether a base pattern's match is personal data. Needs the column ``is_valid``."""
     long_enough = (F.col("kind") != "card") | (F.length(_digits()) >= 16)
-    return from_base_pattern & F.coalesce("is_valid", F.lit(True)) & long_enough
+    return F.coalesce("is_valid", F.lit(True)) & long_enough
+
+
+def _follows(cues: dict[str, str]) -> Column:
+    """A name must follow its cue directly; other kinds may have two words in between."""
+    cases = {}
+    for kind, words in cues.items():
+        gap = r"\P{L}+" if kind == "name" else r"(?:\P{L}+\p{L}+){0,2}\P{L}*"
+        cases[kind] = F.col("before").rlike(rf"(?iu)(?<!\p{{L}}){_any(words)}{gap}\z")
+    return _by_kind(**cases)
 
 
 def votes() -> dict[str, Column]:
     """The vote of each labeler: 1 for, -1 against, 0 to abstain. Needs the column ``is_valid``."""
     value, before, after = F.col("value"), F.col("before"), F.col("after")
-
-    def cued(side: int) -> Column:
-        """A name must follow its cue directly; other kinds may have two words in between."""
-        cases = {}
-        for kind, words in CUES.items():
-            gap = r"\P{L}+" if kind == "name" else r"(?:\P{L}+\p{L}+){0,2}\P{L}*"
-            cases[kind] = before.rlike(rf"(?iu)(?<!\p{{L}}){_any(words[side])}{gap}\z")
-        return _by_kind(**cases)
-
     well_formed = _by_kind(
         email=~value.rlike(r"^\.|\.\.|\.@|[0-9]$"),
         card=value.rlike(f"^{_CARD_LAYOUT}$"),
@@ -174,14 +188,14 @@ def votes() -> dict[str, Column]:
         email=value.rlike(rf"(?i)\.{FILE_SUFFIXES}$"),
         ip=value.rlike(f"(?i)^{IMPERSONAL_ADDRESSES}"),
         card=~listed,
-        name=value.rlike(rf"\b{NOT_PERSONS}\b") | ~(listed | cued(0)),
+        name=value.rlike(rf"\b{NOT_PERSONS}\b") | ~(listed | _follows(CUES)),
     )
     is_fragment = before.rlike(r"(?:[\p{L}0-9]|[0-9][.,])\z") | after.rlike(r"^[\p{L}0-9]")
     return {
         "layout": _vote(well_formed, ~well_formed),
         "arithmetic": _vote(F.col("is_valid"), ~F.col("is_valid")),
         "gazetteer": _vote(listed, ruled_out),
-        "context": _vote(cued(0), is_fragment | cued(1)),
+        "context": _vote(_follows(CUES), is_fragment | _follows(COUNTER_CUES)),
     }
 
 

@@ -59,11 +59,10 @@ def judge_quality(
     allowance = _SAMPLING_NOISE / F.sqrt(F.col("n_words") + 1)
     threshold = tolerance * F.exp(F.coalesce("level", F.lit(most_lenient)) + allowance)
     is_plausible = F.coalesce(F.col("perplexity") <= threshold, F.lit(True))
-    return lookup(scores.where("NOT is_held_out"), reliable, "language", "left").select(
-        *("doc_id", "text_hash", "lang", "n_words", "perplexity"),
-        threshold.alias("threshold"),
-        (is_plausible & (F.col("n_words") > 0)).alias("keep"),
-    )
+    verdict = {"threshold": threshold, "keep": is_plausible & (F.col("n_words") > 0)}
+    judged = lookup(scores.where("NOT is_held_out"), reliable, "language", "left")
+    columns = ["doc_id", "text_hash", "lang", "n_words", "perplexity", *verdict]
+    return judged.withColumns(verdict).select(columns)
 
 
 def drop_low_quality(documents: DataFrame, trusted: DataFrame, **settings) -> DataFrame:

@@ -98,7 +98,7 @@ def _link_cells(
 
 
 def _divide(rows: DataFrame, n_sets: int, set_bits: int) -> DataFrame:
-    """Send each row to one smaller cell per set of its ``unused`` bits, which then lose that set."""
+    """Send each row to one smaller cell per set of its ``unused`` bits, which lose that set."""
     unused = F.col("unused")
 
     def lowest(bits: Column, n: int) -> Column:
@@ -109,7 +109,8 @@ def _divide(rows: DataFrame, n_sets: int, set_bits: int) -> DataFrame:
         shared = lowest(F.shiftrightunsigned(unused, low), set_bits)
         above = lowest(F.shiftrightunsigned(unused, high), _BITS - high)
         rest = F.shiftleft(above, low).bitwiseOR(lowest(unused, low))
-        return F.struct(F.xxhash64("cell", F.lit(number), shared).alias("cell"), rest.alias("unused"))
+        cell = F.xxhash64("cell", F.lit(number), shared)
+        return F.struct(cell.alias("cell"), rest.alias("unused"))
 
     return rows.select("fingerprint", F.inline(F.array(*map(smaller_cell, range(n_sets)))))
 
@@ -134,8 +135,8 @@ def link_fingerprints(
 ) -> DataFrame:
     """(fingerprint, component) for those with a different one within ``max_distance`` bits.
 
-    ``component`` is some member of the chain of close fingerprints. ``cell_rows`` bounds the size of
-    a pivot table, and has no influence on the groups.
+    ``component`` is some member of the chain of close fingerprints. ``cell_rows`` bounds the size
+    of a pivot table, and has no influence on the groups.
     """
     if not 0 <= max_distance < _BITS:
         raise ValueError(f"max_distance must be between 0 and {_BITS - 1}")

@@ -58,8 +58,9 @@ def _times_gram(rows: DataFrame, basis: np.ndarray) -> np.ndarray:
         yield pa.record_batch({"start": [part["start"]], "band": [np.float32(total).tobytes()]})
 
     schema = "start BIGINT, band BINARY"
+    bands = rows.mapInArrow(multiply, schema).groupBy("start").applyInArrow(add, schema)
     product = np.zeros(basis.shape)
-    for row in rows.mapInArrow(multiply, schema).groupBy("start").applyInArrow(add, schema).collect():
+    for row in bands.collect():
         band = np.frombuffer(row.band, np.float32).reshape(-1, basis.shape[1])
         product[row.start : row.start + len(band)] = band
     shared.destroy()

@@ -1,8 +1,8 @@
 """Judging each capture of a page by the block and allow lists as they stood when it was fetched.
 
-An *entry* (list_name, pattern, action, effective_at) says that from then on a list blocks or allows a
-pattern, or no longer mentions it. A pattern is a host with an optional path. It covers that host and
-its subdomains, and that path and all below it.
+An *entry* (list_name, pattern, action, effective_at) says that from then on a list blocks or allows
+a pattern, or no longer mentions it. A pattern is a host with an optional path. It covers that host
+and its subdomains, and that path and all below it.
 
 Entries become validity intervals, and captures are joined to the intervals that hold their fetch
 time. Joining on the pattern alone would pair all captures of a busy host with its whole history. So
@@ -15,13 +15,14 @@ from pyspark.sql import functions as F
 
 from repostnet.llm.addresses import host_labels, host_of, path_segments
 from repostnet.operators.skew import lookup
-from repostnet.scratch import materialize, snapshot
+from repostnet.scratch import Snapshot, materialize, snapshot
 
 # Of entries for the same instant, the one that comes later here holds.
 ACTIONS = ("remove", "allow", "block")
 
 # Microseconds before and after any date that a crawl or a list can have.
 _ALWAYS, _FOREVER = -(1 << 59), 1 << 59
+# So many bits of microseconds are about a day. A bin's ``width`` is given in bits too.
 _DAY_BITS = 36
 _BITS_PER_WIDTH = 3
 
@@ -44,28 +45,22 @@ def validity_intervals(entries: DataFrame) -> DataFrame:
 
 def _intervals(entries: DataFrame) -> DataFrame:
     host = F.regexp_replace(host_of("pattern"), r"^\*?\.", "")
-    usable = entries.where(host != "").select(
-        F.struct("list_name", F.concat_ws("/", host, path_segments("pattern")).alias("pattern")).alias(
-            "key"
-        ),
-        F.coalesce(F.unix_micros(F.col("effective_at").cast("timestamp")), F.lit(_ALWAYS)).alias(
-            "start"
-        ),
-        F.array_position(F.lit(list(ACTIONS)), F.lower("action")).cast("int").alias("strength"),
+    pattern = F.concat_ws("/", host, path_segments("pattern")).alias("pattern")
+    start = F.coalesce(F.unix_micros(F.col("effective_at").cast("timestamp")), F.lit(_ALWAYS))
+    strength = F.array_position(F.lit(list(ACTIONS)), F.lower("action")).cast("int")
+    changes = (
+        entries.where((host != "") & (strength > 0))
+        .groupBy(F.struct("list_name", pattern).alias("key"), start.alias("start"))
+        .agg(F.element_at(F.lit(list(ACTIONS)), F.max(strength)).alias("action"))
+        .withColumn("day", F.shiftright("start", _DAY_BITS))
     )
-    changes = usable.where("strength > 0").groupBy("key", "start").agg(F.max("strength").alias("s"))
-    changes = changes.withColumn("day", F.shiftright("start", _DAY_BITS))
 
     # A history is ordered day by day, so that no task holds all entries of one pattern.
     next_day = F.lead(F.min("start"), 1, _FOREVER).over(Window.partitionBy("key").orderBy("day"))
     days = changes.groupBy("key", "day").agg(next_day.alias("next_day"))
     same_day = F.lead("start").over(Window.partitionBy("key", "day").orderBy("start"))
-    intervals = changes.join(days, ["key", "day"]).select(
-        "key.*",
-        F.element_at(F.lit(list(ACTIONS)), F.col("s")).alias("action"),
-        "start",
-        F.coalesce(same_day, "next_day").alias("end"),
-    )
+    end = F.coalesce(same_day, "next_day").alias("end")
+    intervals = changes.join(days, ["key", "day"]).select("key.*", "action", "start", end)
     return intervals.where(F.col("action") != "remove")
 
 
@@ -79,15 +74,15 @@ def _covering_patterns(max_labels: int, max_depth: int) -> Column:
     n_labels = F.sequence(F.lit(1), F.least(F.size(labels), F.lit(max_labels)))
     depths = F.sequence(F.lit(0), F.least(F.size(segments), F.lit(max_depth)))
 
-    def below(n: Column) -> Column:
-        domain = F.array_join(F.slice(labels, -n, n), ".")
-        return F.transform(depths, lambda depth: F.concat_ws("/", domain, F.slice(segments, 1, depth)))
+    def below(length: Column) -> Column:
+        domain = F.array_join(F.slice(labels, -length, length), ".")
+        return F.transform(depths, lambda n: F.concat_ws("/", domain, F.slice(segments, 1, n)))
 
     return F.flatten(F.transform(n_labels, below))
 
 
-def _verdicts(captures: DataFrame, entries: DataFrame) -> DataFrame:
-    """(address, time, n_active, decisive) for each address and time that an active entry covers."""
+def _measured_intervals(entries: DataFrame) -> Snapshot:
+    """The intervals with their pattern's ``n_labels`` and ``depth``, and their bins' ``width``."""
     pattern = F.col("pattern")
     width = _BITS_PER_WIDTH * F.ceil(F.log2(F.col("end") - F.col("start")) / _BITS_PER_WIDTH)
     measures = {
@@ -95,22 +90,32 @@ def _verdicts(captures: DataFrame, entries: DataFrame) -> DataFrame:
         "depth": F.size(F.split(pattern, "/")) - 1,
         "width": F.least(width, F.lit(60)).cast("int"),
     }
-    stored = snapshot(
-        _intervals(entries).withColumns(measures), labels=F.max("n_labels"), depth=F.max("depth")
+    measured = _intervals(entries).withColumns(measures)
+    return snapshot(measured, n_labels=F.max("n_labels"), depth=F.max("depth"))
+
+
+def _probes(captures: DataFrame, intervals: Snapshot) -> DataFrame:
+    """(address, time, pattern, width, bin): every bin in which a capture may find an interval."""
+    widths = intervals.frame.groupBy("pattern").agg(F.collect_set("width").alias("widths"))
+    longest = intervals.figures["n_labels"] or 1, intervals.figures["depth"] or 0
+    covered = (
+        captures.select(F.col("url").alias("address"), _fetch_time(captures).alias("time"))
+        .distinct()
+        .withColumn("labels", host_labels(host_of("address")))
+        .withColumn("segments", path_segments("address"))
+        .select("address", "time", F.explode(_covering_patterns(*longest)).alias("pattern"))
     )
-    widths = materialize(stored.frame.groupBy("pattern").agg(F.collect_set("width").alias("widths")))
+    listed = lookup(covered, materialize(widths), "pattern")
+    by_width = listed.withColumn("width", F.explode("widths")).drop("widths")
+    return by_width.withColumn("bin", F.expr("shiftright(time, width)"))
+
+
+def _verdicts(captures: DataFrame, entries: DataFrame) -> DataFrame:
+    """(address, time, n_active, decisive) for each address and time that an active entry covers."""
+    intervals = _measured_intervals(entries)
     bins = F.expr("sequence(shiftright(start, width), shiftright(end - 1, width))")
-    filed = stored.frame.withColumn("bin", F.explode(bins))
-
-    fetches = captures.select(F.col("url").alias("address"), _fetch_time(captures).alias("time"))
-    parts = {"labels": host_labels(host_of("address")), "segments": path_segments("address")}
-    covering = _covering_patterns(stored.figures["labels"] or 1, stored.figures["depth"] or 0)
-    probes = fetches.distinct().withColumns(parts).select("address", "time", F.explode(covering))
-    listed = lookup(probes.withColumnRenamed("col", "pattern"), widths, "pattern")
-    binned = listed.withColumn("width", F.explode("widths")).drop("widths")
-    nearby = lookup(
-        binned.withColumn("bin", F.expr("shiftright(time, width)")), filed, ["pattern", "width", "bin"]
-    )
+    filed = intervals.frame.withColumn("bin", F.explode(bins))
+    nearby = lookup(_probes(captures, intervals), filed, ["pattern", "width", "bin"])
     blocks = (F.col("action") == "block").alias("blocks")
     precedence = F.struct("depth", "n_labels", blocks, "list_name", "pattern", "start")
     active = nearby.where("start <= time AND time < end").groupBy("address", "time")
@@ -121,17 +126,20 @@ def judge_captures(captures: DataFrame, entries: DataFrame) -> DataFrame:
     """Evaluate each row (page_id, url, fetched_at), repeated ones too, as of its fetch time.
 
     Adds ``keep``, the number ``n_active`` of entries that covered it then, and the ``list_name``,
-    ``pattern`` and start ``listed_since`` of the decisive one. That is the one with the longest path,
-    then with the longest host; of equals, one that blocks. A capture without a time is judged by the
-    lists' final state, and one without an address is kept.
+    ``pattern`` and start ``listed_since`` of the decisive one. That is the one with the longest
+    path, then with the longest host; of equals, one that blocks. A capture without a time is judged
+    by the lists' final state, and one without an address is kept.
     """
     keys = {"address": F.col("url"), "time": _fetch_time(captures)}
     rows = captures.select("page_id", "url", "fetched_at").withColumns(keys)
     return lookup(rows, _verdicts(captures, entries), list(keys), "left").select(
-        *("page_id", "url", "fetched_at"),
+        "page_id",
+        "url",
+        "fetched_at",
         (~F.col("decisive.blocks").eqNullSafe(True)).alias("keep"),
         F.coalesce("n_active", F.lit(0)).alias("n_active"),
-        *("decisive.list_name", "decisive.pattern"),
+        "decisive.list_name",
+        "decisive.pattern",
         F.timestamp_micros(F.nullif(F.col("decisive.start"), F.lit(_ALWAYS))).alias("listed_since"),
     )
 

@@ -16,6 +16,8 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from repostnet.graph.components import NotConverged
+
 # What is assumed before any vote is seen, and for how many rows that assumption counts.
 ASSUMED_ACCURACY, ASSUMED_PREVALENCE, ASSUMED_ROWS = 0.85, 0.5, 20
 # Labelers beat chance, or the two classes could swap. No labeler or class is ever certain.
@@ -33,24 +35,36 @@ def _sigmoid(x: np.ndarray) -> np.ndarray:
     return np.exp(-np.logaddexp(0, -x))
 
 
+def _smoothed_share(part: np.ndarray, whole: np.ndarray, assumed: float) -> np.ndarray:
+    return (part + ASSUMED_ROWS * assumed) / (whole + ASSUMED_ROWS)
+
+
+def _truth(votes: np.ndarray, prevalence: float, accuracies: np.ndarray) -> np.ndarray:
+    """The probability that each row is true, if labelers err independently."""
+    return _sigmoid(_logit(prevalence) + votes @ _logit(accuracies))
+
+
 def estimate_reliabilities(votes: np.ndarray, counts: np.ndarray) -> tuple[float, np.ndarray]:
     """The share of true rows and each labeler's accuracy, from vote patterns and their counts."""
     votes, pattern = np.unique(votes, axis=0, return_inverse=True)
     counts = np.bincount(pattern, counts)
+    n_cast, n_rows = counts @ abs(votes), counts.sum()
     prevalence, accuracies = ASSUMED_PREVALENCE, np.full(votes.shape[1], ASSUMED_ACCURACY)
     for _ in range(_MAX_STEPS):
-        truth = _sigmoid(_logit(prevalence) + votes @ _logit(accuracies))
-        n_right = (counts * truth) @ (votes > 0) + (counts * (1 - truth)) @ (votes < 0)
         before = np.append(accuracies, prevalence)
-        accuracies = (n_right + ASSUMED_ROWS * ASSUMED_ACCURACY) / (counts @ abs(votes) + ASSUMED_ROWS)
-        prevalence = (counts @ truth + ASSUMED_ROWS * ASSUMED_PREVALENCE) / (counts.sum() + ASSUMED_ROWS)
-        accuracies, prevalence = accuracies.clip(*ACCURACY_RANGE), prevalence.clip(*PREVALENCE_RANGE)
+        n_true = counts * _truth(votes, prevalence, accuracies)
+        n_right = n_true @ (votes > 0) + (counts - n_true) @ (votes < 0)
+        accuracies = _smoothed_share(n_right, n_cast, ASSUMED_ACCURACY).clip(*ACCURACY_RANGE)
+        prevalence = _smoothed_share(n_true.sum(), n_rows, ASSUMED_PREVALENCE)
+        prevalence = float(prevalence.clip(*PREVALENCE_RANGE))
         if abs(np.append(accuracies, prevalence) - before).max() < _TOLERANCE:
-            break
-    return float(prevalence), accuracies
+            return prevalence, accuracies
+    raise NotConverged(f"the reliabilities were still changing after {_MAX_STEPS} steps")
 
 
-def _fit_logistic(x: np.ndarray, y: np.ndarray, counts: np.ndarray, start: np.ndarray) -> np.ndarray:
+def _fit_logistic(
+    x: np.ndarray, y: np.ndarray, counts: np.ndarray, start: np.ndarray
+) -> np.ndarray:
     """Newton's method on soft labels, with a ridge that pulls the weights towards ``start``."""
 
     def loss(weights: np.ndarray) -> float:
@@ -80,11 +94,13 @@ class Fit:
     weights: dict[str, list[float]]
 
 
-def _fit(table: np.ndarray, counts: np.ndarray, labelers: Sequence[str], sizes: dict[str, int]) -> Fit:
+def _fit(
+    table: np.ndarray, counts: np.ndarray, labelers: Sequence[str], sizes: dict[str, int]
+) -> Fit:
     """``table`` has a column for each of ``sizes``, the votes first and raised by 1."""
     votes = table[:, : len(labelers)] - 1
     prevalence, accuracies = estimate_reliabilities(votes, counts)
-    truth = _sigmoid(_logit(prevalence) + votes @ _logit(accuracies))
+    truth = _truth(votes, prevalence, accuracies)
 
     columns = np.arange(len(sizes))
     views = np.vstack([table, *(np.where(columns == at, 1, table) for at in range(len(labelers)))])
@@ -112,7 +128,7 @@ class WeakClassifier:
     def train(
         cls, rows: DataFrame, by: str, labelers: Sequence[str], features: Mapping[str, int]
     ) -> "WeakClassifier":
-        """Learn from all rows. ``features`` names columns of whole numbers from 0, and their bounds."""
+        """Learn from all rows. ``features`` maps columns of 0, 1, ... to their number of values."""
         sizes = {**dict.fromkeys(labelers, 3), **features}
         values = [F.col(name) + int(name in labelers) for name in sizes]
         combinations = sorted(rows.groupBy(by, *values).count().collect())
@@ -126,10 +142,9 @@ class WeakClassifier:
         """The probability that a row is true; null in a group that was not seen in training."""
         score = F.lit(None).cast("double")
         for group, fit in self.fits.items():
-            terms = (
-                f"array({', '.join(f'{w!r}D' for w in weights)})[`{name}` + {int(name in fit.accuracies)}]"
+            own = fit.intercept + sum(
+                F.lit(weights)[F.col(name) + int(name in fit.accuracies)]
                 for name, weights in fit.weights.items()
             )
-            own = fit.intercept + F.expr(" + ".join(terms))
             score = F.when(F.col(self.by) == group, own).otherwise(score)
         return 1 / (1 + F.exp(-score))
