@@ -12,7 +12,13 @@ from repostnet.scratch import materialize, snapshot
 
 
 def strongest_tie_forest(graph: Graph) -> DataFrame:
-    """(key_a, key_b, weight): the strongest ties that still hold each component together.
+    """(key_a, key_b, weight): the strongest ties that still hold each component together."""
+    named = graph.with_keys(spanning_forest(graph), key_a="a", key_b="b")
+    return named.select("key_a", "key_b", "weight")
+
+
+def spanning_forest(graph: Graph) -> DataFrame:
+    """(a, b, weight) with ``a < b``: the ties of the maximum spanning forest, by vertex id.
 
     Equal weights are ordered by key, which makes the forest unique. This is Borůvka's algorithm:
     every fragment takes its strongest tie to another, so each pass at least halves their number.
@@ -38,5 +44,4 @@ def strongest_tie_forest(graph: Graph) -> DataFrame:
         if remaining.figures["n_batches"] <= 1:
             break
 
-    backbone = union_all([*forest, ties.select("a", "b", "weight")])
-    return graph.with_keys(backbone, key_a="a", key_b="b").select("key_a", "key_b", "weight")
+    return union_all([*forest, ties.select("a", "b", "weight")])

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from repostnet.functions.fields import or_zero
 from repostnet.graph.dictionary import Graph
-from repostnet.graph.iteration import STEPS_PER_CHECK, Router, among, is_loop
+from repostnet.graph.iteration import send_frontier
 from repostnet.operators.links import both_ways
 from repostnet.operators.skew import lookup
 from repostnet.scratch import materialize, snapshot
@@ -18,33 +18,22 @@ def _arcs_into(arcs: DataFrame, column: str) -> DataFrame:
 def dense_core(graph: Graph, k: int = 5) -> DataFrame:
     """(name_key, degree, core_degree) for the largest set in which all have ``k`` neighbours.
 
-    Vertices with too few neighbours are peeled off until none is left to peel.
+    Vertices with too few neighbours are peeled off until none is left to peel. Only those that
+    leave send anything along their arcs.
     """
     if k < 1:
         raise ValueError(f"k must be at least 1, not {k}")
-    arcs, n_covered = graph.neighbours().union(graph.self_loops()), graph.n_vertices
-    everyone = _arcs_into(graph.neighbours(), "degree").withColumn("core_degree", F.col("degree"))
-    members, core = _peel(graph.router, arcs, everyone, k), None
+    members = _arcs_into(graph.neighbours(), "degree").withColumn("core_degree", F.col("degree"))
+    leaves, core = F.col("core_degree") < k, None
     while True:
-        core = snapshot(members, replaces=core, n_leaving=F.count_if(F.col("core_degree") < k))
-        members = core.frame
+        core = snapshot(members, replaces=core, n_leaving=F.count_if(leaves))
         if not core.figures["n_leaving"]:
-            return members.join(graph.vertices, "vid").select("name_key", "degree", "core_degree")
-        if 2 * core.n_rows < n_covered:
-            arcs, n_covered = materialize(among(arcs, members)), core.n_rows
-        for _ in range(STEPS_PER_CHECK):
-            members = _peel(graph.router, arcs, members, k)
-
-
-def _peel(router: Router, arcs: DataFrame, members: DataFrame, k: int) -> DataFrame:
-    """Members below ``k`` leave and tell their neighbours; the others only keep their own state."""
-    own, stays = is_loop(), F.col("core_degree") >= k
-    notices = router.send(arcs, members).where(own == stays)
-    updated = notices.groupBy(F.col("dst").alias("vid")).agg(
-        F.max(F.when(own, F.col("degree"))).alias("degree"),
-        F.sum(F.when(own, F.col("core_degree")).otherwise(-1)).alias("core_degree"),
-    )
-    return updated.dropna(subset="degree")
+            return graph.vertices.join(core.frame, "vid").drop("vid")
+        leaving = core.frame.where(leaves).select("vid")
+        notices = send_frontier(graph.neighbours(), leaving, core.figures["n_leaving"])
+        staying = core.frame.where(~leaves).join(_arcs_into(notices, "n_lost"), "vid", "left")
+        members = staying.withColumn("core_degree", F.col("core_degree") - or_zero("n_lost"))
+        members = members.drop("n_lost")
 
 
 def triangle_counts(graph: Graph) -> DataFrame:

@@ -1,17 +1,24 @@
 """Communities inside the connected components."""
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from repostnet.functions.fields import total
+from repostnet.graph.components import NotConverged
 from repostnet.graph.dictionary import Graph
 from repostnet.graph.iteration import Router, is_loop, iterate, move_ends
 from repostnet.operators.links import both_ways
 from repostnet.operators.skew import lookup, with_totals
 from repostnet.scratch import materialize, snapshot
 
+MIN_GAIN = 0.005
+# A level is finished when this many sweeps together have gained too little. Its best sweep is kept.
+PATIENCE = 3
+MAX_SWEEPS = 500
+
 
 def propagate_labels(graph: Graph, iterations: int = 5, damp_hubs: bool = False) -> DataFrame:
     """(vid, label) after every vertex has taken the commonest label around it so many times.
@@ -81,8 +88,11 @@ class _Level:
         volumes = vertices.frame.select("vid", "volume")
         return cls(arcs, volumes, Router.for_vertices(vertices), volume, modularity)
 
-    def move(self, state: DataFrame, _: int) -> DataFrame:
-        """Let each vertex of (vid, volume, community, sweep) join the community that gains most."""
+    def move(self, state: DataFrame) -> DataFrame:
+        """Let each vertex of (vid, volume, community, sweep) join the community that gains most.
+
+        ``previous`` is the community it came from, and ``merit`` what it added to modularity there.
+        """
         share = F.sum("volume") / self.volume
         sized = with_totals(state, "community", share=share).select("vid", "community", "share")
         # Per vertex and adjacent community: the strength of its ties to that community.
@@ -96,26 +106,37 @@ class _Level:
         stays = F.col("option") == F.col("community")
         others = F.col("share") - F.when(stays, F.col("own_share")).otherwise(0)
         gain = F.col("pull") - others * F.col("volume")
+        # Moves all go one way in an order of the communities, so no two vertices just swap. One
+        # whose best move goes the other way waits for a later sweep and takes no second best. Most
+        # want to join a larger community, so two sweeps in three put those first.
+        by_size = F.when(F.col("sweep") % 3 != 0, F.col("share")).otherwise(-F.col("share"))
+        place = F.struct(by_size, F.xxhash64("option", "sweep"), "option")
         movers = state.withColumn("own_share", F.col("volume") / self.volume)
-        wishes = (
-            self.router.send(options, movers)
-            .groupBy(F.col("src").alias("vid"), "volume", "community", "sweep")
-            .agg(F.max_by("option", F.struct(gain, stays, "option")).alias("best"))
+        wishes = self.router.send(options, movers).groupBy(
+            F.col("src").alias("vid"), "volume", F.col("community").alias("previous"), "sweep"
         )
-        # Moves all go one way in a random order of the communities, so no two vertices just swap.
-        # One whose best move goes the other way waits for a later sweep and takes no second best.
-        allowed = F.xxhash64("best", "sweep") <= F.xxhash64("community", "sweep")
-        return wishes.select(
-            "vid",
-            "volume",
-            F.when(allowed, F.col("best")).otherwise(F.col("community")).alias("community"),
-            (F.col("sweep") + 1).alias("sweep"),
+        best, own = F.max_by(place, F.struct(gain, stays, place)), F.max(F.when(stays, place))
+        moved = wishes.agg(
+            F.greatest(best, own)["option"].alias("community"),
+            (F.max(F.when(stays, gain)) / self.volume).alias("merit"),
         )
-
-    def find_communities(self, sweeps: int) -> DataFrame:
-        """(vid, community) after so many sweeps of moves, starting with every vertex alone."""
-        alone = self.vertices.withColumns({"community": F.col("vid"), "sweep": F.lit(1)})
-        return iterate(alone, self.move, sweeps, steps_per_query=1).select("vid", "community")
+        return moved.withColumn("sweep", F.col("sweep") + 1)
+
+    def find_communities(self, min_gain: float, start: DataFrame | None = None) -> DataFrame:
+        """(vid, community) once the sweeps stop gaining. Without a ``start``, all begin alone."""
+        state = self.vertices.withColumn("community", F.col("vid"))
+        if start is not None:
+            state = self.vertices.join(start, "vid")
+        state, best, spare, records = state.withColumn("sweep", F.lit(1)), None, None, []
+        for _ in range(MAX_SWEEPS):
+            swept = snapshot(self.move(state), replaces=spare, merit=F.round(total("merit"), 9))
+            state, spare = swept.frame.select("vid", "volume", "community", "sweep"), swept
+            if best is None or swept.figures["merit"] > best.figures["merit"]:
+                best, spare = swept, best
+            records.append(best.figures["merit"])
+            if len(records) > PATIENCE and records[-1] - records[-1 - PATIENCE] <= min_gain:
+                return best.frame.select("vid", F.col("previous").alias("community"))
+        raise NotConverged(f"communities were still improving after {MAX_SWEEPS} sweeps")
 
     def merged(self, communities: DataFrame) -> "_Level":
         """The next level, in which each community is one vertex."""
@@ -123,26 +144,33 @@ class _Level:
         return _Level.of(by_pair.agg(F.sum("strength").alias("strength")))
 
 
-def tie_strength(weight: Column | str) -> Column:
-    """The number of binary digits of a tie's weight, and at least 1.
+def logarithmic_strength(weight: Column) -> Column:
+    """The number of binary digits of a tie's weight, so that no runaway tie outweighs the rest."""
+    return F.length(F.bin(linear_strength(weight))).cast("bigint")
 
-    Modularity needs positive strengths, and with raw counts a few runaway ties would outweigh the
-    whole graph. Whole numbers keep the sums, and so the result, free of floating-point drift.
-    """
-    return F.length(F.bin(F.greatest(weight, F.lit(1)))).cast("bigint")
+
+def linear_strength(weight: Column) -> Column:
+    """A tie's weight itself, and at least 1, since modularity needs positive strengths."""
+    return F.greatest(weight, F.lit(1))
 
 
-def modularity_communities(graph: Graph, sweeps: int = 4, min_gain: float = 0.005) -> DataFrame:
+def modularity_communities(
+    graph: Graph,
+    strength: Callable[[Column], Column] = logarithmic_strength,
+    min_gain: float = MIN_GAIN,
+) -> DataFrame:
     """Nested communities by the Louvain method (Blondel et al., 2008), with parallel moves.
 
     Returns one row per ``level`` and ``name_key``. Level 1 is the finest; each community lies in
     the community ``parent_label`` of the next. As in a component report, ``label_name`` is the
-    smallest key, and ``total_weight`` sums the members' ``weight``, that of their ties. Levels are
-    added until one raises the ``modularity`` by less than ``min_gain``.
+    smallest key, and ``total_weight`` sums the members' ``weight``, that of their ties.
+
+    ``modularity`` is measured on the whole numbers that ``strength`` makes of the ties' weights.
+    Sweeps within a level, and then levels, are added until they raise it by ``min_gain`` at most.
     """
     ties = both_ways(graph.pairs)
     loops = graph.self_loops().withColumn("strength", F.lit(0))
-    level = _Level.of(loops.union(ties.select("src", "dst", tie_strength("weight"))))
+    level = _Level.of(loops.union(ties.select("src", "dst", strength(F.col("weight")))))
     weights = ties.groupBy(F.col("src").alias("vid")).agg(F.sum("weight").alias("weight"))
     accounts = graph.vertices.join(weights, "vid", "left").fillna({"weight": 0})
     accounts = accounts.withColumn("path", F.array().cast("array<bigint>"))
@@ -150,7 +178,7 @@ def modularity_communities(graph: Graph, sweeps: int = 4, min_gain: float = 0.00
 
     scores = []
     while True:
-        communities = level.find_communities(sweeps)
+        communities = level.find_communities(min_gain)
         below, level = level, level.merged(communities)
         gain = level.modularity - below.modularity
         if gain > 0 or not scores:

@@ -1,72 +1,104 @@
-"""Shortest paths from a set of accounts."""
+"""Shortest paths from a set of accounts.
 
-from pyspark.sql import DataFrame
+A search takes one Spark step for each arc of the longest path. So chains are first replaced by
+single arcs of their length and dead ends are cut off, again and again, which also removes trees.
+What is left is searched from its frontier, and the removed vertices then take their distance from
+the ends of their chain.
+"""
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from repostnet.graph import kernels
+from repostnet.graph.chains import follow_chains
 from repostnet.graph.dictionary import Graph
-from repostnet.graph.iteration import STEPS_PER_CHECK, Router, is_loop, move_ends, union_all
-from repostnet.graph.pieces import SMALL_PIECE_ARCS, Pieces
+from repostnet.graph.iteration import is_loop, send, send_frontier
 from repostnet.operators.links import keyed
 from repostnet.operators.skew import lookup
-from repostnet.scratch import snapshot
+from repostnet.scratch import Snapshot, materialize, snapshot
+
+# Contracting goes on while it removes this share of the vertices. No distance depends on that.
+WORTH_CONTRACTING = 0.1
 
 
-def hops_from(
-    graph: Graph, accounts: DataFrame, small_piece_arcs: int = SMALL_PIECE_ARCS
-) -> DataFrame:
+def hops_from(graph: Graph, accounts: DataFrame) -> DataFrame:
     """(name_key, hops, nearest_key): how far each vertex is from the accounts named in ``name``.
 
     Links count in both directions, and ties go to the smallest key. Both figures are null where
-    none of the accounts can be reached. This is a breadth-first search. After each few steps the
-    unreached rest is split into pieces; tasks finish the small ones and the search goes on in the
-    large ones, so there is no limit on the distance.
+    none of the accounts can be reached. There is no limit on the distance.
     """
     sources = graph.vertices.join(keyed(accounts).select("name_key"), "name_key", "left_semi")
-    reached = sources.select("vid", F.lit(0).alias("hops"), F.col("vid").alias("nearest"))
-    arcs = graph.neighbours().union(graph.self_loops())
-    found, depth = [], 0
+    sources = materialize(sources)
+    arcs, levels = graph.neighbours().withColumn("length", F.lit(1)), []
     while True:
-        for _ in range(STEPS_PER_CHECK):
-            reached = _advance(graph.router, arcs, reached, depth)
-            depth += 1
-        stored = snapshot(reached, n_on_edge=F.count_if(F.col("hops") == depth))
-        found.append(stored.frame)
-        if not stored.figures["n_on_edge"]:
+        vertices = _mark_inner(arcs, sources)
+        if not vertices.figures["n_inner"]:
             break
-
-        # All that one source has reached becomes one boundary vertex, the complement of its id.
-        ahead = move_ends(arcs, stored.frame.select("vid", F.bitwise_not("nearest")))
-        pieces = Pieces.of(ahead.where(F.col("dst") >= 0), small_piece_arcs)
-        found.append(_search_small(pieces, depth))
-        if pieces.large is None:
+        arcs, exits = _contract(arcs, vertices.frame.where("is_inner"))
+        levels.append(exits)
+        if vertices.figures["n_inner"] < WORTH_CONTRACTING * vertices.n_rows:
             break
-        depth += 1
-        reached, arcs = _enter(pieces.large, depth), pieces.large.where(F.col("src") >= 0)
 
-    distances = lookup(union_all(found), sources.toDF("nearest_key", "nearest"), "nearest")
-    return graph.vertices.join(distances, "vid", "left").select("name_key", "hops", "nearest_key")
+    ways = _search(arcs, sources.select("vid", _way(F.lit(0), F.col("vid"))))
+    for exits in reversed(levels):
+        ways = materialize(ways.unionByName(_best(_offers(send(exits, ways)))))
+    named = lookup(ways.select("vid", "way.*"), sources.toDF("nearest_key", "nearest"), "nearest")
+    return graph.vertices.join(named, "vid", "left").select("name_key", "hops", "nearest_key")
+
+
+def _way(hops: Column, nearest: Column) -> Column:
+    return F.struct(hops.cast("int").alias("hops"), nearest.alias("nearest")).alias("way")
+
 
+def _offers(sent: DataFrame) -> DataFrame:
+    longer = _way(F.col("way.hops") + F.col("length"), F.col("way.nearest"))
+    return sent.select(F.col("dst").alias("vid"), longer)
 
-def _advance(router: Router, arcs: DataFrame, reached: DataFrame, depth: int) -> DataFrame:
-    """Add the vertices one hop beyond ``depth``. The self-loops carry the earlier ones along."""
-    own = is_loop()
-    offers = router.send(arcs, reached).where(own | (F.col("hops") == depth))
-    return offers.groupBy(F.col("dst").alias("vid")).agg(
-        F.min(F.col("hops") + (~own).cast("int")).alias("hops"),
-        F.coalesce(F.min(F.when(own, F.col("nearest"))), F.min("nearest")).alias("nearest"),
+
+def _best(offers: DataFrame, *others: Column) -> DataFrame:
+    return offers.groupBy("vid").agg(F.min("way").alias("way"), *others)
+
+
+def _mark_inner(arcs: DataFrame, sources: DataFrame) -> Snapshot:
+    """(vid, low, high, is_inner): an inner vertex is no source and has one or two neighbours."""
+    around = arcs.groupBy(F.col("src").alias("vid")).agg(
+        F.min("dst").alias("low"), F.max("dst").alias("high"), F.count("*").alias("degree")
     )
+    is_inner = (F.col("degree") <= 2) & F.col("name_key").isNull()
+    marked = around.join(sources, "vid", "left").withColumn("is_inner", is_inner)
+    return snapshot(marked.drop("degree", "name_key"), n_inner=F.count_if("is_inner"))
 
 
-def _search_small(pieces: Pieces, depth: int) -> DataFrame:
-    """(vid, hops, nearest) for all that a boundary at ``depth`` reaches in the small pieces."""
-    schema = "vid BIGINT, hops INT, boundary BIGINT"
-    return pieces.finish_small(kernels.hops_from_boundary, schema).select(
-        "vid", (F.col("hops") + depth).alias("hops"), F.bitwise_not("boundary").alias("nearest")
+def _contract(arcs: DataFrame, inner: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The arcs among the other vertices, and arcs to each inner one from its chain's ends."""
+    src, dst, low, high = map(F.col, ("src", "dst", "low", "high"))
+    onward = F.struct(dst.alias("src"), F.when(low == src, high).otherwise(low).alias("dst"))
+    neighbours = inner.select(F.col("vid").alias("dst"), "low", "high")
+    inner_src = inner.select(F.col("vid").alias("src"))
+    from_inner = lookup(lookup(arcs, inner_src, "src", "left_semi"), neighbours, "dst", "left")
+    walks = follow_chains(
+        from_inner.select(
+            F.struct(src, dst).alias("element"), F.when(low != high, onward).alias("next"), "length"
+        )
     )
+    ends = walks.select(F.col("last.dst").alias("src"), F.col("element.src").alias("dst"), "length")
+    exits = lookup(ends, inner_src, "src", "left_anti")
 
+    through = exits.groupBy("dst").agg(F.min("src"), F.max("src"), F.sum("length")).drop("dst")
+    one_way = through.toDF("src", "dst", "length")
+    direct = lookup(lookup(arcs, inner_src, "src", "left_anti"), neighbours, "dst", "left_anti")
+    joined = direct.unionByName(one_way).unionByName(one_way.toDF("dst", "src", "length"))
+    shortest = joined.where(~is_loop()).groupBy("src", "dst").agg(F.min("length").alias("length"))
+    return materialize(shortest), exits
 
-def _enter(arcs: DataFrame, depth: int) -> DataFrame:
-    """(vid, hops, nearest) for the vertices next to the boundary, which lie at ``depth``."""
-    entries = arcs.where(F.col("src") < 0).groupBy(F.col("dst").alias("vid"))
-    return entries.agg(F.lit(depth).alias("hops"), F.min(F.bitwise_not("src")).alias("nearest"))
+
+def _search(arcs: DataFrame, starts: DataFrame) -> DataFrame:
+    """(vid, way) for all that the starts reach. Only vertices whose way just improved send."""
+    state, stored = starts.withColumn("is_new", F.lit(True)), None
+    while True:
+        stored = snapshot(state, replaces=stored, n_new=F.count_if("is_new"))
+        known = stored.frame.drop("is_new")
+        if not stored.figures["n_new"]:
+            return known
+        offers = _offers(send_frontier(arcs, stored.frame.where("is_new"), stored.figures["n_new"]))
+        both = offers.unionByName(known.withColumn("old", F.col("way")), allowMissingColumns=True)
+        state = _best(both, (~F.min("way").eqNullSafe(F.min("old"))).alias("is_new"))

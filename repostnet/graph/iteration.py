@@ -3,6 +3,8 @@
 Each step reads the previous state exactly once, so several steps fit into one Spark query without
 the plan branching. Within a query Spark shuffles the edge table once and reuses it in every step.
 A vertex keeps its own state by sending it to itself along a self-loop.
+
+Searches, in which few vertices change at a time, store every step and send only their frontier.
 """
 
 from collections.abc import Callable
@@ -18,8 +20,8 @@ from repostnet.scratch import Snapshot, snapshot
 from repostnet.session import shuffle_partitions
 
 STEPS_PER_QUERY = 5
-# A loop that ends by itself looks this often whether it has.
-STEPS_PER_CHECK = 4
+# A frontier of a few numbers for so many vertices is a broadcast of some megabytes.
+MAX_BROADCAST_FRONTIER = 200_000
 # A vertex with fewer arcs than this cannot hold up a task, whatever its share of the graph.
 MIN_HUB_DEGREE = 100_000
 # A task may hold the state of this many vertices in a hash table, which cannot spill.
@@ -36,6 +38,13 @@ def send(arcs: DataFrame, state: DataFrame) -> DataFrame:
     return lookup(arcs, state.withColumnRenamed("vid", "src"), "src")
 
 
+def send_frontier(arcs: DataFrame, frontier: DataFrame, n_rows: int) -> DataFrame:
+    """Like ``send``, for the vertices with news. If ``n_rows`` allows, no arc is shuffled."""
+    if n_rows > MAX_BROADCAST_FRONTIER:
+        return send(arcs, frontier)
+    return arcs.join(F.broadcast(frontier.withColumnRenamed("vid", "src")), "src")
+
+
 @dataclass(frozen=True)
 class Router:
     """Moves state along the arcs in the cheapest way that a graph's measured degrees allow.

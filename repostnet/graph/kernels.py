@@ -120,61 +120,3 @@ def drop_cycle_closers(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordB
             rows, src, dst = rows[apart], root[src[apart]], root[dst[apart]]
         forest = ties.filter(kept)
         yield from forest.append_column("opens_batch", [np.arange(len(forest)) == 0]).to_batches()
-
-
-def _smallest_upstream(src: np.ndarray, dst: np.ndarray, n: int) -> np.ndarray:
-    """For each of the numbers 0..n-1, the smallest one from which arcs lead to it."""
-    label = np.arange(n)
-    while (label[src] < label[dst]).any():
-        np.minimum.at(label, dst, label[src])
-        label = label[label]
-    return label
-
-
-def strong_roots(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Turn the arcs (src, dst, piece) of whole pieces into rows (vid, component).
-
-    A strong component is named by its smallest id, whichever other pieces share the batch.
-    """
-    for arcs in bounded_tables(batches, BATCH_BYTES, sorted_by="piece"):
-        vertices, src, dst = _renumber(arcs)
-        # In a random order a chain falls apart in a few steps; in its own, one vertex at a time.
-        shuffled = np.random.default_rng(0).permutation(len(vertices))
-        ids, src, dst = vertices.to_numpy()[np.argsort(shuffled)], shuffled[src], shuffled[dst]
-        root = np.arange(len(ids))
-        while len(src):
-            up, down = (_smallest_upstream(*way, len(ids)) for way in ((src, dst), (dst, src)))
-            found = up == down
-            root = np.where(found, np.minimum(root, up), root)
-            undecided = ~found[src] & (up[src] == up[dst]) & (down[src] == down[dst])
-            src, dst = src[undecided], dst[undecided]
-        smallest = ids.copy()
-        np.minimum.at(smallest, root, ids)
-        yield pa.record_batch({"vid": ids, "component": smallest[root]})
-
-
-def hops_from_boundary(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Search the arcs (src, dst, piece) of whole pieces breadth first, from the negative ids.
-
-    Yields (vid, hops, boundary) for the vertices reached. Of equally near starts the highest wins.
-    """
-    for arcs in bounded_tables(batches, BATCH_BYTES, sorted_by="piece"):
-        vertices, src, dst = _renumber(arcs)
-        ids = vertices.to_numpy()
-        targets, degree = dst[np.argsort(src)], np.bincount(src, minlength=len(ids))
-        end_of_targets = np.cumsum(degree)
-
-        frontier = np.flatnonzero(ids < 0)
-        hops = np.where(ids < 0, 0, -1).astype(np.int32)
-        boundary = np.where(ids < 0, ids, -_HIGHEST)
-        while len(frontier):
-            n_out = degree[frontier]
-            senders = np.repeat(frontier, n_out)
-            shift = np.repeat(end_of_targets[frontier] - np.cumsum(n_out), n_out)
-            receivers = targets[np.arange(len(senders)) + shift]
-            is_new = hops[receivers] < 0
-            senders, receivers = senders[is_new], receivers[is_new]
-            hops[receivers] = hops[senders] + 1
-            np.maximum.at(boundary, receivers, boundary[senders])
-            frontier = np.unique(receivers)
-        yield pa.record_batch({"vid": ids, "hops": hops, "boundary": boundary}).filter(hops > 0)

@@ -1,118 +1,104 @@
-"""Strongly connected components.
+"""Strongly connected components, by contraction and colouring.
 
-The method follows Slota, Rajamanickam and Madduri, "BFS and Coloring-based Parallel Algorithms for
-Strongly Connected Components and Related Problems", 2014:
-
-1. A search forwards and backwards from the best-connected account finds most of the giant
-   component. That *core* is contracted into one vertex.
-2. The rest falls apart into pieces that touch only at the core. Tasks finish the small ones.
-3. Large pieces are broken up by colouring, and what remains of them goes back to step 2.
+Each pass first shortens the paths, because colours move one arc per Spark step: vertices that link
+to each other become one, and so does every chain of vertices with one arc in and one out. Then each
+vertex learns the lowest colour upstream and downstream of it (after Slota, Rajamanickam and
+Madduri, 2014). Where the two agree, it is in the component of that colour's owner. An arc whose
+ends learned different colours is on no cycle, and the next pass works on the remaining arcs.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from repostnet.graph import kernels
-from repostnet.graph.components import label_members
+from repostnet.graph.components import connected_components, label_members
 from repostnet.graph.dictionary import Graph
-from repostnet.graph.iteration import STEPS_PER_CHECK, Router, is_loop, move_ends, union_all
-from repostnet.graph.pieces import SMALL_PIECE_ARCS, Pieces
+from repostnet.graph.iteration import among, is_loop, move_ends, send_frontier
 from repostnet.operators.skew import lookup, with_totals
-from repostnet.scratch import materialize, snapshot
+from repostnet.scratch import Snapshot, materialize, snapshot
 
-# A component is named by its smallest id, so all that later joins the core gets this name too.
-_CORE = -1
-# The search for the core ends once a step adds no more than this share to what it has reached.
-_THIN_FRONTIER = 0.05
-_WAYS = ("upstream", "downstream")
+_LOWEST_COLOUR = -(1 << 63)
+_WAYS = ["up", "down"]
 
 
-def strong_components(graph: Graph, small_piece_arcs: int = SMALL_PIECE_ARCS) -> DataFrame:
+def strong_components(graph: Graph) -> DataFrame:
     """(name_key, label_name, n_members): the circles in which every account reaches every other."""
     arcs = graph.edges.select("src", "dst")
-    core = _core(graph, arcs).select("vid", F.lit(_CORE).cast("bigint").alias("component"))
-    found = [core]
-    arcs = move_ends(arcs, core).where(~is_loop())
-    while True:
-        pieces = Pieces.of(arcs, small_piece_arcs)
-        found.append(pieces.finish_small(kernels.strong_roots, "vid BIGINT, component BIGINT"))
-        if pieces.large is None:
+    # These pairs of vertices are known to share a component.
+    together = graph.self_loops()
+    while not arcs.isEmpty():
+        merged = _merge_mutual(arcs)
+        arcs = materialize(move_ends(arcs, merged).where(~is_loop()).distinct())
+        together = together.union(merged)
+        passable = _passable(arcs)
+        if not passable.n_rows:
             break
-        circles, arcs = _break_up(pieces.large)
-        found.append(circles)
+        circles, arcs = _colour_pass(materialize(among(arcs, passable.frame)), passable)
+        together = together.union(circles)
+    members = connected_components(together, "src", "dst", vertex="vid")
+    return label_members(materialize(graph.with_keys(members, name_key="vid")))
 
-    components = union_all(found).where(F.col("vid") != _CORE)
-    members = graph.vertices.join(components, "vid", "left").select(
-        "name_key", F.coalesce("component", "vid").alias("component")
-    )
-    return label_members(materialize(members))
 
+def _merge_mutual(arcs: DataFrame) -> DataFrame:
+    """(vid, component) for the groups that arcs in both directions hold together."""
+    pairs = arcs.groupBy(F.least("src", "dst").alias("a"), F.greatest("src", "dst").alias("b"))
+    mutual = pairs.agg((F.min("src") != F.max("src")).alias("is_mutual")).where("is_mutual")
+    return connected_components(mutual, "a", "b", vertex="vid")
 
-def _core(graph: Graph, arcs: DataFrame) -> DataFrame:
-    """Vertices that reach the best-connected one and are reached by it; not necessarily all."""
+
+def _passable(arcs: DataFrame) -> Snapshot:
+    """(vid, n_paths) for the vertices with arcs in and out, and the best-connected ``pivot``."""
     sides = arcs.select(F.posexplode(F.array("src", "dst")).alias("is_tail", "vid"))
     n_paths = F.sum("is_tail").cast("double") * F.sum(1 - F.col("is_tail"))
-    ranked = sides.groupBy("vid").agg(n_paths.alias("n_paths")).orderBy(F.desc("n_paths"), "vid")
-    pivot = ranked.limit(1).select("vid", F.col("vid").alias("colour"))
-    return _spread(graph.router, arcs, graph.vertices, pivot, _THIN_FRONTIER).dropna()
-
-
-def _break_up(arcs: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Some whole components as (vid, component), and the other arcs that may be on a cycle.
-
-    Every vertex has a colour of its own and learns the lowest one upstream and downstream of it.
-    Where the two agree, it is in the component of that colour's owner. An arc whose ends learned
-    different colours is on no cycle.
-    """
-    vertices = materialize(arcs.select(F.explode(F.array("src", "dst")).alias("vid")).distinct())
-    # The hash of a 64-bit number is unique. The core is likely to be a hub among these arcs.
-    colours = vertices.withColumn("colour", F.xxhash64("vid"))
-    learned = _spread(Router(is_even=False), arcs, vertices, colours, tolerance=0)
-
-    decided = F.col("upstream") == F.col("downstream")
-    circles = with_totals(learned.where(decided), "upstream", component=F.min("vid"))
-    undecided = learned.where(~decided).select("vid", F.struct(*_WAYS))
+    vertices = sides.groupBy("vid").agg(n_paths.alias("n_paths")).where("n_paths > 0")
+    return snapshot(vertices, pivot=F.max_by("vid", F.struct("n_paths", "vid")))
+
+
+def _colour_pass(arcs: DataFrame, vertices: Snapshot) -> tuple[DataFrame, DataFrame]:
+    """Some whole components as (vid, component), and the other arcs that may be on a cycle."""
+    on_chain = among(arcs, vertices.frame.where("n_paths = 1"))
+    chains = connected_components(on_chain, "src", "dst", vertex="vid")
+    short = materialize(move_ends(arcs, chains).where(~is_loop()))
+    stand_ins = vertices.frame.join(chains, "vid", "left").select(
+        "vid", F.coalesce("component", "vid").alias("stand_in")
+    )
+    # The hash of a 64-bit number is unique. With the lowest colour, the pivot's component, which is
+    # likely the giant one, is found in the first pass.
+    is_pivot = F.col("vid") == vertices.figures["pivot"]
+    colour = F.when(is_pivot, _LOWEST_COLOUR).otherwise(F.xxhash64("vid")).alias("colour")
+    learned = _spread(short, stand_ins.where("vid = stand_in").select("vid", colour))
+    learned = with_totals(learned, "colours", component=F.min("vid"), size=F.count("*"))
+    by_stand_in = learned.withColumnRenamed("vid", "stand_in")
+    coloured = materialize(lookup(stand_ins, by_stand_in, "stand_in"))
+
+    decided = F.col("colours.up") == F.col("colours.down")
+    circles = coloured.where(decided & (F.col("size") > 1)).select("vid", "component")
+    # A chain with as many arcs inside as members is a ring, and a component by itself.
+    links = chains.join(on_chain.withColumnRenamed("src", "vid"), "vid", "left")
+    rings = with_totals(links, "component", is_ring=F.count("dst") == F.count("*")).where("is_ring")
+
+    undecided = coloured.where(~decided & (F.col("size") > 1)).select("vid", "colours")
     for end in ("src", "dst"):
         arcs = lookup(arcs, undecided.toDF(end, f"{end}_colours"), end)
-    alike = arcs.where(F.col("src_colours") == F.col("dst_colours"))
-    return circles.select("vid", "component"), alike
-
-
-def _spread(
-    router: Router, arcs: DataFrame, vertices: DataFrame, colours: DataFrame, tolerance: float
-) -> DataFrame:
-    """(vid, upstream, downstream): the lowest of ``colours`` that reaches it, and that it reaches.
-
-    The spreading ends when a step changes no more than the share ``tolerance`` of each column.
-    """
-    routes = (
-        arcs.select("src", "dst", F.lit(True), F.lit(False))
-        .union(arcs.select("dst", "src", F.lit(False), F.lit(True)))
-        .union(vertices.select("vid", "vid", F.lit(True), F.lit(True)))
-        .toDF("src", "dst", *(f"carries_{way}" for way in _WAYS))
-    )
-    state = colours.select(
-        "vid",
-        *(F.col("colour").alias(way) for way in _WAYS),
-        *(F.lit(True).alias(f"new_{way}") for way in _WAYS),
+    alike = arcs.where(F.col("src_colours") == F.col("dst_colours")).select("src", "dst")
+    return materialize(circles.union(rings.select("vid", "component"))), materialize(alike)
+
+
+def _spread(arcs: DataFrame, colours: DataFrame) -> DataFrame:
+    """(vid, colours): the lowest colour that reaches it, and that it reaches. Only news is sent."""
+    routes = arcs.select("src", "dst", F.lit("up").alias("route")).union(
+        arcs.select("dst", "src", F.lit("down"))
     )
-    up_news, down_news = (F.col(f"carries_{way}") & F.col(f"new_{way}") for way in _WAYS)
-    updates = [column for way in _WAYS for column in _lowest_colour(way)]
-    figures = {way: F.count(way) for way in _WAYS}
-    figures |= {f"new_{way}": F.count_if(f"new_{way}") for way in _WAYS}
-    stored = None
+    ways = F.explode(F.lit(_WAYS)).alias("way")
+    state, stored = colours.select("vid", ways, "colour", F.lit(True).alias("is_new")), None
     while True:
-        for _ in range(STEPS_PER_CHECK):
-            offers = router.send(routes, state).where(is_loop() | up_news | down_news)
-            state = offers.groupBy(F.col("dst").alias("vid")).agg(*updates)
-        stored = snapshot(state, replaces=stored, **figures)
-        state, counts = stored.frame, stored.figures
-        if all(counts[f"new_{way}"] <= tolerance * counts[way] for way in _WAYS):
-            return state.select("vid", *_WAYS)
-
-
-def _lowest_colour(way: str) -> tuple[Column, Column]:
-    """Aggregates: the lowest colour offered in one direction, and whether the vertex lacked it."""
-    lowest = F.min(F.when(F.col(f"carries_{way}"), F.col(way)))
-    before = F.min(F.when(is_loop(), F.col(way)))
-    return lowest.alias(way), (~lowest.eqNullSafe(before)).alias(f"new_{way}")
+        stored = snapshot(state, replaces=stored, n_new=F.count_if("is_new"))
+        if not stored.figures["n_new"]:
+            break
+        sent = send_frontier(routes, stored.frame.where("is_new"), stored.figures["n_new"])
+        offers = sent.where("way = route").select(F.col("dst").alias("vid"), "way", "colour")
+        known = stored.frame.select("vid", "way", "colour", F.col("colour").alias("old"))
+        by_vertex = known.unionByName(offers, allowMissingColumns=True).groupBy("vid", "way")
+        lowest = F.min("colour")
+        state = by_vertex.agg(lowest.alias("colour"), (lowest < F.min("old")).alias("is_new"))
+    lowest = (F.min(F.when(F.col("way") == way, F.col("colour"))).alias(way) for way in _WAYS)
+    return stored.frame.groupBy("vid").agg(F.struct(*lowest).alias("colours"))

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from repostnet.graph import backbone, cohesion, communities, influence, neighbours, strong
+from repostnet.graph import backbone, bridges, cohesion, communities, influence, neighbours, strong
 from repostnet.graph.distances import hops_from
 from repostnet.operators.links import pairs
 from repostnet.queries import sql_parts as sql
@@ -216,7 +216,8 @@ def modularity_communities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nested communities with more weight inside than chance gives, reported like components.
 
     This makes the giant component readable. Returns one row per level and account, with its
-    community's label, parent, size and total weight, and the level's modularity.
+    community's label, parent, size and total weight, and the level's modularity. The weights are
+    plain counts, but modularity counts a tie by the number of binary digits of its weight.
     """
     return communities.modularity_communities(graph(spark, data_dir))
 
@@ -227,3 +228,12 @@ def strongest_tie_forest(spark: SparkSession, data_dir: str) -> DataFrame:
     Returns (key_a, key_b, weight), n - 1 ties for a component of n accounts.
     """
     return backbone.strongest_tie_forest(graph(spark, data_dir))
+
+
+def bridge_ties(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The single ties that hold a component together, such as a stray link between two groups.
+
+    Returns (key_a, key_b, weight, label_name, n_side_a, n_side_b), where the sides count the
+    accounts that stay with each end if that tie alone is removed.
+    """
+    return bridges.bridge_ties(graph(spark, data_dir))

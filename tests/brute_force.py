@@ -101,6 +101,26 @@ def spanning_forest(links: list[tuple]) -> list[tuple]:
     return sorted(forest)
 
 
+def bridges(links: list[tuple]) -> list[tuple]:
+    """Sorted (a, b, weight, label, side of a, side of b), by searching without each forest tie."""
+    neighbours = successors([*links, *reversed_links(links)])
+    component = {vertex: (label, size) for vertex, label, size in components(links)}
+    found = []
+    for a, b, weight in spanning_forest(links):
+        sides, frontiers = [{a}, {b}], [[a], [b]]
+        while all(frontiers) and sides[0].isdisjoint(sides[1]):
+            side = min((0, 1), key=lambda at: len(sides[at]) + len(neighbours[frontiers[at][0]]))
+            vertex = frontiers[side].pop(0)
+            new = {other for other in neighbours[vertex] if {vertex, other} != {a, b}} - sides[side]
+            sides[side] |= new
+            frontiers[side] += new
+        if sides[0].isdisjoint(sides[1]):
+            label, size = component[a]
+            n_side_a = size - len(sides[1]) if frontiers[0] else len(sides[0])
+            found.append((a, b, weight, label, n_side_a, size - n_side_a))
+    return found
+
+
 def similar_pairs(links: list[tuple]) -> list[tuple]:
     """Sorted (a, b, shared, similarity) of heads with 5 or more targets that share 70% of them."""
     targets = {head: tails for head, tails in successors(links).items() if len(tails) >= 5}

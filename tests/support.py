@@ -1,6 +1,8 @@
 """Helpers for building small inputs and comparing results."""
 
-from collections.abc import Iterable
+import uuid
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
@@ -63,6 +65,18 @@ def links_of(spark: SparkSession, edges: Iterable[tuple]) -> DataFrame:
     return to_links(relations_of(spark, edges))
 
 
+@contextmanager
+def at_most_jobs(spark: SparkSession, limit: int) -> Iterator[None]:
+    """The block starts some Spark jobs, but no more than ``limit``."""
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        yield
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    assert 0 < len(context.statusTracker().getJobIdsForGroup(group)) <= limit
+
+
 def text_file(path: Path, *lines: str) -> str:
     """Write lines to a file and return its path."""
     path.parent.mkdir(parents=True, exist_ok=True)

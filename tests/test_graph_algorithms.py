@@ -3,21 +3,28 @@
 import random
 from collections import Counter
 from dataclasses import replace
-from itertools import combinations
+from itertools import combinations, pairwise
 
 import pytest
+from pyspark.sql import functions as F
 
+from repostnet.graph import communities as louvain
 from repostnet.graph.backbone import strongest_tie_forest
+from repostnet.graph.bridges import bridge_ties
 from repostnet.graph.cohesion import dense_core
 from repostnet.graph.communities import label_propagation, modularity_communities
+from repostnet.graph.components import NotConverged
 from repostnet.graph.dictionary import Graph
 from repostnet.graph.distances import hops_from
 from repostnet.graph.influence import influence_rank
 from repostnet.graph.iteration import Router
 from repostnet.graph.strong import strong_components
+from repostnet.operators.links import to_links
 from repostnet.queries import accounts, inputs, structure
 from tests import brute_force
-from tests.support import assert_matches_sql, links_of, rows
+from tests.support import assert_matches_sql, at_most_jobs, links_of, rows
+
+LONG = 200_000
 
 
 def graph_of(spark, edges):
@@ -29,13 +36,16 @@ def test_strong_components(spark, warehouse):
     assert rows(structure.strong_components(spark, warehouse)) == expected
 
 
-def test_strong_components_by_colouring_alone(spark):
+def test_strong_components_of_rings_mutual_ties_and_chains(spark):
     draw = random.Random(3)
     edges = [(f"v{draw.randrange(60)}", f"v{draw.randrange(60)}") for _ in range(80)]
     edges += [(f"ring{i}", f"ring{(i + 1) % 12}") for i in range(12)] + [("v1", "ring0")]
     edges += [(f"a{i}", f"b{i}") for i in range(5)] + [(f"b{i}", f"a{i}") for i in range(5)]
     edges += [(f"a{i}", f"a{i + 1}") for i in range(4)]
-    found = strong_components(graph_of(spark, edges), small_piece_arcs=0)
+    edges += pairwise(["a4", "back0", "back1", "back2", "a2"])
+    edges += pairwise(["a0", "away0", "away1", "away2", "ring5"])
+    edges += pairwise(["lone0", "lone1", "lone2", "lone0"])
+    found = strong_components(graph_of(spark, edges))
     assert rows(found) == brute_force.strong_components(edges)
 
 
@@ -46,15 +56,43 @@ def test_a_long_ring_and_a_long_chain_take_no_step_per_vertex(spark):
     assert rows(strong_components(graph_of(spark, edges))) == brute_force.strong_components(edges)
 
 
-@pytest.mark.parametrize(("length", "small_piece_arcs"), [(3000, 100_000), (30, 40)])
-def test_distances_have_no_limit(spark, length, small_piece_arcs):
+def long_path_and_ring(spark):
+    """The path p000000 → p000001 → ... of ``LONG`` vertices, and such a ring with r for p."""
+    steps = spark.range(LONG).select("id", F.explode(F.lit(["p", "r"])).alias("shape"))
+    named = steps.where(f"shape = 'r' OR id + 1 < {LONG}").select(
+        F.format_string("%s%06d", "shape", "id").alias("head_name"),
+        F.format_string("%s%06d", "shape", (F.col("id") + 1) % LONG).alias("tail_name"),
+        F.lit(1).alias("cnt"),
+    )
+    return Graph.from_links(to_links(named))
+
+
+def test_strong_components_of_a_very_long_path_and_ring_take_few_jobs(spark):
+    with at_most_jobs(spark, 150):
+        found = rows(strong_components(long_path_and_ring(spark)))
+    assert found[:LONG] == [(f"p{i:06}", f"p{i:06}", 1) for i in range(LONG)]
+    assert found[LONG:] == [(f"r{i:06}", "r000000", LONG) for i in range(LONG)]
+
+
+def test_distances_on_a_very_long_path_and_ring_take_few_jobs(spark):
+    watched = spark.createDataFrame([("p000007",), ("r000000",)], "name STRING")
+    with at_most_jobs(spark, 150):
+        found = rows(hops_from(long_path_and_ring(spark), watched))
+    assert found[:LONG] == [(f"p{i:06}", abs(i - 7), "p000007") for i in range(LONG)]
+    assert found[LONG:] == [(f"r{i:06}", min(i, LONG - i), "r000000") for i in range(LONG)]
+
+
+@pytest.mark.parametrize("length", [3000, 30])
+def test_distances_have_no_limit(spark, length):
     edges = [(f"p{i:04}", f"p{i + 1:04}") for i in range(length)]
     edges += [(f"q{i}", f"q{i + 1}") for i in range(6)] + [("q0", "p0002"), ("far", "away")]
+    edges += pairwise(["q3", "loop0", "loop1", "q3", "detour0", "detour1", "p0009"])
+    edges += pairwise(["ring0", "ring1", "ring2", "ring0"])
     watched = ["p0000", f"p{length:04}"]
     neighbours = brute_force.successors(edges + brute_force.reversed_links(edges))
     ways = brute_force.nearest(watched, neighbours)
     names = spark.createDataFrame([(name,) for name in watched], "name STRING")
-    assert rows(hops_from(graph_of(spark, edges), names, small_piece_arcs)) == [
+    assert rows(hops_from(graph_of(spark, edges), names)) == [
         (key, *ways.get(key, (None, None))) for key in sorted(brute_force.vertices(edges))
     ]
 
@@ -84,6 +122,20 @@ def test_the_forest_is_the_same_from_many_tasks(spark, many_tasks):
     assert rows(strongest_tie_forest(graph_of(spark, edges))) == brute_force.spanning_forest(edges)
 
 
+def test_bridges(spark, warehouse):
+    expected = brute_force.bridges(brute_force.read_links(warehouse))
+    assert rows(structure.bridge_ties(spark, warehouse)) == expected
+
+
+def test_bridges_between_rings_that_lie_deep_in_a_tree(spark):
+    draw = random.Random(5)
+    edges = [
+        (f"v{max(0, i - draw.randint(1, 2))}", f"v{i}", draw.randrange(9)) for i in range(1, 900)
+    ]
+    edges += [(f"v{i}", f"v{i + draw.choice([3, 9, 150])}", 1) for i in draw.sample(range(700), 9)]
+    assert rows(bridge_ties(graph_of(spark, edges))) == brute_force.bridges(edges)
+
+
 def test_peeling_goes_on_as_long_as_it_takes(spark):
     triangle = [("a", "b"), ("b", "c"), ("c", "a")]
     tail = [("a", "t0"), *((f"t{i}", f"t{i + 1}") for i in range(20))]
@@ -108,6 +160,21 @@ def test_communities_find_cliques_joined_in_a_ring(spark):
     assert rows(top.select("name_key", "label_name")) == expected
 
 
+def test_further_sweeps_do_not_improve_a_finished_level(spark, awkward):
+    graph = inputs.graph(spark, awkward)
+    loops = graph.self_loops().withColumn("strength", F.lit(0))
+    level = louvain._Level.of(loops.union(graph.neighbours().withColumn("strength", F.lit(1))))
+    finished = level.find_communities(louvain.MIN_GAIN)
+    swept_on = level.find_communities(louvain.MIN_GAIN, start=finished)
+    assert level.merged(swept_on).modularity <= level.merged(finished).modularity + louvain.MIN_GAIN
+
+
+def test_a_level_that_is_still_improving_is_not_returned(spark, monkeypatch):
+    monkeypatch.setattr(louvain, "MAX_SWEEPS", 2)
+    with pytest.raises(NotConverged):
+        modularity_communities(graph_of(spark, combinations("abcd", 2)))
+
+
 def test_communities_nest_and_beat_chance(spark, warehouse, crawl):
     links = brute_force.read_links(warehouse)
     weights = brute_force.pair_weights(links)
@@ -144,4 +211,5 @@ def test_communities_nest_and_beat_chance(spark, warehouse, crawl):
         assert scores[-1] > brute_force.modularity(strengths, component_of) + 0.2
     if warehouse == crawl:
         assert len(scores) > 1
+        assert scores[0] > 0.55
         assert scores[-1] > 0.65

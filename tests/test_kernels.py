@@ -27,7 +27,7 @@ def groups(labelled):
 def arcs(edges, seed=0):
     """One task's input, with every column that some kernel asks for."""
     records = [
-        {"src": src, "dst": dst, "draw": hash((dst, seed)), "place": src, "piece": 0}
+        {"src": src, "dst": dst, "draw": hash((dst, seed)), "place": src}
         for src, dst, *_ in edges
     ]
     return [pa.RecordBatch.from_pylist(records)] if records else []
@@ -64,22 +64,6 @@ def test_merging_stars_finds_the_components_with_any_number_of_tasks(edges, n_ta
     assert groups(sorted(root_of.items())) == groups(brute_force.components(edges))
 
 
-@many_graphs
-@given(edge_lists)
-def test_strong_roots_group_the_mutually_reachable_vertices(edges):
-    found = output_rows(kernels.strong_roots(arcs(edges)))
-    assert found == [member[:2] for member in brute_force.strong_components(edges)]
-
-
-@many_graphs
-@given(edge_lists, st.lists(st.tuples(st.integers(-3, -1), vertex), max_size=4))
-def test_hops_count_from_the_nearest_boundary_vertex(edges, entries):
-    starts = sorted({start for start, _ in entries}, reverse=True)
-    expected = brute_force.nearest(starts, brute_force.successors(edges + entries))
-    found = output_rows(kernels.hops_from_boundary(arcs(edges + entries)))
-    assert found == sorted((member, *way) for member, way in expected.items() if member >= 0)
-
-
 @many_graphs
 @given(edge_lists.filter(brute_force.pair_weights))
 def test_dropping_cycle_closers_leaves_the_spanning_forest(edges):
