@@ -9,6 +9,8 @@ import duckdb
 import pyarrow as pa
 import pytest
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from repostnet.operators.links import to_links
 from repostnet.sources.tables import RELATION_SCHEMA, SCHEMAS, table_path
@@ -52,13 +54,20 @@ def assert_matches_sql(frame: DataFrame | pa.Table, statement: str, data_dir: st
     assert rows(actual) == [tuple(map(_up_to_float_error, row)) for row in rows(expected)]
 
 
+def frame_of(spark: SparkSession, records: Iterable[tuple], schema: str) -> DataFrame:
+    """Rows as a local table, which Spark scans much faster than a list that Python tasks unpack."""
+    columns = to_arrow_schema(StructType.fromDDL(schema))
+    named = [dict(zip(columns.names, record, strict=True)) for record in records]
+    return spark.createDataFrame(pa.Table.from_pylist(named, columns))
+
+
 def relations_of(spark: SparkSession, edges: Iterable[tuple]) -> DataFrame:
     """Relation records from (head, tail) or (head, tail, cnt)."""
     records = [
         (f"m{number}", "0", str(head), "0", str(tail), *(count or [1]))
         for number, (head, tail, *count) in enumerate(edges)
     ]
-    return spark.createDataFrame(records, RELATION_SCHEMA)
+    return frame_of(spark, records, RELATION_SCHEMA)
 
 
 def links_of(spark: SparkSession, edges: Iterable[tuple]) -> DataFrame:
