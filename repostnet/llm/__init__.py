@@ -5,9 +5,9 @@ document
 page
     A row with a ``page_id``, a ``url`` and its raw ``html``.
 
-Every operator reads a null text as an empty one, processes texts whole, gives an empty result for
-an empty table, and looks only at the columns that it names. Filters return the other columns as
-they came, whatever they are called.
+Every operator reads a null text as an empty one and broken UTF-8 as U+FFFD, processes texts whole,
+gives an empty result for an empty table, and looks only at the columns that it names. Filters
+return the other columns as they came, whatever they are called.
 """
 
 import sys

@@ -3,6 +3,8 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from repostnet.llm.corpus import or_empty
+
 # An optional scheme and user, then the host (group 1), an optional port and the path (group 2).
 _ADDRESS = (
     r"^\s*(?:(?:[A-Za-z][A-Za-z0-9+.-]*:)?//)?(?:[^/\\?#]*@)?"
@@ -13,9 +15,9 @@ _NUMERIC_HOST = r"^[0-9.]+$|^\["
 _REGISTRY_LABELS = "ac|co|com|edu|go|gob|gov|ne|net|or|org"
 
 
-def host_of(url: Column | str) -> Column:
+def host_of(url: str) -> Column:
     """The host in lower case, without user, port and final dot. It is empty if there is none."""
-    host = F.lower(F.regexp_extract(F.coalesce(url, F.lit("")), _ADDRESS, 1))
+    host = F.lower(F.regexp_extract(or_empty(url), _ADDRESS, 1))
     return F.rtrim(host, F.lit("."))
 
 
@@ -38,9 +40,9 @@ def domain_of(host: Column) -> Column:
     )
 
 
-def path_segments(url: Column | str) -> Column:
+def path_segments(url: str) -> Column:
     """The path as a server resolves it: escapes decoded, and no empty, "." or ".." segments."""
-    path = F.rtrim(F.regexp_extract(F.coalesce(url, F.lit("")), _ADDRESS, 2))
+    path = F.rtrim(F.regexp_extract(or_empty(url), _ADDRESS, 2))
     decoded = F.coalesce(F.try_url_decode(F.replace(path, F.lit("+"), F.lit("%2B"))), path)
     segments = F.filter(F.split(decoded, r"[/\\]"), lambda segment: ~segment.isin("", "."))
 

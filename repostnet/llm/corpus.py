@@ -29,9 +29,14 @@ def tokenizer_file(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
+def readable(text: Column) -> Column:
+    """The text with an empty one for null, and with U+FFFD for bytes that are no UTF-8."""
+    return F.coalesce(F.make_valid_utf8(text.cast("string")), F.lit(""))
+
+
 def or_empty(column: str) -> Column:
-    """The string column, with an empty string for null."""
-    return F.coalesce(column, F.lit("")).alias(column)
+    """The ``readable`` form of a column, under the same name."""
+    return readable(F.col(column)).alias(column)
 
 
 def once(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -56,7 +61,7 @@ def text_hash() -> Column:
 
 def join_findings(documents: DataFrame, findings: DataFrame, how: str) -> DataFrame:
     """Join documents to rows about them, which name them by ``doc_id`` and ``text_hash``."""
-    own_hash = F.xxhash64(F.coalesce(documents["text"], F.lit("")))
+    own_hash = F.xxhash64(readable(documents["text"]))
     same_id = documents["doc_id"].eqNullSafe(findings["doc_id"])
     return documents.join(findings, (own_hash == findings["text_hash"]) & same_id, how)
 

@@ -171,9 +171,9 @@ def _read_pages(pages: DataFrame, model: TextModel) -> DataFrame:
 
     @F.arrow_udf(from_arrow_type(_EVIDENCE))
     def evidence(sources: pa.Array) -> pa.Array:
-        return pa.array([read(source.as_py() or "") for source in sources], _EVIDENCE)
+        return pa.array([read(source.as_py()) for source in sources], _EVIDENCE)
 
-    rows = pages.select("page_id", "url", evidence("html").alias("found"))
+    rows = pages.select("page_id", "url", evidence(or_empty("html")).alias("found"))
     return rows.select("page_id", "url", host_of("url").alias("host"), "found.*")
 
 

@@ -8,7 +8,7 @@ in all pages of one template. *Furniture* is what surrounds an article; it is le
 import html
 import re
 from collections import Counter
-from collections.abc import Iterable
+from collections.abc import Sequence
 from itertools import groupby
 
 import xxhash
@@ -53,6 +53,10 @@ CONTENT_WORDS = _set("article body content entry main post story text")
 # A container gets this share of the score of each container inside it.
 INHERITED_SHARE = 0.5
 ARTICLE_BONUS, CONTENT_BONUS = 5.0, 1.5
+# Text that stands right beside the headline counts so many times.
+HEADLINE_BONUS = 4.0
+# A list or box is a menu if more than this share of its text is links.
+MENU_LINK_SHARE = 0.8
 
 _MARKUP = re.compile(
     r"<(?:!--.*?(?:-->|\Z)|[!?][^>]*+>?"
@@ -67,6 +71,10 @@ _PASSING_NAME = re.compile(
     r"|^(?:author|category|has|is|lang|no|tag|with)[-_]|^(?:active|even|first|last|odd)$",
     re.IGNORECASE,
 )
+# Python refuses to read a number of thousands of digits, and eight are already no character.
+_ENDLESS_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
+# A word of a name may be numbered, but the letters inside a generated name like "f3ad9c" are none.
+_NAME_PART = re.compile(r"(?<![A-Za-z0-9])([A-Za-z]++)[0-9]*+(?![A-Za-z])")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 
@@ -81,15 +89,16 @@ def _lasting_names(attributes: dict[str, str]) -> tuple[str, set[str]]:
     lasting = "".join(name for name in names if not _PASSING_NAME.search(name[1:]))
     # A numbered name is no part of a path, but "comment-1207" still says what it is.
     telling = "".join(name for name in names if not _PASSING_NAME.match(name[1:]))
-    return lasting, set(map(str.lower, _NAME_WORD.findall(attributes.get("role", "") + telling)))
+    parts = _NAME_PART.findall(attributes.get("role", "") + telling)
+    return lasting, {word.lower() for part in parts for word in _NAME_WORD.findall(part)}
 
 
 class _Element:
     """What its start tag says about an element. The page fills in the figures afterwards."""
 
-    n_chars = n_shown = n_linked = n_bare_children = path = 0
-    score = 0.0
-    has_blocks = has_headline = is_dropped = in_content = in_header = False
+    n_chars = n_linked = n_own_chars = n_bare_children = path = 0
+    inherited = 0.0
+    has_blocks = has_headline = has_own_headline = is_dropped = in_content = in_header = False
 
     def __init__(self, tag: str, source: str, parent: "_Element | None"):
         attributes = _attributes(source)
@@ -115,6 +124,15 @@ class _Element:
         """The nearest container around the element."""
         return self.parent and self.parent.container
 
+    @property
+    def link_share(self) -> float:
+        return self.n_linked / max(1, self.n_linked + self.n_chars)
+
+    @property
+    def is_menu(self) -> bool:
+        is_list = self.tag in ("ol", "ul") or (self.tag == "div" and not self.has_blocks)
+        return is_list and self.link_share > MENU_LINK_SHARE
+
 
 class Page:
     """A parsed page. ``scores`` has the best score of each path that leads to any text."""
@@ -123,7 +141,7 @@ class Page:
         self.declared_language = ""
         self._elements = [_Element("body", "", None)]
         self._runs: list[tuple[int, _Element, str]] = []
-        self._read(source)
+        self._read(_ENDLESS_REFERENCE.sub(r"&#\1", source))
         self._drop_furniture()
         self._containers = self._find_containers()
         self.scores = self._score_containers()
@@ -177,9 +195,11 @@ class Page:
     def _drop_furniture(self) -> None:
         root, *others = self._elements
         for _, element, text in self._runs:
-            element.n_chars += 0 if element.in_link else len(text.strip())
+            element.n_chars += len(text.strip()) * (not element.in_link)
+            element.n_linked += len(text.strip()) * element.in_link
         for element in reversed(others):
             element.parent.n_chars += element.n_chars
+            element.parent.n_linked += element.n_linked
             element.parent.has_headline |= element.has_headline or element.tag in ("h1", "main")
 
         for element in others:
@@ -187,7 +207,8 @@ class Page:
             # A form or a class such as "sidebar-layout" may wrap the whole page.
             wraps_page = element.has_headline and 2 * element.n_chars > root.n_chars
             is_suspect = element.is_suspect and not wraps_page
-            element.is_dropped = parent.is_dropped or element.is_furniture or is_suspect
+            is_unwanted = element.is_furniture or is_suspect or element.is_menu
+            element.is_dropped = parent.is_dropped or is_unwanted
             # Of an article's own header only the headline belongs to it.
             is_headline = element.tag == "h1" and parent.in_content
             element.in_header = (parent.in_header or element.is_header) and not is_headline
@@ -213,26 +234,29 @@ class Page:
     def _score_containers(self) -> dict[int, float]:
         """Plain text speaks for a container, the more the nearer it is, and links against it."""
         for _, element, text in self._runs:
-            container, size = element.container, len(text.strip())
-            container.n_shown += size
-            container.n_linked += size * element.in_link
-            container.score += size * (not element.in_link)
+            element.container.n_own_chars += len(text.strip()) * (not element.in_link)
+            element.container.has_own_headline |= element.block.tag == "h1"
         scores = {}
         for container in reversed(self._containers):
             if outer := container.outer:
-                outer.n_shown += container.n_shown
-                outer.n_linked += container.n_linked
-                outer.score += INHERITED_SHARE * container.score
-            link_density = container.n_linked / max(1, container.n_shown)
-            score = container.score * container.bonus * (1 - link_density)
+                outer.inherited += INHERITED_SHARE * (container.n_own_chars + container.inherited)
+            own = container.n_own_chars * (HEADLINE_BONUS if container.has_own_headline else 1)
+            score = (own + container.inherited) * container.bonus * (1 - container.link_share)
             if score > scores.get(container.path, 0):
                 scores[container.path] = score
         return scores
 
-    def choose(self, preferred: Iterable[int] = ()) -> int | None:
-        """The first preferred path that has text here, or else the page's best, if it has any."""
-        present = (path for path in preferred if path in self.scores)
-        return next(present, max(self.scores, key=self.scores.get, default=None))
+    def choose(self, preferred: Sequence[int] = ()) -> int | None:
+        """The first preferred path that has text here, or else the page's best, if it has any.
+
+        A preferred container that is there but blank means that the page has no article.
+        """
+        for path in preferred:
+            if path in self.scores:
+                return path
+        if any(c.path in preferred and not c.n_chars + c.n_linked for c in self._containers):
+            return None
+        return max(self.scores, key=self.scores.get, default=None)
 
     def describe(self, path: int | None) -> str | None:
         """A path in the notation of style sheets."""
@@ -252,9 +276,10 @@ class Page:
         for _, group in groupby(self._runs, key=lambda run: run[0]):
             runs = list(group)
             if line := " ".join("".join(text for _, _, text in runs).split()):
-                if runs[0][1].container in inside:
+                element = runs[0][1]
+                if element.container in inside:
                     lines.append(line)
                 elif not lines:
-                    headline = [line] if runs[0][1].block.tag == "h1" else []
+                    headline = [line] if element.block.tag == "h1" and not element.in_link else []
         needs_headline = lines and not any(container.has_headline for container in inside)
         return "\n".join(headline + lines if needs_headline else lines)

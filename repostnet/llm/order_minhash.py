@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from repostnet.llm.arrays import GOLDEN, code_points, mix, places, run_starts
+from repostnet.llm.corpus import or_empty
 
 _SLOT_TYPE = np.dtype(">u2")
 # No character has this number, so padding cannot be mistaken for text.
@@ -64,14 +65,14 @@ class OrderMinHash:
             hashes += padded[shift : shift + n]
         return mix(hashes) >> 32
 
-    def of_column(self, text: Column | str) -> Column:
+    def of_column(self, column: str) -> Column:
         """The binary fingerprint of each text. Null has the fingerprint of the empty text."""
 
         @F.arrow_udf("binary")
         def order_minhash(texts: pa.Array) -> pa.Array:
-            return pa.array([self.of_text(text.as_py() or "") for text in texts], pa.binary())
+            return pa.array([self.of_text(text.as_py()) for text in texts], pa.binary())
 
-        return order_minhash(text)
+        return order_minhash(or_empty(column))
 
     def likeness(self, a: Column | str, b: Column | str) -> Column:
         """The share of slots in which two fingerprints agree, which is 1 for equal texts."""

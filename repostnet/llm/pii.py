@@ -90,9 +90,8 @@ def train_span_classifier(proposals: DataFrame) -> WeakClassifier:
 def _covered_up_to() -> Column:
     """The furthest end of the document's spans that come before this one."""
     order = ["start", F.desc("end"), F.desc("is_base"), "kind"]
-    earlier = Window.partitionBy(*_DOCUMENT).orderBy(order).rowsBetween(
-        Window.unboundedPreceding, -1
-    )
+    in_order = Window.partitionBy(*_DOCUMENT).orderBy(order)
+    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
     return F.coalesce(F.max("end").over(earlier), F.lit(0))
 
 

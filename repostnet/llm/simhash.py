@@ -1,6 +1,6 @@
 """Near-duplicate documents by SimHash, searched with tables of distances to pivots.
 
-A pivot table holds the Hamming distance of each fingerprint to many reference fingerprints. By the
+A pivot table holds the Hamming distance of each fingerprint to many fixed fingerprints. By the
 triangle inequality, two fingerprints are at least as far apart as their rows differ in any
 coordinate. So a pair is discarded once that difference exceeds the radius, and only the survivors
 are compared (Micó, Oncina and Vidal, 1994).
@@ -25,7 +25,7 @@ from repostnet.graph.components import connected_components
 from repostnet.graph.iteration import union_all
 from repostnet.graph.kernels import bounded_tables, smallest_connected
 from repostnet.llm.arrays import run_starts
-from repostnet.llm.corpus import doc_id, text_hash, without
+from repostnet.llm.corpus import doc_id, or_empty, text_hash, without
 from repostnet.operators.skew import lookup, with_totals
 from repostnet.scratch import materialize, snapshot
 
@@ -52,15 +52,15 @@ def simhash_of_text(text: bytes, shingle_words: int = SHINGLE_WORDS) -> int:
     return int.from_bytes(np.packbits(votes > len(hashes) // 2).tobytes(), signed=True)
 
 
-def simhash(text: Column | str, shingle_words: int = SHINGLE_WORDS) -> Column:
+def simhash(column: str, shingle_words: int = SHINGLE_WORDS) -> Column:
     """The fingerprint of each text. Null has fingerprint 0, like every text without words."""
 
     @F.arrow_udf("bigint")
     def fingerprints(texts: pa.Array) -> pa.Array:
-        encoded = (text.as_py() or b"" for text in texts.cast(pa.large_binary()))
+        encoded = (text.as_py() for text in texts.cast(pa.large_binary()))
         return pa.array([simhash_of_text(text, shingle_words) for text in encoded], pa.int64())
 
-    return fingerprints(text)
+    return fingerprints(or_empty(column))
 
 
 def pivot_survivors(fingerprints: np.ndarray, max_distance: int) -> tuple[np.ndarray, np.ndarray]:

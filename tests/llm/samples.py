@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from repostnet.llm.corpus import SCHEMAS
+from tests.support import frame_of
 
 ODD_TEXTS = [
     None,
@@ -41,7 +42,7 @@ def documents_of(spark: SparkSession, texts, ids=None) -> DataFrame:
         (doc_id, text, "en", None, None if text is None else len(text))
         for doc_id, text in zip(range(len(texts)) if ids is None else ids, texts, strict=True)
     ]
-    return spark.createDataFrame(records, SCHEMAS["documents"]).coalesce(2)
+    return frame_of(spark, records, SCHEMAS["documents"]).coalesce(2)
 
 
 def with_clashing_columns(documents: DataFrame) -> DataFrame:
@@ -51,4 +52,4 @@ def with_clashing_columns(documents: DataFrame) -> DataFrame:
 def pages_of(spark: SparkSession, pages) -> DataFrame:
     """Pages from (url, html), numbered from 0."""
     records = [(number, *page) for number, page in enumerate(pages)]
-    return spark.createDataFrame(records, SCHEMAS["pages"]).coalesce(2)
+    return frame_of(spark, records, SCHEMAS["pages"]).coalesce(2)

@@ -13,7 +13,7 @@ from repostnet.llm.decontamination import drop_contaminated, find_leaks, lcs_len
 from repostnet.llm.svd import randomized_svd
 from tests import brute_force
 from tests.llm.samples import ODD_TEXTS, documents_of, prose, with_clashing_columns
-from tests.support import rows
+from tests.support import frame_of, rows
 
 ITEMS = "item_id BIGINT, text STRING"
 sequences = st.lists(st.integers(0, 3), max_size=12)
@@ -34,7 +34,7 @@ def test_the_distributed_decomposition_equals_a_dense_one(spark):
     draw = np.random.default_rng(0)
     matrix = draw.normal(size=(300, 600)) * 0.7 ** draw.permutation(600)
     sparse = [(list(range(600)), row.tolist()) for row in matrix]
-    frame = spark.createDataFrame(sparse, "columns ARRAY<INT>, values ARRAY<FLOAT>").coalesce(3)
+    frame = frame_of(spark, sparse, "columns ARRAY<INT>, values ARRAY<FLOAT>").coalesce(3)
     values, vectors = randomized_svd(frame, 600, rank=5)
     _, exact_values, exact_vectors = np.linalg.svd(matrix)
     assert values == pytest.approx(exact_values[:5], rel=1e-4)
@@ -59,7 +59,7 @@ def test_quotes_and_paraphrases_are_found_and_lookalikes_are_not(spark):
         (3, long_item, ""),
         (4, None, None),
     ]
-    benchmark = spark.createDataFrame([*items, (5, "Two words", "")], f"{ITEMS}, answer STRING")
+    benchmark = frame_of(spark, [*items, (5, "Two words", "")], f"{ITEMS}, answer STRING")
     leaking = [
         item,
         item.upper().replace(" ", ",\n"),
@@ -79,7 +79,7 @@ def test_recall_with_far_more_items_than_dimensions_in_several_groups(spark, mon
     draw = random.Random(0)
     items = [prose(seed, draw.randint(12, 60)) for seed in range(500)]
     texts = [hidden_in_prose(reworded(item, 6), seed) for seed, item in enumerate(items[:300])]
-    benchmark = spark.createDataFrame(enumerate(items), ITEMS).coalesce(1)
+    benchmark = frame_of(spark, enumerate(items), ITEMS).coalesce(1)
     found = rows(
         find_leaks(documents_of(spark, texts), benchmark, rank=64).select("doc_id", "item_id")
     )
@@ -109,7 +109,7 @@ def test_dropping_keeps_all_other_rows_as_they_are(spark):
         clean, clean, *[f"{prose(3, 40_000)} {item}"] * 2, item, None
     ]
     documents = with_clashing_columns(documents_of(spark, texts, ids))
-    benchmark = spark.createDataFrame([(None, item)], ITEMS).coalesce(1)
+    benchmark = frame_of(spark, [(None, item)], ITEMS).coalesce(1)
     expected = [row for row in rows(documents) if row[1] in (None, clean)]
     assert rows(drop_contaminated(documents, benchmark)) == expected
     assert rows(drop_contaminated(documents, benchmark.limit(0))) == rows(documents)

@@ -28,8 +28,10 @@ LAYOUTS = {
     f'<p>{TWO}<span hidden>x</span><form>{NOISE}<input></form><div style="display: none">y</div>'
     f'<section id="comments"><article><p>{NOISE * 9}</article></section></article>',
     "no names": f"<div>{MENU}</div><div>{STORY}</div><div><p>{NOISE}</p></div><div>{NOISE}</div>",
-    "opaque names": f'<div class="c1"><h1>Title</h1><div class="c2"><p>{ONE}<p>{TWO}</div></div>'
+    "opaque names": f'<div class=c1><h1>Title</h1><div class=f3ad9c><p>{ONE}<p>{TWO}</div></div>'
     f'<div class="c3"><div class="c4">{NOISE}</div><div class="c4">{NOISE}</div></div>',
+    "long replies": f'<div class="c1">{STORY}{MENU}<div class="c2"><a href="/">Buy</a></div></div>'
+    f'<div class="c3"><div class="c4"><p>{NOISE * 6}</div></div>',
     "table": f"<table><tr><td>{MENU}<td><b>Title</b><br>{ONE}<br><br>{TWO}<tr><td>{NOISE}</table>",
     "form around everything": f"<form><nav>{MENU}</nav><div class=text>{STORY}</div></form>",
 }
@@ -42,9 +44,8 @@ def main_text(source):
 
 @pytest.mark.parametrize("layout", LAYOUTS)
 def test_the_article_is_found_in_common_layouts(layout):
-    assert main_text(
-        f"<html><head><title>T</title><body>{LAYOUTS[layout]}"
-    ) == f"Title\n{ONE}\n{TWO}"
+    source = f"<html><head><title>T</title><body>{LAYOUTS[layout]}"
+    assert main_text(source) == f"Title\n{ONE}\n{TWO}"
 
 
 @pytest.mark.parametrize(
@@ -57,9 +58,11 @@ def test_the_article_is_found_in_common_layouts(layout):
             "a\nb\nc d\ne",
         ),
         (f"<nav>{NOISE}</nav>{MENU}", ""),
+        ('<h2 id="related">R</h2><pre>x <i class="comment"># y</i></pre>', "R\nx # y"),
+        (f"&#{'0' * 5000}65;&#{'9' * 5000};", "A\ufffd"),
         ("<div>" * 20_000 + "deep" + "</i>" * 20_000, "deep"),
     ],
-    ids=["references", "not markup", "broken", "no article", "deep"],
+    ids=["references", "not markup", "broken", "no article", "names about text", "endless", "deep"],
 )
 def test_text_is_decoded_and_cut_into_blocks(source, text):
     assert main_text(source) == text
@@ -86,6 +89,7 @@ def test_a_host_overrules_a_page_whose_best_container_is_not_its_article(spark):
         (url, page(9, "Short.")) for url in ("http://one.example:80/9", "//two.example", None)
     ]
     pages += [("https://one.example/other", f"<main><p>{TWO}"), ("https://one.example/gone", None)]
+    pages += [("https://one.example/blank", page(5, ""))]
     frame = with_clashing_columns(pages_of(spark, pages))
     found = extract_main_text(frame.union(frame.where("page_id = 0")))
     assert [(text, agreed) for _, _, text, _, agreed in rows(found)] == [
@@ -93,7 +97,7 @@ def test_a_host_overrules_a_page_whose_best_container_is_not_its_article(spark):
         ("Short.", True),
         *[(NOISE, False)] * 2,
         (TWO, False),
-        ("", False),
+        *[("", False)] * 2,
     ]
 
 

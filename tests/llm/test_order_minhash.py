@@ -25,9 +25,8 @@ def share_of_pairs_in_the_same_order(a, b, k):
 
     in_a, in_b = numbered(a), numbered(b)
     shared = combinations(in_a.keys() & in_b.keys(), 2)
-    return sum(
-        (in_a[x] < in_a[y]) == (in_b[x] < in_b[y]) for x, y in shared
-    ) / comb(len(in_a | in_b), 2)
+    n_alike = sum((in_a[x] < in_a[y]) == (in_b[x] < in_b[y]) for x, y in shared)
+    return n_alike / comb(len(in_a | in_b), 2)
 
 
 @pytest.mark.parametrize(
@@ -44,9 +43,8 @@ def test_likeness_estimates_the_share_of_kmer_pairs_in_the_same_order(edit):
     exact = np.mean(
         [share_of_pairs_in_the_same_order(text, edit(text), sketch.k) for text in texts]
     )
-    assert np.mean(
-        [likeness(sketch, text, edit(text)) for text in texts]
-    ) == pytest.approx(exact, abs=0.04)
+    estimate = np.mean([likeness(sketch, text, edit(text)) for text in texts])
+    assert estimate == pytest.approx(exact, abs=0.04)
     assert 0.1 < exact < 0.6
 
 
@@ -68,6 +66,11 @@ def test_every_row_gets_the_fingerprint_of_its_text(spark):
     assert rows(fingerprint_documents(documents_of(spark, []))) == []
 
 
+def test_broken_bytes_are_read_as_the_replacement_character(spark):
+    broken = spark.sql("SELECT 1L AS doc_id, CAST(X'61FF' AS STRING) AS text")
+    assert rows(fingerprint_documents(broken)) == [(1, OrderMinHash().of_text("a\ufffd"))]
+
+
 def test_the_likeness_column_counts_equal_slots(spark):
     sketch, pair = OrderMinHash(), (prose(1, 200), prose(1, 150))
     frame = spark.createDataFrame([tuple(map(sketch.of_text, pair))], "a BINARY, b BINARY")

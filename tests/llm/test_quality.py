@@ -13,11 +13,14 @@ from tests.support import rows
 
 
 class PlainModel:
-    """Chen and Goodman's formulas on dictionaries, for texts of lower-case words and spaces."""
+    """Chen and Goodman's formulas on dictionaries, for texts of lower-case words and spaces.
+
+    "?" is an unknown word, "!" a stutter and "|" either end of a text.
+    """
 
     def __init__(self, texts):
         self.counts = Counter(word for text in texts for word in text.split())
-        self.words = {"?", "|"} | {word for word, n in self.counts.items() if n > 1}
+        self.words = {"?", "!", "|"} | {word for word, n in self.counts.items() if n > 1}
         grams = Counter(gram for text in texts for gram in self.trigrams(text))
         self.followers, self.discounts = defaultdict(dict), {}
         for length in (2, 1, 0):
@@ -30,12 +33,10 @@ class PlainModel:
 
     def trigrams(self, text):
         words = text.split()
-        stutters = [
-            at > 1 and words[at - 2] == words[at - 1] == word for at, word in enumerate(words)
-        ]
-        known = [
-            w if self.counts[w] > 1 and not again else "?" for w, again in zip(words, stutters)
-        ]
+        known = [word if self.counts[word] > 1 else "?" for word in words]
+        for at in range(2, len(words)):
+            if words[at - 2] == words[at - 1] == words[at]:
+                known[at] = "!"
         padded = ["|", "|", *known, "|"]
         return list(zip(padded, padded[1:], padded[2:]))
 
@@ -49,10 +50,9 @@ class PlainModel:
 
     def perplexity(self, text):
         grams = self.trigrams(text)
-        shares = (
-            self.probability(g[:2], g[2]) / (len(self.counts) if g[2] == "?" else 1) for g in grams
-        )
-        return math.exp(-sum(map(math.log, shares)) / len(grams))
+        nats = -sum(math.log(self.probability(gram[:2], gram[2])) for gram in grams)
+        n_unknown = sum(gram[2] in ("?", "!") for gram in grams)
+        return math.exp((nats + n_unknown * math.log(len(self.counts))) / len(grams))
 
 
 def with_a_hot_word(text):

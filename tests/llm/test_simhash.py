@@ -11,7 +11,7 @@ import xxhash
 from repostnet.llm import queries, simhash
 from tests import brute_force
 from tests.llm.samples import ODD_TEXTS, documents_of, prose, with_clashing_columns
-from tests.support import rows
+from tests.support import frame_of, rows
 
 
 def plain_fingerprint(text):
@@ -55,7 +55,7 @@ def test_pivots_discard_most_pairs_and_no_close_one():
 def test_groups_do_not_depend_on_how_cells_are_divided(spark, distance, cell_rows):
     fingerprints = clustered_fingerprints()
     signed = np.array(fingerprints, np.uint64).view(np.int64).tolist()
-    frame = spark.createDataFrame([(value,) for value in signed], "fingerprint BIGINT").coalesce(2)
+    frame = frame_of(spark, [(value,) for value in signed], "fingerprint BIGINT").coalesce(2)
     linked = rows(simhash.link_fingerprints(frame, distance, cell_rows))
     links = [(signed[a], signed[b]) for a, b in close_pairs(fingerprints, distance)]
     assert brute_force.components(linked) == brute_force.components(links)

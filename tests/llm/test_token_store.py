@@ -42,13 +42,10 @@ def encoder(vocabulary):
 def test_ids_are_packed_lowest_bit_first(bits):
     ids = np.random.default_rng(bits).integers(1 << bits, size=21)
     packed = token_shards.pack(ids, bits).tobytes()
-    assert packed == sum(
-        int(n) << bits * at for at, n in enumerate(ids)
-    ).to_bytes(3 * bits, "little")
+    assert len(packed) == 3 * bits
+    assert int.from_bytes(packed, "little") == sum(int(n) << bits * at for at, n in enumerate(ids))
     assert token_shards.unpack(packed, bits)[:21].tolist() == ids.tolist()
-    assert token_shards.bits_needed(1 << bits) == bits == token_shards.bits_needed(
-        (1 << bits) + 1
-    ) - 1
+    assert [token_shards.bits_needed(2**bits + more) for more in (0, 1)] == [bits, bits + 1]
 
 
 def test_an_id_that_does_not_fit_is_refused():

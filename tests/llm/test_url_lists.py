@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from repostnet.llm import addresses
 from repostnet.llm.url_lists import ACTIONS, drop_blocked, judge_captures, validity_intervals
-from tests.support import in_order, rows
+from tests.support import frame_of, in_order, rows
 
 CAPTURES = "page_id BIGINT, url STRING, fetched_at TIMESTAMP"
 ENTRIES = "list_name STRING, pattern STRING, action STRING, effective_at TIMESTAMP"
@@ -53,7 +53,7 @@ def test_verdicts_equal_a_replay_of_the_lists(spark, many_tasks):
     ]
     listed = [(name, host + path, action, time) for name, host, path, action, time in entries]
     judged = judge_captures(
-        spark.createDataFrame(captures, CAPTURES), spark.createDataFrame(listed, ENTRIES)
+        frame_of(spark, captures, CAPTURES), frame_of(spark, listed, ENTRIES)
     )
     assert [row[3:5] for row in rows(judged)] == [replay(entries, *fetch) for fetch in fetches]
     assert "Python" not in judged._jdf.queryExecution().executedPlan().toString()
@@ -72,7 +72,7 @@ def test_entries_become_intervals(spark):
             ("l", "a.org", "?", day(50)),
         ],
     ]
-    assert rows(validity_intervals(spark.createDataFrame(entries, ENTRIES))) == [
+    assert rows(validity_intervals(frame_of(spark, entries, ENTRIES))) == [
         (None, "a.org/x", "allow", day(2), None),
         ("l", "a.org", "block", None, day(1)),
         ("l", "a.org", "block", day(40), None),
@@ -94,18 +94,18 @@ def test_addresses_are_taken_apart(spark):
         (None, "", "", ""),
     ]
     host, path = addresses.host_of("url"), F.array_join(addresses.path_segments("url"), "|")
-    urls = spark.createDataFrame([case[:1] for case in cases], "url STRING")
+    urls = frame_of(spark, [case[:1] for case in cases], "url STRING")
     assert rows(urls.select("url", host, addresses.domain_of(host), path)) == in_order(cases)
 
 
 def test_dropping_keeps_all_other_rows_as_they_are(spark):
-    entries = spark.createDataFrame([("l", "a.org", "block", day(5))], ENTRIES)
+    entries = frame_of(spark, [("l", "a.org", "block", day(5))], ENTRIES)
     kept = [(None, None, None), *[(1, "a.org", day(4))] * 2, (2, "", day(9))]
     gone = [
         (1, "a.org", day(5)), (3, "a.org", None), (4, "x." * 3000 + "a.org" + "/x" * 3000, day(6))
     ]
     clashing = dict.fromkeys(("address", "time", "pattern", "keep"), F.lit(0))
-    captures = spark.createDataFrame(kept + gone, CAPTURES).withColumns(clashing)
+    captures = frame_of(spark, kept + gone, CAPTURES).withColumns(clashing)
     assert rows(drop_blocked(captures, entries)) == [(*row, 0, 0, 0, 0) for row in kept]
     assert all(row[3] for row in rows(judge_captures(captures, entries.limit(0))))
     assert rows(judge_captures(captures.limit(0), entries)) == []
