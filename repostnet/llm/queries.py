@@ -1,9 +1,5 @@
 """Ready-made runs of the operators over a corpus. Each is a function of ``(spark, data_dir)``."""
 
-import zlib
-from itertools import pairwise
-
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,7 +12,7 @@ from repostnet.llm.pii import find_personal_data
 from repostnet.llm.pii_labelers import KINDS
 from repostnet.llm.quality import judge_quality, trusted_documents
 from repostnet.llm.simhash import near_duplicate_groups
-from repostnet.llm.token_store import read_token_store, write_token_store
+from repostnet.llm.token_store import describe_token_store, write_token_store
 from repostnet.scratch import scratch_path
 
 BYTE_PAIR_VOCABULARY = "byte_bpe_50k.json"
@@ -32,22 +28,7 @@ def packed_token_checksums(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     documents, folder = read_table(spark, data_dir, "documents"), scratch_path(spark, "tokens")
     write_token_store(documents, tokenizer_file(BYTE_PAIR_VOCABULARY), folder, END_OF_DOCUMENT_ID)
-    return read_token_store(spark, folder).select(
-        "doc_id",
-        "start",
-        F.size("ids").cast("bigint").alias("n_tokens"),
-        _crc32("ids").alias("ids_crc32"),
-    )
-
-
-def _crc32(ids: str) -> Column:
-    @F.arrow_udf("bigint")
-    def crc32(lists: pa.Array) -> pa.Array:
-        values = lists.values.to_numpy().astype("<u4")
-        bounds = pairwise(lists.offsets.to_pylist())
-        return pa.array([zlib.crc32(values[start:end]) for start, end in bounds], pa.int64())
-
-    return crc32(ids)
+    return describe_token_store(spark, folder)
 
 
 def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,7 +49,7 @@ def best_segmentations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def perplexity_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """(doc_id, lang, n_words, perplexity, threshold, keep), trusting the documents labelled good."""
+    """(doc_id, lang, n_words, perplexity, threshold, keep), trusting what is labelled good."""
     documents = read_table(spark, data_dir, "documents")
     trusted = trusted_documents(documents, read_table(spark, data_dir, "labels"))
     return judge_quality(documents, trusted).drop("text_hash")

@@ -10,7 +10,8 @@ or twice there. The folder can be on any file system that both Spark and PyArrow
 """
 
 import uuid
-from collections.abc import Iterable, Iterator
+import zlib
+from collections.abc import Callable, Iterable, Iterator
 from itertools import pairwise
 from pathlib import Path
 from urllib.parse import quote
@@ -28,6 +29,7 @@ from repostnet.llm.byte_pairs import TextEncoder
 from repostnet.llm.corpus import texts
 from repostnet.llm.token_shards import Shard, bits_needed, write_shard
 from repostnet.scratch import materialize
+from repostnet.session import MAX_PARTITIONS
 from repostnet.sources import files
 from repostnet.sources.sinks import write_table
 
@@ -46,9 +48,9 @@ def write_token_store(
     """Encode every text, append ``end_id``, and store the ids by ascending ``doc_id``.
 
     ``tokenizer_path`` is a JSON file of the ``tokenizers`` library. A null or empty text is stored
-    as the end id alone, and a repeated row as often as it occurs. Rows without an id come first, and
-    rows with equal ids are ordered by a hash of their text. A folder that already holds a store is
-    refused. Returns the manifest, which has no rows for an empty table.
+    as the end id alone, and a repeated row as often as it occurs. Rows without an id come first,
+    and rows with equal ids are ordered by a hash of their text. A folder that already holds a store
+    is refused. Returns the manifest, which has no rows for an empty table.
     """
     spark = documents.sparkSession
     if files.exists(spark, f"{folder}/manifest/_SUCCESS"):
@@ -94,17 +96,39 @@ def _encode(documents: pa.RecordBatch, encoder: TextEncoder, end_id: int) -> pa.
 
 def read_token_store(spark: SparkSession, folder: str) -> DataFrame:
     """(doc_id, start, ids) for every stored document; ``start`` counts the ids before it."""
+    return _scan(spark, folder, lambda documents: documents, "ids ARRAY<INT>")
+
+
+def describe_token_store(spark: SparkSession, folder: str) -> DataFrame:
+    """(doc_id, start, n_tokens, ids_crc32) for every stored document, to compare stores by.
+
+    All ids are unpacked. The checksum is that of their little-endian 32-bit form.
+    """
+
+    def describe(documents: pa.RecordBatch) -> pa.RecordBatch:
+        offsets = documents["ids"].offsets.to_numpy().astype(np.int64)
+        checksums = map(zlib.crc32, np.split(documents["ids"].values.to_numpy(), offsets[1:-1]))
+        sized = documents.drop_columns("ids").append_column("n_tokens", pa.array(np.diff(offsets)))
+        return sized.append_column("ids_crc32", pa.array(checksums, pa.int64()))
+
+    return _scan(spark, folder, describe, "n_tokens BIGINT, ids_crc32 BIGINT")
+
+
+def _scan(
+    spark: SparkSession, folder: str, view: Callable[[pa.RecordBatch], pa.RecordBatch], columns: str
+) -> DataFrame:
     shard_folder = _shard_uri(spark, folder)
 
     def read(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         file_system, path = pyarrow.fs.FileSystem.from_uri(shard_folder)
         for listed in (row for batch in batches for row in batch.to_pylist()):
             with file_system.open_input_file(f"{path}/{listed['file']}") as source:
-                yield from _documents(Shard(source), listed["start"])
+                yield from map(view, _documents(Shard(source), listed["start"]))
 
     manifest = spark.read.parquet(f"{folder}/manifest").select("file", "start")
-    one_task_each = manifest.repartitionByRange(max(1, manifest.count()), "start")
-    return one_task_each.mapInArrow(read, "doc_id BIGINT, start BIGINT, ids ARRAY<INT>")
+    n_tasks = min(max(1, manifest.count()), MAX_PARTITIONS)
+    schema = f"doc_id BIGINT, start BIGINT, {columns}"
+    return manifest.repartition(n_tasks).mapInArrow(read, schema)
 
 
 def _documents(shard: Shard, shard_start: int) -> Iterator[pa.RecordBatch]:
