@@ -1,6 +1,8 @@
 """Fixtures shared by all tests."""
 
 import os
+from concurrent.futures import ThreadPoolExecutor
+from itertools import product
 
 import pytest
 
@@ -85,3 +87,19 @@ def empty(tmp_path_factory):
 def warehouse(request):
     """Each of the three warehouses in turn."""
     return request.getfixturevalue(request.param)
+
+
+@pytest.fixture(scope="session")
+def on_every_warehouse(spark, crawl, awkward, empty):
+    """Run queries ahead, six at once since small ones mostly wait, and look their results up."""
+
+    def compute(query, data_dir):
+        return query(spark, data_dir).toArrow()
+
+    def run(*queries):
+        with ThreadPoolExecutor(6) as threads:
+            cases = product(queries, (crawl, awkward, empty))
+            results = {case: threads.submit(compute, *case) for case in cases}
+        return lambda query, data_dir: results[query, data_dir].result()
+
+    return run

@@ -5,6 +5,7 @@ from collections import Counter
 from fractions import Fraction
 from itertools import combinations
 
+import pytest
 from pyspark.sql import functions as F
 
 from repostnet.graph.dictionary import Graph
@@ -15,31 +16,43 @@ from tests import brute_force
 from tests.support import links_of, rows
 
 
+@pytest.fixture(scope="module")
+def result_of(on_every_warehouse):
+    return on_every_warehouse(
+        estimates.approx_similar_accounts,
+        estimates.approx_audience_sizes,
+        estimates.approx_three_hop_reach,
+        estimates.approx_weight_quantiles,
+        estimates.approx_hot_vertices,
+        estimates.approx_name_overlap,
+    )
+
+
 def share_within(found: dict, exact: dict, error: float) -> float:
     close = [abs(found[key] - true) <= max(error * true, 2) for key, true in exact.items()]
     return sum(close) / len(close) if close else 1
 
 
-def test_audience_sizes(spark, warehouse):
+def test_audience_sizes(result_of, warehouse):
     links = brute_force.read_links(warehouse) + brute_force.read_links(warehouse, "relation_feed")
     heads = brute_force.successors(brute_force.reversed_links(links))
     exact = {tail: len(audience) for tail, audience in heads.items()}
-    found = rows(estimates.approx_audience_sizes(spark, warehouse))
+    found = rows(result_of(estimates.approx_audience_sizes, warehouse))
     assert [tail for tail, _ in found] == sorted(exact)
     assert share_within(dict(found), exact, 0.1) == 1
 
 
-def test_three_hop_reach(spark, warehouse):
+def test_three_hop_reach(result_of, warehouse):
     links = brute_force.read_links(warehouse)
     heads = brute_force.successors(brute_force.reversed_links(links))
     exact = {key: len(brute_force.reachable(key, heads, 3)) for key in brute_force.vertices(links)}
-    found = rows(estimates.approx_three_hop_reach(spark, warehouse))
+    found = rows(result_of(estimates.approx_three_hop_reach, warehouse))
     assert [key for key, _ in found] == sorted(exact)
     assert share_within(dict(found), exact, 0.2) >= 0.99
     assert share_within(dict(found), {k: n for k, n in exact.items() if n >= 100}, 0.2) >= 0.99
 
 
-def test_weight_quantiles(spark, warehouse):
+def test_weight_quantiles(result_of, warehouse):
     links = brute_force.read_links(warehouse)
     weights = brute_force.pair_weights(links)
     degrees = Counter(end for pair in weights for end in pair)
@@ -47,7 +60,7 @@ def test_weight_quantiles(spark, warehouse):
         "degree": [degrees[key] for key in brute_force.vertices(links)],
         "pair_weight": list(weights.values()),
     }
-    found = rows(estimates.approx_weight_quantiles(spark, warehouse))
+    found = rows(result_of(estimates.approx_weight_quantiles, warehouse))
     percents = (25, 50, 75, 90, 95, 99)
     assert [row[:2] for row in found] == [(m, p) for m in metrics if metrics[m] for p in percents]
     for metric, percent, estimate in found:
@@ -66,9 +79,9 @@ def assert_hot_vertices(found: list[tuple], ends: Counter) -> None:
         assert abs(estimate - ends[key]) <= n / 2000
 
 
-def test_hot_vertices(spark, warehouse):
+def test_hot_vertices(result_of, warehouse):
     ends = Counter(end for link in brute_force.read_links(warehouse) for end in link[:2])
-    assert_hot_vertices(rows(estimates.approx_hot_vertices(spark, warehouse)), ends)
+    assert_hot_vertices(rows(result_of(estimates.approx_hot_vertices, warehouse)), ends)
 
 
 def test_hot_vertices_among_far_more_keys_than_the_sketch_holds(spark):
@@ -88,7 +101,7 @@ def assert_overlaps(found: list[tuple], keys: dict[str, set]) -> None:
             assert abs(figure - len(true)) <= max(0.05 * len(scale), 2)
 
 
-def test_name_overlap(spark, warehouse):
+def test_name_overlap(result_of, warehouse):
     keys = {
         table: {
             brute_force.key(value)
@@ -99,7 +112,7 @@ def test_name_overlap(spark, warehouse):
         - {""}
         for table in ("post_feed", "posts", "relation_feed", "relations")
     }
-    assert_overlaps(rows(estimates.approx_name_overlap(spark, warehouse)), keys)
+    assert_overlaps(rows(result_of(estimates.approx_name_overlap, warehouse)), keys)
 
 
 def test_name_overlap_among_far_more_keys_than_the_sketch_holds(spark):
@@ -110,9 +123,9 @@ def test_name_overlap_among_far_more_keys_than_the_sketch_holds(spark):
     assert_overlaps(rows(found), {table: set(range(*span)) for table, span in spans.items()})
 
 
-def test_similar_accounts_are_exact(spark, warehouse):
+def test_similar_accounts_are_exact(result_of, warehouse):
     expected = brute_force.similar_pairs(brute_force.read_links(warehouse))
-    assert rows(estimates.approx_similar_accounts(spark, warehouse)) == expected
+    assert rows(result_of(estimates.approx_similar_accounts, warehouse)) == expected
 
 
 def test_similar_accounts_when_every_target_is_crowded(spark):

@@ -6,6 +6,7 @@ from dataclasses import replace
 from itertools import combinations, pairwise
 
 import pytest
+from pyspark.sql import Row
 from pyspark.sql import functions as F
 
 from repostnet.graph import communities as louvain
@@ -27,13 +28,23 @@ from tests.support import assert_matches_sql, at_most_jobs, links_of, rows
 LONG = 200_000
 
 
+@pytest.fixture(scope="module")
+def result_of(on_every_warehouse):
+    return on_every_warehouse(
+        structure.modularity_communities,
+        structure.strong_components,
+        structure.bridge_ties,
+        structure.strongest_tie_forest,
+    )
+
+
 def graph_of(spark, edges):
     return Graph.from_links(links_of(spark, edges))
 
 
-def test_strong_components(spark, warehouse):
+def test_strong_components(result_of, warehouse):
     expected = brute_force.strong_components(brute_force.read_links(warehouse))
-    assert rows(structure.strong_components(spark, warehouse)) == expected
+    assert rows(result_of(structure.strong_components, warehouse)) == expected
 
 
 def test_strong_components_of_rings_mutual_ties_and_chains(spark):
@@ -111,9 +122,9 @@ def test_splitting_hubs_changes_no_result(spark, awkward, algorithm, statement):
     assert_matches_sql(algorithm(graph), statement, awkward)
 
 
-def test_strongest_tie_forest(spark, warehouse):
+def test_strongest_tie_forest(result_of, warehouse):
     expected = brute_force.spanning_forest(brute_force.read_links(warehouse))
-    assert rows(structure.strongest_tie_forest(spark, warehouse)) == expected
+    assert rows(result_of(structure.strongest_tie_forest, warehouse)) == expected
 
 
 def test_the_forest_is_the_same_from_many_tasks(spark, many_tasks):
@@ -122,9 +133,9 @@ def test_the_forest_is_the_same_from_many_tasks(spark, many_tasks):
     assert rows(strongest_tie_forest(graph_of(spark, edges))) == brute_force.spanning_forest(edges)
 
 
-def test_bridges(spark, warehouse):
+def test_bridges(result_of, warehouse):
     expected = brute_force.bridges(brute_force.read_links(warehouse))
-    assert rows(structure.bridge_ties(spark, warehouse)) == expected
+    assert rows(result_of(structure.bridge_ties, warehouse)) == expected
 
 
 def test_bridges_between_rings_that_lie_deep_in_a_tree(spark):
@@ -175,7 +186,7 @@ def test_a_level_that_is_still_improving_is_not_returned(spark, monkeypatch):
         modularity_communities(graph_of(spark, combinations("abcd", 2)))
 
 
-def test_communities_nest_and_beat_chance(spark, warehouse, crawl):
+def test_communities_nest_and_beat_chance(result_of, warehouse, crawl):
     links = brute_force.read_links(warehouse)
     weights = brute_force.pair_weights(links)
     strengths = {pair: max(weight, 1).bit_length() for pair, weight in weights.items()}
@@ -185,7 +196,8 @@ def test_communities_nest_and_beat_chance(spark, warehouse, crawl):
     component_of = {key: label for key, label, _ in brute_force.components(links)}
 
     levels = {}
-    for row in structure.modularity_communities(spark, warehouse).collect():
+    for record in result_of(structure.modularity_communities, warehouse).to_pylist():
+        row = Row(**record)
         levels.setdefault(row.level, {})[row.name_key] = row
     assert bool(levels) == bool(links)
 

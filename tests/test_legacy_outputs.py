@@ -3,6 +3,8 @@
 import re
 from collections import Counter, defaultdict
 
+import pytest
+
 from repostnet.plans import components, legacy
 from repostnet.queries import crawl_files
 from tests import brute_force
@@ -22,6 +24,15 @@ UNFINISHED_PATH = [
 ]
 
 
+@pytest.fixture(scope="module")
+def result_of(on_every_warehouse):
+    return on_every_warehouse(
+        crawl_files.audit_cluster_lists,
+        crawl_files.repair_cluster_lists,
+        crawl_files.export_numeric_components,
+    )
+
+
 def vid(name):
     units, total = brute_force.key(name).encode("utf-16-be"), 0
     for at in range(0, len(units), 2):
@@ -54,7 +65,7 @@ def smallest_names(links):
     return {vid(name): name for name in sorted(brute_force.vertices(links), reverse=True)}
 
 
-def test_the_audit_finds_what_the_lists_get_wrong(spark, warehouse):
+def test_the_audit_finds_what_the_lists_get_wrong(result_of, warehouse):
     clusters = defaultdict(set)
     for first, *members in id_lists(warehouse):
         for member in members if first <= members[0] else ():
@@ -69,10 +80,10 @@ def test_the_audit_finds_what_the_lists_get_wrong(spark, warehouse):
     ]
     split = [(a, b) for a, b in pairs if of[a] and of[b] and of[a].isdisjoint(of[b])]
     expected += [("split_link", a, b, len(of[a])) for a, b in split]
-    assert rows(crawl_files.audit_cluster_lists(spark, warehouse)) == sorted(expected)
+    assert rows(result_of(crawl_files.audit_cluster_lists, warehouse)) == sorted(expected)
 
 
-def test_repaired_lists_hold_every_listed_id_once(spark, warehouse):
+def test_repaired_lists_hold_every_listed_id_once(result_of, warehouse):
     names, weights = smallest_names(end_names(warehouse)), Counter()
     for fields in fields_of(warehouse, "post_lines"):
         if len(fields) == 3 and fields[1] and is_number(fields[2]) and vid(fields[1]) in names:
@@ -81,10 +92,10 @@ def test_repaired_lists_hold_every_listed_id_once(spark, warehouse):
         [(ids[0], member) for ids in id_lists(warehouse) for member in ids]
     )
     expected = [(label, n, v, names.get(v, "None"), weights[v]) for v, label, n in merged]
-    assert rows(crawl_files.repair_cluster_lists(spark, warehouse)) == sorted(expected)
+    assert rows(result_of(crawl_files.repair_cluster_lists, warehouse)) == sorted(expected)
 
 
-def test_numeric_components_count_identical_lines_once(spark, warehouse):
+def test_numeric_components_count_identical_lines_once(result_of, warehouse):
     links = end_names(warehouse, distinct=True)
     names, n_lines = smallest_names(links), Counter((vid(head), vid(tail)) for head, tail in links)
     component = {v: (label, size) for v, label, size in brute_force.components(list(n_lines))}
@@ -93,7 +104,7 @@ def test_numeric_components_count_identical_lines_once(spark, warehouse):
         (*component[head], n_edges[component[head]], head, names[head], tail, names[tail], n)
         for (head, tail), n in n_lines.items()
     ]
-    assert rows(crawl_files.export_numeric_components(spark, warehouse)) == sorted(expected)
+    assert rows(result_of(crawl_files.export_numeric_components, warehouse)) == sorted(expected)
 
 
 def test_an_unfinished_path_is_found_out_reported_whole_and_repaired(spark, tmp_path):

@@ -15,7 +15,14 @@ from tests import brute_force
 from tests.support import links_of, rows
 
 
-def test_every_account_gets_its_verdict_and_a_score(spark, warehouse):
+@pytest.fixture(scope="module")
+def result_of(on_every_warehouse):
+    return on_every_warehouse(
+        models.classify_spam_accounts, models.recommend_tails, models.vertex_embeddings
+    )
+
+
+def test_every_account_gets_its_verdict_and_a_score(result_of, warehouse):
     reviews = {}
     for review in brute_force.records(warehouse, "account_reviews"):
         reviews.setdefault(brute_force.key(review["name"]), []).append(review)
@@ -27,7 +34,7 @@ def test_every_account_gets_its_verdict_and_a_score(spark, warehouse):
         )
         for key in sorted(brute_force.vertices(brute_force.read_links(warehouse)))
     ]
-    found = rows(models.classify_spam_accounts(spark, warehouse))
+    found = rows(result_of(models.classify_spam_accounts, warehouse))
     assert [row[:3] for row in found] == expected
     assert all(0 <= row[3] <= 1 for row in found)
 
@@ -104,11 +111,11 @@ def test_a_model_is_refused_once_a_later_run_could_not_train(spark, awkward, tmp
         spam.score_accounts(*tables, f"{output}/later", f"{output}/model")
 
 
-def test_every_head_gets_ten_new_tails_by_falling_score(spark, warehouse):
+def test_every_head_gets_ten_new_tails_by_falling_score(result_of, warehouse):
     own = brute_force.successors(brute_force.read_links(warehouse))
     all_tails = set().union(*own.values())
     suggested = {}
-    for head, place, tail, score in rows(models.recommend_tails(spark, warehouse)):
+    for head, place, tail, score in rows(result_of(models.recommend_tails, warehouse)):
         suggested.setdefault(head, []).append((place, tail, score))
     assert suggested.keys() == own.keys()
     for head, entries in suggested.items():
@@ -144,8 +151,8 @@ def test_suggestions_beat_the_most_reposted(spark, crawl, tmp_path):
     assert rows(reported) == [("baseline", baseline), ("model", hits)]
 
 
-def test_every_account_gets_a_unit_vector(spark, warehouse):
-    found = rows(models.vertex_embeddings(spark, warehouse))
+def test_every_account_gets_a_unit_vector(result_of, warehouse):
+    found = rows(result_of(models.vertex_embeddings, warehouse))
     keys = brute_force.vertices(brute_force.read_links(warehouse))
     assert [key for key, _ in found] == sorted(keys)
     assert all(np.linalg.norm(vector) == pytest.approx(1, abs=1e-5) for _, vector in found)
