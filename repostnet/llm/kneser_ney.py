@@ -1,13 +1,14 @@
 """A word trigram model with interpolated modified Kneser-Ney smoothing, held in shards.
 
-The smoothing follows Chen and Goodman (1998): three discounts per order, and lower orders that count
-distinct predecessors instead of occurrences. Only the vocabulary and its unigram distribution are
-broadcast. Trigram and bigram counts grow with the training text and stay in shards, to which the
-trigrams of the documents are joined.
-
-Shards are ranges of contexts, ordered by the middle word and then the first, and cut to equal shares
-of the text. So all that one probability needs lies in one shard, and a frequent word is spread over
-many. Only its bigram counts, at most one for each word of the vocabulary, are repeated in those.
+The smoothing follows Chen and Goodman (1998): three discounts per order, and lower orders that
+count distinct predecessors instead of occurrences. Only the vocabulary and its unigram distribution
+are broadcast. Trigram and bigram counts grow with the training text and stay in shards, to which
+the trigrams of the documents are joined.
+
+Shards are ranges of contexts, ordered by the middle word and then the first, and cut to equal
+shares of the text. So all that one probability needs lies in one shard, and a frequent word is
+spread over many. Only its bigram counts, at most one for each word of the vocabulary, are repeated
+in those.
 """
 
 import math
@@ -24,7 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from repostnet.llm import packets
-from repostnet.llm.arrays import PerWorker, find, owners, run_starts, slices
+from repostnet.llm.arrays import PerWorker, find, offsets_of, owners, run_starts, slices
 from repostnet.llm.corpus import or_empty
 from repostnet.llm.words import WordHasher
 from repostnet.scratch import materialize, snapshot
@@ -45,13 +46,14 @@ _FIRST_WORD = _LAST_WORD << _ID_BITS
 _UNITS_PER_NAT = 1 << 16
 _BLOCK_BYTES = 4 << 20
 _COUNTS = f"shard INT, {packets.COLUMNS}"
+_OF_A_BLOCK = f"block BIGINT, roster BINARY, {packets.COLUMNS}"
 
 
 class Vocabulary:
     """Turns texts into trigram keys. Words are lower-cased, and a run of symbols is a word too.
 
-    Unknown words are common in good text and unknown symbols are not, so those are ``NOISE``. So is a
-    word that only repeats the two before it, or "the the the" would be among the likeliest texts.
+    Unknown words are common in good text and unknown symbols are not, so those are ``NOISE``. So is
+    a word that only repeats the two before it, or "the the the" would be among the likeliest texts.
     """
 
     def __init__(self, hashes: np.ndarray):
@@ -117,7 +119,7 @@ class _Counts:
 
 
 def _gather(partial_counts: DataFrame, bounds: np.ndarray, free_bits: int) -> _Counts:
-    """Add up the packets of each shard. Its keys also stand for all that differ in ``free_bits``."""
+    """Add up the packets of each shard. A key serves all keys that differ in ``free_bits``."""
 
     def merge(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
         for shard, rows in groupby(packets.records(batches), itemgetter("shard")):
@@ -159,69 +161,72 @@ class KneserNeyModel:
         share their probability as if there were as many as the training text had distinct words.
         The other columns travel through two shuffles, so pass only small ones.
         """
-        expected_load = self.trigrams.totals * (documents.count() / max(1, self.n_texts))
-        # A shard that expects too many trigrams for one task is copied into several lanes.
-        n_lanes = np.maximum(1, np.ceil(expected_load / TOKENS_PER_TASK)).astype(int).tolist()
-        lanes = F.split(F.lit(",".join(map(str, n_lanes))), ",").cast("array<int>")
-        joined = self._postings(documents, n_lanes).withColumn("order", F.lit(None).cast("int"))
+        expected = (self.trigrams.totals + 1) * (1 + documents.count()) / (1 + self.n_texts)
+        # A shard that expects more trigrams than one task should get is copied to several.
+        n_copies = np.maximum(1, np.rint(expected / min(TOKENS_PER_TASK, expected.mean())))
+        first_task = offsets_of(n_copies.astype(int)).tolist()
+
+        starts = F.split(F.lit(",".join(map(str, first_task))), ",").cast("array<int>")
+        users = F.explode(F.sequence(starts[F.col("shard")], starts[F.col("last_shard") + 1] - 1))
+        joined = self._postings(documents, first_task)
         for order, counts in ((2, self.bigrams), (3, self.trigrams)):
-            users = F.explode(F.sequence("shard", "last_shard")).alias("shard")
-            copies = counts.shards.select(users, "keys", "values", F.lit(order).alias("order"))
-            lane = F.explode(F.sequence(F.lit(0), F.get(lanes, "shard") - 1))
-            joined = joined.unionByName(copies.withColumn("lane", lane), allowMissingColumns=True)
-        counts_first = joined.repartition(sum(n_lanes), "shard", "lane").sortWithinPartitions(
-            "shard", "lane", F.col("order").asc_nulls_last()
-        )
+            copies = counts.shards.select(users.alias("task"), "keys", "values")
+            marked = copies.withColumn("order", F.lit(order))
+            joined = joined.unionByName(marked, allowMissingColumns=True)
+        dealt = joined.repartitionById(first_task[-1], "task")
+        counts_first = dealt.sortWithinPartitions("task", F.col("order").asc_nulls_last())
         return _per_document(self._costs(counts_first), documents.drop("text"))
 
-    def _postings(self, documents: DataFrame, n_lanes: list[int]) -> DataFrame:
-        """Packets of (trigram, number of the document in its block). One also has the ``roster``."""
+    def _postings(self, documents: DataFrame, first_task: list[int]) -> DataFrame:
+        """Packets of (trigram, document number in a block). One of each block has its roster."""
         vocabulary, bounds = self.vocabulary, self.bounds
 
         def postings(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
-            task = TaskContext.get().partitionId()
+            partition = TaskContext.get().partitionId()
             for number, texts in enumerate(slices(batches, _BLOCK_BYTES)):
                 keys, sizes = vocabulary.get().trigrams(texts)
                 roster = texts.drop_columns("text").append_column("n_words", pa.array(sizes - 1))
-                with_owner = keys << _ID_BITS | np.repeat(np.arange(len(texts)), sizes)
-                pairs = np.sort(with_owner.view(np.uint64))
-                keys, owner = (part.view(np.int64) for part in (pairs >> _ID_BITS, pairs & _LAST_WORD))
+                pairs = np.sort((keys << _ID_BITS | owners(offsets_of(sizes))).view(np.uint64))
+                keys, owner = (pairs >> _ID_BITS).view(np.int64), pairs & _LAST_WORD
                 for place, packet in enumerate(packets.route(keys, owner, bounds)):
+                    tasks = range(first_task[packet["shard"]], first_task[packet["shard"] + 1])
                     yield {
                         **packet,
-                        "lane": (task + number) % n_lanes[packet["shard"]],
-                        "block": task << 32 | number,
+                        "task": tasks[hash((partition, number)) % len(tasks)],
+                        "block": partition << 32 | number,
                         "roster": None if place else _serialize(roster),
                     }
 
         # In a fixed order, a task that is repeated after a failure forms the same blocks again.
         filled = documents.withColumn("text", or_empty("text"))
         ordered = filled.sortWithinPartitions(F.xxhash64(*filled.columns))
-        return packets.produce(ordered, postings, f"{_COUNTS}, lane INT, block BIGINT, roster BINARY")
+        return packets.produce(ordered, postings, f"task INT, {_OF_A_BLOCK}")
 
     def _costs(self, joined: DataFrame) -> DataFrame:
         """For each packet of postings, the summed negative log probability of each document."""
         discounts = {2: self.bigrams.discounts, 3: self.trigrams.discounts}
         unigrams, unknown_cost = self.unigrams, math.log(max(1, self.n_word_types))
 
+        def charge(packet: dict, bigrams: _Order, trigrams: _Order) -> dict:
+            keys, owner = packets.unpack(packet)
+            word = keys & _LAST_WORD
+            lower = bigrams.interpolate(keys & ~_FIRST_WORD, unigrams[word])
+            nats = unknown_cost * (word < BOUNDARY) - np.log(trigrams.interpolate(keys, lower))
+            sums = np.bincount(owner, np.rint(nats * _UNITS_PER_NAT)).astype(np.int64)
+            charged = np.flatnonzero(sums)
+            return {**packet, **packets.pack(charged, sums[charged])}
+
         def costs(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
-            for _, rows in groupby(packets.records(batches), itemgetter("shard", "lane")):
-                counts, orders = {2: [], 3: []}, None
-                for row in rows:
-                    if row["order"]:
-                        counts[row["order"]].append(packets.unpack(row))
-                        continue
-                    if orders is None:
-                        orders = {n: _Order(*packets.add_up(counts[n]), discounts[n]) for n in counts}
-                    keys, owner = packets.unpack(row)
-                    word = keys & _LAST_WORD
-                    lower = orders[2].interpolate(keys & ~_FIRST_WORD, unigrams[word])
-                    nats = unknown_cost * (word < BOUNDARY) - np.log(orders[3].interpolate(keys, lower))
-                    sums = np.bincount(owner, np.rint(nats * _UNITS_PER_NAT)).astype(np.int64)
-                    charged = np.flatnonzero(sums)
-                    yield {**row, **packets.pack(charged, sums[charged])}
-
-        return packets.produce(joined, costs, f"block BIGINT, roster BINARY, {packets.COLUMNS}")
+            for _, rows in groupby(packets.records(batches), itemgetter("task")):
+                counts = dict.fromkeys(discounts, packets.add_up([]))
+                for order, group in groupby(rows, itemgetter("order")):
+                    if order:
+                        counts[order] = packets.add_up(map(packets.unpack, group))
+                    else:
+                        orders = [_Order(*counts[n], discounts[n]) for n in (2, 3)]
+                        yield from (charge(packet, *orders) for packet in group)
+
+        return packets.produce(joined, costs, _OF_A_BLOCK)
 
 
 def _serialize(rows: pa.RecordBatch) -> bytes:
@@ -240,9 +245,8 @@ def _per_document(costs: DataFrame, carried: DataFrame) -> DataFrame:
             mean_nats = units / _UNITS_PER_NAT / (roster["n_words"].to_numpy() + 1)
             yield roster.append_column("perplexity", pa.array(np.exp(mean_nats)))
 
-    schema = [f"`{name}` {kind}" for name, kind in carried.dtypes]
-    by_block = costs.repartition("block").sortWithinPartitions("block")
-    return by_block.mapInArrow(perplexities, ", ".join([*schema, "n_words BIGINT, perplexity DOUBLE"]))
+    schema = f"{carried.schema.toDDL()}, n_words BIGINT, perplexity DOUBLE".lstrip(", ")
+    return costs.repartition("block").sortWithinPartitions("block").mapInArrow(perplexities, schema)
 
 
 def train_kneser_ney(texts: DataFrame, vocabulary_size: int = VOCABULARY_SIZE) -> KneserNeyModel:
@@ -273,7 +277,8 @@ def train_kneser_ney(texts: DataFrame, vocabulary_size: int = VOCABULARY_SIZE) -
             yield from packets.route(*np.unique(keys & ~_FIRST_WORD, return_counts=True), bounds)
 
     trigrams = _gather(packets.produce(texts, count_trigrams, _COUNTS), bounds, 0)
-    bigrams = _gather(packets.produce(trigrams.shards, count_first_words, _COUNTS), bounds, _FIRST_WORD)
+    continued = packets.produce(trigrams.shards, count_first_words, _COUNTS)
+    bigrams = _gather(continued, bounds, _FIRST_WORD)
     unigrams = _unigram_distribution(bigrams.shards, len(frequencies))
     return KneserNeyModel(vocabulary, bounds, trigrams, bigrams, unigrams, words.n_rows, n_texts)
 
@@ -287,7 +292,8 @@ def _word_counts(texts: DataFrame) -> DataFrame:
             words, counts = np.unique(np.concatenate(hashes), return_counts=True)
             yield pa.record_batch({"word": words.view(np.int64), "n": counts})
 
-    return texts.mapInArrow(count, "word BIGINT, n BIGINT").groupBy("word").agg(F.sum("n").alias("n"))
+    partial = texts.mapInArrow(count, "word BIGINT, n BIGINT")
+    return partial.groupBy("word").agg(F.sum("n").alias("n"))
 
 
 def _shard_bounds(frequencies: np.ndarray, n_shards: int) -> np.ndarray:
