@@ -11,7 +11,8 @@ from repostnet.scratch import materialize
 QUANTILE = 0.95
 TOLERANCE = 2.0
 HELD_OUT_ONE_IN = 8
-MIN_HELD_OUT = 20
+# So many held-out texts are needed for a language's own threshold, and for any threshold at all.
+MIN_HELD_OUT, MIN_HELD_OUT_OVERALL = 20, 5
 # The mean cost of n words varies by about this many nats over the root of n, at two deviations.
 _SAMPLING_NOISE = 9.0
 
@@ -36,9 +37,9 @@ def judge_quality(
     seen it, and their ``quantile`` in each language, times ``tolerance``, is the threshold. It is
     raised for short texts, whose perplexity varies more.
 
-    A null language is a language of its own. One with fewer than ``MIN_HELD_OUT`` distinct held-out
-    texts gets the most lenient threshold of all. If there is none, the threshold is null and only
-    texts without words are rejected, as they always are.
+    A language with too few held-out texts gets the most lenient threshold of all, and so does a
+    null language. One without any has a null threshold, because nothing says what its good text is
+    like, and its documents are kept. Texts without words are always rejected.
     """
     is_held_out = F.pmod(text_hash(), HELD_OUT_ONE_IN) == 0
     model = train_kneser_ney(trusted.where(~is_held_out), vocabulary_size)
@@ -53,14 +54,16 @@ def judge_quality(
     level = F.percentile(F.round(F.log("perplexity"), 2), quantile).alias("level")
     examples = scores.where("is_held_out AND n_words > 0").dropDuplicates(["lang", "text_hash"])
     levels = materialize(examples.groupBy("language").agg(level, F.count("*").alias("n_texts")))
-    (most_lenient,) = levels.agg(F.max("level")).first()
-    reliable = levels.where(F.col("n_texts") >= MIN_HELD_OUT)
+    has_enough = F.sum("n_texts") >= MIN_HELD_OUT_OVERALL
+    (most_lenient,) = levels.agg(F.when(has_enough, F.max("level"))).first()
+    own_level = F.when(F.col("n_texts") >= MIN_HELD_OUT, F.col("level"))
+    borrowed = F.when(F.col("n_texts").isNotNull() | F.col("lang").isNull(), F.lit(most_lenient))
 
     allowance = _SAMPLING_NOISE / F.sqrt(F.col("n_words") + 1)
-    threshold = tolerance * F.exp(F.coalesce("level", F.lit(most_lenient)) + allowance)
+    threshold = tolerance * F.exp(F.coalesce(own_level, borrowed) + allowance)
     is_plausible = F.coalesce(F.col("perplexity") <= threshold, F.lit(True))
     verdict = {"threshold": threshold, "keep": is_plausible & (F.col("n_words") > 0)}
-    judged = lookup(scores.where("NOT is_held_out"), reliable, "language", "left")
+    judged = lookup(scores.where("NOT is_held_out"), levels, "language", "left")
     columns = ["doc_id", "text_hash", "lang", "n_words", "perplexity", *verdict]
     return judged.withColumns(verdict).select(columns)
 

@@ -98,16 +98,18 @@ def test_each_language_has_a_threshold_of_its_own(spark, monkeypatch):
     monkeypatch.setattr(quality, "MIN_HELD_OUT", 5)
     varied = [prose(seed, 150) for seed in range(100)]
     regular = ["one two three four " * (30 + n) for n in range(100)]
-    language = F.when(F.col("doc_id") < 100, "xx")
+    language = F.when(F.col("doc_id") < 100, "xx").when(F.col("doc_id") > 500, "never trusted")
     trusted = documents_of(spark, varied + regular).withColumn("lang", language)
-    ids = [0, 0, 1, 2, 3, 100, 101, None]
-    texts = [
-        *[prose(777, 150)] * 2, "### !!! " * 50, None, "babeba " * 99, prose(777, 150), *regular[:2]
+    unseen = prose(777, 150)
+    good = [
+        (0, unseen), (0, unseen), (101, regular[0]), (None, regular[1]), (999, "совсем другой язык")
     ]
+    bad = [(1, "### !!! " * 50), (2, None), (3, "babeba " * 99), (100, unseen)]
+    ids, texts = zip(*good, *bad)
     documents = with_clashing_columns(documents_of(spark, texts, ids).withColumn("lang", language))
     kept = quality.drop_low_quality(documents, trusted)
     assert kept.columns == documents.columns
-    assert [row[0] for row in rows(kept)] == [None, 0, 0, 101]
+    assert [row[0] for row in rows(kept)] == [None, 0, 0, 101, 999]
 
 
 def test_without_trusted_text_only_texts_without_words_go(spark):
