@@ -5,10 +5,9 @@ count distinct predecessors instead of occurrences. Only the vocabulary and its
 are broadcast. Trigram and bigram counts grow with the training text and stay in shards, to which
 the trigrams of the documents are joined.
 
-Shards are ranges of contexts, ordered by the middle word and then the first, and cut to equal
-shares of the text. So all that one probability needs lies in one shard, and a frequent word is
-spread over many. Only its bigram counts, at most one for each word of the vocabulary, are repeated
-in those.
+Shards are ranges of contexts, ordered by the middle word and then the first, and cut to about equal
+sizes. So all that one probability needs lies in one shard, and a frequent word is spread over many.
+Only its bigram counts, at most one for each word of the vocabulary, are repeated in those.
 """
 
 import math
@@ -297,8 +296,12 @@ def _word_counts(texts: DataFrame) -> DataFrame:
 
 
 def _shard_bounds(frequencies: np.ndarray, n_shards: int) -> np.ndarray:
-    """Keys that cut the contexts into equal shares, if their two words were independent."""
-    shares = frequencies / frequencies.sum()
+    """Keys that cut the contexts into shards of about equally many bytes.
+
+    A word's share is the information that it carries, since rare ones compress less.
+    """
+    information = frequencies * np.log(frequencies.sum() / frequencies)
+    shares = information / information.sum()
     before = np.cumsum(shares) - shares
     targets = np.arange(1, n_shards) / n_shards
     middle = np.searchsorted(before, targets, side="right") - 1
