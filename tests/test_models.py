@@ -17,9 +17,8 @@ from tests.support import links_of, rows
 
 @pytest.fixture(scope="module")
 def result_of(on_every_warehouse):
-    return on_every_warehouse(
-        models.classify_spam_accounts, models.recommend_tails, models.vertex_embeddings
-    )
+    # Embeddings run on their own, because Spark's pure-Java LAPACK is not safe for threads.
+    return on_every_warehouse(models.classify_spam_accounts, models.recommend_tails)
 
 
 def test_every_account_gets_its_verdict_and_a_score(result_of, warehouse):
@@ -151,8 +150,8 @@ def test_suggestions_beat_the_most_reposted(spark, crawl, tmp_path):
     assert rows(reported) == [("baseline", baseline), ("model", hits)]
 
 
-def test_every_account_gets_a_unit_vector(result_of, warehouse):
-    found = rows(result_of(models.vertex_embeddings, warehouse))
+def test_every_account_gets_a_unit_vector(spark, warehouse):
+    found = rows(models.vertex_embeddings(spark, warehouse))
     keys = brute_force.vertices(brute_force.read_links(warehouse))
     assert [key for key, _ in found] == sorted(keys)
     assert all(np.linalg.norm(vector) == pytest.approx(1, abs=1e-5) for _, vector in found)
