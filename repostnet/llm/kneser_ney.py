@@ -296,12 +296,12 @@ def _word_counts(texts: DataFrame) -> DataFrame:
 
 
 def _shard_bounds(frequencies: np.ndarray, n_shards: int) -> np.ndarray:
-    """Keys that cut the contexts into shards of about equally many bytes.
+    """Keys that cut the contexts so that no shard gets over twice its share of tokens or bytes.
 
-    A word's share is the information that it carries, since rare ones compress less.
+    The bytes follow the information that words carry, since rare ones compress less.
     """
     information = frequencies * np.log(frequencies.sum() / frequencies)
-    shares = information / information.sum()
+    shares = (frequencies / frequencies.sum() + information / information.sum()) / 2
     before = np.cumsum(shares) - shares
     targets = np.arange(1, n_shards) / n_shards
     middle = np.searchsorted(before, targets, side="right") - 1
