@@ -15,10 +15,10 @@ from repostnet.scratch import materialize
 MAX_SKETCHES = 4096
 
 
-def _sketched(rows: DataFrame, sketch: Column) -> DataFrame:
-    """At most ``MAX_SKETCHES`` sketches of all ``rows``, however many tasks read those."""
+def _sketched(rows: DataFrame, sketch: Column, *by: str) -> DataFrame:
+    """At most ``MAX_SKETCHES`` sketches for each value of ``by``, however many tasks read rows."""
     numbered = rows.withColumn("group", F.spark_partition_id() % MAX_SKETCHES)
-    return numbered.groupBy("group").agg(sketch.alias("sketch"))
+    return numbered.groupBy("group", *by).agg(sketch.alias("sketch"))
 
 
 def _at_least_one(sketch: Column | str) -> Column:
@@ -55,9 +55,13 @@ def reach(links: DataFrame, hops: int = 3, precision: int = 9) -> DataFrame:
 
 
 def weight_quantiles(
-    links: DataFrame, percents: Sequence[int] = (25, 50, 75, 90, 95, 99), accuracy: int = 10_000
+    links: DataFrame, percents: Sequence[int] = (25, 50, 75, 90, 95, 99), size: int = 32_768
 ) -> DataFrame:
-    """(metric, pct, estimate) for "degree" and "pair_weight"; ranks are off by 1 / ``accuracy``."""
+    """(metric, pct, estimate) for "degree" and "pair_weight". A metric without values has no rows.
+
+    The estimates come from KLL sketches (Karnin, Lang and Liberty, 2016). They are exact up to
+    ``size`` values, and beyond that off by a random rank of about 3 / ``size`` at most.
+    """
     tied = ties(links)
     # Both metrics read the same columns of the ties, so Spark computes those once.
     weight = F.when(F.col("key_a") != F.col("key_b"), F.col("weight")).alias("value")
@@ -65,9 +69,14 @@ def weight_quantiles(
     degrees = at_each_end.groupBy("name_key").agg(F.count("value").alias("value"))
     values = tied.select(F.lit("pair_weight").alias("metric"), weight)
     values = values.union(degrees.select(F.lit("degree"), "value"))
-    estimates = F.percentile_approx("value", [percent / 100 for percent in percents], accuracy)
-    summary = values.coalesce(MAX_SKETCHES).groupBy("metric").agg(estimates.alias("estimate"))
-    labelled = summary.withColumn("pct", F.lit(list(percents)))
+    sketches = _sketched(values, F.kll_sketch_agg_bigint("value", size), "metric")
+    merged = sketches.groupBy("metric").agg(F.kll_merge_agg_bigint("sketch", size).alias("sketch"))
+    ranks = F.lit([percent / 100 for percent in percents])
+    labelled = merged.where(F.kll_sketch_get_n_bigint("sketch") > 0).select(
+        "metric",
+        F.lit(list(percents)).alias("pct"),
+        F.kll_sketch_get_quantile_bigint("sketch", ranks).alias("estimate"),
+    )
     return labelled.select("metric", F.inline(F.arrays_zip("pct", "estimate")))
 
 

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from repostnet.graph.dictionary import Graph
 from repostnet.graph.similarity import candidate_pairs, similar_accounts
 from repostnet.operators import sketches
+from repostnet.operators.links import to_links
 from repostnet.queries import estimates
 from tests import brute_force
 from tests.support import links_of, rows
@@ -70,6 +71,19 @@ def test_weight_quantiles(result_of, warehouse):
         assert sum(value <= estimate for value in values) >= (percent - 0.1) / 100 * len(values) - 1
 
 
+def test_weight_quantiles_of_more_values_than_a_sketch_holds(spark, many_tasks, monkeypatch):
+    monkeypatch.setattr(sketches, "MAX_SKETCHES", 3)
+    n = 300_000
+    star = spark.range(n).selectExpr("string(id) AS head_name", "'hub' AS tail_name", "id AS cnt")
+    found = rows(sketches.weight_quantiles(to_links(star), percents=(25, 99)))
+    assert found == [
+        ("degree", 25, 1),
+        ("degree", 99, 1),
+        ("pair_weight", 25, pytest.approx(0.25 * n, abs=n / 1000)),
+        ("pair_weight", 99, pytest.approx(0.99 * n, abs=n / 1000)),
+    ]
+
+
 def assert_hot_vertices(found: list[tuple], ends: Counter) -> None:
     n = ends.total()
     assert {key for key, count in ends.items() if count >= n / 1000} <= {row[0] for row in found}
