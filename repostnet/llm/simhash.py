@@ -174,7 +174,8 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Keep one row of each group: the one with the smallest id, and only one copy of it.
 
-    A row without an id stays only if its group has no other kind. Ties go by a hash of the text.
+    A row without an id stays only if its group has no other kind. Ties go by a hash of the text,
+    in which null counts as empty, and then by a hash of the whole row.
     """
     seniority = F.struct(F.col("doc_id").isNull().alias("has_no_id"), "doc_id", "text_hash")
     rows = _grouped(documents, shingle_words, max_distance)
@@ -182,4 +183,11 @@ def drop_near_duplicates(
     kept = without(documents, ranked.where(seniority != F.col("first")))
     repeated = rows.groupBy("doc_id", "text_hash").count().where(F.col("count") > 1)
     # Only repeated rows make it necessary to shuffle the texts.
-    return kept if repeated.isEmpty() else kept.dropDuplicates(["doc_id", "text"])
+    return kept if repeated.isEmpty() else _one_copy_each(kept)
+
+
+def _one_copy_each(documents: DataFrame) -> DataFrame:
+    """One row for each id and text, the same in whatever order the rows come."""
+    named = documents.select(doc_id(), text_hash(), F.struct("*").alias("row"))
+    chosen = F.min_by("row", F.xxhash64(F.col("row").cast("string"))).alias("row")
+    return named.groupBy("doc_id", "text_hash").agg(chosen).select("row.*")

@@ -83,5 +83,14 @@ def test_one_row_of_each_group_stays(spark):
     ]
 
 
+def test_of_a_null_and_an_empty_text_with_one_id_the_same_one_always_stays(spark):
+    one_way, other_way = (
+        rows(simhash.drop_near_duplicates(documents_of(spark, texts, [1, 1])))
+        for texts in ([None, ""], ["", None])
+    )
+    assert len(one_way) == 1
+    assert one_way == other_way
+
+
 def test_no_documents_give_no_groups(spark):
     assert rows(simhash.near_duplicate_groups(documents_of(spark, []))) == []
