@@ -3,6 +3,10 @@
 Judged alone, a page with a short article loses it to whatever is longer. But the pages of a host
 share templates. So each page scores its containers and votes for the path of the best, the votes
 are counted per host, and every page is read again with the paths that won.
+
+Few winners are broadcast, so that no HTML moves. Otherwise they are matched with the ballots, and
+each page is joined to just those that it has. The texts are the same either way, and a host may
+have any number of templates and any share of the crawl.
 """
 
 from collections.abc import Iterable, Iterator
@@ -10,46 +14,66 @@ from collections.abc import Iterable, Iterator
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from repostnet.llm.addresses import host_of
 from repostnet.llm.arrays import slices
-from repostnet.llm.corpus import or_empty
+from repostnet.llm.corpus import MAX_BROADCAST_KEYS, or_empty
 from repostnet.llm.markup import Page
-from repostnet.operators.skew import lookup, top_per_group
-from repostnet.scratch import materialize
+from repostnet.operators.skew import lookup
+from repostnet.scratch import materialize, snapshot
 
-TEMPLATES_PER_HOST = 16
-_BALLOT = pa.schema({"host": pa.string(), "path": pa.int64(), "is_best": pa.bool_()})
+# A broadcast hands every page all winners of its host, which pays only for short lists.
+MAX_BROADCAST_TEMPLATES = 32
+_VOTER = ["host", "page_hash"]
+_BALLOT = pa.schema(
+    {
+        "host": pa.int64(),
+        "page_hash": pa.int64(),
+        "path": pa.int64(),
+        "is_best": pa.bool_(),
+        "is_blank": pa.bool_(),
+    }
+)
 
 
-def _with_host(pages: DataFrame) -> DataFrame:
-    return pages.select("page_id", "url", host_of("url").alias("host"), or_empty("html"))
+def _as_voters(pages: DataFrame) -> DataFrame:
+    hosted = pages.select("page_id", "url", host_of("url").alias("host"), or_empty("html"))
+    host = F.when(F.col("host") != "", F.xxhash64("host"))
+    return hosted.withColumns({"host": host, "page_hash": F.xxhash64("page_id", "html")})
 
 
 def _vote(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for pages in slices(batches, column="html"):
         ballots = []
-        for row in pages.to_pylist():
-            page = Page(row["html"])
+        for voter in pages.to_pylist():
+            page = Page(voter.pop("html"))
             best = page.choose()
-            ballots += [{"host": row["host"], "path": p, "is_best": p == best} for p in page.scores]
+            ballots += [
+                voter | {"path": path, "is_best": path == best, "is_blank": path not in page.scores}
+                for path in page.blank_paths().union(page.scores)
+            ]
         yield pa.RecordBatch.from_pylist(ballots, _BALLOT)
 
 
-def winning_paths(pages: DataFrame, templates_per_host: int = TEMPLATES_PER_HOST) -> DataFrame:
-    """(host, paths): the hashes of the host's winning paths, most votes first.
+def _with_winning_paths(voters: DataFrame) -> DataFrame:
+    """Add ``paths``, most votes first: at least those winners of its host that the page has.
 
-    A path wins if it is the best on at least two pages, and on most of those that have it.
+    A path wins if it is the best on at least two pages, and on most of those where it has text.
     """
-    voters = _with_host(pages).where(F.col("host") != "").select("host", "html")
-    ballots = voters.mapInArrow(_vote, "host STRING, path BIGINT, is_best BOOLEAN")
-    tallies = ballots.groupBy("host", "path").agg(
-        F.count_if("is_best").alias("n_votes"), F.count("*").alias("n_pages")
-    )
-    elected = tallies.where("n_votes >= 2 AND 2 * n_votes > n_pages")
-    ranked = top_per_group(elected, "host", [F.desc("n_votes"), "path"], templates_per_host)
-    in_order = F.sort_array(F.collect_list(F.struct("place", "path")))["path"]
-    return ranked.groupBy("host").agg(in_order.alias("paths"))
+    hosted = voters.where(F.col("host").isNotNull()).select(*_VOTER, "html")
+    ballots = materialize(hosted.mapInArrow(_vote, from_arrow_schema(_BALLOT)))
+    by_path = ballots.where("NOT is_blank").groupBy("host", "path")
+    tallies = by_path.agg(F.count_if("is_best").alias("n_votes"), F.count("*").alias("n_pages"))
+    elected = snapshot(tallies.where("n_votes >= 2 AND 2 * n_votes > n_pages"))
+    paths = F.sort_array(F.collect_set(F.struct(-F.col("n_votes"), "path")))["path"].alias("paths")
+
+    by_host = elected.frame.groupBy("host")
+    long_lists = by_host.count().where(F.col("count") > MAX_BROADCAST_TEMPLATES)
+    if elected.n_rows <= MAX_BROADCAST_KEYS and long_lists.isEmpty():
+        return voters.join(F.broadcast(by_host.agg(paths)), "host", "left")
+    of_each_page = lookup(ballots, elected.frame, ["host", "path"]).groupBy(_VOTER).agg(paths)
+    return lookup(voters, materialize(of_each_page), _VOTER, "left")
 
 
 def _extract(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -63,16 +87,15 @@ def _extract(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch({"page": pages["page"], "found": pa.array(results, found)})
 
 
-def extract_main_text(pages: DataFrame, templates_per_host: int = TEMPLATES_PER_HOST) -> DataFrame:
+def extract_main_text(pages: DataFrame) -> DataFrame:
     """(page_id, url, text, path, by_consensus) for every row, repeated ones included.
 
     ``text`` has the article's blocks in page order, one per line, with character references decoded
-    and white space collapsed. It is empty, and ``path`` null, if the page is null or has nothing
-    but furniture and links. A page without a host, or without any of its host's winning paths, uses
-    its own best container; of equally good ones the last.
+    and white space collapsed. It is empty, and ``path`` null, if the page is null, has nothing but
+    furniture and links, or leaves its host's winning container blank. A page without a host, or
+    without any winning path, uses its own best container; of equally good ones the last.
     """
-    winners = materialize(winning_paths(pages, templates_per_host))
-    informed = lookup(_with_host(pages), winners, "host", "left").select(
+    informed = _with_winning_paths(_as_voters(pages)).select(
         F.struct("page_id", "url").alias("page"), "html", "paths"
     )
     page = informed.schema["page"].dataType.simpleString()

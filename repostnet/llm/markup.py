@@ -254,10 +254,14 @@ class Page:
         for path in preferred:
             if path in self.scores:
                 return path
-        if any(c.path in preferred and not c.n_chars + c.n_linked for c in self._containers):
+        if not self.blank_paths().isdisjoint(preferred):
             return None
         return max(self.scores, key=self.scores.get, default=None)
 
+    def blank_paths(self) -> set[int]:
+        """The paths of containers that hold nothing, not even links or furniture."""
+        return {c.path for c in self._containers if not c.n_chars + c.n_linked}
+
     def describe(self, path: int | None) -> str | None:
         """A path in the notation of style sheets."""
         container, steps = next((c for c in self._containers if c.path == path), None), []

@@ -7,7 +7,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from repostnet.llm import queries
+from repostnet.llm import extraction, queries
 from repostnet.llm.extraction import extract_main_text
 from repostnet.llm.markup import Page
 from tests import brute_force
@@ -80,7 +80,10 @@ def test_no_markup_is_too_broken_to_read(parts):
     assert "\n\n" not in main_text("".join(parts))
 
 
-def test_a_host_overrules_a_page_whose_best_container_is_not_its_article(spark):
+@pytest.mark.parametrize("room", [100, 0], ids=["broadcast", "joined"])
+def test_a_host_overrules_a_page_whose_best_container_is_not_its_article(spark, monkeypatch, room):
+    monkeypatch.setattr(extraction, "MAX_BROADCAST_KEYS", room)
+
     def page(number, article):
         return f'<div class="a node-{number}"><p>{article}</div><div class="b"><p>{NOISE}</div>'
 
@@ -101,6 +104,17 @@ def test_a_host_overrules_a_page_whose_best_container_is_not_its_article(spark):
     ]
 
 
+def test_every_template_of_a_host_gets_its_consensus(spark, many_tasks):
+    articles = [ONE, ONE, ONE, "Short."]
+    pages = [
+        ("https://one.example/", f"<div class=t{template}><p>{text}</div><div class=b><p>{NOISE}")
+        for template in range(60)
+        for text in articles
+    ]
+    found = rows(extract_main_text(pages_of(spark, pages)))
+    assert [(text, agreed) for _, _, text, _, agreed in found] == [(a, True) for a in articles] * 60
+
+
 def test_no_pages_give_no_rows(spark):
     assert rows(extract_main_text(pages_of(spark, []))) == []
 
