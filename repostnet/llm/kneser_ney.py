@@ -7,7 +7,9 @@ the trigrams of the documents are joined.
 
 Shards are ranges of contexts, ordered by the middle word and then the first, and cut to about equal
 sizes. So all that one probability needs lies in one shard, and a frequent word is spread over many.
-Only its bigram counts, at most one for each word of the vocabulary, are repeated in those.
+Only its bigram counts, at most one for each word of the vocabulary, are repeated in those. What is
+hot in the scored text need not be in the training text, so scoring first measures the load of every
+shard, and copies the busy ones to several tasks.
 """
 
 import math
@@ -151,7 +153,6 @@ class KneserNeyModel:
     bigrams: _Counts
     unigrams: np.ndarray
     n_word_types: int
-    n_texts: int
 
     def score(self, documents: DataFrame) -> DataFrame:
         """Replace the column ``text`` by ``n_words`` and ``perplexity``, in every row.
@@ -160,11 +161,7 @@ class KneserNeyModel:
         share their probability as if there were as many as the training text had distinct words.
         The other columns travel through two shuffles, so pass only small ones.
         """
-        expected = (self.trigrams.totals + 1) * (1 + documents.count()) / (1 + self.n_texts)
-        # A shard that expects more trigrams than one task should get is copied to several.
-        n_copies = np.maximum(1, np.rint(expected / min(TOKENS_PER_TASK, expected.mean())))
-        first_task = offsets_of(n_copies.astype(int)).tolist()
-
+        first_task = offsets_of(self.tasks_per_shard(documents)).tolist()
         starts = F.split(F.lit(",".join(map(str, first_task))), ",").cast("array<int>")
         users = F.explode(F.sequence(starts[F.col("shard")], starts[F.col("last_shard") + 1] - 1))
         joined = self._postings(documents, first_task)
@@ -176,6 +173,30 @@ class KneserNeyModel:
         counts_first = dealt.sortWithinPartitions("task", F.col("order").asc_nulls_last())
         return _per_document(self._costs(counts_first), documents.drop("text"))
 
+    def tasks_per_shard(self, documents: DataFrame) -> np.ndarray:
+        """How many tasks each shard needs for an even share of these texts' trigrams and bytes."""
+        vocabulary, bounds = self.vocabulary, self.bounds
+
+        def weigh(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            loads = np.zeros((len(bounds) + 1, 2), np.int64)
+            for texts in slices(batches, _BLOCK_BYTES):
+                for packet in _with_owners(*vocabulary.get().trigrams(texts), bounds):
+                    n_bytes = len(packet["keys"]) + len(packet["values"])
+                    loads[packet["shard"]] += packet["n_pairs"], n_bytes
+            used = np.flatnonzero(loads[:, 0])
+            yield pa.record_batch([used, *loads[used].T], ["shard", "n_tokens", "n_bytes"])
+
+        schema = "shard BIGINT, n_tokens BIGINT, n_bytes BIGINT"
+        partial = documents.select(or_empty("text")).mapInArrow(weigh, schema)
+        loads = partial.groupBy("shard").sum("n_tokens", "n_bytes").toArrow()
+        shards, n_tokens, n_bytes = (column.to_numpy() for column in loads.columns)
+        n_tasks = np.ones(len(bounds) + 1, np.int64)
+        if len(shards):
+            by_tokens = n_tokens / min(TOKENS_PER_TASK, n_tokens.sum() / len(n_tasks))
+            by_bytes = n_bytes / (n_bytes.sum() / len(n_tasks))
+            n_tasks[shards] = np.rint(np.maximum(by_tokens, by_bytes)).clip(1)
+        return n_tasks
+
     def _postings(self, documents: DataFrame, first_task: list[int]) -> DataFrame:
         """Packets of (trigram, document number in a block). One of each block has its roster."""
         vocabulary, bounds = self.vocabulary, self.bounds
@@ -185,13 +206,11 @@ class KneserNeyModel:
             for number, texts in enumerate(slices(batches, _BLOCK_BYTES)):
                 keys, sizes = vocabulary.get().trigrams(texts)
                 roster = texts.drop_columns("text").append_column("n_words", pa.array(sizes - 1))
-                pairs = np.sort((keys << _ID_BITS | owners(offsets_of(sizes))).view(np.uint64))
-                keys, owner = (pairs >> _ID_BITS).view(np.int64), pairs & _LAST_WORD
-                for place, packet in enumerate(packets.route(keys, owner, bounds)):
+                for place, packet in enumerate(_with_owners(keys, sizes, bounds)):
                     tasks = range(first_task[packet["shard"]], first_task[packet["shard"] + 1])
                     yield {
                         **packet,
-                        "task": tasks[hash((partition, number)) % len(tasks)],
+                        "task": tasks[(partition + number) % len(tasks)],
                         "block": partition << 32 | number,
                         "roster": None if place else _serialize(roster),
                     }
@@ -228,6 +247,12 @@ class KneserNeyModel:
         return packets.produce(joined, costs, _OF_A_BLOCK)
 
 
+def _with_owners(keys: np.ndarray, sizes: np.ndarray, bounds: np.ndarray) -> Iterator[dict]:
+    """Packets of (trigram, number of its text), given how many trigrams each text has."""
+    pairs = np.sort((keys << _ID_BITS | owners(offsets_of(sizes))).view(np.uint64))
+    return packets.route((pairs >> _ID_BITS).view(np.int64), pairs & _LAST_WORD, bounds)
+
+
 def _serialize(rows: pa.RecordBatch) -> bytes:
     sink = pa.BufferOutputStream()
     with pa.ipc.new_stream(sink, rows.schema) as writer:
@@ -279,7 +304,7 @@ def train_kneser_ney(texts: DataFrame, vocabulary_size: int = VOCABULARY_SIZE) -
     continued = packets.produce(trigrams.shards, count_first_words, _COUNTS)
     bigrams = _gather(continued, bounds, _FIRST_WORD)
     unigrams = _unigram_distribution(bigrams.shards, len(frequencies))
-    return KneserNeyModel(vocabulary, bounds, trigrams, bigrams, unigrams, words.n_rows, n_texts)
+    return KneserNeyModel(vocabulary, bounds, trigrams, bigrams, unigrams, words.n_rows)
 
 
 def _word_counts(texts: DataFrame) -> DataFrame:

@@ -52,11 +52,11 @@ def unpack(packet: dict) -> Pairs:
 
 
 def route(keys: np.ndarray, values: np.ndarray, bounds: np.ndarray) -> Iterator[dict]:
-    """A packet for each ``shard`` that has keys. Shards 1, 2, ... start at the ``bounds``."""
+    """A packet of ``n_pairs`` for each ``shard`` with keys. Later shards start at ``bounds``."""
     cuts = np.concatenate([[0], np.searchsorted(keys, bounds), [len(keys)]])
     shards = np.flatnonzero(np.diff(cuts))
     for shard, (start, end) in zip(shards.tolist(), pairwise(np.unique(cuts))):
-        yield {"shard": shard, **pack(keys[start:end], values[start:end])}
+        yield {"shard": shard, "n_pairs": end - start, **pack(keys[start:end], values[start:end])}
 
 
 def add_up(parts: Iterable[Pairs]) -> Pairs:

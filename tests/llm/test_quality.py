@@ -83,6 +83,19 @@ def test_sharded_perplexities_equal_plain_ones(spark, monkeypatch):
     ]
 
 
+def test_a_phrase_that_is_hot_only_in_the_scored_text_gets_several_tasks(spark, monkeypatch):
+    monkeypatch.setattr(kneser_ney, "_BLOCK_BYTES", 4000)
+    model = kneser_ney.train_kneser_ney(documents_of(spark, TRAINING))
+    assert model.tasks_per_shard(documents_of(spark, TRAINING)).max() <= 2
+    assert model.tasks_per_shard(documents_of(spark, [])).max() == 1
+
+    texts = [*TRAINING[:20], *["spam " * 300] * 20]
+    flooded, plain = documents_of(spark, texts).select("doc_id", "text"), PlainModel(TRAINING)
+    assert model.tasks_per_shard(flooded).max() >= 6
+    expected = [pytest.approx(plain.perplexity(text), rel=1e-4) for text in texts]
+    assert [perplexity for *_, perplexity in rows(model.score(flooded))] == expected
+
+
 def test_verdicts_agree_with_labels_that_the_model_never_saw(spark, crawl):
     documents, labels = (read_table(spark, crawl, table) for table in ("documents", "labels"))
     is_hidden = F.col("doc_id") % 4 == 0
