@@ -2,8 +2,8 @@
 
 The smoothing follows Chen and Goodman (1998): three discounts per order, and lower orders that
 count distinct predecessors instead of occurrences. Only the vocabulary and its unigram distribution
-are broadcast. Trigram and bigram counts grow with the training text and stay in shards, to which
-the trigrams of the documents are joined.
+are broadcast, at 16 bytes a word. Trigram and bigram counts grow much faster with the training text
+and stay in shards, to which the trigrams of the documents are joined.
 
 Shards are ranges of contexts, ordered by the middle word and then the first, and cut to about equal
 sizes. So all that one probability needs lies in one shard, and a frequent word is spread over many.
@@ -19,8 +19,8 @@ from itertools import groupby
 from operator import itemgetter
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -32,22 +32,18 @@ from repostnet.llm.words import WordHasher
 from repostnet.scratch import materialize, snapshot
 from repostnet.session import MAX_PARTITIONS, shuffle_partitions
 
-VOCABULARY_SIZE = 20_000
 UNKNOWN, NOISE, BOUNDARY, FIRST_RANK = range(4)
 # For text so small or so regular that the discounts cannot be estimated.
 FALLBACK_DISCOUNTS = (0.0, 0.5, 1.0, 1.5)
 TOKENS_PER_SHARD = 1 << 21
 TOKENS_PER_TASK = 1 << 24
 
-# A key is (middle word, first word, last word) in 16 bits each. That of a bigram has no first word.
-_ID_BITS = 16
-_LAST_WORD = (1 << _ID_BITS) - 1
-_FIRST_WORD = _LAST_WORD << _ID_BITS
 # Costs are added as whole numbers, so that their sum does not depend on the order of the shards.
 _UNITS_PER_NAT = 1 << 16
 _BLOCK_BYTES = 4 << 20
-_COUNTS = f"shard INT, {packets.COLUMNS}"
-_OF_A_BLOCK = f"block BIGINT, roster BINARY, {packets.COLUMNS}"
+_COUNTS = f"shard INT, {packets.WIDE_COLUMNS}"
+_OF_A_BLOCK = "block BIGINT, roster BINARY"
+_NO_COUNTS = np.zeros((2, 0), np.int64), np.zeros(0, np.int64)
 
 
 class Vocabulary:
@@ -55,19 +51,22 @@ class Vocabulary:
 
     Unknown words are common in good text and unknown symbols are not, so those are ``NOISE``. So is
     a word that only repeats the two before it, or "the the the" would be among the likeliest texts.
+
+    A key is wide: the context, as middle word * ``n_ids`` + first word, and then the last word.
+    That of a bigram has 0 for the first word.
     """
 
     def __init__(self, hashes: np.ndarray):
         self._hash_words = WordHasher(symbols=True)
-        self._hashes = pa.array(hashes)
+        self._hashes, self.n_ids = pd.Index(hashes), FIRST_RANK + len(hashes)
 
     def trigrams(self, texts: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
         """A key for each word and for the end of each text, and how many each text has."""
-        return tuple(map(np.concatenate, zip(*map(self._trigrams, slices([texts])))))
+        return tuple(map(np.hstack, zip(*map(self._trigrams, slices([texts])))))
 
     def _trigrams(self, texts: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
         hashes, offsets = self._hash_words(texts["text"].to_pylist())
-        ranks = pc.index_in(hashes, self._hashes).fill_null(-1).to_numpy()
+        ranks = self._hashes.get_indexer(hashes)
         ids = np.where(ranks < 0, np.where(hashes & 1, NOISE, UNKNOWN), ranks + FIRST_RANK)
         text = owners(offsets)
         repeats = (hashes[1:] == hashes[:-1]) & (text[1:] == text[:-1])
@@ -76,7 +75,12 @@ class Vocabulary:
         last = np.insert(ids, offsets[1:], BOUNDARY)
         middle = np.roll(last, 1)
         first = np.where(middle == BOUNDARY, BOUNDARY, np.roll(last, 2))
-        return (middle << _ID_BITS | first) << _ID_BITS | last, np.diff(offsets) + 1
+        return np.stack([middle * self.n_ids + first, last]), np.diff(offsets) + 1
+
+
+def _without_first_words(keys: np.ndarray, n_ids: int) -> np.ndarray:
+    contexts, words = keys
+    return np.stack([contexts // n_ids * n_ids, words])
 
 
 def estimate_discounts(n_with_count: Iterable[int]) -> np.ndarray:
@@ -97,17 +101,21 @@ def _n_with_count(counts: np.ndarray) -> list[int]:
 class _Order:
     """The smoothed probabilities of one order, for contexts whose counts are all at hand."""
 
-    def __init__(self, keys: np.ndarray, counts: np.ndarray, discounts: np.ndarray):
-        starts = run_starts(keys >> _ID_BITS)
+    def __init__(self, keys: np.ndarray, counts: np.ndarray, discounts: np.ndarray, n_ids: int):
+        contexts, words = keys
+        starts = run_starts(contexts)
+        place = owners(np.append(starts, len(counts)))
         totals, taken = np.add.reduceat(counts, starts), discounts[np.minimum(counts, 3)]
-        self._keys, self._contexts = keys, keys[starts] >> _ID_BITS
+        self._grams, self._contexts, self._n_ids = place * n_ids + words, contexts[starts], n_ids
         # The appended values are those of an unseen n-gram and of an unseen context.
-        self._own = np.append((counts - taken) / totals[owners(np.append(starts, len(keys)))], 0)
+        self._own = np.append((counts - taken) / totals[place], 0)
         self._left_over = np.append(np.add.reduceat(taken, starts) / totals, 1)
 
     def interpolate(self, keys: np.ndarray, lower: np.ndarray | float) -> np.ndarray:
-        left_over = self._left_over[find(self._contexts, keys >> _ID_BITS)]
-        return self._own[find(self._keys, keys)] + left_over * lower
+        contexts, words = keys
+        place = find(self._contexts, contexts)
+        own = self._own[find(self._grams, place * self._n_ids + words)]
+        return own + self._left_over[place] * lower
 
 
 @dataclass(frozen=True)
@@ -119,8 +127,8 @@ class _Counts:
     discounts: np.ndarray
 
 
-def _gather(partial_counts: DataFrame, bounds: np.ndarray, free_bits: int) -> _Counts:
-    """Add up the packets of each shard. A key serves all keys that differ in ``free_bits``."""
+def _gather(partial_counts: DataFrame, bounds: np.ndarray, n_served: int) -> _Counts:
+    """Add up the packets of each shard. A key serves ``n_served`` contexts, from its own on."""
 
     def merge(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
         for shard, rows in groupby(packets.records(batches), itemgetter("shard")):
@@ -128,7 +136,7 @@ def _gather(partial_counts: DataFrame, bounds: np.ndarray, free_bits: int) -> _C
             yield {
                 "shard": shard,
                 **packets.pack(keys, counts),
-                "last_shard": int(np.searchsorted(bounds, keys[-1] | free_bits, side="right")),
+                "last_shard": int(np.searchsorted(bounds, keys[0, -1] + n_served)),
                 "total": int(counts.sum()),
                 "n_with_count": _n_with_count(counts),
             }
@@ -166,7 +174,7 @@ class KneserNeyModel:
         users = F.explode(F.sequence(starts[F.col("shard")], starts[F.col("last_shard") + 1] - 1))
         joined = self._postings(documents, first_task)
         for order, counts in ((2, self.bigrams), (3, self.trigrams)):
-            copies = counts.shards.select(users.alias("task"), "keys", "values")
+            copies = counts.shards.select(users.alias("task"), "keys", "values", "low_keys")
             marked = copies.withColumn("order", F.lit(order))
             joined = joined.unionByName(marked, allowMissingColumns=True)
         dealt = joined.repartitionById(first_task[-1], "task")
@@ -181,7 +189,7 @@ class KneserNeyModel:
             loads = np.zeros((len(bounds) + 1, 2), np.int64)
             for texts in slices(batches, _BLOCK_BYTES):
                 for packet in _with_owners(*vocabulary.get().trigrams(texts), bounds):
-                    n_bytes = len(packet["keys"]) + len(packet["values"])
+                    n_bytes = len(packet["keys"]) + len(packet["low_keys"]) + len(packet["values"])
                     loads[packet["shard"]] += packet["n_pairs"], n_bytes
             used = np.flatnonzero(loads[:, 0])
             yield pa.record_batch([used, *loads[used].T], ["shard", "n_tokens", "n_bytes"])
@@ -218,17 +226,19 @@ class KneserNeyModel:
         # In a fixed order, a task that is repeated after a failure forms the same blocks again.
         filled = documents.withColumn("text", or_empty("text"))
         ordered = filled.sortWithinPartitions(F.xxhash64(*filled.columns))
-        return packets.produce(ordered, postings, f"task INT, {_OF_A_BLOCK}")
+        schema = f"task INT, {_OF_A_BLOCK}, {packets.WIDE_COLUMNS}"
+        return packets.produce(ordered, postings, schema)
 
     def _costs(self, joined: DataFrame) -> DataFrame:
         """For each packet of postings, the summed negative log probability of each document."""
         discounts = {2: self.bigrams.discounts, 3: self.trigrams.discounts}
         unigrams, unknown_cost = self.unigrams, math.log(max(1, self.n_word_types))
+        n_ids = len(unigrams)
 
         def charge(packet: dict, bigrams: _Order, trigrams: _Order) -> dict:
             keys, owner = packets.unpack(packet)
-            word = keys & _LAST_WORD
-            lower = bigrams.interpolate(keys & ~_FIRST_WORD, unigrams[word])
+            _, word = keys
+            lower = bigrams.interpolate(_without_first_words(keys, n_ids), unigrams[word])
             nats = unknown_cost * (word < BOUNDARY) - np.log(trigrams.interpolate(keys, lower))
             sums = np.bincount(owner, np.rint(nats * _UNITS_PER_NAT)).astype(np.int64)
             charged = np.flatnonzero(sums)
@@ -236,21 +246,21 @@ class KneserNeyModel:
 
         def costs(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
             for _, rows in groupby(packets.records(batches), itemgetter("task")):
-                counts = dict.fromkeys(discounts, packets.add_up([]))
+                counts = dict.fromkeys(discounts, _NO_COUNTS)
                 for order, group in groupby(rows, itemgetter("order")):
                     if order:
                         counts[order] = packets.add_up(map(packets.unpack, group))
                     else:
-                        orders = [_Order(*counts[n], discounts[n]) for n in (2, 3)]
+                        orders = [_Order(*counts[n], discounts[n], n_ids) for n in (2, 3)]
                         yield from (charge(packet, *orders) for packet in group)
 
-        return packets.produce(joined, costs, _OF_A_BLOCK)
+        return packets.produce(joined, costs, f"{_OF_A_BLOCK}, {packets.COLUMNS}")
 
 
 def _with_owners(keys: np.ndarray, sizes: np.ndarray, bounds: np.ndarray) -> Iterator[dict]:
     """Packets of (trigram, number of its text), given how many trigrams each text has."""
-    pairs = np.sort((keys << _ID_BITS | owners(offsets_of(sizes))).view(np.uint64))
-    return packets.route((pairs >> _ID_BITS).view(np.int64), pairs & _LAST_WORD, bounds)
+    order = np.argsort(packets.sortable(keys), kind="stable")
+    return packets.route(keys.take(order, axis=1), owners(offsets_of(sizes))[order], bounds)
 
 
 def _serialize(rows: pa.RecordBatch) -> bytes:
@@ -273,37 +283,36 @@ def _per_document(costs: DataFrame, carried: DataFrame) -> DataFrame:
     return costs.repartition("block").sortWithinPartitions("block").mapInArrow(perplexities, schema)
 
 
-def train_kneser_ney(texts: DataFrame, vocabulary_size: int = VOCABULARY_SIZE) -> KneserNeyModel:
+def train_kneser_ney(texts: DataFrame) -> KneserNeyModel:
     """Count all trigrams of the column ``text``. Without any text, the model is uniform.
 
-    The vocabulary is the ``vocabulary_size`` most frequent words that occur more than once; the
-    others teach the model where unknown words appear.
+    The vocabulary is every word that occurs more than once; the others teach the model where
+    unknown words appear.
     """
-    if not 0 < vocabulary_size <= _LAST_WORD + 1 - FIRST_RANK:
-        raise ValueError(f"vocabulary_size must be between 1 and {_LAST_WORD + 1 - FIRST_RANK}")
     spark, texts = texts.sparkSession, texts.select(or_empty("text"))
     n_texts, words = texts.count(), snapshot(_word_counts(texts), n_words=F.sum("n"))
-    frequent = words.frame.where("n > 1").orderBy(F.desc("n"), "word").limit(vocabulary_size)
-    hashes, counts = (column.to_numpy() for column in frequent.toArrow().columns)
+    repeated = words.frame.where("n > 1").toArrow()
+    ranked = repeated.sort_by([("n", "descending"), ("word", "ascending")])
+    hashes, counts = (column.to_numpy() for column in ranked.columns)
     n_unknown = (words.figures["n_words"] or 0) - counts.sum()
     frequencies = np.concatenate([[n_unknown, 0, n_texts], counts])
     n_shards = max(frequencies.sum() // TOKENS_PER_SHARD, shuffle_partitions(spark))
     bounds = _shard_bounds(frequencies + 1, min(n_shards, MAX_PARTITIONS))
-    vocabulary = PerWorker(spark, Vocabulary, hashes.view(np.uint64))
+    vocabulary, n_ids = PerWorker(spark, Vocabulary, hashes.view(np.uint64)), len(frequencies)
 
     def count_trigrams(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
         for block in slices(batches, _BLOCK_BYTES):
             keys, _ = vocabulary.get().trigrams(block)
-            yield from packets.route(*np.unique(keys, return_counts=True), bounds)
+            yield from packets.route(*packets.count(keys), bounds)
 
     def count_first_words(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
         for keys, _ in map(packets.unpack, packets.records(batches)):
-            yield from packets.route(*np.unique(keys & ~_FIRST_WORD, return_counts=True), bounds)
+            yield from packets.route(*packets.count(_without_first_words(keys, n_ids)), bounds)
 
-    trigrams = _gather(packets.produce(texts, count_trigrams, _COUNTS), bounds, 0)
+    trigrams = _gather(packets.produce(texts, count_trigrams, _COUNTS), bounds, 1)
     continued = packets.produce(trigrams.shards, count_first_words, _COUNTS)
-    bigrams = _gather(continued, bounds, _FIRST_WORD)
-    unigrams = _unigram_distribution(bigrams.shards, len(frequencies))
+    bigrams = _gather(continued, bounds, n_ids)
+    unigrams = _unigram_distribution(bigrams.shards, n_ids)
     return KneserNeyModel(vocabulary, bounds, trigrams, bigrams, unigrams, words.n_rows)
 
 
@@ -331,7 +340,7 @@ def _shard_bounds(frequencies: np.ndarray, n_shards: int) -> np.ndarray:
     targets = np.arange(1, n_shards) / n_shards
     middle = np.searchsorted(before, targets, side="right") - 1
     first = np.searchsorted(before, (targets - before[middle]) / shares[middle], side="right") - 1
-    return np.unique((middle << _ID_BITS | first) << _ID_BITS)
+    return np.unique(middle * len(frequencies) + first)
 
 
 def _unigram_distribution(bigram_shards: DataFrame, n_ids: int) -> np.ndarray:
@@ -339,12 +348,13 @@ def _unigram_distribution(bigram_shards: DataFrame, n_ids: int) -> np.ndarray:
 
     def count_middle_words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(n_ids, np.int64)
-        for keys, _ in map(packets.unpack, packets.records(batches)):
-            counts += np.bincount(keys & _LAST_WORD, minlength=n_ids)
+        for (_, words), _ in map(packets.unpack, packets.records(batches)):
+            np.add.at(counts, words, 1)
         yield pa.record_batch({"word": np.flatnonzero(counts), "n": counts[counts > 0]})
 
     partial = bigram_shards.mapInArrow(count_middle_words, "word BIGINT, n BIGINT")
     summed = partial.groupBy("word").agg(F.sum("n")).toArrow().sort_by("word")
     words, counts = (column.to_numpy() for column in summed.columns)
-    lowest = _Order(words, counts, estimate_discounts(_n_with_count(counts)))
-    return lowest.interpolate(np.arange(n_ids), 1 / n_ids)
+    keys = np.stack([np.zeros(n_ids, np.int64), np.arange(n_ids)])
+    lowest = _Order(keys[:, words], counts, estimate_discounts(_n_with_count(counts)), n_ids)
+    return lowest.interpolate(keys, 1 / n_ids)

@@ -2,6 +2,8 @@
 
 A row for every n-gram would be several times larger than the text that it came from. A packet holds
 all pairs that one batch of text has for one shard, as compressed differences of the keys.
+
+Keys that one integer cannot hold are *wide*: an array of two rows, the high and the low parts.
 """
 
 from collections.abc import Callable, Iterable, Iterator
@@ -17,6 +19,7 @@ from pyspark.sql.types import StructType
 from repostnet.llm.arrays import run_starts
 
 COLUMNS = "keys BINARY, values BINARY"
+WIDE_COLUMNS = f"{COLUMNS}, low_keys BINARY"
 _MERGE_PAIRS = 1 << 21
 _BATCH_ROWS, _BATCH_BYTES = 64, 2 << 20
 
@@ -43,38 +46,66 @@ def _decompress(data: bytes) -> np.ndarray:
 
 def pack(keys: np.ndarray, values: np.ndarray) -> dict[str, bytes]:
     """The columns of a packet. Keys ascend, and no number is negative."""
-    return {"keys": _compress(np.diff(keys, prepend=0)), "values": _compress(values)}
+    if keys.ndim == 1:
+        return {"keys": _compress(np.diff(keys, prepend=0)), "values": _compress(values)}
+    high, low = keys
+    steps, starts = np.diff(low, prepend=0), run_starts(high)
+    steps[starts] = low[starts]
+    return {**pack(high, values), "low_keys": _compress(steps)}
 
 
 def unpack(packet: dict) -> Pairs:
     """The keys and values of a packet."""
-    return np.cumsum(_decompress(packet["keys"])), _decompress(packet["values"])
+    keys, values = np.cumsum(_decompress(packet["keys"])), _decompress(packet["values"])
+    if "low_keys" not in packet:
+        return keys, values
+    steps, starts = _decompress(packet["low_keys"]), run_starts(keys)
+    steps[starts[1:]] -= np.add.reduceat(steps, starts)[:-1]
+    return np.stack([keys, np.cumsum(steps)]), values
+
+
+def sortable(keys: np.ndarray) -> np.ndarray:
+    """One integer for each key, which compares with the others as the key does."""
+    if keys.ndim == 1:
+        return keys
+    high, low = keys
+    low_bits = int(low.max(initial=0)).bit_length()
+    if int(high.max(initial=0)).bit_length() + low_bits > 63:
+        _, high = np.unique(high, return_inverse=True)
+    return high << low_bits | low
 
 
 def route(keys: np.ndarray, values: np.ndarray, bounds: np.ndarray) -> Iterator[dict]:
     """A packet of ``n_pairs`` for each ``shard`` with keys. Later shards start at ``bounds``."""
-    cuts = np.concatenate([[0], np.searchsorted(keys, bounds), [len(keys)]])
+    cuts = np.concatenate([[0], np.searchsorted(np.atleast_2d(keys)[0], bounds), [len(values)]])
     shards = np.flatnonzero(np.diff(cuts))
     for shard, (start, end) in zip(shards.tolist(), pairwise(np.unique(cuts))):
-        yield {"shard": shard, "n_pairs": end - start, **pack(keys[start:end], values[start:end])}
+        packet = pack(keys[..., start:end], values[start:end])
+        yield {"shard": shard, "n_pairs": end - start, **packet}
+
+
+def count(keys: np.ndarray) -> Pairs:
+    """The distinct keys in ascending order, and how often each occurs."""
+    return _merged([(keys, np.ones(keys.shape[-1], np.int64))])
 
 
 def add_up(parts: Iterable[Pairs]) -> Pairs:
     """The sum of the values of each key. Memory grows with the distinct keys only."""
-    held, n_waiting = [(np.zeros(0, np.int64),) * 2], 0
+    held, n_waiting = [], 0
     for part in parts:
         held.append(part)
-        n_waiting += len(part[0])
-        if n_waiting > max(_MERGE_PAIRS, len(held[0][0])):
+        n_waiting += len(part[1])
+        if n_waiting > max(_MERGE_PAIRS, len(held[0][1])):
             held, n_waiting = [_merged(held)], 0
-    return _merged(held)
+    return _merged(held or [(np.zeros(0, np.int64),) * 2])
 
 
 def _merged(parts: list[Pairs]) -> Pairs:
-    keys, values = map(np.concatenate, zip(*parts))
-    order = np.argsort(keys, kind="stable")
-    starts = run_starts(keys[order])
-    return keys[order[starts]], np.add.reduceat(values[order], starts)
+    keys, values = map(np.hstack, zip(*parts))
+    numbers = sortable(keys)
+    order = np.argsort(numbers, kind="stable")
+    starts = run_starts(numbers[order])
+    return keys.take(order[starts], axis=-1), np.add.reduceat(values[order], starts)
 
 
 def records(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
@@ -95,7 +126,7 @@ def produce(
         rows, size = [], 0
         for row in make_rows(batches):
             rows.append(row)
-            size += len(row["keys"])
+            size += len(row["keys"]) + len(row.get("low_keys", b""))
             if len(rows) == _BATCH_ROWS or size > _BATCH_BYTES:
                 yield pa.RecordBatch.from_pylist(rows, arrow_schema)
                 rows, size = [], 0

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from repostnet.llm.corpus import doc_id, stored_keys, text_hash, without
-from repostnet.llm.kneser_ney import VOCABULARY_SIZE, train_kneser_ney
+from repostnet.llm.kneser_ney import train_kneser_ney
 from repostnet.operators.skew import lookup
 from repostnet.scratch import materialize
 
@@ -28,7 +28,6 @@ def judge_quality(
     trusted: DataFrame,
     quantile: float = QUANTILE,
     tolerance: float = TOLERANCE,
-    vocabulary_size: int = VOCABULARY_SIZE,
 ) -> DataFrame:
     """(doc_id, text_hash, lang, n_words, perplexity, threshold, keep) for every row.
 
@@ -42,7 +41,7 @@ def judge_quality(
     like, and its documents are kept. Texts without words are always rejected.
     """
     is_held_out = F.pmod(text_hash(), HELD_OUT_ONE_IN) == 0
-    model = train_kneser_ney(trusted.where(~is_held_out), vocabulary_size)
+    model = train_kneser_ney(trusted.where(~is_held_out))
     candidates = documents.select(doc_id(), text_hash(), "lang", "text")
     held_out = trusted.where(is_held_out).select(text_hash(), "lang", "text")
     both = candidates.withColumn("is_held_out", F.lit(False)).unionByName(

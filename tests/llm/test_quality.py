@@ -3,10 +3,11 @@
 import math
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from repostnet.llm import kneser_ney, quality
+from repostnet.llm import kneser_ney, packets, quality
 from repostnet.llm.corpus import read_table
 from tests.llm.samples import ODD_TEXTS, documents_of, prose, with_clashing_columns
 from tests.support import rows
@@ -83,6 +84,29 @@ def test_sharded_perplexities_equal_plain_ones(spark, monkeypatch):
     ]
 
 
+def test_every_repeated_word_is_known_however_many_there_are(spark):
+    listed = [" ".join(f"w{n}" for n in range(at, at + 100)) for at in range(0, 70_000, 100)]
+    training = [*TRAINING, *listed, *listed]
+    texts = [*listed[::50], TRAINING[0], " ".join(f"never{n}" for n in range(100))]
+    model, plain = kneser_ney.train_kneser_ney(documents_of(spark, training)), PlainModel(training)
+    assert len(model.unigrams) == len(plain.words) > 70_000
+    scores = rows(model.score(documents_of(spark, texts).select("doc_id", "text")))
+    expected = [pytest.approx(plain.perplexity(text), rel=1e-4) for text in texts]
+    assert [perplexity for *_, perplexity in scores] == expected
+
+
+def test_trigrams_of_a_billion_words_stay_apart_in_packets():
+    middle, first, last = np.random.default_rng(0).choice([0, 1, 65_536, 10**9 - 1], (3, 500))
+    keys = np.stack([middle * 10**9 + first, last])
+    sent = [
+        packet
+        for half in np.hsplit(keys, 2)
+        for packet in packets.route(*packets.count(half), np.array([10**9, 10**17]))
+    ]
+    distinct, counts = packets.add_up(map(packets.unpack, sent))
+    assert list(zip(zip(*distinct), counts)) == sorted(Counter(zip(*keys)).items())
+
+
 def test_a_phrase_that_is_hot_only_in_the_scored_text_gets_several_tasks(spark, monkeypatch):
     monkeypatch.setattr(kneser_ney, "_BLOCK_BYTES", 4000)
     model = kneser_ney.train_kneser_ney(documents_of(spark, TRAINING))
