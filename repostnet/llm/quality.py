@@ -1,17 +1,18 @@
 """Telling prose from junk by how much it surprises a language model of trusted text."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from repostnet.graph.iteration import union_all
 from repostnet.llm.corpus import doc_id, stored_keys, text_hash, without
 from repostnet.llm.kneser_ney import train_kneser_ney
 from repostnet.operators.skew import lookup
-from repostnet.scratch import materialize
+from repostnet.scratch import materialize, snapshot
 
 QUANTILE = 0.95
 TOLERANCE = 2.0
 HELD_OUT_ONE_IN = 8
-# So many held-out texts are needed for a language's own threshold, and for any threshold at all.
+# So many held-out texts let one fold speak for a language, and are needed for any threshold at all.
 MIN_HELD_OUT, MIN_HELD_OUT_OVERALL = 20, 5
 # The mean cost of n words varies by about this many nats over the root of n, at two deviations.
 _SAMPLING_NOISE = 9.0
@@ -23,6 +24,35 @@ def trusted_documents(documents: DataFrame, labels: DataFrame) -> DataFrame:
     return documents.join(stored_keys(approved.select("doc_id")), "doc_id", "semi")
 
 
+def _fold() -> Column:
+    return F.pmod(text_hash(), HELD_OUT_ONE_IN)
+
+
+def _levels(scores: DataFrame, quantile: float) -> DataFrame:
+    """(language, level, n_texts): the quantile of the log perplexities of distinct texts."""
+    # Rounded to a hundredth of a nat, all values of a language fit into one small histogram.
+    level = F.percentile(F.round(F.log("perplexity"), 2), quantile).alias("level")
+    examples = scores.where("n_words > 0").dropDuplicates(["lang", "text_hash"])
+    by_language = examples.groupBy(F.struct("lang").alias("language"))
+    return materialize(by_language.agg(level, F.count("*").alias("n_texts")))
+
+
+def _out_of_fold_levels(trusted: DataFrame, first_fold: DataFrame, quantile: float) -> DataFrame:
+    """The ``_levels`` by the scores of fold 0, and by all folds where that one has too few."""
+    levels = _levels(first_fold, quantile)
+    settled = stored_keys(levels.where(F.col("n_texts") >= MIN_HELD_OUT).select("language"))
+    others = trusted.where(_fold() != 0).select(text_hash(), "lang", "text")
+    unsettled = others.join(settled, F.struct("lang") == F.col("language"), "anti")
+    scarce = snapshot(unsettled, folds=F.collect_set(_fold()))
+    if not scarce.n_rows:
+        return levels
+    scores = [first_fold.select("text_hash", "lang", "n_words", "perplexity")]
+    for fold in sorted(scarce.figures["folds"]):
+        model = train_kneser_ney(trusted.where(_fold() != fold))
+        scores.append(model.score(scarce.frame.where(_fold() == fold)))
+    return _levels(union_all(scores), quantile)
+
+
 def judge_quality(
     documents: DataFrame,
     trusted: DataFrame,
@@ -36,11 +66,14 @@ def judge_quality(
     seen it, and their ``quantile`` in each language, times ``tolerance``, is the threshold. It is
     raised for short texts, whose perplexity varies more.
 
-    A language with too few held-out texts gets the most lenient threshold of all, and so does a
-    null language. One without any has a null threshold, because nothing says what its good text is
-    like, and its documents are kept. Texts without words are always rejected.
+    Of a language with too few held-out texts, every trusted text is scored, each by a model trained
+    without its fold. So every language with trusted text has a quantile of its own. One without any
+    has a null threshold, because nothing says what its good text is like, and its documents are
+    kept; only a null language then gets the most lenient threshold of all. With fewer than
+    ``MIN_HELD_OUT_OVERALL`` trusted texts in all, there is too little to learn from and every
+    threshold is null. Texts without words are always rejected.
     """
-    is_held_out = F.pmod(text_hash(), HELD_OUT_ONE_IN) == 0
+    is_held_out = _fold() == 0
     model = train_kneser_ney(trusted.where(~is_held_out))
     candidates = documents.select(doc_id(), text_hash(), "lang", "text")
     held_out = trusted.where(is_held_out).select(text_hash(), "lang", "text")
@@ -49,14 +82,11 @@ def judge_quality(
     )
     scores = materialize(model.score(both)).withColumn("language", F.struct("lang"))
 
-    # Rounded to a hundredth of a nat, all values of a language fit into one small histogram.
-    level = F.percentile(F.round(F.log("perplexity"), 2), quantile).alias("level")
-    examples = scores.where("is_held_out AND n_words > 0").dropDuplicates(["lang", "text_hash"])
-    levels = materialize(examples.groupBy("language").agg(level, F.count("*").alias("n_texts")))
+    levels = _out_of_fold_levels(trusted, scores.where("is_held_out"), quantile)
     has_enough = F.sum("n_texts") >= MIN_HELD_OUT_OVERALL
     (most_lenient,) = levels.agg(F.when(has_enough, F.max("level"))).first()
-    own_level = F.when(F.col("n_texts") >= MIN_HELD_OUT, F.col("level"))
-    borrowed = F.when(F.col("n_texts").isNotNull() | F.col("lang").isNull(), F.lit(most_lenient))
+    own_level = F.when(F.lit(most_lenient is not None), F.col("level"))
+    borrowed = F.when(F.col("lang").isNull(), F.lit(most_lenient))
 
     allowance = _SAMPLING_NOISE / F.sqrt(F.col("n_words") + 1)
     threshold = tolerance * F.exp(F.coalesce(own_level, borrowed) + allowance)

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from repostnet.llm import kneser_ney, packets, quality
-from repostnet.llm.corpus import read_table
+from repostnet.llm.corpus import read_table, text_hash
 from tests.llm.samples import ODD_TEXTS, documents_of, prose, with_clashing_columns
 from tests.support import rows
 
@@ -149,6 +149,22 @@ def test_each_language_has_a_threshold_of_its_own(spark, monkeypatch):
     assert [row[0] for row in rows(kept)] == [None, 0, 0, 101, 999]
 
 
+def test_languages_with_few_or_no_held_out_texts_have_thresholds_of_their_own(spark):
+    def written_in(lang, texts):
+        return documents_of(spark, texts).withColumn("lang", F.lit(lang))
+
+    fold, unseen = F.pmod(text_hash(), quality.HELD_OUT_ONE_IN), prose(777, 150)
+    trusted = written_in("varied", [prose(seed, 150) for seed in range(60)]).where(fold < 2)
+    documents = written_in("varied", [unseen])
+    for lang, phrase, folds in [("few", "one two six ", [0, 1]), ("none", "un deux dix ", [1, 2])]:
+        regular = written_in(lang, [phrase * (40 + n) for n in range(40)])
+        trusted = trusted.union(regular.where(fold.isin(folds)))
+        documents = documents.union(written_in(lang, [phrase * 90, unseen]))
+    verdicts = quality.judge_quality(documents.localCheckpoint(), trusted.localCheckpoint())
+    assert rows(verdicts.where("NOT keep").select("lang", "doc_id")) == [("few", 1), ("none", 1)]
+    assert verdicts.where("threshold IS NULL").isEmpty()
+
+
 def test_without_trusted_text_only_texts_without_words_go(spark):
     verdicts = quality.judge_quality(documents_of(spark, ODD_TEXTS), documents_of(spark, []))
     expected = [(number, None, bool((text or "").strip())) for number, text in enumerate(ODD_TEXTS)]
