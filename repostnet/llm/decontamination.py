@@ -3,12 +3,15 @@
 Latent semantic search proposes the passages that resemble an item. Around each, the longest common
 subsequence of words decides, since it allows words to be replaced, added and left out but not to be
 thrown together at random. A looser paraphrase counts if the item's answer stands with it.
+
+A quote of a part of an item counts wherever it starts. Long verbatim runs are also proposed by
+their hashes, so that finding them does not depend on the latent space.
 """
 
+import math
 from collections import defaultdict
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import asdict, dataclass
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -28,13 +31,16 @@ from repostnet.llm.latent_index import (
     build_index,
     profile_corpus,
 )
-from repostnet.llm.words import WordHasher
+from repostnet.llm.words import SpanHasher, WordHasher
 from repostnet.scratch import materialize
 
 # A larger benchmark is searched in several groups, so that no broadcast grows with it.
 GROUP_CHARACTERS = 1 << 20
 MIN_ITEM_WORDS = 5
 CLOSING_WORDS = 5
+# The lengths of the stretches of an item, about one passage each, that count as a partial quote.
+STRETCH_WORDS = range(PASSAGE_WORDS * 3 // 4, PASSAGE_WORDS * 5 // 4 + 1)
+_SIEVE_BITS = 23
 _LEAK = pa.schema(
     {
         "doc_id": pa.int64(),
@@ -53,8 +59,8 @@ class LeakRules:
 
     A passage is a candidate at ``min_cosine`` times the cosine that a verbatim copy would reach. It
     is a leak if the text around it has ``min_share`` of the item's words in order, or
-    ``min_share_with_answer`` of them and the answer, or ``min_part_share`` of one passage of a
-    long item.
+    ``min_share_with_answer`` of them and the answer, or ``min_part_share`` of any stretch of
+    the item whose length is in ``STRETCH_WORDS``.
     """
 
     min_cosine: float = 0.4
@@ -91,11 +97,71 @@ def _best_span(needle: list[int], words: list[int], anchors: Iterable[int]) -> t
     return length / len(needle), slice(start, start + width)
 
 
+def _holds(needle: list[int], words: list[int], share: float) -> bool:
+    """Whether a span of one and a half times the needle's length has that share of it in order."""
+    needed, width, wanted = math.ceil(share * len(needle)), len(needle) * 3 // 2, set(needle)
+    spans = (words[at : at + width] for at, word in enumerate(words) if word in wanted)
+    return lcs_length(needle, words) >= needed and any(
+        lcs_length(needle, span) >= needed for span in spans
+    )
+
+
+def _holds_stretch(item: list[int], start: int, end: int, words: list[int], share: float) -> bool:
+    """Whether the words hold any stretch of the item that overlaps its part from start to end."""
+    shortest, longest = STRETCH_WORDS[0], STRETCH_WORDS[-1]
+    at = max(0, start - longest + 1)
+    while at < min(end, len(item) - shortest + 1):
+        missing = math.ceil(share * shortest) - lcs_length(item[at : at + longest], words)
+        stretches = (item[at : at + size] for size in STRETCH_WORDS if at + size <= len(item))
+        if missing <= 0 and any(_holds(stretch, words, share) for stretch in stretches):
+            return True
+        # Moving on by one word gains at most one match.
+        at += max(1, missing)
+    return False
+
+
 def _contains(words: list[int], phrase: list[int]) -> bool:
     starts = (at for at, word in enumerate(words) if word == phrase[0])
     return any(words[at : at + len(phrase)] == phrase for at in starts)
 
 
+class _Runs:
+    """Every run of ``size`` words of the items, each with the part nearest to it."""
+
+    def __init__(self, items: list[tuple], parts: list[tuple], size: int):
+        self._size, self._hash_spans, middles = size, SpanHasher(), defaultdict(list)
+        for part, (item, start, end) in enumerate(parts):
+            middles[item].append((part, (start + end) // 2))
+        runs, nearest = [], []
+        for item, (_, words, _) in enumerate(items):
+            own, at = np.unique(self._hash_runs(np.array(words, np.uint64)), return_index=True)
+            numbers, middle = np.array(middles[item]).T
+            runs.append(own)
+            nearest.append(numbers[np.searchsorted(middle[:-1] + middle[1:], 2 * at + size)])
+        runs, nearest = np.concatenate(runs), np.concatenate(nearest)
+        order = np.argsort(runs, kind="stable")
+        self._runs, self._parts = runs[order], nearest[order]
+        self._sieve = np.zeros(1 << _SIEVE_BITS, bool)
+        self._sieve[runs >> (64 - _SIEVE_BITS)] = True
+
+    def _hash_runs(self, hashes: np.ndarray) -> np.ndarray:
+        starts = np.arange(len(hashes) - self._size + 1)
+        return self._hash_spans(hashes, starts, starts + self._size)
+
+    def search(self, hashes: np.ndarray, offsets: np.ndarray) -> dict[tuple[int, int], int]:
+        """For each (text, part) with a run in common, the word at which the first one starts."""
+        runs, found = self._hash_runs(hashes), {}
+        at = np.flatnonzero(self._sieve[runs >> (64 - _SIEVE_BITS)])
+        rows = np.searchsorted(offsets, at, side="right") - 1
+        lows, highs = (np.searchsorted(self._runs, runs[at], side) for side in ("left", "right"))
+        is_shared = (lows < highs) & (at + self._size <= offsets[rows + 1])
+        shared = np.column_stack([rows, at - offsets[rows], lows, highs])[is_shared]
+        for row, first_word, low, high in shared.tolist():
+            for part in self._parts[low:high].tolist():
+                found.setdefault((row, part), first_word)
+        return found
+
+
 class _Searcher:
     """Searches for ``items`` (id, words, answer), cut into ``parts`` (item, start, end)."""
 
@@ -105,12 +171,19 @@ class _Searcher:
         sizes = np.array([end - start for _, start, end in parts])
         overlap = np.minimum(sizes, PASSAGE_WORDS) / np.maximum(sizes, PASSAGE_WORDS)
         self._least_cosines = self._rules.min_cosine * np.sqrt(overlap) * self._index.own_cosines
+        self._runs = _Runs(items, parts, math.ceil(self._rules.min_part_share * STRETCH_WORDS[0]))
+
+    def _proposals(self, hashes: np.ndarray, offsets: np.ndarray) -> Iterator[tuple]:
+        """(text, first word, part, cosine) of the passages that resemble or quote a part."""
+        yield from self._index.search(hashes, offsets, self._least_cosines)
+        for (row, part), first in self._runs.search(hashes, offsets).items():
+            passage = hashes[offsets[row] : offsets[row + 1]][first : first + PASSAGE_WORDS]
+            yield row, first, part, self._index.cosine(passage, part)
 
     def leaks(self, documents: pa.RecordBatch) -> Iterator[dict]:
         hashes, offsets = self._hash_words(documents["text"].to_pylist())
         candidates = defaultdict(lambda: defaultdict(list))
-        resembling = self._index.search(hashes, offsets, self._least_cosines)
-        for row, first_word, part, cosine in resembling:
+        for row, first_word, part, cosine in self._proposals(hashes, offsets):
             item, start, end = self._parts[part]
             candidates[row][item].append((cosine, first_word, start, end))
         for row, by_item in candidates.items():
@@ -126,14 +199,11 @@ class _Searcher:
         share, span = _best_span(item, words, {first - start for _, first, start, _ in hits})
         margin = PASSAGE_WORDS + len(answer)
         has_answer = _contains(words[max(0, span.start - margin) : span.stop + margin], answer)
-        part_shares = (
-            _best_span(item[start:end], words, [first])[0]
-            for _, first, start, end in hits
-            if end - start < len(item)
-        )
-        rules = self._rules
+        rules, reach = self._rules, 4 * PASSAGE_WORDS
+        nearby = ((*part, words[max(0, at - reach) : at + reach]) for _, at, *part in hits)
+        quotes_part = (_holds_stretch(item, *hit, rules.min_part_share) for hit in nearby)
         needed = rules.min_share_with_answer if has_answer else rules.min_share
-        if share < needed and not any(part >= rules.min_part_share for part in part_shares):
+        if share < needed and not any(quotes_part):
             return None
         cosine = round(max(hits)[0], 3)
         return {"item_id": item_id, "cosine": cosine, "lcs_share": share, "has_answer": has_answer}
@@ -181,8 +251,10 @@ def _search(
     for row, words, answer in zip(group, fields[::2], fields[1::2]):
         if len(words) < MIN_ITEM_WORDS:
             continue
-        cuts = np.linspace(0, len(words), max(1, round(len(words) / PASSAGE_WORDS)) + 1, dtype=int)
-        for start, end in pairwise(cuts.tolist()):
+        # Parts overlap by half, as the passages of the documents do.
+        n_halves = 2 * max(1, round(len(words) / PASSAGE_WORDS))
+        cuts = np.linspace(0, len(words), n_halves + 1, dtype=int).tolist()
+        for start, end in zip(cuts, cuts[2:]):
             parts.append((len(items), start, end))
             queries.append(words[start:end])
         ending = answer if len(answer) else words[-CLOSING_WORDS:]

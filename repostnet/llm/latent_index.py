@@ -110,6 +110,12 @@ class LatentIndex:
     directions: np.ndarray
     own_cosines: np.ndarray
 
+    def cosine(self, hashes: np.ndarray, query: int) -> float:
+        """The cosine between one passage with words and a query, as ``search`` measures it."""
+        terms, counts = np.unique(terms_of(hashes), return_counts=True)
+        folded = counts @ self.term_vectors[self.row_of[terms]]
+        return float(folded @ self.directions[query] / np.linalg.norm(counts * self.idf[terms]))
+
     def search(
         self, hashes: np.ndarray, offsets: np.ndarray, least_cosines: np.ndarray
     ) -> Iterator[tuple[int, int, int, float]]:

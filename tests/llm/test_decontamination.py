@@ -74,6 +74,30 @@ def test_quotes_and_paraphrases_are_found_and_lookalikes_are_not(spark):
     assert rows(found.select("doc_id", "item_id")) == list(enumerate([1, 1, 1, 1, 2, 3]))
 
 
+@pytest.mark.parametrize("rank", [1, 256])
+def test_a_verbatim_quote_is_found_at_every_offset_in_any_latent_space(spark, rank):
+    items = {n_words: prose(n_words, n_words).split() for n_words in (45, 59, 200)}
+    quotes = [
+        (item_id, size, " ".join(words[at : at + size]))
+        for item_id, words in items.items()
+        for size in (12, 22, 30, 54)
+        for at in range(len(words) - size + 1)
+    ]
+    texts = [hidden_in_prose(quote, seed) for seed, (*_, quote) in enumerate(quotes)]
+    benchmark = frame_of(spark, [(n, " ".join(words)) for n, words in items.items()], ITEMS)
+    found = find_leaks(documents_of(spark, texts), benchmark.coalesce(1), rank=rank)
+    expected = [(number, item_id) for number, (item_id, size, _) in enumerate(quotes) if size > 12]
+    assert rows(found.select("doc_id", "item_id")) == expected
+
+
+def test_a_lightly_edited_quote_is_found_at_every_offset(spark):
+    item = prose(3, 200)
+    quotes = [reworded(" ".join(item.split()[at : at + 30]), 10) for at in range(171)]
+    texts = [hidden_in_prose(quote, seed) for seed, quote in enumerate(quotes)]
+    found = find_leaks(documents_of(spark, texts), frame_of(spark, [(1, item)], ITEMS).coalesce(1))
+    assert rows(found.select("doc_id")) == [(number,) for number in range(len(texts))]
+
+
 def test_recall_with_far_more_items_than_dimensions_in_several_groups(spark, monkeypatch):
     monkeypatch.setattr(decontamination, "GROUP_CHARACTERS", 70_000)
     draw = random.Random(0)
