@@ -73,7 +73,10 @@ COUNTER_CUES = {
 
 
 class Proposer(NamedTuple):
-    """A pattern for a kind. It is tried only on texts that match the cheaper pattern ``hint``."""
+    """A pattern for a kind. It is tried only on texts that match the cheaper pattern ``hint``.
+
+    Every text that the pattern matches must match the hint too.
+    """
 
     kind: str
     hint: str
@@ -93,7 +96,7 @@ PROPOSERS = (
     Proposer("card", _DIGIT, "[0-9](?:[ -]?[0-9])++", True),
     Proposer("phone", _DIGIT, r"\+[0-9][ ().0-9-]+[0-9]", True),
     Proposer("email", r"[\[(]at", rf"(?<!{_MAILBOX}){_MAILBOX}++{_AT}{_LABEL}(?:{_DOT}{_LABEL})++"),
-    Proposer("ip", _DIGIT, r"(?<![\w:])\p{XDigit}{4}(?:::?\p{XDigit}{1,4}){2,7}(?!\w)"),
+    Proposer("ip", r":\p{XDigit}", r"(?<![\w:])\p{XDigit}{4}(?:::?\p{XDigit}{1,4}){2,7}(?!\w)"),
     # These two also find a number that stands next to another, where the base patterns take both.
     Proposer("card", _DIGIT, rf"(?<![0-9]){_CARD_LAYOUT}(?![0-9])"),
     Proposer(
@@ -105,7 +108,7 @@ PROPOSERS = (
     Proposer("national_id", _DIGIT, "(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?!-?[0-9])"),
     Proposer(
         "secret",
-        "[0-9]|[A-Z]{20}",
+        rf"""[=:] ?["']?{_KEY}{{12}}|{KEY_PREFIXES}""",
         rf"""(?<!{_KEY})(?={_KEY}{{12}})(?:(?={KEY_PREFIXES})|(?<=[=:] ?["']?)){_KEY}++""",
     ),
     Proposer(
