@@ -10,14 +10,18 @@ from repostnet.functions.fields import total
 from repostnet.graph.components import NotConverged
 from repostnet.graph.dictionary import Graph
 from repostnet.graph.iteration import Router, is_loop, iterate, move_ends
+from repostnet.graph.local_moves import BUCKET_KEYS, LocalMoves
 from repostnet.operators.links import both_ways
-from repostnet.operators.skew import lookup, with_totals
-from repostnet.scratch import materialize, snapshot
+from repostnet.operators.skew import lookup
+from repostnet.scratch import bucketed_table, materialize, snapshot
+from repostnet.session import MAX_PARTITIONS
 
 MIN_GAIN = 0.005
 # A level is finished when this many sweeps together have gained too little. Its best sweep is kept.
 PATIENCE = 3
 MAX_SWEEPS = 500
+# Buckets are made smaller than the upper bound only to give every core one.
+_MIN_BUCKET_ARCS, _MAX_BUCKET_ARCS = 20_000, 500_000
 
 
 def propagate_labels(graph: Graph, iterations: int = 5, damp_hubs: bool = False) -> DataFrame:
@@ -58,12 +62,13 @@ class _Level:
     """A graph whose vertices are the communities of the level below.
 
     ``arcs`` is (src, dst, strength) in both directions, with a self-loop on every vertex for the
-    strength inside it. ``vertices`` is (vid, volume), the summed strength of a vertex's arcs.
+    strength inside it. ``vertices`` is (vid, volume, degree), the strength and number of its arcs.
     """
 
     arcs: DataFrame
     vertices: DataFrame
-    router: Router
+    n_arcs: int
+    max_degree: int
     volume: float
     modularity: float
 
@@ -85,63 +90,37 @@ class _Level:
         volume = vertices.figures["volume"] or 1.0
         by_chance = vertices.figures["squares"] / volume
         modularity = (vertices.figures["inside"] - by_chance) / volume
-        volumes = vertices.frame.select("vid", "volume")
-        return cls(arcs, volumes, Router.for_vertices(vertices), volume, modularity)
-
-    def move(self, state: DataFrame) -> DataFrame:
-        """Let each vertex of (vid, volume, community, sweep) join the community that gains most.
-
-        ``previous`` is the community it came from, and ``merit`` what it added to modularity there.
-        """
-        share = F.sum("volume") / self.volume
-        sized = with_totals(state, "community", share=share).select("vid", "community", "share")
-        # Per vertex and adjacent community: the strength of its ties to that community.
-        options = (
-            self.router.gather(self.router.send(self.arcs, sized))
-            .groupBy("dst", "community")
-            .agg(total("strength", where=~is_loop()), F.max("share"))
-            .toDF("src", "option", "pull", "share")
-        )
-        # The gain is that strength less what chance would give it with the other members.
-        stays = F.col("option") == F.col("community")
-        others = F.col("share") - F.when(stays, F.col("own_share")).otherwise(0)
-        gain = F.col("pull") - others * F.col("volume")
-        # Moves all go one way in an order of the communities, so no two vertices just swap. One
-        # whose best move goes the other way waits for a later sweep and takes no second best. Most
-        # want to join a larger community, so two sweeps in three put those first.
-        by_size = F.when(F.col("sweep") % 3 != 0, F.col("share")).otherwise(-F.col("share"))
-        place = F.struct(by_size, F.xxhash64("option", "sweep"), "option")
-        movers = state.withColumn("own_share", F.col("volume") / self.volume)
-        wishes = self.router.send(options, movers).groupBy(
-            F.col("src").alias("vid"), "volume", F.col("community").alias("previous"), "sweep"
-        )
-        best, own = F.max_by(place, F.struct(gain, stays, place)), F.max(F.when(stays, place))
-        moved = wishes.agg(
-            F.greatest(best, own)["option"].alias("community"),
-            (F.max(F.when(stays, gain)) / self.volume).alias("merit"),
-        )
-        return moved.withColumn("sweep", F.col("sweep") + 1)
+        n_arcs, max_degree = vertices.figures["n_arcs"], vertices.figures["max_degree"]
+        return cls(arcs, vertices.frame.drop("inside"), n_arcs, max_degree, volume, modularity)
 
     def find_communities(self, min_gain: float, start: DataFrame | None = None) -> DataFrame:
         """(vid, community) once the sweeps stop gaining. Without a ``start``, all begin alone."""
-        state = self.vertices.withColumn("community", F.col("vid"))
-        if start is not None:
-            state = self.vertices.join(start, "vid")
-        state, best, spare, records = state.withColumn("sweep", F.lit(1)), None, None, []
-        for _ in range(MAX_SWEEPS):
-            swept = snapshot(self.move(state), replaces=spare, merit=F.round(total("merit"), 9))
-            state, spare = swept.frame.select("vid", "volume", "community", "sweep"), swept
-            if best is None or swept.figures["merit"] > best.figures["merit"]:
-                best, spare = swept, best
-            records.append(best.figures["merit"])
-            if len(records) > PATIENCE and records[-1] - records[-1 - PATIENCE] <= min_gain:
-                return best.frame.select("vid", F.col("previous").alias("community"))
+        spark = self.arcs.sparkSession
+        n_busy = min(spark.sparkContext.defaultParallelism, self.n_arcs // _MIN_BUCKET_ARCS)
+        n_buckets = min(max(n_busy, self.n_arcs // _MAX_BUCKET_ARCS + 1), MAX_PARTITIONS)
+        with bucketed_table(spark, BUCKET_KEYS, n_buckets) as table:
+            moves = LocalMoves(table, self.vertices, self.volume, self.max_degree)
+            moves.start(self.arcs, start)
+            communities, merits = None, []
+            for sweep in range(1, MAX_SWEEPS + 1):
+                communities = moves.measure(sweep, replaces=communities)
+                merits.append(communities.figures["merit"])
+                if sweep > PATIENCE and max(merits) - max(merits[:-PATIENCE]) <= min_gain:
+                    return materialize(moves.members(after_sweep=merits.index(max(merits))))
+                moves.sweep(communities.frame)
         raise NotConverged(f"communities were still improving after {MAX_SWEEPS} sweeps")
 
     def merged(self, communities: DataFrame) -> "_Level":
         """The next level, in which each community is one vertex."""
-        by_pair = move_ends(self.arcs, communities).groupBy("src", "dst")
-        return _Level.of(by_pair.agg(F.sum("strength").alias("strength")))
+        # One direction of each tie stands for both while the ends are replaced.
+        both = F.col("strength") * F.when(is_loop(), 1).otherwise(2)
+        one_way = self.arcs.where("src <= dst").withColumn("both", both)
+        ends = F.least("src", "dst").alias("src"), F.greatest("src", "dst").alias("dst")
+        strength = F.when(is_loop(), F.col("both")).otherwise(F.col("strength"))
+        ties = move_ends(one_way, communities).groupBy(*ends).agg(F.sum(strength).alias("strength"))
+        arcs = ties.withColumn("end", F.explode(F.array_distinct(F.array("src", "dst"))))
+        other = F.when(F.col("end") == F.col("src"), F.col("dst")).otherwise(F.col("src"))
+        return _Level.of(arcs.select("end", other, "strength").toDF("src", "dst", "strength"))
 
 
 def logarithmic_strength(weight: Column) -> Column:

@@ -1,7 +1,7 @@
 """Helpers for building small inputs and comparing results."""
 
 import uuid
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 from pathlib import Path
 
@@ -86,6 +86,19 @@ def at_most_jobs(spark: SparkSession, limit: int) -> Iterator[None]:
     assert 0 < len(context.statusTracker().getJobIdsForGroup(group)) <= limit
 
 
+def shuffled_bytes(spark: SparkSession, action: Callable[[], object]) -> int:
+    """How many bytes the session's tasks write to shuffles while ``action`` runs."""
+    context = spark.sparkContext._jsc.sc()
+
+    def so_far() -> int:
+        context.listenerBus().waitUntilEmpty(120_000)
+        return context.statusStore().executorSummary("driver").totalShuffleWrite()
+
+    before = so_far()
+    action()
+    return so_far() - before
+
+
 def text_file(path: Path, *lines: str) -> str:
     """Write lines to a file and return its path."""
     path.parent.mkdir(parents=True, exist_ok=True)
