@@ -11,16 +11,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from repostnet.concurrency import together
+from repostnet.functions.fields import total
 from repostnet.graph.communities import propagate_labels
 from repostnet.graph.dictionary import Graph
 from repostnet.graph.iteration import is_loop, send
-from repostnet.operators.skew import lookup, top_per_group, with_rank, with_totals
-from repostnet.scratch import materialize
-from repostnet.session import shuffle_partitions
+from repostnet.operators.skew import lookup, part_number, top_per_group, with_rank, with_totals
+from repostnet.scratch import materialize, snapshot
+from repostnet.session import MAX_PARTITIONS, shuffle_partitions
 from repostnet.sources.sinks import write_table
 
 log = logging.getLogger(__name__)
 
+# A task scores and sorts about this many pairs of a head and a tail.
+CANDIDATES_PER_TASK = 1 << 20
+
 # The label of the chart of all tails. Community labels are vertex ids, and so never negative.
 _EVERYONE = -1
 _PAGE_SIZE = 16
@@ -39,19 +43,41 @@ def suggestions(graph: Graph, k: int = 10, smoothing: float = 100.0) -> DataFram
         lambda: propagate_labels(graph, damp_hubs=True),
         lambda: graph.edges,
     )
-    charts = _charts(edges, labels, smoothing)
+    charts = graph.with_keys(
+        _charts(edges, labels, smoothing).withColumn("tail", F.col("dst")), tail_key="tail"
+    )
     n_own = edges.groupBy("src").agg(F.count("*").alias("n_own"))
-    heads = with_totals(send(n_own, labels), "label", n_links=F.sum("n_own"))
-
-    listed = lookup(_pages_to_read(heads, k), charts, ["label", "page"]).where(~is_loop())
-    scored = listed.groupBy("src", "dst").agg(
-        F.max(F.col("support") / (F.col("n_links") + smoothing)).alias("model"),
-        F.max(F.when(F.col("label") == _EVERYONE, F.col("support") / smoothing)).alias("baseline"),
+    heads = snapshot(
+        with_totals(send(n_own, labels), "label", n_links=F.sum("n_own")), n_links=total("n_own")
+    )
+    # Candidates compress so well that Spark, which goes by shuffled bytes, takes too few tasks.
+    n_candidates = 3 * heads.figures["n_links"] + 2 * (k + _PAGE_SIZE) * heads.n_rows
+    n_tasks = max(shuffle_partitions(edges.sparkSession), n_candidates // CANDIDATES_PER_TASK)
+    n_tasks = min(n_tasks, MAX_PARTITIONS)
+
+    listed = lookup(_pages_to_read(heads.frame, k), charts, ["label", "page"]).where(~is_loop())
+    part = part_number("n_own", CANDIDATES_PER_TASK // 8, "dst").alias("part")
+    offers = listed.select(
+        "src",
+        part,
+        "dst",
+        "tail_key",
+        (F.col("support") / (F.col("n_links") + smoothing)).alias("model"),
+        F.when(F.col("label") == _EVERYONE, F.col("support") / smoothing).alias("baseline"),
+    )
+    own = lookup(edges, heads.frame, "src").select("src", part, "dst", F.lit(True).alias("is_own"))
+    dealt = offers.unionByName(own, allowMissingColumns=True).repartition(n_tasks, "src", "part")
+    scored = dealt.groupBy("src", "part", "dst").agg(
+        *(F.max(name).alias(name) for name in ("tail_key", "model", "baseline", "is_own"))
     )
-    new = scored.join(edges, ["src", "dst"], "left_anti")
-    by_method = new.unpivot(["src", "dst"], ["model", "baseline"], "method", "score").dropna()
-    best = top_per_group(by_method, ["src", "method"], [F.desc("score"), "dst"], k)
-    named = graph.with_keys(best, head_key="src", tail_key="dst")
+    new = scored.where(F.col("is_own").isNull())
+    # Unlike unpivot, stack keeps the rows partitioned as they are.
+    scores = F.expr("stack(2, 'model', model, 'baseline', baseline) AS (method, score)")
+    by_method = new.select("src", "part", "dst", "tail_key", scores).dropna()
+    order = [F.desc("score"), "dst"]
+    shortlist = top_per_group(by_method, ["src", "part", "method"], order, k).drop("place")
+    best = top_per_group(shortlist.repartition(n_tasks, "src"), ["src", "method"], order, k)
+    named = best.join(graph.vertices.toDF("head_key", "src"), "src")
     return named.select("method", "head_key", "place", "tail_key", "score")
 
 

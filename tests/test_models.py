@@ -133,6 +133,17 @@ def test_a_head_that_reposts_nearly_everyone_gets_all_the_rest(spark):
     assert by_model.where("head_key = 'fan1'").count() == 10
 
 
+def test_more_candidates_are_ranked_in_more_tasks(spark, monkeypatch):
+    edges = [(f"fan{fan}", f"t{fan * tail % 90}") for fan in range(60) for tail in (1, 7)]
+    edges += [("greedy", f"t{tail}") for tail in range(5, 90)]
+    graph = Graph.from_links(links_of(spark, edges))
+    expected = rows(recommend.suggestions(graph))
+    monkeypatch.setattr(recommend, "CANDIDATES_PER_TASK", 100)
+    found = rows(recommend.suggestions(graph).withColumn("task", F.spark_partition_id()))
+    assert [row[:-1] for row in found] == expected
+    assert len({row[-1] for row in found}) > 16
+
+
 def test_suggestions_beat_the_most_reposted(spark, crawl, tmp_path):
     own = brute_force.successors(brute_force.read_links(crawl))
     later = brute_force.successors(brute_force.read_links(crawl, "relation_feed"))
