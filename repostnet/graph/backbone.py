@@ -13,19 +13,19 @@ from repostnet.scratch import materialize, snapshot
 
 def strongest_tie_forest(graph: Graph) -> DataFrame:
     """(key_a, key_b, weight): the strongest ties that still hold each component together."""
-    named = graph.with_keys(spanning_forest(graph), key_a="a", key_b="b")
+    named = graph.with_keys(spanning_forest(graph.pairs), key_a="a", key_b="b")
     return named.select("key_a", "key_b", "weight")
 
 
-def spanning_forest(graph: Graph) -> DataFrame:
-    """(a, b, weight) with ``a < b``: the ties of the maximum spanning forest, by vertex id.
+def spanning_forest(pairs: DataFrame) -> DataFrame:
+    """(a, b, weight): the maximum spanning forest of the ties (src, dst, weight), ``src < dst``.
 
     Equal weights are ordered by key, which makes the forest unique. This is Borůvka's algorithm:
     every fragment takes its strongest tie to another, so each pass at least halves their number.
     Between passes, tasks drop the ties that close a cycle among the stronger ones they hold.
     """
     # A tie between the vertices a and b currently joins the fragments src and dst.
-    ties = graph.pairs.withColumns({"a": F.col("src"), "b": F.col("dst")})
+    ties = pairs.withColumns({"a": F.col("src"), "b": F.col("dst")})
     strength = F.struct(F.bitwise_not("weight"), "a", "b", "weight", "dst")
     forest, remaining = [], None
     while True:

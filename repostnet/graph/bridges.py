@@ -1,5 +1,9 @@
 """The ties without which a component would fall in two.
 
+The graph is made smaller first. Vertices that are connected within each half of the ties have no
+bridge between them and become one group. A group with a single neighbour is a side by itself, and
+only adds to that neighbour's size. What remains is searched as follows.
+
 Only a tie of a spanning forest can be a bridge, and it is one unless another tie leaves the subtree
 below it. A walk around each tree visits every subtree in one stretch (Tarjan and Vishkin, 1985), so
 a subtree is a range of positions, and its size is half the length of that range. Every other tie
@@ -11,10 +15,12 @@ degree.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from repostnet.concurrency import together
 from repostnet.graph.backbone import spanning_forest
 from repostnet.graph.chains import follow_chains
 from repostnet.graph.components import connected_components
 from repostnet.graph.dictionary import Graph
+from repostnet.graph.iteration import among, is_loop, move_ends
 from repostnet.operators.links import both_ways
 from repostnet.operators.skew import lookup, with_rank, with_totals
 from repostnet.scratch import materialize, snapshot
@@ -25,30 +31,87 @@ _BLOCK_BITS = 4
 
 def bridge_ties(graph: Graph) -> DataFrame:
     """(key_a, key_b, weight, label_name, n_side_a, n_side_b) for every bridge, exactly."""
-    forest = materialize(spanning_forest(graph))
-    walk = snapshot(_walk_around(forest), longest=F.max("position"))
-    subtrees = materialize(_subtrees(walk.frame))
-    others = graph.pairs.join(forest.toDF("src", "dst", "weight"), ["src", "dst"], "left_anti")
-    left = _left_by_a_tie(subtrees, _reach(walk.frame, others), walk.figures["longest"] or 0)
-    bridges = subtrees.join(left, ["a", "b"], "left_anti").join(forest, ["a", "b"])
+    merged = _merged_vertices(graph)
+    ties = _ties_between(graph.pairs, merged)
+    groups = _groups(ties, merged)
+    inner_sides, members = together(
+        ties.sparkSession,
+        lambda: _inner_sides(ties, groups),
+        lambda: connected_components(ties, "src", "dst", vertex="vid"),
+    )
+    leaf_sides = groups.where("degree = 1").select("vid", "neighbour", "size")
+    components = with_totals(
+        groups.join(members, "vid"), "component", root=F.min("vid"), n_members=F.sum("size")
+    )
+    sides = leaf_sides.union(inner_sides).join(components.select("vid", "root", "n_members"), "vid")
+    ends = {"src": F.least("vid", "neighbour"), "dst": F.greatest("vid", "neighbour")}
+    bridges = sides.withColumns(ends).join(ties.where("n_ties = 1"), ["src", "dst"])
 
-    n_below = F.shiftright(F.col("end") - F.col("start") + 1, 1)
-    n_above = F.col("n_members") - n_below
-    n_side_a = F.when(F.col("a") == F.col("parent"), n_above).otherwise(n_below)
+    n_beyond = F.col("n_members") - F.col("size")
+    n_side_a = F.when(F.col("group_a") == F.col("vid"), F.col("size")).otherwise(n_beyond)
     sized = bridges.withColumns({"n_side_a": n_side_a, "n_side_b": F.col("n_members") - n_side_a})
-    named = graph.with_keys(sized, key_a="a", key_b="b", label_name="root")
+    # A tie between two leaves was found from both of its ends.
+    once = sized.select("src", "dst", "a", "b", "weight", "root", "n_side_a", "n_side_b").distinct()
+    named = graph.with_keys(once, key_a="a", key_b="b", label_name="root")
     return named.select("key_a", "key_b", "weight", "label_name", "n_side_a", "n_side_b")
 
 
-def _walk_around(forest: DataFrame) -> DataFrame:
-    """(src, dst, root, n_members, position) for both directions of each tie of the forest.
+def _merged_vertices(graph: Graph) -> DataFrame:
+    """(vid, group) for the vertices that both halves connect to a smaller one, their ``group``."""
+    in_first_half = F.xxhash64("dst", "src") < 0
+    first, second = (graph.pairs.where(half) for half in (in_first_half, ~in_first_half))
+    by_first, by_second = together(
+        first.sparkSession,
+        lambda: connected_components(first, "src", "dst").toDF("vid", "first"),
+        lambda: connected_components(second, "src", "dst").toDF("vid", "second"),
+    )
+    grouped = with_totals(by_first.join(by_second, "vid"), ["first", "second"], group=F.min("vid"))
+    return materialize(grouped.where(F.col("vid") != F.col("group")).select("vid", "group"))
+
+
+def _ties_between(pairs: DataFrame, merged: DataFrame) -> DataFrame:
+    """(src, dst, n_ties) for tied groups. A lone tie is (a, b, weight), with a in ``group_a``."""
+    moved = move_ends(pairs.withColumns({"a": F.col("src"), "b": F.col("dst")}), merged)
+    by_groups = moved.where(~is_loop()).groupBy(F.least("src", "dst"), F.greatest("src", "dst"))
+    counted = by_groups.agg(F.count("*"), *map(F.min, ("a", "b", "weight", "src")))
+    return materialize(counted.toDF("src", "dst", "n_ties", "a", "b", "weight", "group_a"))
+
+
+def _groups(ties: DataFrame, merged: DataFrame) -> DataFrame:
+    """(vid, degree, neighbour, size) for each group with ties, naming its smallest neighbour."""
+    degrees = both_ways(ties).groupBy("src").agg(F.count("*"), F.min("dst"))
+    sizes = merged.groupBy("group").agg(F.count("*") + 1).toDF("vid", "size")
+    sized = degrees.toDF("vid", "degree", "neighbour").join(sizes, "vid", "left")
+    return materialize(sized.fillna({"size": 1}))
+
+
+def _inner_sides(ties: DataFrame, groups: DataFrame) -> DataFrame:
+    """(vid, neighbour, size on the side of ``vid``) for the bridges that lead to no leaf."""
+    host = F.when(F.col("degree") == 1, F.col("neighbour")).otherwise(F.col("vid"))
+    sizes = groups.groupBy(host.alias("src")).agg(F.sum("size").alias("size"))
+    inner = materialize(among(ties, groups.where("degree > 1")).select("src", "dst"))
+    forest = materialize(spanning_forest(inner.withColumn("weight", F.lit(0))).drop("weight"))
+    walk = snapshot(_walk_around(forest, sizes), longest=F.max("after"))
+    subtrees = materialize(_subtrees(walk.frame))
+    others = inner.join(forest.toDF("src", "dst"), ["src", "dst"], "left_anti")
+    left = _left_by_a_tie(subtrees, _reach(walk.frame, others), walk.figures["longest"] or 0)
+    return subtrees.join(left, ["a", "b"], "left_anti").select(
+        F.when(F.col("a") == F.col("parent"), F.col("b")).otherwise(F.col("a")).alias("vid"),
+        F.col("parent").alias("neighbour"),
+        F.shiftright(F.col("end") - F.col("start") + 1, 1).alias("size"),
+    )
+
+
+def _walk_around(forest: DataFrame, sizes: DataFrame) -> DataFrame:
+    """(src, dst, root, position, after) for both directions of each tie of the forest.
 
     The walk starts at a tree's smallest vertex. It leaves each vertex by the tie that comes after
-    the one by which it arrived.
+    the one by which it arrived. A step leads from ``position`` to ``after``, and one step from each
+    vertex is longer by two for every further account that ``sizes`` gives it.
     """
-    members = connected_components(forest, "a", "b", vertex="src")
-    trees = with_totals(members, "component", root=F.min("src"), n_members=F.count("*"))
-    arcs = both_ways(forest.drop("weight"), "a", "b")
+    members = connected_components(forest, "a", "b", vertex="src").join(sizes, "src")
+    trees = with_totals(members, "component", root=F.min("src"), n_members=F.sum("size"))
+    arcs = both_ways(forest, "a", "b")
     vertices = trees.join(arcs.groupBy("src").agg(F.count("*").alias("degree")), "src")
     ranked = materialize(lookup(with_rank(arcs, "src", ["dst"]), vertices.drop("component"), "src"))
 
@@ -57,21 +120,22 @@ def _walk_around(forest: DataFrame) -> DataFrame:
     onward = F.when(~is_home, F.struct(src, (rank % degree + 1).alias("rank")))
     arrivals = ranked.select("dst", "src", onward).toDF("src", "dst", "next")
     element = F.struct(src, rank).alias("element")
-    steps = ranked.join(arrivals, ["src", "dst"]).select(
-        element, "next", F.lit(1).cast("bigint").alias("length")
-    )
-    position = (2 * (F.col("n_members") - 1) - F.col("length")).alias("position")
+    stride = F.when(rank == 1, 2 * F.col("size") - 1).otherwise(1)
+    steps = ranked.join(arrivals, ["src", "dst"]).select(element, "next", stride.alias("length"))
+    position = 2 * (F.col("n_members") - 1) - F.col("length")
     counted = ranked.join(follow_chains(steps).select("element.*", "length"), ["src", "rank"])
-    return counted.select("src", "dst", "root", "n_members", position)
+    return counted.select(
+        "src", "dst", "root", position.alias("position"), (position + stride).alias("after")
+    )
 
 
 def _subtrees(walk: DataFrame) -> DataFrame:
     """For each tie (a, b): its ``parent`` end, and the positions ``start`` to ``end`` below."""
     tie = F.least("src", "dst").alias("a"), F.greatest("src", "dst").alias("b")
-    return walk.groupBy("root", "n_members", *tie).agg(
+    return walk.groupBy("root", *tie).agg(
         F.min_by("src", "position").alias("parent"),
-        (F.min("position") + 1).alias("start"),
-        (F.max("position") + 1).alias("end"),
+        F.min("after").alias("start"),
+        F.max("after").alias("end"),
     )
 
 

@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import Row
 from pyspark.sql import functions as F
 
+from repostnet.graph import bridges
 from repostnet.graph import communities as louvain
 from repostnet.graph.backbone import strongest_tie_forest
 from repostnet.graph.bridges import bridge_ties
@@ -147,6 +148,21 @@ def test_bridges_between_rings_that_lie_deep_in_a_tree(spark):
     assert rows(bridge_ties(graph_of(spark, edges))) == brute_force.bridges(edges)
 
 
+def test_neither_dense_groups_nor_leaves_are_walked_for_bridges(spark, monkeypatch):
+    edges = [(f"{c}{a}", f"{c}{b}") for c in "xy" for a, b in combinations(range(30), 2)]
+    edges += [(f"leaf{i}", f"{'xy'[i % 2]}{i % 30}") for i in range(100)]
+    edges += [*pairwise(["x3", "way0", "way1", "y7"]), ("x1", "two"), ("two", "x2"), ("p", "q")]
+    n_steps, follow_chains = [], bridges.follow_chains
+
+    def counting(steps):
+        n_steps.append(steps.count())
+        return follow_chains(steps)
+
+    monkeypatch.setattr(bridges, "follow_chains", counting)
+    assert rows(bridge_ties(graph_of(spark, edges))) == brute_force.bridges(edges)
+    assert n_steps == [6]
+
+
 def test_peeling_goes_on_as_long_as_it_takes(spark):
     triangle = [("a", "b"), ("b", "c"), ("c", "a")]
     tail = [("a", "t0"), *((f"t{i}", f"t{i + 1}") for i in range(20))]
