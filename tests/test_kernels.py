@@ -76,6 +76,21 @@ def test_dropping_cycle_closers_leaves_the_spanning_forest(edges):
     assert sum(row[-1] for row in found) == 1
 
 
+def test_a_long_partition_is_contracted_within_the_bytes_of_one_batch(monkeypatch):
+    monkeypatch.setattr(kernels, "BATCH_BYTES", 1 << 20)
+
+    def batches():
+        for start in range(0, 100_000, 1000):
+            numbers = list(range(start, start + 1000))
+            src, dst = ([f"account{n // size}" for n in numbers] for size in (1, 3))
+            yield pa.record_batch({"src": src, "dst": dst, "draw": numbers, "place": numbers})
+
+    for kernel in (kernels.edges_to_stars, kernels.merge_stars):
+        before = pa.total_allocated_bytes()
+        held = [pa.total_allocated_bytes() - before for _ in kernel(batches())]
+        assert max(held) < kernels.BATCH_BYTES
+
+
 def test_a_large_partition_is_cut_into_bounded_tables():
     batches = [pa.record_batch({"x": np.arange(10)})] * 5
     assert [len(table) for table in kernels.bounded_tables(batches, 160)] == [20, 20, 10]
