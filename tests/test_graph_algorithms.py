@@ -152,6 +152,7 @@ def test_neither_dense_groups_nor_leaves_are_walked_for_bridges(spark, monkeypat
     edges = [(f"{c}{a}", f"{c}{b}") for c in "xy" for a, b in combinations(range(30), 2)]
     edges += [(f"leaf{i}", f"{'xy'[i % 2]}{i % 30}") for i in range(100)]
     edges += [*pairwise(["x3", "way0", "way1", "y7"]), ("x1", "two"), ("two", "x2"), ("p", "q")]
+    edges = [(*edge, 1) for edge in edges]
     n_steps, follow_chains = [], bridges.follow_chains
 
     def counting(steps):
