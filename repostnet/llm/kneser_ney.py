@@ -25,11 +25,12 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from repostnet.graph.iteration import union_all
 from repostnet.llm import packets
 from repostnet.llm.arrays import PerWorker, find, offsets_of, owners, run_starts, slices
 from repostnet.llm.corpus import or_empty
 from repostnet.llm.words import WordHasher
-from repostnet.scratch import materialize, snapshot
+from repostnet.scratch import materialize, materialize_and_free, snapshot
 from repostnet.session import MAX_PARTITIONS, shuffle_partitions
 
 UNKNOWN, NOISE, BOUNDARY, FIRST_RANK = range(4)
@@ -37,6 +38,8 @@ UNKNOWN, NOISE, BOUNDARY, FIRST_RANK = range(4)
 FALLBACK_DISCOUNTS = (0.0, 0.5, 1.0, 1.5)
 TOKENS_PER_SHARD = 1 << 21
 TOKENS_PER_TASK = 1 << 24
+# Shuffled trigrams outweigh their compressed text. Beyond these bytes, it is scored in waves.
+MAX_BYTES_AT_ONCE, N_WAVES = 64 << 20, 2
 
 # Costs are added as whole numbers, so that their sum does not depend on the order of the shards.
 _UNITS_PER_NAT = 1 << 16
@@ -168,8 +171,18 @@ class KneserNeyModel:
         The end of a text is predicted too, so an empty or null text has a perplexity. Unknown words
         share their probability as if there were as many as the training text had distinct words.
         The other columns travel through two shuffles, so pass only small ones.
+
+        A large input is scored and stored in waves, so that the disks hold one wave's trigrams.
         """
-        first_task = offsets_of(self.tasks_per_shard(documents)).tolist()
+        loads = self._loads(documents)
+        first_task = offsets_of(self._tasks_for(*loads)).tolist()
+        if loads[-1].sum() <= MAX_BYTES_AT_ONCE:
+            return self._score_wave(documents, first_task)
+        wave = F.pmod(F.xxhash64(*documents.columns), N_WAVES)
+        scores = (self._score_wave(documents.where(wave == n), first_task) for n in range(N_WAVES))
+        return union_all([materialize_and_free(scored) for scored in scores])
+
+    def _score_wave(self, documents: DataFrame, first_task: list[int]) -> DataFrame:
         starts = F.split(F.lit(",".join(map(str, first_task))), ",").cast("array<int>")
         users = F.explode(F.sequence(starts[F.col("shard")], starts[F.col("last_shard") + 1] - 1))
         joined = self._postings(documents, first_task)
@@ -183,6 +196,10 @@ class KneserNeyModel:
 
     def tasks_per_shard(self, documents: DataFrame) -> np.ndarray:
         """How many tasks each shard needs for an even share of these texts' trigrams and bytes."""
+        return self._tasks_for(*self._loads(documents))
+
+    def _loads(self, documents: DataFrame) -> list[np.ndarray]:
+        """The shards that these texts use, and how many trigrams and bytes each of them gets."""
         vocabulary, bounds = self.vocabulary, self.bounds
 
         def weigh(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -197,8 +214,12 @@ class KneserNeyModel:
         schema = "shard BIGINT, n_tokens BIGINT, n_bytes BIGINT"
         partial = documents.select(or_empty("text")).mapInArrow(weigh, schema)
         loads = partial.groupBy("shard").sum("n_tokens", "n_bytes").toArrow()
-        shards, n_tokens, n_bytes = (column.to_numpy() for column in loads.columns)
-        n_tasks = np.ones(len(bounds) + 1, np.int64)
+        return [column.to_numpy() for column in loads.columns]
+
+    def _tasks_for(
+        self, shards: np.ndarray, n_tokens: np.ndarray, n_bytes: np.ndarray
+    ) -> np.ndarray:
+        n_tasks = np.ones(len(self.bounds) + 1, np.int64)
         if len(shards):
             by_tokens = n_tokens / min(TOKENS_PER_TASK, n_tokens.sum() / len(n_tasks))
             by_bytes = n_bytes / (n_bytes.sum() / len(n_tasks))

@@ -2,6 +2,7 @@
 
 import math
 from collections import Counter, defaultdict
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -84,6 +85,21 @@ def test_sharded_perplexities_equal_plain_ones(spark, monkeypatch):
     ]
 
 
+def test_scoring_in_waves_gives_the_same_and_leaves_no_trigrams_on_disk(spark, monkeypatch):
+    model = kneser_ney.train_kneser_ney(documents_of(spark, TRAINING))
+    texts = documents_of(spark, [prose(seed, 500) for seed in range(200)]).select("doc_id", "text")
+    expected = rows(model.score(texts))
+    disks = spark.sparkContext._jsc.sc().env().blockManager().diskBlockManager().localDirsString()
+
+    def shuffle_files():
+        return {path for disk in disks for path in Path(disk).rglob("shuffle_*.data")}
+
+    monkeypatch.setattr(kneser_ney, "MAX_BYTES_AT_ONCE", 0)
+    before = shuffle_files()
+    assert rows(model.score(texts)) == expected
+    assert sum(path.stat().st_size for path in shuffle_files() - before) < 50_000
+
+
 def test_every_repeated_word_is_known_however_many_there_are(spark):
     listed = [" ".join(f"w{n}" for n in range(at, at + 100)) for at in range(0, 70_000, 100)]
     training = [*TRAINING, *listed, *listed]
