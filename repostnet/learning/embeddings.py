@@ -5,8 +5,8 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from repostnet.graph.blocks import Blocks
 from repostnet.graph.dictionary import Graph
-from repostnet.graph.iteration import iterate
 
 # Each signal takes one bit of a 64-bit hash of the key.
 N_SIGNALS = 48
@@ -31,27 +31,10 @@ def vertex_embeddings(graph: Graph, dimensions: int = 24, hops: int = 4) -> Data
         reduced = smoothed.withColumn("reduced", array_to_vector(F.slice("signals", 1, dimensions)))
     normalised = Normalizer(inputCol="reduced", outputCol="embedding").transform(reduced)
     embedding = vector_to_array("embedding", "float32").alias("embedding")
-    return graph.vertices.join(normalised, "vid").select("name_key", embedding)
+    return normalised.select("name_key", embedding)
 
 
 def _smoothed_signals(graph: Graph, hops: int) -> DataFrame:
-    """(vid, signals): a unit vector that has been averaged over neighbours so many times."""
-    signals = [f"signal_{bit}" for bit in range(N_SIGNALS)]
-    squares = " + ".join(f"{signal} * {signal}" for signal in signals)
-    sums = [F.expr(f"sum({signal}) AS {signal}") for signal in signals]
-    arcs, degree = graph.neighbours().union(graph.self_loops()), F.count("*").alias("degree")
-
-    def scaled(state: DataFrame, length: str) -> DataFrame:
-        factor = F.expr(f"try_divide({length}, sqrt({squares}))")
-        products = (f"factor * {signal} AS {signal}" for signal in signals)
-        return state.withColumn("factor", factor).selectExpr("vid", *products)
-
-    def average(state: DataFrame, _: int) -> DataFrame:
-        received = graph.router.send(arcs, scaled(state, length="1 / sqrt(degree)"))
-        return received.groupBy(F.col("dst").alias("vid")).agg(degree, *sums)
-
-    accounts = graph.vertices.join(arcs.groupBy(F.col("src").alias("vid")).agg(degree), "vid")
-    signs = (f"2D * bit_get(bits, {bit}) - 1 AS {signal}" for bit, signal in enumerate(signals))
-    noise = accounts.withColumn("bits", F.xxhash64("name_key")).selectExpr("vid", "degree", *signs)
-    unit = scaled(iterate(noise, average, hops), length="1")
-    return unit.select("vid", F.array(*signals).alias("signals"))
+    """(name_key, signals): a unit vector that has been averaged over neighbours so many times."""
+    signs = (f"tinyint(2 * bit_get(xxhash64(name_key), {bit}) - 1)" for bit in range(N_SIGNALS))
+    return Blocks.from_graph(graph).smooth(graph.vertices, F.array(*map(F.expr, signs)), hops)

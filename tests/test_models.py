@@ -12,7 +12,7 @@ from repostnet.learning import embeddings, recommend, segments, spam
 from repostnet.queries import inputs, models
 from repostnet.sources.tables import read_table
 from tests import brute_force
-from tests.support import links_of, rows
+from tests.support import links_of, rows, shuffled_bytes
 
 
 @pytest.fixture(scope="module")
@@ -168,6 +168,15 @@ def test_every_account_gets_a_unit_vector(spark, warehouse):
     assert all(np.linalg.norm(vector) == pytest.approx(1, abs=1e-5) for _, vector in found)
 
 
+def test_embeddings_shuffle_less_than_a_vector_per_account_and_hop(spark, many_tasks):
+    draw, n, hops = random.Random(5), 4000, 4
+    circles = [(a, a - a % 20 + draw.randrange(20)) for a in range(n) for _ in range(4)]
+    strays = [(draw.randrange(n), draw.randrange(n)) for _ in range(n // 10)]
+    graph = Graph.from_links(links_of(spark, [*circles, *strays, *((0, a) for a in range(n))]))
+    moved = shuffled_bytes(spark, lambda: rows(embeddings.vertex_embeddings(graph, hops=hops)))
+    assert moved < n * hops * embeddings.N_SIGNALS * 8
+
+
 def test_embeddings_predict_hidden_ties(spark, crawl):
     draw = random.Random(8)
     ties = sorted(brute_force.pair_weights(brute_force.read_links(crawl)))
