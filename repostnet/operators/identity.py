Pair names by a shared half in suggest_ids_by_near_name

Symptom: suggest_ids_by_near_name wrote and read 138 MB of shuffle for 69 MB of input.
Evidence: Listed names travelled with their ids once per character (2.55 million rows, 77 MB) and unresolved names three times per character (1.44 million rows, 25 MB), to find 11,597 matches.
Fix: One edit leaves half of a name intact, so names now meet by that half and only the matches get an id. Halves that many names share keep the masked search, so common prefixes do not pair up quadratically.
Effect: at 1 GB of input CPU 352 -> 324 s, shuffle 1.77 -> 0.60 GB, spill 0.00 -> 0.00 GB, read 0.46 -> 0.62 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 218 -> 126 MB; at 6 GB of input CPU 1104 -> 971 s, shuffle 10.58 -> 3.84 GB, spill 0.00 -> 0.00 GB, read 2.75 -> 3.69 GB, longest task 20 -> 13 s, peak JVM execution memory of a task 201 -> 302 MB; with hot keys, at 1 GB of input CPU 337 -> 349 s, shuffle 1.75 -> 0.59 GB, spill 0.00 -> 0.00 GB, read 0.44 -> 0.60 GB, longest task 6 -> 7 s, peak JVM execution memory of a task 218 -> 126 MB.

@@ -1,5 +1,7 @@
 """Where names and ids disagree about who is who."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -11,6 +13,9 @@ from repostnet.operators.recovery import listed_ids
 from repostnet.operators.skew import lookup, with_totals
 from repostnet.scratch import materialize
 
+# The most unresolved keys that a listed key is compared with per half. No result depends on it.
+MAX_COMPARED_PER_HALF = 32
+
 
 def isolated_vertices(vertices: DataFrame, links: DataFrame) -> DataFrame:
     """The keys that posted but are on no link, with their post count and number of known ids."""
@@ -59,29 +64,79 @@ def identity_clusters(claims: DataFrame) -> DataFrame:
 def near_name_matches(vertices: DataFrame, links: DataFrame) -> DataFrame:
     """Match each linked key that the vertex table lacks with all its keys one edit away.
 
-    Every listed key is indexed whole, and once per position with that character masked. An
+    One edit leaves the front or the back half of a listed key intact, so only keys that share such
+    a half are compared. Where many share one, as numbered names do, the comparisons would grow
+    with the square of their number. Those halves are searched by masked patterns instead.
+    """
+    known = listed_ids(vertices).withColumn("listed", F.lit(True))
+    keys = materialize(known.join(vertex_keys(links), "name_key", "full"))
+    listed = keys.where("listed").drop("listed").toDF("match_key", "match_id")
+    unresolved = keys.where(F.col("listed").isNull())
+
+    offered = _halves(listed, "match_key", length_changes=[0])
+    wanted = _halves(unresolved, "name_key", length_changes=[-1, 0, 1])
+    demand = wanted.groupBy("half").count()
+    crowded = materialize(demand.where(F.col("count") > MAX_COMPARED_PER_HALF).select("half"))
+    rare = (lookup(halves, crowded, "half", "left_anti") for halves in (wanted, offered))
+    common = (lookup(halves, crowded, "half", "left_semi") for halves in (wanted, offered))
+
+    candidates = _paired_candidates(*rare).unionByName(_masked_candidates(*common))
+    near = candidates.where(F.levenshtein("name_key", "match_key", 1) == 1).distinct()
+    matches = lookup(near, listed, "match_key").select("name_key", "match_key", "match_id")
+    return with_totals(materialize(matches), "name_key", n_matches=F.count("*"))
+
+
+def _halves(keys: DataFrame, key: str, length_changes: Sequence[int]) -> DataFrame:
+    """(key, length, is_front, half): what a key would share with a listed key of that ``length``.
+
+    ``half`` is a hash. A collision can only add candidates, and every candidate is checked.
+    """
+    lengths = F.explode(F.array(*(F.length(key) + change for change in length_changes)))
+    sides = F.explode(F.lit([True, False]))
+    cases = keys.select(key, lengths.alias("length")).withColumn("is_front", sides)
+    front, back = F.left(key, _middle()), F.right(key, F.col("length") - _middle())
+    text = F.when(F.col("is_front"), front).otherwise(back)
+    return cases.withColumn("half", F.xxhash64("length", "is_front", text))
+
+
+def _middle() -> Column:
+    """The position at which the back half of a listed key of this ``length`` begins."""
+    return (F.col("length") / 2).cast("int")
+
+
+def _paired_candidates(wanted: DataFrame, offered: DataFrame) -> DataFrame:
+    """(name_key, match_key) for all ``_halves`` that are equal."""
+    # Spark's size estimates ignore the fan-out into halves, so rule out a broadcast.
+    table = wanted.select("half", "name_key").hint("merge")
+    return lookup(offered.select("half", "match_key"), table, "half").drop("half")
+
+
+def _masked_candidates(wanted: DataFrame, offered: DataFrame) -> DataFrame:
+    """(name_key, match_key) for the ``_halves`` whose keys are one edit apart in the other half.
+
+    Every listed key is indexed whole, and once per position there with that character masked. An
     unresolved key probes with a mask over each character (a replacement), a mask in each gap (an
     insertion) and each character left out (a deletion). Equal patterns mean a true match, so the
-    join yields no more candidates than there are matches, however alike the names are.
+    candidates grow only with the matches, however alike the names are.
     """
-    listed = materialize(listed_ids(vertices).toDF("match_key", "match_id"))
-    listed_keys = listed.select(F.col("match_key").alias("name_key"))
-    unresolved = vertex_keys(links).join(listed_keys, "name_key", "left_anti")
+    in_other_half = (F.col("position") >= _middle()) == F.col("is_front")
 
     position, before, after, rest = _cuts("match_key")
     entry = F.when(rest == "", _pattern(before)).otherwise(_pattern(before, after))
-    index = listed.select("*", position).select("match_key", "match_id", entry.alias("pattern"))
+    cut = offered.select("*", position).where(in_other_half | (rest == ""))
+    index = cut.select("match_key", entry.alias("pattern"))
 
     position, before, after, rest = _cuts("name_key")
-    edits = F.array(
-        _pattern(before, after), _pattern(before, rest), _pattern(F.concat(before, after))
+    edit = (
+        F.when(F.col("length") == F.length("name_key"), _pattern(before, after))
+        .when(F.col("length") > F.length("name_key"), _pattern(before, rest))
+        .otherwise(_pattern(F.concat(before, after)))
     )
-    probes = unresolved.select("*", position).select("name_key", F.explode(edits).alias("pattern"))
+    cut = wanted.select("*", position).where(in_other_half)
+    probes = cut.select("name_key", edit.alias("pattern"))
 
     # Spark's size estimates ignore the fan-out into patterns, so rule out a broadcast.
-    candidates = lookup(probes, index.hint("merge"), "pattern").drop("pattern").distinct()
-    matches = materialize(candidates.where(F.levenshtein("name_key", "match_key", 1) == 1))
-    return with_totals(matches, "name_key", n_matches=F.count("*"))
+    return lookup(probes, index.hint("merge"), "pattern").drop("pattern")
 
 
 def _cuts(key: str) -> tuple[Column, Column, Column, Column]:
